@@ -1,0 +1,57 @@
+"""Recognising a delivery that is sent again, however much later."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from weighbridge.storage import Folder
+from weighbridge.streaming.job import cached
+
+
+def _fetch_week() -> Column:
+    return F.floor(F.unix_seconds("fetched_at") / timedelta(weeks=1).total_seconds()).alias("week")
+
+
+@dataclass(frozen=True)
+class DeliveryLedger:
+    """The ids of all deliveries so far, filed by the week in which they were fetched.
+
+    A resent delivery equals the first in every column, so it falls in the same week. A micro-batch
+    reads only the weeks it has rows in, and its cost does not grow with the age of the stream.
+    """
+
+    folder: Folder
+
+    @contextmanager
+    def first_arrivals(self, rows: DataFrame, epoch: int) -> Iterator[DataFrame]:
+        """Yield each delivery that no earlier micro-batch had, once, and then enter their ids."""
+        with cached(self._unseen(rows, epoch)) as fresh:
+            yield fresh
+            (
+                fresh.select("delivery_id", _fetch_week(), F.lit(epoch).alias("epoch"))
+                .hint("rebalance", "week")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("week", "epoch")
+                .parquet(self.folder.path)
+            )
+
+    def _unseen(self, rows: DataFrame, epoch: int) -> DataFrame:
+        weeks = set(self.folder.names())
+        if weeks:
+            weeks &= {f"week={week}" for (week,) in rows.select(_fetch_week()).distinct().collect()}
+        if not weeks:
+            return rows.distinct()
+        seen = (
+            rows.sparkSession.read.schema("delivery_id long, week long, epoch long")
+            .option("basePath", self.folder.path)
+            .parquet(*((self.folder / week).path for week in sorted(weeks)))
+            .where(F.col("epoch") < epoch)
+        )
+        return rows.distinct().join(seen, "delivery_id", "left_anti")
