@@ -25,7 +25,7 @@ from weighbridge.plans.merge import (
     merge_feed,
     version_history,
 )
-from weighbridge.plans.refresh import Locations, Refresh
+from weighbridge.plans.refresh import JOB_NAME, Locations, Refresh
 from weighbridge.plans.replay import (
     BLOCKED_CELL_SCHEMA,
     refresh_cells,
@@ -49,24 +49,11 @@ from weighbridge.sources.tables import read_table
 from weighbridge.specs import curate, loadable
 from weighbridge.storage import Folder, materialize, scratch_folder, unique_name
 
-JOB_NAME = "spec_refresh"
 
-
-def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
-    """The service as `api_responses` recorded it."""
+def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_table(spark, data_dir, "api_responses"))
 
 
-def recorded_refresh(spark: SparkSession, data_dir: str) -> Refresh:
-    """A refresh of the whole grid against the recorded service, with nothing stored yet."""
-    return Refresh.of(
-        recorded_service(spark, data_dir),
-        request_grid(spark, data_dir),
-        Locations.under(scratch_folder(spark, "refresh")),
-        unique_name("motorcycles"),
-    )
-
-
 def _restored_documents(data_dir: str, folder: Folder) -> DataFrame:
     """Write the archived `snapshot_files` back to files, and read those files."""
     write_documents(read_table(folder.spark, data_dir, "snapshot_files", spread=True), folder.path)
@@ -87,7 +74,7 @@ def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every cell with bounded retries, and store each cell's last answer."""
-    service, cells = recorded_service(spark, data_dir), request_grid(spark, data_dir)
+    service, cells = _recorded_service(spark, data_dir), request_grid(spark, data_dir)
     return store_answers(service, cells, scratch_folder(spark, "answers"))
 
 
@@ -99,14 +86,14 @@ def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the grid and store all returned records, untransformed, as the raw snapshot."""
     snapshot = RawSnapshot(scratch_folder(spark, "snapshot"))
-    Extract(recorded_service(spark, data_dir), request_grid(spark, data_dir), snapshot).run()
+    Extract(_recorded_service(spark, data_dir), request_grid(spark, data_dir), snapshot).run()
     return snapshot.read()
 
 
 def refetch_failed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, then complete the snapshot by requesting only its failed cells again."""
     extract = Extract(
-        recorded_service(spark, data_dir),
+        _recorded_service(spark, data_dir),
         request_grid(spark, data_dir),
         RawSnapshot(scratch_folder(spark, "snapshot")),
         trace_requests=True,
@@ -294,7 +281,12 @@ def lineitem_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request, snapshot, curate, check and load. The target stays empty if any row is bad."""
-    refresh = recorded_refresh(spark, data_dir)
+    refresh = Refresh.of(
+        _recorded_service(spark, data_dir),
+        request_grid(spark, data_dir),
+        Locations.under(scratch_folder(spark, "refresh")),
+        unique_name("motorcycles"),
+    )
     with suppress(GateError):
         refresh.run(Run.starting_now(JOB_NAME))
     return refresh.target.read()
