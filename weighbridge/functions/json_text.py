@@ -7,16 +7,25 @@ into records, so everything that decodes outside input goes through this module.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "$"
 
+# Drawn anew in each process, so that no input can contain it.
+_SEAL = uuid.uuid4().hex
+
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` bound to a lambda variable so that it is not computed twice."""
@@ -28,18 +37,26 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, rf'"\{_STRING_MARK}$1"')
 
 
-def _array_elements(text: Column) -> Column:
-    """The elements of a text that is exactly one JSON array, each as text; otherwise null.
+def _parse_array(text: Column, element_type: DataType, seal: object) -> Column:
+    """The elements of a text that is exactly one JSON array of `element_type`; otherwise null.
 
-    The text is parsed inside an outer array, followed by its own hash. The parser delivers that
-    hash as the second element only if the text was one complete value with nothing after it.
+    The text is parsed between two arrays that hold `seal`, an element that contains `_SEAL`. They
+    come back as its direct neighbours only if the text was one complete value and nothing more.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
-    return _evaluated_once(
-        F.from_json(wrapped, "array<array<string>>", _STRICT),
-        lambda outer: F.when(F.get(outer, 1) == F.array(seal), F.get(outer, 0)),
-    )
+    fence = json.dumps([seal])
+    wrapped = F.concat(F.lit(f'{{"parts":[{fence},'), text, F.lit(f",{fence}]}}"))
+    schema = StructType().add("parts", ArrayType(ArrayType(element_type))).add("error", "string")
+
+    def unwrap(parsed: Column) -> Column:
+        before, elements, after = (F.get(parsed["parts"], place) for place in range(3))
+        intact = before.cast("string").contains(_SEAL) & (after == before)
+        return F.when(parsed["error"].isNull() & intact, elements)
+
+    return _evaluated_once(F.from_json(wrapped, schema, _STRICT), unwrap)
+
+
+def _array_elements(text: Column) -> Column:
+    return _parse_array(text, StringType(), _SEAL)
 
 
 def is_json_array(text: Column) -> Column:
@@ -52,6 +69,8 @@ def array_objects(text: Column) -> Column:
 
     The whole result is null unless the text is exactly one valid array.
     """
+    # Read as text, a string that starts with a brace looks like an object. Only an array that may
+    # hold one is parsed again to tell them apart.
     has_lookalikes = text.contains('"{') | text.contains('"\\u007')
     marked = F.from_json(_mark_strings(text), "array<string>")
     return _evaluated_once(
@@ -64,17 +83,36 @@ def array_objects(text: Column) -> Column:
     )
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON object. Never null."""
+def decode_array(text: Column, keys: Sequence[str]) -> Column:
+    """Like `array_objects`, but with each object as a struct that has a text field per key.
+
+    Keys match exactly, and of repeated keys the last counts. An absent key or a JSON null gives
+    null, and any other value that is no string gives its JSON text. The usual array, with nothing
+    but objects, takes a single parse; others are decoded element by element.
+    """
+    record = StructType([StructField(key, StringType()) for key in keys])
+    return F.coalesce(
+        _parse_array(text, record, {keys[0]: _SEAL}),
+        F.transform(array_objects(text), lambda element: F.from_json(element, record)),
+    )
+
+
+def _sole_element(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """What `parse` makes of the text as the only element of an array; null if it is not one."""
     return _evaluated_once(
-        array_objects(F.concat(F.lit("["), text, F.lit("]"))),
-        lambda objects: F.get(objects, 0).isNotNull() & (F.array_size(objects) == 1),
+        parse(F.concat(F.lit("["), text, F.lit("]"))),
+        lambda elements: F.when(F.array_size(elements) == 1, F.get(elements, 0)),
     )
 
 
-def decode_object(text: Column, schema: StructType) -> Column:
-    """A valid JSON object as a struct. Keys match exactly, and of repeated keys the last counts."""
-    return F.from_json(text, schema, _STRICT)
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON object. Never null."""
+    return _sole_element(text, array_objects).isNotNull()
+
+
+def decode_object(text: Column, keys: Sequence[str]) -> Column:
+    """A text that is exactly one valid JSON object, decoded as by `decode_array`; else null."""
+    return _sole_element(text, lambda array: decode_array(array, keys))
 
 
 def encode_object(columns: Sequence[str]) -> Column:

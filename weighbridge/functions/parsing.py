@@ -30,8 +30,15 @@ def parse_int(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite double from decimal or exponent notation padded by spaces."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    return _finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    """Null in place of an infinity, without computing `number` a second time to test it.
+
+    Divided by infinity, a finite number is its own remainder, and an infinite one leaves NaN.
+    """
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_quantity(text: Column, unit: str | Column) -> Column:

@@ -28,11 +28,25 @@ def derive_measures(
     )
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """`rows.where(condition)` for a condition on columns that are costly to compute.
+
+    To push a filter down, Spark copies a column's whole expression into it for each mention, and
+    then computes the column once more for the output. It cannot push a filter through `explode`,
+    so here each column is computed once. Conditions on stored columns belong in a plain `where`.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` exactly the columns of `schema`: absent ones are null, others are dropped."""
     present = {field.name: field.dataType for field in rows.schema}
+
+    def source(name: str) -> Column:
+        return rows[name] if name in present else F.lit(None)
+
     repairs = {
-        field.name: (rows[field.name] if field.name in present else F.lit(None)).cast(field.dataType)
+        field.name: source(field.name).cast(field.dataType)
         for field in schema
         if present.get(field.name) != field.dataType
     }

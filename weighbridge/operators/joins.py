@@ -3,26 +3,86 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weighbridge.storage import materialize
+
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+# A key is hot if it has `MIN_HOT_ROWS` rows and at least one in `MAX_HOT_KEYS` of all rows.
+MAX_HOT_KEYS = 1_000
+MIN_HOT_ROWS = 20_000
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Measure a lookup table now, and mark it for broadcast only if it is within the bounds.
 
-    Beyond them it comes back unchanged, so the join shuffles and adaptive execution splits the
-    partitions of hot keys. At most `max_rows` + 1 rows are ever fetched.
-    """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return lookup
+def _broadcast_if_small(lookup: DataFrame) -> DataFrame | None:
+    """Measure a table now, and return it marked for broadcast if it is within the bounds."""
+    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a join key that would overload the task they are shuffled to, by hash.
+
+    Adaptive execution splits such tasks only if both sides come straight from a shuffle and nothing
+    reuses the join's partitioning. A join with an aggregate, or one followed by a grouping on the
+    same key, is left skewed.
+    """
+
+    keys: list[str]
+    hashes: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find them now, with one pass over the key columns and a sketch of fixed size."""
+        commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
+        n_rows, counts = rows.agg(F.count("*"), commonest).first()
+        threshold = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
+        return cls(list(keys), [key_hash for key_hash, count in counts if count >= threshold])
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, left_semi or left_anti join in which the hot rows are not shuffled.
+
+        They meet the few lookup rows of the hot keys by broadcast. Which keys count as hot changes
+        only how the work is divided, never the result.
+        """
+        if not self.hashes:
+            return rows.join(lookup, self.keys, how)
+        lookup = materialize(lookup)
+        is_hot = F.xxhash64(*self.keys).isin(self.hashes)
+        hot_lookup = _broadcast_if_small(lookup.where(is_hot))
+        if hot_lookup is None:
+            return rows.join(lookup, self.keys, how)
+        cold = rows.where(~is_hot).join(lookup, self.keys, how)
+        return cold.unionByName(rows.where(is_hot).join(hot_lookup, self.keys, how))
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, which may have hot keys, to a table of any size with few rows per key.
+
+    The key columns must have the same types on both sides.
+    """
+    return HotKeys.of(rows, keys).join(rows, lookup, how)
+
+
+def join_small(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by broadcast if `lookup` proves as small as expected, and else by `join_skewed`."""
+    small = _broadcast_if_small(lookup)
+    if small is None:
+        return join_skewed(rows, lookup, keys, how)
+    return rows.join(small, list(keys), how)
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,7 +106,6 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, rank="_rank").drop("_rank")
 
 
-def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` with the rows of every key that occurs in `incoming` swapped for the new ones."""
-    untouched = stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-    return untouched.unionByName(incoming)
+def replace_groups(stored: DataFrame, incoming: DataFrame, keys: DataFrame) -> DataFrame:
+    """`stored` without its rows for the keys listed in `keys`, and with `incoming` instead."""
+    return join_skewed(stored, keys, keys.columns, "left_anti").unionByName(incoming)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.parsing import is_malformed
+from weighbridge.operators.columns import where_computed
 
 
 @dataclass(frozen=True)
@@ -102,35 +103,32 @@ def _rule_of_faults(name: str, faults: Sequence[tuple[Column, Column]], separato
     )
 
 
+def _names_if_broken(rules: Sequence[Rule]) -> list[Column]:
+    return [F.when(rule.broken, rule.name) for rule in rules]
+
+
 def breaks_any(rules: Sequence[Rule]) -> Column:
+    """Whether the row breaks at least one rule. Never null."""
     return reduce(operator.or_, (rule.broken for rule in rules))
 
 
 def first_broken(rules: Sequence[Rule]) -> Column:
     """The name of the first rule that the row breaks, or null."""
-    return F.coalesce(*(F.when(rule.broken, rule.name) for rule in rules))
-
-
-def all_broken(rules: Sequence[Rule]) -> Column:
-    """The names of all rules that the row breaks, as an array in rule order."""
-    return F.flatten(
-        F.array(
-            *(F.when(rule.broken, F.array(F.lit(rule.name))).otherwise(F.array()) for rule in rules)
-        )
-    )
+    return F.coalesce(*_names_if_broken(rules))
 
 
 def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break no rule."""
-    return rows.where(~breaks_any(rules))
+    return where_computed(rows, ~breaks_any(rules))
 
 
 def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per row and rule it breaks, with the rule's name in the column `rule`."""
-    return rows.where(breaks_any(rules)).withColumn("rule", F.explode_outer(all_broken(rules)))
+    names = F.when(breaks_any(rules), F.array(*_names_if_broken(rules)))
+    return rows.withColumn("rule", F.explode(names)).where(F.col("rule").isNotNull())
 
 
 def rejects(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break a rule, once each, with all their reasons in `broken_rules`."""
-    reasons = F.array_join(all_broken(rules), ",")
-    return rows.where(breaks_any(rules)).withColumn("broken_rules", reasons)
+    reasons = F.concat_ws(",", *_names_if_broken(rules))
+    return where_computed(rows, breaks_any(rules)).withColumn("broken_rules", reasons)

@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
-from functools import cache
 from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from weighbridge.storage import scratch_folder
+
 _PACKAGE = Path(__file__).parent
+_ARCHIVE = f"{_PACKAGE.name}_source.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's source to the executors, once per application.
+    """Put the package's source on shared storage for the executors, once per application.
 
     A package that was imported from an archive came with `--py-files` and is there already.
     """
-    if _PACKAGE.is_dir():
-        _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Spark serves the archive to executors as they join; the cache keeps it alive until exit."""
-    outbox = tempfile.TemporaryDirectory(prefix="weighbridge-")
-    archive = Path(outbox.name) / f"{_PACKAGE.name}_source.zip"
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
+    context = spark.sparkContext
+    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as bundle:
         for module in sorted(_PACKAGE.rglob("*.py")):
             bundle.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(archive.as_uri())
-    return outbox
+    archive = scratch_folder(spark, "source") / _ARCHIVE
+    archive.write_bytes(content.getvalue())
+    context.addPyFile(archive.qualified_path())

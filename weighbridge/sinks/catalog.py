@@ -19,6 +19,7 @@ from weighbridge.operators.columns import conform
 from weighbridge.storage import Folder
 
 _KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text"}
+_COLOURS = ("blue", "green")
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,23 @@ class CatalogTable:
     sort_by: tuple[str, ...] = ()
 
     def ensure(self) -> str:
+        """Create the table if the catalog lacks it, on the folder's last load if there is one.
+
+        So the rows outlive a catalog that is held in memory and forgotten with each session.
+        """
         catalog = self.folder.spark.catalog
         if not catalog.tableExists(self.name):
-            start = self.folder / "empty"
+            loads = self._finished_loads()
+            start = loads[max(loads)] if loads else self.folder / "empty"
             start.create()
             catalog.createTable(self.name, start.path, "parquet", self._definition())
         table = catalog.getTable(self.name)
         return ".".join([table.catalog, *table.namespace, table.name])
 
+    def _finished_loads(self) -> dict[int, Folder]:
+        folders = (self.folder / colour for colour in _COLOURS)
+        return {facts["load_no"]: files for files in folders if (facts := files.manifest())}
+
     def _definition(self) -> StructType:
         """The catalog forgets NOT NULL on Parquet tables, so each column's metadata repeats it."""
         return StructType(
@@ -63,6 +73,7 @@ class CatalogTable:
         laid_out = checked.sortWithinPartitions(*self.sort_by) if self.sort_by else checked
         idle = self.folder / ("green" if self._location().endswith("/blue") else "blue")
         laid_out.write.mode("overwrite").parquet(idle.path)
+        idle.mark_finished(load_no=max(self._finished_loads(), default=0) + 1)
         self._serve(idle)
 
     def _serve(self, files: Folder) -> None:

@@ -1,20 +1,27 @@
-"""Records out of JSON: response bodies, array documents and single lines."""
+"""Records out of JSON: response bodies, array documents and single lines.
+
+Every field is read as text, because the service sends the same key now as a string and now as a
+number. Giving fields their types is the work of curation.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from weighbridge.functions.json_text import (
     array_objects,
+    decode_array,
     decode_object,
     is_json_array,
     is_json_object,
 )
-from weighbridge.schema import RAW_SCHEMA, struct_of
+from weighbridge.operators.columns import where_computed
+from weighbridge.schema import RAW_COLUMNS
+from weighbridge.storage import BYTES_PER_TASK, Folder
 
 
 def split_arrays(
@@ -29,50 +36,51 @@ def split_arrays(
     return documents.select(*keep, elements).where(F.col("record_json").isNotNull())
 
 
-def decode_records(
-    rows: DataFrame, column: str = "record_json", schema: StructType = RAW_SCHEMA
+def decode_arrays(
+    documents: DataFrame,
+    column: str,
+    keep: Sequence[str | Column] = (),
+    keys: Sequence[str] = RAW_COLUMNS,
 ) -> DataFrame:
-    """Replace a column of JSON objects by the columns of `schema`.
-
-    Absent keys and JSON nulls give null, and unknown keys are dropped. In a string column, a value
-    of another type gives its JSON text.
-    """
-    others = [name for name in rows.columns if name != column]
-    decoded = rows.select(*others, decode_object(F.col(column), schema).alias(column))
-    return decoded.select(*others, f"{column}.*")
+    """`split_arrays`, with a column for each of `keys` in place of `record_json`."""
+    elements = F.posexplode(decode_array(F.col(column), keys)).alias("record_no", "record")
+    records = documents.select(*keep, elements).where(F.col("record").isNotNull())
+    return records.select(*records.columns[:-1], "record.*")
 
 
-def array_records(
-    documents: DataFrame, column: str = "content", schema: StructType = RAW_SCHEMA
-) -> DataFrame:
-    """All records in the JSON arrays of `column`, as one bag with the columns of `schema`."""
-    return decode_records(split_arrays(documents, column).drop("record_no"), schema=schema)
+def array_records(documents: DataFrame, keys: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """All records in the JSON arrays of `content`, as one bag with a column for each of `keys`."""
+    elements = F.explode(decode_array(F.col("content"), keys)).alias("record")
+    return documents.select(elements).dropna().select("record.*")
 
 
-def union_schema(
-    documents: DataFrame, column: str = "content", max_columns: int = 2_000
-) -> StructType:
-    """A text column for every key that any record has, for documents without a declared schema."""
-    keys = split_arrays(documents, column).select(F.explode(F.json_object_keys("record_json")))
-    names = sorted(name for (name,) in keys.distinct().take(max_columns + 1))
-    if len(names) > max_columns:
-        raise ValueError(f"The records have more than {max_columns} distinct keys.")
-    return struct_of(**dict.fromkeys(names, StringType()))
+def discover_keys(documents: DataFrame, max_keys: int = 2_000) -> list[str]:
+    """Every key that any record in `content` has, to read documents without a declared schema."""
+    keys = split_arrays(documents, "content").select(F.explode(F.json_object_keys("record_json")))
+    found = sorted(key for (key,) in keys.distinct().take(max_keys + 1))
+    if len(found) > max_keys:
+        raise ValueError(f"The records have more than {max_keys} distinct keys.")
+    return found
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under `path` that has any bytes: `file` and its whole `content`.
+def read_documents(folder: Folder) -> DataFrame:
+    """One row per file in `folder` that has any bytes: `file` and its whole `content`.
 
-    A JSON array cannot be split, so reading is parallel across files only.
+    A JSON array cannot be split, so reading is parallel across files only. Tasks are sized by
+    bytes, so that many small input files do not turn into many small output files.
     """
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("content")
+    spark = folder.spark
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(folder.size() / BYTES_PER_TASK))
+    return (
+        spark.read.text(folder.path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+        .coalesce(n_tasks)
     )
 
 
-def write_documents(documents: DataFrame, path: str) -> None:
-    """Store each `content` as a file of its own in the new folder `path`."""
-    documents.select("content").write.option("maxRecordsPerFile", 1).text(path)
+def write_documents(documents: DataFrame, folder: Folder) -> None:
+    """Store each `content` as a file of its own in `folder`, which must not exist yet."""
+    documents.select("content").write.option("maxRecordsPerFile", 1).text(folder.path)
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
@@ -82,18 +90,16 @@ def unreadable_documents(documents: DataFrame) -> DataFrame:
     return damaged.withColumn("n_bytes", F.octet_length(content)).drop("content")
 
 
-def line_records(
-    lines: DataFrame, column: str = "payload", schema: StructType = RAW_SCHEMA
-) -> DataFrame:
-    """Decode the lines that are one valid JSON object, and list their other keys in `unknown_keys`."""
-    line = F.col(column)
-    unknown = F.array_except(F.json_object_keys(line), F.lit(schema.names))
-    sound = lines.where(is_json_object(line))
-    noted = sound.withColumn("unknown_keys", F.array_join(F.sort_array(unknown), ","))
-    others = [name for name in lines.columns if name != column]
-    return decode_records(noted, column, schema).select(*others, *schema.names, "unknown_keys")
+def line_records(lines: DataFrame, keys: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Decode each `payload` that is one valid JSON object; `unknown_keys` lists its other keys."""
+    others = [name for name in lines.columns if name != "payload"]
+    unknown = F.sort_array(F.array_except(F.json_object_keys("payload"), F.lit(list(keys))))
+    decoded = lines.withColumn("record", decode_object(F.col("payload"), keys))
+    return where_computed(decoded, F.col("record").isNotNull()).select(
+        *others, "record.*", F.array_join(unknown, ",").alias("unknown_keys")
+    )
 
 
-def damaged_lines(lines: DataFrame, column: str = "payload") -> DataFrame:
+def damaged_lines(lines: DataFrame) -> DataFrame:
     """The lines that `line_records` leaves out, unchanged."""
-    return lines.where(~is_json_object(F.col(column)))
+    return lines.where(~is_json_object(F.col("payload")))

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weighbridge.functions.json_text import array_objects, is_json_array
-from weighbridge.schema import RAW_SCHEMA
-from weighbridge.sources.records import decode_records, split_arrays
+from weighbridge.schema import RAW_COLUMNS
+from weighbridge.sources.records import decode_arrays
 
 STATUS_OK = 200
 
@@ -44,8 +43,7 @@ def request_columns() -> list[Column]:
 def response_records(
     responses: DataFrame,
     keep: Sequence[str | Column] = ("response_id",),
-    schema: StructType = RAW_SCHEMA,
+    keys: Sequence[str] = RAW_COLUMNS,
 ) -> DataFrame:
-    """The records of all good responses as one bag: `keep`, `record_no` and the raw columns."""
-    answered = responses.where(F.col("status") == STATUS_OK)
-    return decode_records(split_arrays(answered, "body", keep), schema=schema)
+    """The records of all good responses as one bag: `keep`, `record_no` and a text per key."""
+    return decode_arrays(responses.where(F.col("status") == STATUS_OK), "body", keep, keys)

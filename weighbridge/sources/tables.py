@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from weighbridge.schema import RAW_SCHEMA, struct_of, with_leading
-from weighbridge.storage import Folder
+from weighbridge.storage import BYTES_PER_TASK, Folder
 
 TABLE_SCHEMAS = {
     "raw_specs": RAW_SCHEMA,
@@ -50,19 +50,17 @@ TABLE_SCHEMAS = {
     ),
 }
 
-_BYTES_PER_TASK = 128 * 1024**2
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema, or with its files' own if none is declared.
 
-    Ask for `spread` ahead of costly per-row work. It deals a table that is one small file out to
-    all cores, and does nothing to a table that is large enough to occupy them by itself.
+    Ask for `spread` ahead of costly per-row work. It deals out a table that is one file with too
+    few row groups to occupy the cores. Any other table is read as it lies, without a shuffle.
     """
     table = Folder(spark, data_dir) / f"{name}.parquet"
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     rows = reader.parquet(table.path)
-    return _spread_small_file(rows, table.file_size()) if spread else rows
+    return _spread_if_unsplittable(rows, table) if spread else rows
 
 
 def stream_table(
@@ -70,19 +68,19 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of arriving files, in micro-batches of about one task per core."""
     folder = Folder(spark, data_dir)
-    size = (folder / f"{name}.parquet").file_size()
+    table = folder / f"{name}.parquet"
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-    table = folder / (f"{name}.parquet" if size is None else f"{{{name}.parquet}}")
+    source = folder / f"{{{name}.parquet}}" if table.is_file() else table
     rows = (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_TASK)
-        .parquet(table.path)
+        .option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BYTES_PER_TASK)
+        .parquet(source.path)
     )
-    return _spread_small_file(rows, size) if spread else rows
+    return _spread_if_unsplittable(rows, table) if spread else rows
 
 
-def _spread_small_file(rows: DataFrame, file_size: int | None) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_size is None or file_size >= cores * _BYTES_PER_TASK:
-        return rows
-    return rows.repartition(cores, F.col("_metadata.row_index"))
+def _spread_if_unsplittable(rows: DataFrame, table: Folder) -> DataFrame:
+    cores = table.spark.sparkContext.defaultParallelism
+    if table.is_file() and 2 * table.n_row_groups() < cores:
+        return rows.repartition(cores, F.col("_metadata.row_index"))
+    return rows

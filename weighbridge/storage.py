@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BYTES_PER_TASK = 128 * 1024**2
+
 _MANIFEST = "_manifest.json"
 
 
@@ -52,11 +55,28 @@ class Folder:
         file_system, path = self._resolve()
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
-    def file_size(self) -> int | None:
-        """The length in bytes if the location is one file, None if it is a folder."""
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
+    def size(self) -> int:
+        """The total length in bytes of all files here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def n_row_groups(self) -> int:
+        """The row groups of the Parquet file at this location. Each is read by a single task."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file_system, path = self._resolve()
+        source = parquet.util.HadoopInputFile.fromPath(path, file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return reader.getRowGroups().size()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this location a file that holds `content`."""
         file_system, path = self._resolve()
-        status = file_system.getFileStatus(path)
-        return status.getLen() if status.isFile() else None
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(content)
 
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The Parquet table stored here; no rows if nothing has been written yet."""
@@ -69,30 +89,21 @@ class Folder:
         file_system, path = (self / _MANIFEST)._resolve()
         if not file_system.exists(path):
             return None
-        stream = file_system.open(path)
+        with closing(file_system.open(path)) as stream:
+            content = stream.readAllBytes()
         try:
-            return json.loads(stream.readAllBytes())
+            return json.loads(content)
         except json.JSONDecodeError:
             return None
-        finally:
-            stream.close()
 
     def mark_finished(self, **facts: Any) -> None:
         """Declare the folder's contents complete. Call it after the last data file is written."""
-        self._write_manifest(facts)
+        (self / _MANIFEST).write_bytes(json.dumps(facts).encode())
 
     def mark_unfinished(self) -> None:
         """Withdraw the manifest. Call it before the first data file is touched."""
         if self.manifest() is not None:
-            self._write_manifest(None)
-
-    def _write_manifest(self, facts: dict[str, Any] | None) -> None:
-        file_system, path = (self / _MANIFEST)._resolve()
-        stream = file_system.create(path, True)
-        try:
-            stream.write(json.dumps(facts).encode())
-        finally:
-            stream.close()
+            (self / _MANIFEST).write_bytes(b"null")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -106,7 +117,10 @@ def unique_name(prefix: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir`, removed again when the application ends."""
+    """A new folder under `spark.checkpoint.dir`, removed again when the application ends.
+
+    Only a session that runs in one process may leave that setting out.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
