@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.operators.joins import broadcast_if_small
+from weighbridge.operators.joins import join_small
 from weighbridge.shipping import ship_package
 from weighbridge.storage import materialize
 
@@ -42,10 +42,9 @@ def sigma_clip(
     large = histogram.groupBy(key).count().where(F.col("count") > max_distinct_per_task).select(key)
     if large.isEmpty():
         return _clip_in_tasks(histogram, key, sigmas)
-    large = broadcast_if_small(large)
-    return _clip_in_tasks(histogram.join(large, key, "left_anti"), key, sigmas).unionByName(
-        _clip_across_tasks(materialize(values.join(large, key, "left_semi")), key, sigmas)
-    )
+    in_tasks = _clip_in_tasks(join_small(histogram, large, [key], "left_anti"), key, sigmas)
+    of_large = materialize(join_small(values, large, [key], "left_semi"))
+    return in_tasks.unionByName(_clip_across_tasks(of_large, key, sigmas))
 
 
 def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
@@ -97,7 +96,7 @@ def _clip_across_tasks(values: DataFrame, key: str, sigmas: float) -> DataFrame:
             F.greatest(lowest, F.when(removes, mean - reach)).alias("low"),
             F.least(highest, F.when(removes, mean + reach)).alias("high"),
         )
-        kept = values.join(broadcast_if_small(intervals), key).where(
+        kept = join_small(values, intervals, [key]).where(
             value.between(F.col("low"), F.col("high"))
         )
         groups = materialize(kept.groupBy(key, "n_values", "n_rounds").agg(*moments))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from weighbridge.operators.joins import broadcast_if_small, top_per_group
+from weighbridge.operators.joins import join_small, top_per_group
 from weighbridge.operators.kd_tree import Points, Tiling, nearest
 from weighbridge.schema import struct_of
 from weighbridge.shipping import ship_package
@@ -111,14 +111,14 @@ def _shard_busy_tiles(
     visits: DataFrame, residents: DataFrame, visits_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
     """Split the visitors of a popular tile, and give each part a copy of the tile's residents."""
-    shards = broadcast_if_small(
+    shards = materialize(
         visits.groupBy("tile").agg(F.ceil(F.count("*") / visits_per_task).alias("n_shards"))
     )
     own_shard = F.pmod(F.xxhash64("point", "group"), "n_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
     return (
-        visits.join(shards, "tile").withColumn("shard", own_shard).drop("n_shards"),
-        residents.join(shards, "tile").withColumn("shard", every_shard).drop("n_shards"),
+        join_small(visits, shards, ["tile"]).withColumn("shard", own_shard).drop("n_shards"),
+        join_small(residents, shards, ["tile"]).withColumn("shard", every_shard).drop("n_shards"),
     )
 
 

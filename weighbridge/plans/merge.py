@@ -70,7 +70,7 @@ def merge_feed(
         {"outcome": "inserted"}
     )
     kept = stored.withColumns({"outcome": F.lit("kept"), "delivery_id": F.lit(None).cast("long")})
-    target.replace(replace_groups(kept, incoming, keys))
+    target.replace(replace_groups(kept, incoming, winners.select(*keys)))
 
 
 def version_history(feed: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
 
 def _restored_documents(data_dir: str, folder: Folder) -> DataFrame:
     """Write the archived `snapshot_files` back to files, and read those files."""
-    write_documents(read_table(folder.spark, data_dir, "snapshot_files", spread=True), folder.path)
-    return read_documents(folder.spark, folder.path)
+    write_documents(read_table(folder.spark, data_dir, "snapshot_files", spread=True), folder)
+    return read_documents(folder)
 
 
 def _past_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from weighbridge.operators.alerts import offences
 from weighbridge.operators.gate import stopping_count, stopping_rule, tally
-from weighbridge.operators.joins import broadcast_if_small, replace_groups
+from weighbridge.operators.joins import join_small, replace_groups
 from weighbridge.schema import struct_of
 from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.target import Target
@@ -39,7 +39,7 @@ def _has_valid_limits() -> Column:
 
 
 def _curated_with(snapshots: DataFrame, run_settings: DataFrame) -> DataFrame:
-    return curate(snapshots).join(broadcast_if_small(run_settings), "run_id")
+    return join_small(curate(snapshots), run_settings, ["run_id"])
 
 
 def run_verdicts(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -109,4 +109,4 @@ def refresh_cells(runs: DataFrame, snapshots: DataFrame, target: Target, blocked
     last_good = verdicts.where(passed).groupBy(*CELL_COLUMNS).agg(F.max("run_id").alias("run_id"))
     incoming = curate(snapshots).join(last_good, run_cell, "left_semi")
     target.ensure()
-    target.replace(replace_groups(target.read(), incoming, CELL_COLUMNS))
+    target.replace(replace_groups(target.read(), incoming, last_good.select(*CELL_COLUMNS)))

@@ -15,7 +15,7 @@ from weighbridge.functions.parsing import (
 from weighbridge.functions.text import fingerprint, fit_bytes
 from weighbridge.operators.columns import melt
 from weighbridge.operators.joins import top_per_group
-from weighbridge.operators.rules import Limits, all_broken, breaks_any, required_rule, violations
+from weighbridge.operators.rules import Limits, required_rule, violations
 from weighbridge.schema import KEY_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, WEIGHT_UNITS
 from weighbridge.specs import (
     WEIGHT_LIMITS,
@@ -110,15 +110,12 @@ def offender_sample(
     Records are drawn in the order of a seeded digest of their content, so the sample does not
     depend on row order or partitioning, and a retried task draws the same rows.
     """
-    rules = spec_rules(limits)
+    record = fingerprint(["year_text" if name == "year" else name for name in RAW_COLUMNS])
     shown = ["make", "model", "type", *WEIGHT_UNITS]
     offenders = materialize(
-        curate(raw.withColumn("record", fingerprint(RAW_COLUMNS)))
-        .where(breaks_any(rules))
-        .select("record", "year", *shown, all_broken(rules).alias("rules"))
+        violations(curate_keeping_texts(raw), spec_rules(limits))
+        .select(F.struct("rule", "year").alias("stratum"), record.alias("record"), *shown)
         .distinct()
-        .select("record", "year", *shown, F.explode_outer("rules").alias("rule"))
-        .select(F.struct("rule", "year").alias("stratum"), "record", *shown)
     )
     lottery = [F.xxhash64(F.lit(seed), "stratum", "record"), "record"]
     drawn = top_per_group(offenders, ["stratum"], lottery, per_stratum, rank="draw_no")

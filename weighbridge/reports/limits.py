@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.parsing import is_malformed, parse_quantity
 from weighbridge.operators.clipping import sigma_clip
 from weighbridge.operators.columns import melt
-from weighbridge.operators.joins import broadcast_if_small
+from weighbridge.operators.joins import join_small
 from weighbridge.operators.quantiles import exact_quantiles
 from weighbridge.operators.rules import Limits
 from weighbridge.schema import KEY_COLUMNS
@@ -61,7 +61,7 @@ def rule_results(raw: DataFrame, rules: DataFrame) -> DataFrame:
         "n_above": number > F.col("max_limit"),
     }
     counts = (
-        texts.join(broadcast_if_small(rules.withColumn("subject", subject)), "subject")
+        join_small(texts, rules.withColumn("subject", subject), ["subject"])
         .withColumn("number", parse_quantity(text, F.col("unit")))
         .groupBy("rule_id")
         .agg(*(F.sum(F.when(holds, n)).alias(name) for name, holds in counted.items()))
@@ -140,7 +140,7 @@ def outliers_by_type(raw: DataFrame, limits: Limits = WEIGHT_LIMITS) -> DataFram
         weight > q3 + whisker + FENCE_MARGIN_KG, "high"
     )
     return (
-        weighed.join(broadcast_if_small(quartiles), "type")
+        join_small(weighed, quartiles, ["type"])
         .select(*KEY_COLUMNS, "type", weight, q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )

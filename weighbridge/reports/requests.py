@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weighbridge.functions.json_text import object_entries
 from weighbridge.functions.parsing import parse_int
 from weighbridge.functions.text import fold_case
-from weighbridge.schema import KEY_COLUMNS, RAW_SCHEMA
+from weighbridge.schema import KEY_COLUMNS
 from weighbridge.sources.grid import CELL_COLUMNS
 from weighbridge.sources.records import split_arrays
 from weighbridge.sources.responses import (
@@ -93,8 +92,7 @@ def mismatches(responses: DataFrame) -> DataFrame:
 
     Makes are compared without outer spaces and case. A missing make or year differs.
     """
-    key_schema = StructType([RAW_SCHEMA[name] for name in KEY_COLUMNS])
-    records = response_records(responses, ["response_id", *request_columns()], key_schema)
+    records = response_records(responses, ["response_id", *request_columns()], KEY_COLUMNS)
     same_make = fold_case(F.col("make")).eqNullSafe(fold_case(F.col("request_make")))
     same_year = F.col("year").eqNullSafe(F.col("request_year"))
     return (

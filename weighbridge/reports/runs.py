@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.text import fingerprint
 from weighbridge.operators.gate import tally
-from weighbridge.operators.joins import broadcast_if_small
+from weighbridge.operators.joins import join_small
 from weighbridge.operators.quantiles import cumulate, quantile_of
 from weighbridge.operators.rules import Limits
 from weighbridge.plans.replay import LOADED, run_verdicts
@@ -57,7 +57,7 @@ def _beside_previous_run(counts: DataFrame, by: list[str]) -> DataFrame:
     )
     is_after, n = F.col("run_id") == F.col("pair.run_id"), F.col("n")
     return (
-        counts.join(broadcast_if_small(comparisons), "run_id")
+        join_small(counts, comparisons, ["run_id"])
         .groupBy("pair", *by)
         .agg(
             F.sum(F.when(is_after, 0).otherwise(n)).alias("n_before"),
