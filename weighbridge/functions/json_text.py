@@ -59,9 +59,20 @@ def _array_elements(text: Column) -> Column:
     return _parse_array(text, StringType(), _SEAL)
 
 
+def _skimmed_objects(text: Column) -> Column:
+    """A placeholder per element of an array of objects, whose fields are skipped, not copied."""
+    return _parse_array(text, StructType().add("seal", "string"), {"seal": _SEAL})
+
+
 def is_json_array(text: Column) -> Column:
     """Whether the text is exactly one valid JSON array, possibly empty. Never null."""
-    return _array_elements(text).isNotNull()
+    return _skimmed_objects(text).isNotNull() | _array_elements(text).isNotNull()
+
+
+def count_objects(text: Column) -> Column:
+    """How many elements of a JSON array are objects; null unless it is exactly one valid array."""
+    readings = (_skimmed_objects(text), array_objects(text))
+    return F.coalesce(*(F.array_size(F.array_compact(objects)) for objects in readings))
 
 
 def array_objects(text: Column) -> Column:

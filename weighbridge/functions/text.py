@@ -11,11 +11,14 @@ _MAX_UTF8_CONTINUATION_BYTES = 3
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """A SHA-256 digest of whole text columns, to shuffle and compare in place of wide rows.
+    """A 128-bit digest of whole columns, to shuffle and compare in place of wide rows.
 
     Null, '' and the position of each value all make a difference.
     """
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    # The hash skips nulls, so a flag goes before each value.
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
+    halves = (f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex({' || '.join(halves)})")
 
 
 def fold_case(text: Column) -> Column:

@@ -74,25 +74,21 @@ def anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Data
 
 
 def _learn(rows: DataFrame) -> _Model:
-    """Two passes: the centre and spread of each common type, then how the deviations correlate."""
+    """The centre and spread of each common type, and how the deviations from them correlate."""
     n = len(_NAMES)
     typed = rows.select(F.coalesce(known_type(), F.lit("")).alias("kind"), "measures")
-    kinds = (
-        typed.groupBy("kind")
-        .agg(F.count("*").alias("size"), RobustScale.percentiles("measures", n).alias("found"))
-        .orderBy(F.desc("size"), "kind")
-        .take(_MAX_TYPES)
-    )
+    sizes = typed.groupBy("kind").agg(F.count("*").alias("size"))
+    kinds = sizes.orderBy(F.desc("size"), "kind").take(_MAX_TYPES)
     kinds = [row for row in kinds if row.kind and row.size >= _MIN_RECORDS_PER_TYPE] or kinds[:1]
     if not kinds:
         return _Model(np.zeros((1, n)), np.eye(n))
-    scales = [RobustScale.from_percentiles(row.found) for row in kinds]
+    kind_no = F.array_position(F.lit([row.kind for row in kinds]), F.col("kind")) - 1
+    scales = RobustScale.per_group(typed, kind_no, len(kinds), n)
     centres = np.ma.masked_invalid(np.array([scale.centres for scale in scales], dtype=float))
     spreads = np.ma.array([scale.spreads for scale in scales], mask=centres.mask)
     spread = np.ma.average(spreads, axis=0, weights=[row.size for row in kinds]).filled(1.0)
     centres = np.where(centres.mask, centres.mean(axis=0).filled(0.0), centres.data)
 
-    kind_no = F.array_position(F.lit([row.kind for row in kinds]), F.col("kind")) - 1
     totals = (
         typed.select(kind_no.alias("kind_no"), "measures")
         .where(F.col("kind_no") >= 0)

@@ -35,6 +35,8 @@ SIZE_COLUMNS = tuple(measure_name(name, unit) for name, unit in _SIZE_UNITS.item
 _DEVIATIONS_IN_90_PERCENT = 3.29
 # Keeps a measure that hardly varies from turning its small differences into huge scores.
 _MIN_SPREAD = 0.01
+# Percentiles are read from a histogram whose bins are 0.2% of a measure wide.
+_BINS_PER_E_FOLD = 500
 # A value this many deviations from the median is a slipped digit rather than an unusual design.
 MAX_CREDIBLE_SCORE = 5.0
 
@@ -62,25 +64,25 @@ class RobustScale:
     centres: list[float | None]
     spreads: list[float]
 
-    @staticmethod
-    def percentiles(measures: str, n_measures: int) -> Column:
-        """The aggregate over an array column that `from_percentiles` takes."""
-        return F.array(
-            *(
-                F.percentile_approx(F.get(measures, place), [0.05, 0.5, 0.95], 1_000)
-                for place in range(n_measures)
-            )
-        )
-
     @classmethod
-    def from_percentiles(cls, percentiles: Sequence[Sequence[float] | None]) -> RobustScale:
-        return cls(
-            [found[1] if found else None for found in percentiles],
-            [
-                max((found[2] - found[0]) / _DEVIATIONS_IN_90_PERCENT if found else 0, _MIN_SPREAD)
-                for found in percentiles
-            ],
+    def per_group(
+        cls, rows: DataFrame, group_no: Column, n_groups: int, n_measures: int
+    ) -> list[RobustScale]:
+        """The scale of the array `measures` for each `group_no` from 0 to `n_groups` - 1."""
+        values = rows.select(group_no.alias("group_no"), F.posexplode("measures").alias("at", "log"))
+        rounded = F.rint(F.col("log") * _BINS_PER_E_FOLD) / _BINS_PER_E_FOLD
+        percentiles = (
+            values.where(F.col("group_no").between(0, n_groups - 1) & F.col("log").isNotNull())
+            .groupBy("group_no", "at", rounded.alias("bin"))
+            .count()
+            .groupBy("group_no", "at")
+            .agg(F.percentile("bin", [0.05, 0.5, 0.95], F.col("count")))
         )
+        scales = [cls([None] * n_measures, [_MIN_SPREAD] * n_measures) for _ in range(n_groups)]
+        for group, at, (low, median, high) in percentiles.collect():
+            scales[group].centres[at] = median
+            scales[group].spreads[at] = max((high - low) / _DEVIATIONS_IN_90_PERCENT, _MIN_SPREAD)
+        return scales
 
     def scores(self, measures: Column) -> Column:
         """Deviations from the centres; null where a measure is missing or not credible."""

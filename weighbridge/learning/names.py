@@ -10,21 +10,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.parsing import parse_quantity
-from weighbridge.functions.text import name_key
+from weighbridge.functions.text import fingerprint, name_key
+from weighbridge.operators.joins import HotKeys
 from weighbridge.schema import MEASURE_UNITS
 from weighbridge.storage import materialize
 
 # A letter with three more around it, that is, a letter in a word of at least four.
-_LETTER_IN_LONG_WORD = r"\p{L}(?:(?=\p{L}{3})|(?<=\p{L}{2})(?=\p{L}{2})|(?<=\p{L}{3})(?=\p{L})|(?<=\p{L}{4}))"
+_LETTER_IN_LONG_WORD = (
+    r"\p{L}(?:(?=\p{L}{3})|(?<=\p{L}{2})(?=\p{L}{2})|(?<=\p{L}{3})(?=\p{L})|(?<=\p{L}{4}))"
+)
 _MARK = "\x00"
 
-# Slips are not looked for in longer texts, which are descriptions that ended up in a name column.
-_LONGEST_NAME = 200
-
 # Letters are lost more often than gained, so a name beats one that is a letter shorter unless
 # that is this many times as common.
 _LONGER_NAME_ODDS = 4
@@ -47,10 +47,7 @@ def canonical_names(raw: DataFrame) -> DataFrame:
     listings = materialize(_with_canonical(listings, "make", F.lit(""), same_model))
     listings = _with_canonical(listings, "model", F.col("canonical_make"), F.col("engine"))
 
-    def names(prefix: str) -> Column:
-        return F.array(f"{prefix}make", f"{prefix}model")
-
-    given, resolved = names(""), names("canonical_")
+    given, resolved = F.array("make", "model"), F.array("canonical_make", "canonical_model")
     match_kind = (
         F.when(given == resolved, "canonical")
         .when(F.transform(given, name_key) == F.transform(resolved, name_key), "restyled")
@@ -64,10 +61,23 @@ def canonical_names(raw: DataFrame) -> DataFrame:
 
 
 def _with_canonical(listings: DataFrame, column: str, scope: Column, evidence: Column) -> DataFrame:
-    """Add `canonical_<column>`. Names match within a `scope`; slips need some `evidence` in common."""
+    """Add `canonical_<column>`. Names match within a `scope`; slips need `evidence` in common."""
+    keyed = (
+        listings.withColumns({"scope": scope, "letters": name_key(F.col(column))})
+        .withColumn("name_id", fingerprint(["scope", "letters"]))
+    )
+    names = materialize(_preferred_spellings(keyed, column))
+    common_names = HotKeys.of(keyed, ["name_id"])
+    sightings = keyed.select("name_id", F.explode(evidence).alias("evidence")).dropna()
+    corrections = _corrections(common_names.join(sightings, _suspects(names)).distinct(), names)
+    canonical = F.coalesce("correction", "spelling").alias(f"canonical_{column}")
+    resolved = names.join(corrections, "name_id", "left").select("name_id", canonical)
+    return common_names.join(keyed, resolved).drop("name_id", "scope", "letters")
+
+
+def _preferred_spellings(keyed: DataFrame, column: str) -> DataFrame:
+    """Per name, its commonest `spelling`; of equals, one that is trimmed, mixed-case and spaced."""
     name = F.col(column)
-    keyed = listings.withColumn("key", F.struct(scope.alias("scope"), name_key(name).alias("text")))
-    # Among equally common spellings, prefer one that is trimmed, in mixed case and spaced.
     preference = F.struct(
         "n_rows",
         name == F.trim(F.regexp_replace(name, " +", " ")),
@@ -75,59 +85,57 @@ def _with_canonical(listings: DataFrame, column: str, scope: Column, evidence: C
         F.regexp_count(name, F.lit(" ")),
         name,
     )
-    spellings = materialize(
-        keyed.groupBy("key", name)
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .groupBy("key")
-        .agg(F.max_by(name, preference).alias("spelling"), F.sum("n_rows").alias("n_key_rows"))
-    )
-    sightings = keyed.select("key", F.explode(evidence).alias("evidence")).dropna().distinct()
-    corrections = _corrections(sightings.join(spellings, "key"))
     return (
-        keyed.join(spellings, "key")
-        .join(corrections, "key", "left")
-        .select(*listings.columns, F.coalesce("correction", "spelling").alias(f"canonical_{column}"))
+        keyed.groupBy("name_id", "scope", name)
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("preference", preference)
+        .groupBy("name_id", "scope")
+        .agg(F.max("preference")[column].alias("spelling"), F.sum("n_rows").alias("n_rows"))
     )
 
 
-def _corrections(sightings: DataFrame) -> DataFrame:
-    """The `correction` for each key that is one slip away from a likelier name.
+def _suspects(names: DataFrame) -> DataFrame:
+    """The names that are one slip from another: name_id, their `odds` and the shared `remainder`.
 
-    Two names are one slip apart if dropping at most one letter from each makes them equal. Only
-    the likeliest name behind each such remainder is kept, so names are never compared in pairs.
+    Two names are one slip apart if dropping at most one letter from each leaves the same remainder,
+    so names are never compared in pairs. A remainder has no more names than there are ways to add
+    a letter to it, however large the catalogue is.
     """
-    odds = F.ln("n_key_rows") + F.char_length("key.text") * math.log(_LONGER_NAME_ODDS)
-    claims = sightings.select(
-        "key",
-        "evidence",
-        F.struct(odds.alias("odds"), "key", "spelling").alias("claim"),
-        F.explode(_remainders(F.col("spelling"))).alias("remainder"),
-    ).select("key", "claim", F.struct("key.scope", "evidence", "remainder").alias("meeting"))
-    contested = (
-        claims.groupBy("meeting")
-        .agg(F.max("claim").alias("winner"), F.count("*").alias("n_claims"))
-        .where(F.col("n_claims") > 1)
-    )
-    best = materialize(
-        claims.join(contested, "meeting").groupBy("key").agg(F.max("winner").alias("winner"))
-    )
-    # A name is only corrected to one that stands itself, so slips do not chain.
-    standing = best.where(F.col("key") == F.col("winner.key")).select("winner")
-    return best.join(standing, "winner", "left_semi").select(
-        "key", F.col("winner.spelling").alias("correction")
+    spelling = F.col("spelling")
+    odds = F.ln("n_rows") + F.char_length(name_key(spelling)) * math.log(_LONGER_NAME_ODDS)
+    remainders = F.explode(_remainders(F.col("scope"), spelling)).alias("remainder")
+    return (
+        names.withColumn("odds", odds)
+        .select("name_id", "odds", remainders)
+        .withColumn("shared", F.count("*").over(Window.partitionBy("remainder")) > 1)
+        .where("shared")
+        .drop("shared")
     )
 
 
-def _remainders(spelling: Column) -> Column:
-    """The key of a name, and its keys with any one letter of a long word dropped."""
-    marks = F.regexp_replace(spelling, _LETTER_IN_LONG_WORD, _MARK)
-    one = F.lit(1)
+def _remainders(scope: Column, spelling: Column) -> Column:
+    """Hashes of a name's key, whole and with any one letter of a long word dropped."""
+    marks = name_key(F.regexp_replace(F.lower(spelling), _LETTER_IN_LONG_WORD, _MARK))
+    places = F.transform(F.split(marks, ""), lambda mark, at: F.when(mark == _MARK, at + 1))
+
+    def of(key: Column) -> Column:
+        def without(place: Column) -> Column:
+            return F.xxhash64(scope, F.overlay(key, F.lit(""), place, F.lit(1)))
 
-    def without(place: Column) -> Column:
-        return name_key(F.overlay(spelling, F.lit(""), place, one))
+        shortened = F.transform(F.array_compact(places), without)
+        return F.array_union(F.array(F.xxhash64(scope, key)), shortened)
 
-    droppable = F.filter(
-        F.transform(F.split(marks, ""), lambda mark, at: F.when(mark == _MARK, at + 1)),
-        lambda place: place.isNotNull() & (F.char_length(spelling) <= _LONGEST_NAME),
+    return F.flatten(F.transform(F.array(name_key(spelling)), of))
+
+
+def _corrections(claims: DataFrame, names: DataFrame) -> DataFrame:
+    """The `correction` of each suspect: the likeliest name with its remainder and evidence."""
+    meeting = Window.partitionBy("remainder", "evidence")
+    best = materialize(
+        claims.withColumn("likeliest", F.max(F.struct("odds", "name_id")).over(meeting))
+        .groupBy("name_id")
+        .agg(F.max("likeliest")["name_id"].alias("winner"))
     )
-    return F.array_union(F.array(name_key(spelling)), F.transform(droppable, without))
+    # A name is only corrected to one that stands itself, so slips do not chain.
+    standing = best.where(F.col("name_id") == F.col("winner")).join(names, "name_id")
+    return best.join(standing.select("winner", F.col("spelling").alias("correction")), "winner")

@@ -37,8 +37,8 @@ def _training_rows(rows: DataFrame) -> DataFrame:
 
 def _with_scores(rows: DataFrame, n_measures: int) -> DataFrame:
     """Add `scores`: the `measures`, on the scale of the training rows."""
-    (found,) = _training_rows(rows).agg(RobustScale.percentiles("measures", n_measures)).first()
-    return rows.withColumn("scores", RobustScale.from_percentiles(found).scores(F.col("measures")))
+    (scale,) = RobustScale.per_group(_training_rows(rows), F.lit(0), 1, n_measures)
+    return rows.withColumn("scores", scale.scores(F.col("measures")))
 
 
 def predict_weights(

@@ -40,17 +40,7 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` exactly the columns of `schema`: absent ones are null, others are dropped."""
-    present = {field.name: field.dataType for field in rows.schema}
-
-    def source(name: str) -> Column:
-        return rows[name] if name in present else F.lit(None)
-
-    repairs = {
-        field.name: source(field.name).cast(field.dataType)
-        for field in schema
-        if present.get(field.name) != field.dataType
-    }
-    return (rows.withColumns(repairs) if repairs else rows).select(*schema.names)
+    return rows.to(schema.toNullable())
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.operators.joins import join_skewed
 from weighbridge.schema import struct_of
 from weighbridge.shipping import ship_package
 from weighbridge.storage import materialize
@@ -34,13 +35,15 @@ def connected_components(
     steps = []
     while edges.count() > max_edges_per_task:
         leaders = materialize(_leaders(edges, seed=len(steps)))
-        edges = materialize(_simplified(_relabelled(_relabelled(edges, leaders, "a"), leaders, "b")))
+        half_moved = materialize(_relabelled(edges, leaders, "a"))
+        edges = materialize(_simplified(_relabelled(half_moved, leaders, "b")))
         steps.append(leaders)
 
     node_type = edges.schema["a"].dataType
     labels = edges.coalesce(1).mapInArrow(_label, struct_of(node=node_type, component=node_type))
     for leaders in reversed(steps):
-        inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        of_leaders = labels.withColumnRenamed("node", "leader")
+        inherited = join_skewed(leaders, of_leaders, ["leader"], "left")
         component = F.coalesce("component", "leader").alias("component")
         labels = materialize(inherited.select("node", component))
     return labels
@@ -64,7 +67,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabelled(edges: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
-    followed = edges.join(leaders.withColumnRenamed("node", end), end)
+    followed = join_skewed(edges, leaders.withColumnRenamed("node", end), [end])
     return followed.drop(end).withColumnRenamed("leader", end)
 
 

@@ -40,11 +40,12 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find them now, with one pass over the key columns and a sketch of fixed size."""
-        commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
-        n_rows, counts = rows.agg(F.count("*"), commonest).first()
-        threshold = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
-        return cls(list(keys), [key_hash for key_hash, count in counts if count >= threshold])
+        """Find them now, by counting the rows per key hash. Only hashes and counts are shuffled."""
+        counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+        large = counts.where(F.col("count") >= MIN_HOT_ROWS)
+        largest = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        threshold = largest.pop(None, 0) / MAX_HOT_KEYS
+        return cls(list(keys), [key_hash for key_hash, n in largest.items() if n >= threshold])
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join in which the hot rows are not shuffled.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from weighbridge.operators.joins import join_small, top_per_group
+from weighbridge.operators.joins import join_skewed, join_small, top_per_group
 from weighbridge.operators.kd_tree import Points, Tiling, nearest
 from weighbridge.schema import struct_of
 from weighbridge.shipping import ship_package
@@ -72,7 +72,7 @@ def nearest_of_other_groups(
     )
     neighbours = F.slice(F.filter("pool", lambda other: other["group"] != F.col("group")), 1, k)
     return (
-        items.join(pools, "point")
+        join_skewed(items, pools, ["point"])
         .select("item", F.posexplode(neighbours).alias("place", "found"))
         .select("item", (F.col("place") + 1).alias("rank_no"), "found.other", "found.distance")
     )

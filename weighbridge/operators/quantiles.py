@@ -17,31 +17,39 @@ _BANDS_PER_E_FOLD = 1024
 def cumulate(
     histogram: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]
 ) -> DataFrame:
-    """Add `<count>_up_to`, the sum over values up to the row's own, and the group's `<count>_total`.
+    """Add `<count>_up_to`, the sum over the values up to the row's own, and `<count>_total`.
 
-    Values are cut into bands about 0.1% wide. Each band is summed on its own, and only the bands'
-    totals are ordered per group. Null keys form groups like any other.
+    Values are cut into bands about 0.1% wide, and only the bands' totals are ordered per group.
+    Each band is then summed on its own, starting from a header row that carries the sum of the
+    bands before it. Null keys form groups like any other.
     """
     number = F.col(value)
-    band_no = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
-    banded = histogram.withColumn("band", F.struct(*keys, band_no.alias("band_no")))
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
+    banded = histogram.withColumn("band", band)
 
-    group = Window.partitionBy(*(f"band.{key}" for key in keys))
-    bands_so_far = group.orderBy("band.band_no")
-    offsets = (
-        banded.groupBy("band")
+    group = Window.partitionBy(*keys)
+    headers = (
+        banded.groupBy(*keys, "band")
         .agg(*(F.sum(n).alias(n) for n in counts))
         .select(
+            *keys,
             "band",
-            *((F.sum(n).over(bands_so_far) - F.col(n)).alias(f"{n}_offset") for n in counts),
+            F.lit(True).alias("header"),
+            *((F.sum(n).over(group.orderBy("band")) - F.col(n)).alias(n) for n in counts),
             *(F.sum(n).over(group).alias(f"{n}_total") for n in counts),
         )
     )
-    band_so_far = Window.partitionBy("band").orderBy(value)
-    return banded.join(offsets, "band").select(
-        *histogram.columns,
-        *((F.col(f"{n}_offset") + F.sum(n).over(band_so_far)).alias(f"{n}_up_to") for n in counts),
-        *(f"{n}_total" for n in counts),
+    band_so_far = Window.partitionBy(*keys, "band").orderBy(number.asc_nulls_first())
+    return (
+        banded.unionByName(headers, allowMissingColumns=True)
+        .select(
+            *histogram.columns,
+            "header",
+            *(F.sum(n).over(band_so_far).alias(f"{n}_up_to") for n in counts),
+            *(F.max(f"{n}_total").over(band_so_far).alias(f"{n}_total") for n in counts),
+        )
+        .where(F.col("header").isNull())
+        .drop("header")
     )
 
 
@@ -62,7 +70,7 @@ def quantile_of(value: str, count: str, share: float) -> Column:
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group with a value, and one column per entry of `shares`, like {"median": 0.5}."""
+    """One row per group with a value, and a column per entry of `shares`, like {"median": 0.5}."""
     histogram = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("n"))
     return (
         cumulate(histogram, keys, value, ["n"])

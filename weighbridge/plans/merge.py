@@ -65,10 +65,8 @@ def merge_feed(
 
     target.ensure()
     stored = target.read().select(*CURATED_COLUMNS)
-    matched = stored.select(*keys).join(winners, keys, "left_semi").distinct()
-    incoming = winners.join(matched.withColumn("outcome", F.lit("updated")), keys, "left").fillna(
-        {"outcome": "inserted"}
-    )
+    known = stored.select(*keys).distinct().withColumn("outcome", F.lit("updated"))
+    incoming = winners.join(known, keys, "left").fillna({"outcome": "inserted"})
     kept = stored.withColumns({"outcome": F.lit("kept"), "delivery_id": F.lit(None).cast("long")})
     target.replace(replace_groups(kept, incoming, winners.select(*keys)))
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.functions.text import fingerprint
 from weighbridge.operators.columns import derive_measures
 from weighbridge.operators.components import connected_components
-from weighbridge.operators.joins import top_per_group
+from weighbridge.operators.joins import join_skewed, top_per_group
 from weighbridge.operators.quantiles import cumulate, quantile_of
 from weighbridge.operators.rules import Limits
 from weighbridge.schema import KEY_COLUMNS, MEASURE_UNITS
@@ -18,45 +17,54 @@ from weighbridge.storage import materialize
 # The measures that two models must share to count as built on one platform.
 PLATFORM_COLUMNS = ("bore_stroke", "wheelbase", "total_length")
 
-_GRAINS = {"make_year": ("make", "year"), "make": ("make",), "year": ("year",), "all": ()}
-
-
-def _subtotal(grain: str) -> Column:
-    """The group that a record belongs to at one grain; what is summed over is null."""
-    parts = (
-        (F.col(name) if name in _GRAINS[grain] else F.lit(None).cast(data_type)).alias(name)
-        for name, data_type in (("make", "string"), ("year", "int"))
-    )
-    return F.struct(F.lit(grain).alias("grain"), *parts)
-
 
 def weight_summary(raw: DataFrame, limits: Limits = WEIGHT_LIMITS) -> DataFrame:
-    """Counts and exact weight statistics of the loadable records, by make and year with subtotals."""
-    kg, n = F.col("kg"), F.col("n")
+    """Counts and exact weight statistics of the loadable records, by make and year with subtotals.
+
+    A loadable record has a make and a year, so a null in either marks a subtotal.
+    """
     records = materialize(
         loadable(raw, limits).select(*KEY_COLUMNS, F.col("total_weight_kg").alias("kg"))
-    ).withColumn("subtotal", F.explode(F.array(*map(_subtotal, _GRAINS))))
+    )
     # The overall row is due even when no record is loadable.
-    overall = raw.sparkSession.range(1).select(_subtotal("all").alias("subtotal"))
-    counts = (
-        records.unionByName(overall, allowMissingColumns=True)
-        .groupBy("subtotal")
-        .agg(F.count("model").alias("n_rows"), F.count_distinct("make", "model").alias("n_models"))
+    overall = raw.sparkSession.range(1).select(F.lit(0).alias("n_rows"))
+    figures = (
+        _model_counts(records)
+        .unionByName(_weight_statistics(records), allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
     )
-    histogram = records.where(kg.isNotNull()).groupBy("subtotal", kg).agg(F.count("*").alias("n"))
-    weights = (
-        cumulate(histogram, ["subtotal"], "kg", ["n"])
-        .groupBy("subtotal")
+    counts = (F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_rows", "n_models", "n_weighed"))
+    weights = (F.max(kg).alias(kg) for kg in ("min_kg", "max_kg", "mean_kg", "median_kg"))
+    make, year = F.col("make").isNotNull(), F.col("year").isNotNull()
+    grain = F.when(make & year, "make_year").when(make, "make").when(year, "year").otherwise("all")
+    return figures.groupBy("make", "year").agg(*counts, *weights).select(grain.alias("grain"), "*")
+
+
+def _model_counts(records: DataFrame) -> DataFrame:
+    """Models are made distinct per year and over all years; across makes they simply add up."""
+    return (
+        records.groupingSets([KEY_COLUMNS, ["make", "model"]], *KEY_COLUMNS)
+        .count()
+        .groupingSets([["make", "year"], ["year"]], "make", "year")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_models"))
+    )
+
+
+def _weight_statistics(records: DataFrame) -> DataFrame:
+    kg, n = F.col("kg"), F.col("count")
+    subtotals = [["make", "year", "kg"], ["make", "kg"], ["year", "kg"], ["kg"]]
+    histogram = records.where(kg.isNotNull()).groupingSets(subtotals, "make", "year", "kg").count()
+    return (
+        cumulate(histogram, ["make", "year"], "kg", ["count"])
+        .groupBy("make", "year")
         .agg(
             F.sum(n).alias("n_weighed"),
             F.min(kg).alias("min_kg"),
             F.max(kg).alias("max_kg"),
             (F.sum(kg * n) / F.sum(n)).alias("mean_kg"),
-            quantile_of("kg", "n", 0.5).alias("median_kg"),
+            quantile_of("kg", "count", 0.5).alias("median_kg"),
         )
     )
-    summary = counts.join(weights, "subtotal", "left").fillna({"n_weighed": 0})
-    return summary.select("subtotal.*", "*").drop("subtotal")
 
 
 def weight_changes(raw: DataFrame) -> DataFrame:
@@ -126,27 +134,31 @@ def families(raw: DataFrame) -> DataFrame:
     one of them, not to each other, so a platform of n models gives n links.
     """
     has_platform = F.least(*(F.coalesce(name, F.lit("")) for name in PLATFORM_COLUMNS)) != ""
+    platform = F.when(has_platform, F.to_json(F.array(*PLATFORM_COLUMNS)))
     listings = materialize(
         raw.dropna(subset=["make", "model"])
-        .select("make", "model", F.when(has_platform, F.struct(*PLATFORM_COLUMNS)).alias("platform"))
+        .select("make", "model", *PLATFORM_COLUMNS)
         .distinct()
-        .withColumn("node", fingerprint(["make", "model"]))
+        .select("make", "model", platform.alias("platform"))
+        .withColumn("node", F.to_json(F.array("make", "model")))
     )
-    hubs = listings.groupBy("platform").agg(F.min("node").alias("b"))
-    links = listings.join(hubs, "platform").select(F.col("node").alias("a"), "b")
+    on_platforms = listings.select("platform", F.col("node").alias("a")).dropna()
+    hubs = on_platforms.groupBy("platform").agg(F.min("a").alias("b"))
+    components = connected_components(join_skewed(on_platforms, hubs, ["platform"]))
     members = materialize(
         listings.drop("platform")
         .distinct()
-        .join(connected_components(links), "node", "left")
+        .join(components, "node", "left")
         .select("make", "model", F.coalesce("component", "node").alias("family"))
     )
-    per_make = members.groupBy("family", "make").agg(
-        F.min("model").alias("model"), F.count("*").alias("n_models")
+    per_make = members.groupBy("family", F.col("make").alias("family_make")).agg(
+        F.min("model").alias("family_model"), F.count("*").alias("n_models")
     )
-    lowest = F.min(F.struct(F.col("make").alias("family_make"), F.col("model").alias("family_model")))
     per_family = per_make.groupBy("family").agg(
-        lowest.alias("lowest"), F.sum("n_models").alias("n_models"), F.count("*").alias("n_makes")
+        F.min(F.struct("family_make", "family_model")).alias("lowest"),
+        F.sum("n_models").alias("n_models"),
+        F.count("*").alias("n_makes"),
     )
-    return members.join(per_family, "family").select(
+    return join_skewed(members, per_family, ["family"]).select(
         "make", "model", "lowest.*", "n_models", "n_makes"
     )

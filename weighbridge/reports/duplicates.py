@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.text import fingerprint, name_key
+from weighbridge.operators.joins import HotKeys
 from weighbridge.schema import DETAIL_COLUMNS, KEY_COLUMNS
 from weighbridge.specs import identified
 from weighbridge.storage import materialize
@@ -49,10 +50,11 @@ def consolidate(raw: DataFrame) -> DataFrame:
     repeated = materialize(
         records.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     )
-    single = records.join(repeated, keys, "left_anti").withColumns(
+    hot_keys = HotKeys.of(records, keys)
+    single = hot_keys.join(records, repeated, "left_anti").withColumns(
         {"n_rows": F.lit(1), "n_conflicts": F.lit(0)}
     )
-    voted = _vote(records.join(repeated, keys), [*keys, "n_rows"])
+    voted = _vote(hot_keys.join(records, repeated), [*keys, "n_rows"])
     details = (f"nullif(details[{at}], '') AS {name}" for at, name in enumerate(DETAIL_COLUMNS))
     return single.unionByName(voted).selectExpr(*keys, *details, "n_rows", "n_conflicts")
 

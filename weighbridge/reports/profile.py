@@ -22,6 +22,7 @@ _QUANTILE_ACCURACY = 10_000
 _DISTINCT_SKETCH_BITS = 14
 # With this many counters per 1 / share, a count is off by less than a tenth of the share.
 _COUNTERS_PER_SHARE = 40
+_SKETCHES_PER_MERGE = 1_000
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
@@ -112,20 +113,21 @@ def frequent_value_estimates(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """The values that make up about `share` or more of a text column, with estimated counts.
 
     No value with that share is missed, and none with less than half of it appears. Each task keeps
-    one sketch of fixed size per column, so the values themselves are never shuffled.
+    one sketch of fixed size per column, so the values themselves are never shuffled. Sketches are
+    merged in two steps, so that no task has to merge one from every other.
     """
     cutoff = share * 0.75
-    most_frequent = F.call_function(
-        "approx_top_k",
-        F.col("value"),
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(_COUNTERS_PER_SHARE / share)),
-    )
+    counters, most_reported = math.ceil(_COUNTERS_PER_SHARE / share), math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})")
     return (
         melt(rows, rows.columns)
         .where(F.col("value").isNotNull())
+        .withColumn("merge_no", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("column_name", "merge_no")
+        .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("n_values"), most_frequent.alias("top"))
+        .agg(F.sum("n_values").alias("n_values"), top.alias("top"))
         .select("column_name", "n_values", F.inline("top").alias("value_text", "est_count"))
         .where(F.col("est_count") >= F.col("n_values") * cutoff)
         .select("column_name", "value_text", "n_values", "est_count")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from weighbridge.functions.json_text import object_entries
 from weighbridge.functions.parsing import parse_int
 from weighbridge.functions.text import fold_case
+from weighbridge.operators.columns import where_computed
+from weighbridge.operators.joins import join_skewed
 from weighbridge.schema import KEY_COLUMNS
 from weighbridge.sources.grid import CELL_COLUMNS
 from weighbridge.sources.records import split_arrays
@@ -30,27 +32,22 @@ def failures(responses: DataFrame) -> DataFrame:
     judged = materialize(
         responses.select("response_id", *CELL_COLUMNS, "status", is_good().alias("good"))
     )
-    good = F.col("good")
-    last_good = judged.where(good).groupBy(*CELL_COLUMNS).agg(F.max("response_id").alias("last_good"))
+    good, failed = judged.where("good"), judged.where(~F.col("good"))
+    last_good = good.groupBy(*CELL_COLUMNS).agg(F.max("response_id").alias("last_good"))
     recovered = F.coalesce(F.col("last_good") > F.col("response_id"), F.lit(False))
-    return (
-        judged.where(~good)
-        .join(last_good, list(CELL_COLUMNS), "left")
-        .select(
-            "response_id",
-            *CELL_COLUMNS,
-            "status",
-            failure_reason().alias("reason"),
-            recovered.alias("recovered"),
-        )
+    return join_skewed(failed, last_good, CELL_COLUMNS, "left").select(
+        "response_id",
+        *CELL_COLUMNS,
+        "status",
+        failure_reason().alias("reason"),
+        recovered.alias("recovered"),
     )
 
 
 def with_records(responses: DataFrame) -> DataFrame:
     """The good responses that hold at least one record, with `n_records` in place of the body."""
-    identity = ["response_id", *CELL_COLUMNS]
-    records = split_arrays(responses.where(F.col("status") == STATUS_OK), "body", identity)
-    return records.groupBy(*identity).agg(F.count("*").alias("n_records"))
+    counted = responses.select("response_id", *CELL_COLUMNS, record_count().alias("n_records"))
+    return where_computed(counted, F.col("n_records") > 0)
 
 
 def returned_fields(responses: DataFrame) -> DataFrame:

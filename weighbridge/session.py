@@ -1,18 +1,38 @@
-"""A Spark session for one machine. On a cluster, pass the library the session you already have."""
+"""Spark sessions: the one setting that wide rows need everywhere, and a session for one machine."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD_BYTES = 8_000
+
+
+def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Keep generated code small enough for the JVM to compile, unless the session sets a limit.
+
+    The JVM only interprets a method of more than 8,000 bytes, and Spark's fused scan of 41 text
+    columns is one. Split up, that scan is about four times as fast. No result changes.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD_BYTES)
+    return spark
+
 
 def local_session(cores: int, *, memory: str = "4g", app_name: str = "weighbridge") -> SparkSession:
-    """Start a session with one task slot and one shuffle partition per core."""
-    return (
+    """Start a session with one task slot and one shuffle partition per core.
+
+    On one machine, building and compiling queries takes as long as running them. So the session
+    keeps compiled code for reuse and does not record the Python line behind each expression.
+    """
+    return tune_for_wide_rows(
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", 2_000)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from weighbridge.storage import Folder
 
 _KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text"}
 _COLOURS = ("blue", "green")
+_DESCRIPTION = "array<struct<column_no int, column_name string, kind string, required boolean>>"
 
 
 @dataclass(frozen=True)
@@ -94,17 +96,21 @@ class CatalogTable:
     def describe(self) -> DataFrame:
         """One row per column as the catalog has it, with the count of its non-null values."""
         stored = self.read()
-        columns = (
-            F.struct(
-                F.lit(column_no).alias("column_no"),
-                F.lit(field.name).alias("column_name"),
-                F.lit(_kind(field.dataType)).alias("kind"),
-                F.lit(field.metadata.get("required", not field.nullable)).alias("required"),
-                F.count(field.name).alias("n_filled"),
-            )
+        columns = [
+            {
+                "column_no": column_no,
+                "column_name": field.name,
+                "kind": _kind(field.dataType),
+                "required": field.metadata.get("required", not field.nullable),
+            }
             for column_no, field in enumerate(stored.schema, start=1)
+        ]
+        return (
+            stored.agg(F.array(*map(F.count, stored.columns)).alias("counts"))
+            .select(F.inline(F.from_json(F.lit(json.dumps(columns)), _DESCRIPTION)), "counts")
+            .withColumn("n_filled", F.element_at("counts", F.col("column_no")))
+            .drop("counts")
         )
-        return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _kind(data_type: DataType) -> str:

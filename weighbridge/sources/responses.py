@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.json_text import array_objects, is_json_array
+from weighbridge.functions.json_text import count_objects, is_json_array
 from weighbridge.schema import RAW_COLUMNS
 from weighbridge.sources.records import decode_arrays
 
@@ -31,8 +31,7 @@ def failure_reason() -> Column:
 
 def record_count() -> Column:
     """How many records a good response holds; null for a failure."""
-    records = F.array_compact(array_objects(F.col("body")))
-    return F.when(F.col("status") == STATUS_OK, F.array_size(records))
+    return F.when(F.col("status") == STATUS_OK, count_objects(F.col("body"))).cast("long")
 
 
 def request_columns() -> list[Column]:

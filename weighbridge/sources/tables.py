@@ -1,4 +1,7 @@
-"""The stored tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""The stored tables of a data folder, each a Parquet file or folder named `<table>.parquet`.
+
+Every query starts here, so this is also where its session is tuned for these wide rows.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from weighbridge.schema import RAW_SCHEMA, struct_of, with_leading
+from weighbridge.session import tune_for_wide_rows
 from weighbridge.storage import BYTES_PER_TASK, Folder
 
 TABLE_SCHEMAS = {
@@ -57,6 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     Ask for `spread` ahead of costly per-row work. It deals out a table that is one file with too
     few row groups to occupy the cores. Any other table is read as it lies, without a shuffle.
     """
+    tune_for_wide_rows(spark)
     table = Folder(spark, data_dir) / f"{name}.parquet"
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     rows = reader.parquet(table.path)
@@ -67,6 +72,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
 ) -> DataFrame:
     """Read a table as a stream of arriving files, in micro-batches of about one task per core."""
+    tune_for_wide_rows(spark)
     folder = Folder(spark, data_dir)
     table = folder / f"{name}.parquet"
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

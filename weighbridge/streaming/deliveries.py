@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from weighbridge.operators.alerts import SUBJECT_FORMAT
 from weighbridge.operators.gate import stopping_count, stopping_rule, tally
+from weighbridge.operators.joins import join_small
 from weighbridge.operators.rules import Limits, first_broken, passing
 from weighbridge.schema import CURATED_SCHEMA, struct_of, with_leading
 from weighbridge.specs import (
@@ -148,7 +149,8 @@ class BatchGate(StreamJob):
         )
 
     def _withdraw_blocked(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.join(self.alerts.read(), "batch_id", "left_anti")
+        blocked = self.alerts.read().select("batch_id")
+        return join_small(deliveries, blocked, ["batch_id"], "left_anti")
 
 
 class ViolationWindows(StreamJob):

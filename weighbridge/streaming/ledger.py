@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.operators.joins import first_per_group
 from weighbridge.storage import Folder
 from weighbridge.streaming.job import cached
 
@@ -43,15 +44,16 @@ class DeliveryLedger:
             )
 
     def _unseen(self, rows: DataFrame, epoch: int) -> DataFrame:
+        deliveries = first_per_group(rows, ["delivery_id"], ["fetched_at"])
         weeks = set(self.folder.names())
         if weeks:
             weeks &= {f"week={week}" for (week,) in rows.select(_fetch_week()).distinct().collect()}
         if not weeks:
-            return rows.distinct()
+            return deliveries
         seen = (
             rows.sparkSession.read.schema("delivery_id long, week long, epoch long")
             .option("basePath", self.folder.path)
             .parquet(*((self.folder / week).path for week in sorted(weeks)))
             .where(F.col("epoch") < epoch)
         )
-        return rows.distinct().join(seen, "delivery_id", "left_anti")
+        return deliveries.join(seen, "delivery_id", "left_anti")
