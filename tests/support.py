@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
+import json
 import math
 from collections import Counter
 from pathlib import Path
@@ -7,9 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weighbridge.schema import RAW_SCHEMA
+from weighbridge.sources.tables import TABLE_SCHEMAS
+
+RESPONSE_SCHEMA = TABLE_SCHEMAS["api_responses"]
 
 
 def spec(**texts):
@@ -18,6 +23,12 @@ def spec(**texts):
     return valid | {"total_weight": "180 kg"} | texts
 
 
+def response(response_id, records, **changes):
+    """A good answer of the service for the cell of `spec`, with some of its columns changed."""
+    cell = {"response_id": response_id, "make": "Acme", "year": 2020}
+    return cell | {"status": 200, "body": json.dumps(records)} | changes
+
+
 def arrow_table(rows, schema=RAW_SCHEMA):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -41,6 +52,13 @@ def bag(rows, *columns):
     return Counter(values[0] if len(columns) == 1 else values for values in tuples)
 
 
+def applied(spark, function, texts):
+    """What a column function gives for each of the texts, by text."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    results = dicts(rows.withColumn("result", function(F.col("text"))))
+    return {row["text"]: row["result"] for row in results}
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,4 +1,4 @@
-"""The command line: refresh the catalogue from the live service, or run a query on stored tables."""
+"""The command line: refresh the catalogue from the service, or run a query on stored tables."""
 
 from __future__ import annotations
 
@@ -67,17 +67,18 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(command=_refresh)
     service = refresh.add_mutually_exclusive_group(required=True)
     service.add_argument("--url", help=f"the service's address; its key is in {API_KEY_VARIABLE}")
-    service.add_argument("--recorded", metavar="PATH", help="a Parquet table of responses to replay")
+    service.add_argument("--recorded", metavar="PATH", help="a Parquet table of answers to replay")
     makes = refresh.add_mutually_exclusive_group()
     makes.add_argument("--makes", nargs="+", default=DEFAULT_MAKES)
     makes.add_argument("--makes-table", metavar="PATH", help="a Parquet table with a column `make`")
     refresh.add_argument("--years", nargs="+", type=int, default=MODEL_YEARS)
     refresh.add_argument("--home", required=True, help="the folder for snapshot, stage and alerts")
     refresh.add_argument("--table", default="motorcycles", help="the target table's name")
+    refresh.add_argument("--table-options", metavar="SQL", help="ends a warehouse's CREATE TABLE")
     refresh.add_argument("--min-weight", type=_number, default=WEIGHT_LIMITS.minimum, metavar="KG")
     refresh.add_argument("--max-weight", type=_number, default=WEIGHT_LIMITS.maximum, metavar="KG")
     refresh.add_argument("--concurrency", type=int, default=HttpService.concurrency)
-    refresh.add_argument("--run-id", type=int, help="give a retry the same id to avoid a second alert")
+    refresh.add_argument("--run-id", type=int, help="a retry with the same id alerts only once")
     refresh.add_argument("--fetch-again", action="store_true", help="do not reuse the snapshot")
     refresh.add_argument("--allow-empty", action="store_true", help="let no rows empty the target")
     return parser
@@ -90,7 +91,8 @@ def _number(text: str) -> float:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("weighbridge").getOrCreate()
+    builder = SparkSession.builder.appName("weighbridge").config("spark.ui.enabled", False)
+    return builder.getOrCreate()
 
 
 def _list(options: argparse.Namespace) -> int:
@@ -117,7 +119,10 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    limits = Limits(options.min_weight, options.max_weight)
+    try:
+        limits = Limits(options.min_weight, options.max_weight)
+    except ValueError as mistake:
+        sys.exit(str(mistake))
     spark = _session()
     if options.makes_table:
         makes = spark.read.parquet(options.makes_table)
@@ -130,6 +135,7 @@ def _refresh(options: argparse.Namespace) -> int:
         options.table,
         limits,
         Warehouse.from_environment(),
+        options.table_options,
     )
     run = Run.starting_now(JOB_NAME)
     if options.run_id is not None:

@@ -126,18 +126,29 @@ def _pair_sums(
 
 
 def _fit_rows(model: _Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each record's squared distance, its most surprising measure, and that one's expectation."""
     for batch in batches:
-        measures = _matrix(batch)
-        present, rows = ~np.isnan(measures), np.arange(len(measures))
-        both_present = present[:, :, None] & present[:, None, :]
-        precision = np.linalg.inv(np.where(both_present, model.covariance, np.eye(len(_NAMES))))
-        offsets = np.nan_to_num(measures[:, None] - model.centres)
-        pulls = offsets @ precision
-        distances = (pulls * offsets).sum(axis=2)
-        pull, firmness = pulls[rows, distances.argmin(axis=1)], precision.diagonal(0, 1, 2)
-        suspect = np.where(present, pull**2 / firmness, -1.0).argmax(axis=1)
-        expected = (measures - pull / firmness)[rows, suspect]
-        for name, values in zip(_FIT_SCHEMA.names, (distances.min(axis=1), suspect, expected)):
+        for name, values in zip(_FIT_SCHEMA.names, _fit(model, _matrix(batch)), strict=True):
             batch = batch.append_column(name, pa.array(values, from_pandas=True))
         yield batch
+
+
+def _fit(model: _Model, measures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per record, its squared distance, its most suspect measure, and what that one should be."""
+    present, records = ~np.isnan(measures), np.arange(len(measures))
+    both_present = present[:, :, None] & present[:, None, :]
+    precision = np.linalg.inv(np.where(both_present, model.covariance, np.eye(len(_NAMES))))
+
+    # From here on, the three axes are record, type and measure.
+    offsets = np.nan_to_num(measures[:, None] - model.centres)
+    pulls = offsets @ precision
+    distances = (pulls * offsets).sum(axis=2)
+    errors = pulls / precision.diagonal(0, 1, 2)[:, None]
+    surprises = np.where(present[:, None], pulls * errors, -1.0)
+
+    # One wild value can make another type look nearer. Blame is therefore placed under the type
+    # that fits best once its largest surprise counts only by its logarithm.
+    largest = surprises.max(axis=2).clip(min=0)
+    kind = (distances - largest + np.log1p(largest)).argmin(axis=1)
+    suspect = surprises[records, kind].argmax(axis=1)
+    expected = measures[records, suspect] - errors[records, kind, suspect]
+    return distances.min(axis=1), suspect, expected

@@ -62,10 +62,8 @@ def canonical_names(raw: DataFrame) -> DataFrame:
 
 def _with_canonical(listings: DataFrame, column: str, scope: Column, evidence: Column) -> DataFrame:
     """Add `canonical_<column>`. Names match within a `scope`; slips need `evidence` in common."""
-    keyed = (
-        listings.withColumns({"scope": scope, "letters": name_key(F.col(column))})
-        .withColumn("name_id", fingerprint(["scope", "letters"]))
-    )
+    scoped = listings.withColumns({"scope": scope, "letters": name_key(F.col(column))})
+    keyed = scoped.withColumn("name_id", fingerprint(["scope", "letters"]))
     names = materialize(_preferred_spellings(keyed, column))
     common_names = HotKeys.of(keyed, ["name_id"])
     sightings = keyed.select("name_id", F.explode(evidence).alias("evidence")).dropna()

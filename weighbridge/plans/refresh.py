@@ -14,6 +14,7 @@ from weighbridge.plans.check import Gate, Run, spec_gate
 from weighbridge.plans.extract import Extract
 from weighbridge.plans.load import gated_load, spec_table
 from weighbridge.schema import CURATED_SCHEMA, TARGET_SCHEMA
+from weighbridge.session import tune_for_wide_rows
 from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.jdbc import JdbcTable, Warehouse
 from weighbridge.sinks.target import Target
@@ -68,13 +69,19 @@ class Refresh:
         target_name: str,
         limits: Limits = WEIGHT_LIMITS,
         warehouse: Warehouse | None = None,
+        table_options: str | None = None,
     ) -> Refresh:
-        """The refresh of a table in `warehouse`, or in Spark's catalog if there is no warehouse."""
+        """The refresh of a table in `warehouse`, or in Spark's catalog if there is no warehouse.
+
+        `table_options` follows the columns when a warehouse table is created.
+        """
+        spark = tune_for_wide_rows(cells.sparkSession)
         if warehouse is None:
             target = spec_table(target_name, locations.target)
         else:
-            spark = cells.sparkSession
-            target = JdbcTable(spark, warehouse, target_name, TARGET_SCHEMA, split_by="year")
+            target = JdbcTable(
+                spark, warehouse, target_name, TARGET_SCHEMA, table_options, split_by="year"
+            )
         return cls(
             Extract(service, cells, RawSnapshot(locations.snapshot)),
             Stage(locations.stage, CURATED_SCHEMA),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.json_text import field_types
@@ -104,11 +104,19 @@ def model_count_estimates(raw: DataFrame) -> DataFrame:
     return years.select(
         "year",
         "n_rows",
-        F.hll_sketch_estimate("models").alias("est_models"),
-        F.hll_sketch_estimate(to_date).alias("est_models_to_date"),
+        _distinct_estimate(F.col("models")).alias("est_models"),
+        _distinct_estimate(to_date).alias("est_models_to_date"),
     )
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """An estimate that depends on the set of values alone.
+
+    A sketch also uses the order in which it saw them, until it is merged, even with itself.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def frequent_value_estimates(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """The values that make up about `share` or more of a text column, with estimated counts.
 

@@ -72,12 +72,16 @@ class CatalogTable:
             if not field.nullable
         }
         checked = conform(rows, self.schema).withColumns(not_null)
-        laid_out = checked.sortWithinPartitions(*self.sort_by) if self.sort_by else checked
         idle = self.folder / ("green" if self._location().endswith("/blue") else "blue")
-        laid_out.write.mode("overwrite").parquet(idle.path)
+        idle.mark_unfinished()
+        self._write_files(checked, idle)
         idle.mark_finished(load_no=max(self._finished_loads(), default=0) + 1)
         self._serve(idle)
 
+    def _write_files(self, rows: DataFrame, files: Folder) -> None:
+        laid_out = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        laid_out.write.mode("overwrite").parquet(files.path)
+
     def _serve(self, files: Folder) -> None:
         self.folder.spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path",

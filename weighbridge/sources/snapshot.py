@@ -59,13 +59,13 @@ class RawSnapshot:
             .partitionBy("pass_no")
             .text(self.records_path)
         )
+        self._pass_folder(1).create()
         self._finish(request, n_passes=1)
 
     def add_pass(self, lines: DataFrame) -> None:
-        """Add `lines` to a finished snapshot. If this is interrupted, the snapshot is as before."""
+        """Add `lines` to a finished snapshot. If interrupted, the snapshot stays as it was."""
         pass_no = self.n_passes + 1
-        pass_path = f"{self.records_path}/pass_no={pass_no}"
-        lines.select("record_json").write.mode("overwrite").text(pass_path)
+        lines.select("record_json").write.mode("overwrite").text(self._pass_folder(pass_no).path)
         self._finish(self._manifest()["request"], n_passes=pass_no)
 
     def read(self, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -79,9 +79,11 @@ class RawSnapshot:
 
     def read_lines(self) -> DataFrame:
         """The stored lines themselves, as `record_json`."""
-        complete = F.col("pass_no") <= self.n_passes
-        reader = self.folder.spark.read.schema("record_json string, pass_no int")
-        return reader.text(self.records_path).where(complete).drop("pass_no")
+        complete = [self._pass_folder(pass_no).path for pass_no in range(1, self.n_passes + 1)]
+        return self.folder.spark.read.text(complete).select(F.col("value").alias("record_json"))
+
+    def _pass_folder(self, pass_no: int) -> Folder:
+        return self.folder / "records" / f"pass_no={pass_no}"
 
     def _finish(self, request: str | None, n_passes: int) -> None:
         self.folder.mark_finished(
