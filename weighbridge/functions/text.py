@@ -28,7 +28,7 @@ def fold_case(text: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """What remains of a name when case, spaces and hyphens are ignored. Accents stay."""
-    return F.translate(F.lower(name), " -", "")
+    return F.replace(F.replace(F.lower(name), F.lit(" ")), F.lit("-"))
 
 
 def fit_bytes(text: Column, max_bytes: int) -> Column:

@@ -40,13 +40,17 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find them now, by counting the rows per key hash. Only hashes and counts are shuffled."""
+        """Find them now, by counting rows per key hash. Only hashes and counts are shuffled."""
         counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
         large = counts.where(F.col("count") >= MIN_HOT_ROWS)
         largest = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         threshold = largest.pop(None, 0) / MAX_HOT_KEYS
         return cls(list(keys), [key_hash for key_hash, n in largest.items() if n >= threshold])
 
+    @property
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(self.hashes) if self.hashes else F.lit(False)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join in which the hot rows are not shuffled.
 
@@ -55,8 +59,7 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(lookup, self.keys, how)
-        lookup = materialize(lookup)
-        is_hot = F.xxhash64(*self.keys).isin(self.hashes)
+        lookup, is_hot = materialize(lookup), self.is_hot
         hot_lookup = _broadcast_if_small(lookup.where(is_hot))
         if hot_lookup is None:
             return rows.join(lookup, self.keys, how)
@@ -84,6 +87,18 @@ def join_small(
     return rows.join(small, list(keys), how)
 
 
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their key, and all others. Both share one shuffle.
+
+    Hot keys are repeated for certain, so their rows stay out of that shuffle.
+    """
+    is_hot = HotKeys.of(rows, keys).is_hot
+    alone = F.count("*").over(Window.partitionBy(*keys)) == 1
+    marked = rows.where(~is_hot).withColumn("_alone", alone)
+    repeats = marked.where(~F.col("_alone")).drop("_alone").union(rows.where(is_hot))
+    return marked.where("_alone").drop("_alone"), repeats
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

@@ -130,26 +130,26 @@ def most_power_per_kg(raw: DataFrame, places: int = 10, limits: Limits = WEIGHT_
 def families(raw: DataFrame) -> DataFrame:
     """Each model with its family: all models that chains of shared platforms connect it to.
 
-    A family is named after its lowest make and model. The models on a platform are each linked to
-    one of them, not to each other, so a platform of n models gives n links.
+    A family is named after its lowest make and model. The graph's nodes are platforms, linked by
+    the models that have had several, so even a platform of millions of models is only one node.
     """
+    model = ["make", "model"]
     has_platform = F.least(*(F.coalesce(name, F.lit("")) for name in PLATFORM_COLUMNS)) != ""
     platform = F.when(has_platform, F.to_json(F.array(*PLATFORM_COLUMNS)))
     listings = materialize(
-        raw.dropna(subset=["make", "model"])
-        .select("make", "model", *PLATFORM_COLUMNS)
+        raw.dropna(subset=model)
+        .select(*model, *PLATFORM_COLUMNS)
         .distinct()
-        .select("make", "model", platform.alias("platform"))
-        .withColumn("node", F.to_json(F.array("make", "model")))
+        .select(*model, platform.alias("platform"))
     )
-    on_platforms = listings.select("platform", F.col("node").alias("a")).dropna()
-    hubs = on_platforms.groupBy("platform").agg(F.min("a").alias("b"))
-    components = connected_components(join_skewed(on_platforms, hubs, ["platform"]))
+    # A model belongs to its lowest platform, or to a node of its own if it has none.
+    node = F.coalesce(F.min("platform"), F.to_json(F.array(*model)))
+    models = materialize(listings.groupBy(*model).agg(node.alias("node")))
+    links = join_skewed(listings, models, model).select("platform", "node").toDF("a", "b")
     members = materialize(
-        listings.drop("platform")
-        .distinct()
-        .join(components, "node", "left")
-        .select("make", "model", F.coalesce("component", "node").alias("family"))
+        join_skewed(models, connected_components(links), ["node"], "left").select(
+            *model, F.coalesce("component", "node").alias("family")
+        )
     )
     per_make = members.groupBy("family", F.col("make").alias("family_make")).agg(
         F.min("model").alias("family_model"), F.count("*").alias("n_models")

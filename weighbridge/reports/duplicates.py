@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.text import fingerprint, name_key
-from weighbridge.operators.joins import HotKeys
+from weighbridge.operators.joins import split_off_repeats
 from weighbridge.schema import DETAIL_COLUMNS, KEY_COLUMNS
 from weighbridge.specs import identified
-from weighbridge.storage import materialize
 
 
 def repeated_listings(raw: DataFrame) -> DataFrame:
@@ -18,16 +17,17 @@ def repeated_listings(raw: DataFrame) -> DataFrame:
     `n_spellings` counts the ways its name is written and `n_versions` its distinct specifications,
     so one version means plain repeats and more mean a conflict.
     """
+    keys = ["make_key", "model_key", "year"]
+    listings = identified(raw).select(
+        name_key(F.col("make")).alias("make_key"),
+        name_key(F.col("model")).alias("model_key"),
+        *KEY_COLUMNS,
+        "total_weight_kg",
+        fingerprint(DETAIL_COLUMNS).alias("details"),
+    )
+    _, repeats = split_off_repeats(listings, keys)
     return (
-        identified(raw)
-        .select(
-            name_key(F.col("make")).alias("make_key"),
-            name_key(F.col("model")).alias("model_key"),
-            *KEY_COLUMNS,
-            "total_weight_kg",
-            fingerprint(DETAIL_COLUMNS).alias("details"),
-        )
-        .groupBy("make_key", "model_key", "year")
+        repeats.groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("make", "model").alias("n_spellings"),
@@ -45,33 +45,30 @@ def consolidate(raw: DataFrame) -> DataFrame:
     A tie goes to the lowest text, and `n_conflicts` counts the columns that needed a vote. Most
     keys have a single record, so only the others are taken apart into values and counted.
     """
-    keys = list(KEY_COLUMNS)
-    records = identified(raw).select(*keys, F.array(*DETAIL_COLUMNS).alias("details"))
-    repeated = materialize(
-        records.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
-    )
-    hot_keys = HotKeys.of(records, keys)
-    single = hot_keys.join(records, repeated, "left_anti").withColumns(
-        {"n_rows": F.lit(1), "n_conflicts": F.lit(0)}
-    )
-    voted = _vote(hot_keys.join(records, repeated), [*keys, "n_rows"])
+    records = identified(raw).select(*KEY_COLUMNS, F.array(*DETAIL_COLUMNS).alias("details"))
+    single, repeats = split_off_repeats(records, KEY_COLUMNS)
+    uncontested = single.withColumns({"n_rows": F.lit(1), "n_conflicts": F.lit(0)})
     details = (f"nullif(details[{at}], '') AS {name}" for at, name in enumerate(DETAIL_COLUMNS))
-    return single.unionByName(voted).selectExpr(*keys, *details, "n_rows", "n_conflicts")
+    return uncontested.unionByName(_vote(repeats)).selectExpr(
+        *KEY_COLUMNS, *details, "n_rows", "n_conflicts"
+    )
 
 
-def _vote(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the winning value at each place of the array `details`, and `n_conflicts`."""
+def _vote(records: DataFrame) -> DataFrame:
+    """Per key, the winning value at each place of the array `details`, and the two counts."""
     value = F.col("value")
     ballots = (
-        records.select(*keys, F.posexplode("details").alias("place", "value"))
-        .groupBy(*keys, "place", value)
+        records.select(*KEY_COLUMNS, F.posexplode_outer("details").alias("place", "value"))
+        .groupBy(*KEY_COLUMNS, "place", value)
         .agg(F.count("*").alias("votes"))
     )
-    winners = ballots.groupBy(*keys, "place").agg(
+    winners = ballots.groupBy(*KEY_COLUMNS, "place").agg(
         F.min(F.when(value != "", F.struct(-F.col("votes"), value)))["value"].alias("value"),
+        F.sum("votes").alias("n_rows"),
         (F.count_if(value != "") > 1).alias("contested"),
     )
-    return winners.groupBy(*keys).agg(
+    return winners.groupBy(*KEY_COLUMNS).agg(
         F.sort_array(F.collect_list(F.struct("place", value)))["value"].alias("details"),
+        F.max("n_rows").alias("n_rows"),
         F.count_if("contested").cast("int").alias("n_conflicts"),
     )
