@@ -1,4 +1,4 @@
-"""A small data folder full of edge cases. All of it, the damaged texts too, is made up for tests."""
+"""A small data folder of edge cases. All of it, the damaged texts too, is made up for the tests."""
 
 import json
 import math
@@ -76,7 +76,7 @@ class _Maker:
         extras = [{}, {}, {"Make": "other"}, {"year": 2018}, {"gearbox": 6, "abs": True}]
         extras += [{"zone": {"make": "inner"}, "é": [1, "x"], "": None}]
         record = self.record(fault_rate) | self.pick(extras)
-        return {name: text for name, text in record.items() if text is not None or self.pick([0, 1])}
+        return {key: text for key, text in record.items() if text is not None or self.pick([0, 1])}
 
     def json_array(self, fault_rate):
         elements = [self.json_object(fault_rate) for _ in range(self.random.randrange(4))]
@@ -123,7 +123,8 @@ class _Maker:
         unweighed = [record | {"total_weight": None} for record in clean[:20]]
         snapshots = {1: dirty, 2: clean, 3: clean, 4: dirty, 5: clean + clean[:3], 6: clean[5:]}
         snapshots |= {7: unweighed, 9: [*clean, {}, spec(type=None)], 10: clean, 12: dirty[10:]}
-        return runs, [{"run_id": run_id} | row for run_id, rows in snapshots.items() for row in rows]
+        stored = [{"run_id": run_id} | row for run_id, rows in snapshots.items() for row in rows]
+        return runs, stored
 
     def feed(self):
         weights = ["180 kg", "180 kg", "181 kg", "", None, "20 kg"]
@@ -133,7 +134,8 @@ class _Maker:
             fetched_at = self.instant()
             delay = timedelta(hours=self.pick([0, 1, 1, 400]), microseconds=self.pick([0, 1]))
             header = {"delivery_id": delivery_id, "batch_id": self.random.randrange(60)}
-            rows.append(header | {"fetched_at": fetched_at, "landed_at": fetched_at + delay} | record)
+            times = {"fetched_at": fetched_at, "landed_at": fetched_at + delay}
+            rows.append(header | times | record)
         return rows + self.random.choices(rows, k=40) + rows[:1] * 30
 
     def range_rules(self):
@@ -173,7 +175,7 @@ class _Maker:
             "spec_feed": self.feed(),
             "range_rules": self.range_rules(),
             "lineitem": [
-                {"l_orderkey": 1, "l_partkey": 1, "l_suppkey": 1, "l_quantity": n, "l_shipdate": day}
+                dict(l_orderkey=1, l_partkey=1, l_suppkey=1, l_quantity=n, l_shipdate=day)
                 for n in numbers
                 for day in days
             ],

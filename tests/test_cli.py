@@ -1,10 +1,14 @@
 """The command line, run inside the test session."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import RESPONSE_SCHEMA, bag, response, spec, write_parquet
 from weighbridge.cli import API_KEY_VARIABLE, EXIT_STOPPED_BY_GATE, main, named_queries
+from weighbridge.sources.tables import TABLE_SCHEMAS
 from weighbridge.storage import unique_name
+from weighbridge.streaming.deliveries import LatestSpecs
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -20,6 +24,16 @@ def test_a_query_writes_its_result(spark, tmp_path):
     assert bag(spark.read.parquet(output)) == {("below_min", 9): 1}
 
 
+def test_a_stream_resumes_in_its_home(folder, tmp_path):
+    feed, home = tmp_path / "spec_feed.parquet", folder / "home"
+    feed.mkdir()
+    for day, model in [(9, "Dart"), (2, "Dart"), (3, "Other")]:
+        delivery = spec(model=model, delivery_id=day, fetched_at=datetime(2023, 6, day, tzinfo=UTC))
+        write_parquet(feed / f"{day}.parquet", [delivery], TABLE_SCHEMAS["spec_feed"])
+        assert main(["stream", "latest_specs", folder.path, "--home", home.path]) == 0
+    assert bag(LatestSpecs(home).latest.read(), "delivery_id") == {9: 1, 3: 1}
+
+
 def test_a_stopped_refresh_prints_its_alert_and_wider_limits_let_it_pass(spark, tmp_path, capsys):
     recorded, table = tmp_path / "answers.parquet", unique_name("motorcycles")
     write_parquet(recorded, [response(1, [spec(total_weight="650 kg")])], RESPONSE_SCHEMA)

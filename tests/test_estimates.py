@@ -63,9 +63,11 @@ def test_model_counts_are_close_and_ignore_order_and_repeats(spark, data_dir, re
     counts = bag(estimates.drop("n_rows"))
     for year, in_year, to_date in counts:
         assert in_year == pytest.approx(len({row for row in listed if row[0] == year}), rel=0.05)
-        assert to_date == pytest.approx(len({row[1:] for row in listed if row[0] <= year}), rel=0.05)
+        models_to_date = {row[1:] for row in listed if row[0] <= year}
+        assert to_date == pytest.approx(len(models_to_date), rel=0.05)
     raw = read_table(spark, data_dir, "raw_specs")
-    assert bag(profile.model_count_estimates(raw.union(raw).repartition(5)).drop("n_rows")) == counts
+    doubled = raw.union(raw).repartition(5)
+    assert bag(profile.model_count_estimates(doubled).drop("n_rows")) == counts
 
 
 def test_frequent_values_are_all_found_and_closely_counted(spark, data_dir, records, monkeypatch):

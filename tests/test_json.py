@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import applied, bag
 from weighbridge.functions.json_text import (
@@ -15,8 +16,10 @@ from weighbridge.functions.json_text import (
 )
 from weighbridge.plans.transform import conform_lines, transform_documents
 from weighbridge.schema import CURATED_SCHEMA
-from weighbridge.sources.records import array_records, discover_keys, read_documents
+from weighbridge.sources.documents import read_documents, write_documents
+from weighbridge.sources.records import array_records, discover_keys
 from weighbridge.sources.stage import Stage
+from weighbridge.storage import Folder
 
 SOUND = ['[{"a": "x\\"}", "b": [1, {"a": 2}]}, {}]', '["{}", null, {"a": 10}]', '{"a": "y"}']
 
@@ -78,6 +81,17 @@ def test_a_key_can_be_added_to_any_object(spark):
     assert all(json.loads(extended[text]) == json.loads(text) | {"was": text} for text in texts)
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_each_document_becomes_one_file(spark, folder, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "qualified_path", lambda folder: f"hdfs:{folder.path}")
+    contents = ["", "[]", "[]", '[\r\n{"make": "Żubr"}]']
+    archive = spark.range(1).select(F.posexplode(F.lit(contents)).alias("file_id", "content"))
+    write_documents(archive, folder / "raw")
+    stored = bag(read_documents(folder / "raw"), "content")
+    assert sorted(stored.elements()) == sorted(f"{content}\n" for content in contents)
+
+
 @pytest.fixture
 def documents(folder, tmp_path):
     (tmp_path / "raw").mkdir()

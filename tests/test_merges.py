@@ -28,7 +28,7 @@ def test_a_quarantined_record_keeps_its_raw_texts_and_all_its_reasons(spark, fol
 
 def test_merging_a_feed_twice_changes_nothing_and_a_bad_row_hides_no_good_one(spark, folder):
     def delivery(day, **texts):
-        return spec(**texts) | {"delivery_id": day, "fetched_at": datetime(2023, 6, day, tzinfo=UTC)}
+        return spec(delivery_id=day, fetched_at=datetime(2023, 6, day, tzinfo=UTC), **texts)
 
     target = spec_table(unique_name("motorcycles"), folder / "target")
     target.ensure()

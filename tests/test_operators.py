@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np

@@ -97,8 +97,7 @@ def test_only_failed_cells_are_asked_again(refresh, service):
     service.responses += [response(n, [], year=2021, status=503) for n in (2, 3, 4)]
     service.responses += [response(5, [spec(model="Late")], year=2021)]
     refresh.run(RUN)
-    refresh.extract.refetch_failed()
-    refresh.run(RUN)
+    refresh.run(RUN, refetch_failed=True)
     assert service.asked == [{2020, 2021}, {2021}]
     assert refresh.extract.failed_cells().isEmpty()
     assert bag(refresh.target.read(), "model") == {"Dart": 2, "Late": 1}

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, dicts, frame, spec, write_parquet
-from weighbridge import storage
 from weighbridge.plans.queries import even_sorted_layout, json_encode
 from weighbridge.schema import KEY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from weighbridge.sinks.layout import file_count

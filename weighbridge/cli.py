@@ -1,12 +1,12 @@
-"""The command line: refresh the catalogue from the service, or run a query on stored tables."""
+"""Refresh the motorcycle catalogue, follow a stream, or run a query on stored tables."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import os
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -23,8 +23,10 @@ from weighbridge.sinks.jdbc import Warehouse
 from weighbridge.sources.grid import DEFAULT_MAKES, MODEL_YEARS, make_year_grid
 from weighbridge.sources.http_service import HttpService
 from weighbridge.sources.service import RecordedService, Service
+from weighbridge.sources.tables import stream_table
 from weighbridge.specs import WEIGHT_LIMITS
 from weighbridge.storage import Folder
+from weighbridge.streaming import deliveries, responses
 from weighbridge.streaming import queries as stream_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +34,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 API_KEY_VARIABLE = "WEIGHBRIDGE_API_KEY"
 EXIT_STOPPED_BY_GATE = 3
 
+STREAM_JOBS = {
+    "ingest_responses": responses.ResponseIngest,
+    "failure_bursts": responses.FailureBursts,
+    "quarantine_load": deliveries.QuarantineLoad,
+    "gated_batches": deliveries.BatchGate,
+    "latest_specs": deliveries.LatestSpecs,
+    "violation_windows": deliveries.ViolationWindows,
+}
+
 
 def named_queries() -> dict[str, Query]:
     """All queries by name: the public functions of the `queries` modules."""
@@ -46,42 +57,42 @@ def named_queries() -> dict[str, Query]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
-    options = _parser().parse_args(arguments)
+    parser = ArgumentParser(prog="weighbridge", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _define_refresh(commands.add_parser("refresh", help="extract, curate, check and load"))
+    _define_stream(commands.add_parser("stream", help="start or resume a streaming job"))
+    _define_query(commands.add_parser("query", help="run a query on a folder of Parquet tables"))
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    options = parser.parse_args(arguments)
     return options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="weighbridge", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+def _session() -> SparkSession:
+    builder = SparkSession.builder.appName("weighbridge").config("spark.ui.enabled", False)
+    return builder.getOrCreate()
 
-    query = commands.add_parser("query", help="run a query on a folder of Parquet tables")
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("data_dir", metavar="FOLDER")
-    query.add_argument("--output", help="write the result to this new folder; default: show it")
 
-    refresh = commands.add_parser("refresh", help="extract, curate, check and load")
-    refresh.set_defaults(command=_refresh)
-    service = refresh.add_mutually_exclusive_group(required=True)
+def _define_refresh(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_refresh)
+    service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--url", help=f"the service's address; its key is in {API_KEY_VARIABLE}")
     service.add_argument("--recorded", metavar="PATH", help="a Parquet table of answers to replay")
-    makes = refresh.add_mutually_exclusive_group()
+    makes = parser.add_mutually_exclusive_group()
     makes.add_argument("--makes", nargs="+", default=DEFAULT_MAKES)
     makes.add_argument("--makes-table", metavar="PATH", help="a Parquet table with a column `make`")
-    refresh.add_argument("--years", nargs="+", type=int, default=MODEL_YEARS)
-    refresh.add_argument("--home", required=True, help="the folder for snapshot, stage and alerts")
-    refresh.add_argument("--table", default="motorcycles", help="the target table's name")
-    refresh.add_argument("--table-options", metavar="SQL", help="ends a warehouse's CREATE TABLE")
-    refresh.add_argument("--min-weight", type=_number, default=WEIGHT_LIMITS.minimum, metavar="KG")
-    refresh.add_argument("--max-weight", type=_number, default=WEIGHT_LIMITS.maximum, metavar="KG")
-    refresh.add_argument("--concurrency", type=int, default=HttpService.concurrency)
-    refresh.add_argument("--run-id", type=int, help="a retry with the same id alerts only once")
-    refresh.add_argument("--fetch-again", action="store_true", help="do not reuse the snapshot")
-    refresh.add_argument("--allow-empty", action="store_true", help="let no rows empty the target")
-    return parser
+    parser.add_argument("--years", nargs="+", type=int, default=MODEL_YEARS)
+    parser.add_argument("--home", required=True, help="the folder for snapshot, stage and alerts")
+    parser.add_argument("--table", default="motorcycles", help="the target table's name")
+    parser.add_argument("--table-options", metavar="SQL", help="ends a warehouse's CREATE TABLE")
+    parser.add_argument("--min-weight", type=_number, default=WEIGHT_LIMITS.minimum, metavar="KG")
+    parser.add_argument("--max-weight", type=_number, default=WEIGHT_LIMITS.maximum, metavar="KG")
+    parser.add_argument("--concurrency", type=int, default=HttpService.concurrency)
+    parser.add_argument("--run-id", type=int, help="a retry with the same id alerts only once")
+    parser.add_argument("--fetch-again", action="store_true", help="do not reuse the snapshot")
+    parser.add_argument("--refetch-failed", action="store_true", help="ask failed cells again")
+    parser.add_argument("--allow-empty", action="store_true", help="let no rows empty the target")
 
 
 def _number(text: str) -> float:
@@ -90,27 +101,7 @@ def _number(text: str) -> float:
     return int(number) if number.is_integer() else number
 
 
-def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("weighbridge").config("spark.ui.enabled", False)
-    return builder.getOrCreate()
-
-
-def _list(options: argparse.Namespace) -> int:
-    for name, query in named_queries().items():
-        print(f"{name:<26}{inspect.getdoc(query).splitlines()[0]}")
-    return 0
-
-
-def _query(options: argparse.Namespace) -> int:
-    result = named_queries()[options.name](_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-    return 0
-
-
-def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
+def _service(spark: SparkSession, options: Namespace) -> Service:
     if options.recorded:
         return RecordedService(spark.read.parquet(options.recorded), address=options.recorded)
     if API_KEY_VARIABLE not in os.environ:
@@ -118,19 +109,21 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
     return HttpService(options.url, os.environ[API_KEY_VARIABLE], concurrency=options.concurrency)
 
 
-def _refresh(options: argparse.Namespace) -> int:
+def _makes(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.makes_table:
+        return spark.read.parquet(options.makes_table)
+    return spark.range(1).select(F.explode(F.lit(list(options.makes))).alias("make"))
+
+
+def _refresh(options: Namespace) -> int:
     try:
         limits = Limits(options.min_weight, options.max_weight)
     except ValueError as mistake:
         sys.exit(str(mistake))
     spark = _session()
-    if options.makes_table:
-        makes = spark.read.parquet(options.makes_table)
-    else:
-        makes = spark.createDataFrame([(make,) for make in options.makes], "make string")
     refresh = Refresh.of(
         _service(spark, options),
-        make_year_grid(makes, options.years),
+        make_year_grid(_makes(spark, options), options.years),
         Locations.under(Folder(spark, options.home)),
         options.table,
         limits,
@@ -141,10 +134,56 @@ def _refresh(options: argparse.Namespace) -> int:
     if options.run_id is not None:
         run = replace(run, run_id=options.run_id)
     try:
-        n_rows = refresh.run(run, fetch_again=options.fetch_again, allow_empty=options.allow_empty)
+        n_rows = refresh.run(
+            run,
+            fetch_again=options.fetch_again,
+            refetch_failed=options.refetch_failed,
+            allow_empty=options.allow_empty,
+        )
     except GateError:
         alert = refresh.gate.alert_log.alerts().where(F.col("run_id") == run.run_id).first()
         print(alert.subject, alert.body, sep="\n", file=sys.stderr)
         return EXIT_STOPPED_BY_GATE
     print(f"Loaded {n_rows} rows into {options.table}.")
     return 0
+
+
+def _define_stream(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_stream)
+    parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument("data_dir", metavar="FOLDER", help="holds the table whose files arrive")
+    parser.add_argument("--home", required=True, help="the folder for checkpoint and output")
+    parser.add_argument("--every", help='keep running, such as every "1 minute"; default: catch up')
+
+
+def _stream(options: Namespace) -> int:
+    spark = _session()
+    job = STREAM_JOBS[options.job](Folder(spark, options.home))
+    arrivals = stream_table(spark, options.data_dir, job.source)
+    if options.every:
+        job.start(arrivals, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
+    return 0
+
+
+def _define_query(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_query)
+    parser.add_argument("name", choices=named_queries(), metavar="NAME")
+    parser.add_argument("data_dir", metavar="FOLDER")
+    parser.add_argument("--output", help="write the result to this new folder; default: show it")
+
+
+def _query(options: Namespace) -> int:
+    result = named_queries()[options.name](_session(), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
+def _list(options: Namespace) -> int:
+    for name, query in named_queries().items():
+        print(f"{name:<26}{inspect.getdoc(query).splitlines()[0]}")
+    return 0

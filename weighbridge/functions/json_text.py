@@ -59,9 +59,18 @@ def _array_elements(text: Column) -> Column:
     return _parse_array(text, StringType(), _SEAL)
 
 
+def _record_type(keys: Sequence[str]) -> StructType:
+    return StructType([StructField(key, StringType()) for key in keys])
+
+
+def _parse_objects(text: Column, keys: Sequence[str]) -> Column:
+    """An array of nothing but objects and nulls, with a text per key; null for any other text."""
+    return _parse_array(text, _record_type(keys), {keys[0]: _SEAL})
+
+
 def _skimmed_objects(text: Column) -> Column:
-    """A placeholder per element of an array of objects, whose fields are skipped, not copied."""
-    return _parse_array(text, StructType().add("seal", "string"), {"seal": _SEAL})
+    """`_parse_objects` without any real key. Skipping fields is much cheaper than copying them."""
+    return _parse_objects(text, ["seal"])
 
 
 def is_json_array(text: Column) -> Column:
@@ -101,10 +110,9 @@ def decode_array(text: Column, keys: Sequence[str]) -> Column:
     null, and any other value that is no string gives its JSON text. The usual array, with nothing
     but objects, takes a single parse; others are decoded element by element.
     """
-    record = StructType([StructField(key, StringType()) for key in keys])
     return F.coalesce(
-        _parse_array(text, record, {keys[0]: _SEAL}),
-        F.transform(array_objects(text), lambda element: F.from_json(element, record)),
+        _parse_objects(text, keys),
+        F.transform(array_objects(text), lambda element: F.from_json(element, _record_type(keys))),
     )
 
 
@@ -118,12 +126,12 @@ def _sole_element(text: Column, parse: Callable[[Column], Column]) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one valid JSON object. Never null."""
-    return _sole_element(text, array_objects).isNotNull()
+    return _sole_element(text, _skimmed_objects).isNotNull()
 
 
 def decode_object(text: Column, keys: Sequence[str]) -> Column:
     """A text that is exactly one valid JSON object, decoded as by `decode_array`; else null."""
-    return _sole_element(text, lambda array: decode_array(array, keys))
+    return _sole_element(text, lambda array: _parse_objects(array, keys))
 
 
 def encode_object(columns: Sequence[str]) -> Column:

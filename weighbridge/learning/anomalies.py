@@ -54,7 +54,8 @@ def anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Data
     ship_package(raw.sparkSession)
     shown = [*KEY_COLUMNS, "type"]
     rows = materialize(curate(raw).select(*shown, log_measures(_NAMES).alias("measures")))
-    fitted = rows.mapInArrow(partial(_fit_rows, _learn(rows)), StructType([*rows.schema, *_FIT_SCHEMA]))
+    fit_rows = partial(_fit_rows, _learn(rows))
+    fitted = rows.mapInArrow(fit_rows, StructType([*rows.schema, *_FIT_SCHEMA]))
 
     n_measures = F.array_size(F.array_compact("measures"))
     freedom = F.nullif(n_measures, F.lit(0))

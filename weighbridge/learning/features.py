@@ -54,7 +54,8 @@ def known_type() -> Column:
 
 def row_role(label: Column, test_year: int) -> Column:
     """A row is to "fill" without a label, for "test" in the held-out year, and else to "train"."""
-    return F.when(label.isNull(), "fill").when(F.col("year") == test_year, "test").otherwise("train")
+    held_out = F.col("year") == test_year
+    return F.when(label.isNull(), "fill").when(held_out, "test").otherwise("train")
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,10 @@ class RobustScale:
         cls, rows: DataFrame, group_no: Column, n_groups: int, n_measures: int
     ) -> list[RobustScale]:
         """The scale of the array `measures` for each `group_no` from 0 to `n_groups` - 1."""
-        values = rows.select(group_no.alias("group_no"), F.posexplode("measures").alias("at", "log"))
         rounded = F.rint(F.col("log") * _BINS_PER_E_FOLD) / _BINS_PER_E_FOLD
         percentiles = (
-            values.where(F.col("group_no").between(0, n_groups - 1) & F.col("log").isNotNull())
+            rows.select(group_no.alias("group_no"), F.posexplode("measures").alias("at", "log"))
+            .where(F.col("group_no").between(0, n_groups - 1) & F.col("log").isNotNull())
             .groupBy("group_no", "at", rounded.alias("bin"))
             .count()
             .groupBy("group_no", "at")

@@ -54,7 +54,9 @@ def predict_weights(
     role = row_role(F.when(limits.contain(weight), weight), test_year)
     shown = [*KEY_COLUMNS, "total_weight_kg", "row_role"]
     rows = materialize(
-        curate(raw).withColumn("row_role", role).select(*shown, log_measures(names).alias("measures"))
+        curate(raw)
+        .withColumn("row_role", role)
+        .select(*shown, log_measures(names).alias("measures"))
     )
     if _training_rows(rows).isEmpty():
         return rows.select(*shown, F.lit(None).cast("double").alias("predicted_kg"))
@@ -75,7 +77,7 @@ def predict_weights(
 
 
 def predict_types(raw: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
-    """Every record with `predicted_type`, from a multinomial logistic regression on its measures."""
+    """Every record with `predicted_type`, from a logistic regression on its measures."""
     names = list(FEATURE_UNITS)
     shown = [*KEY_COLUMNS, "known_type", "row_role"]
     rows = materialize(
@@ -85,7 +87,8 @@ def predict_types(raw: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
         .select(*shown, log_measures(names).alias("measures"))
     )
     counts = _training_rows(rows).groupBy("known_type").count()
-    types = [row.known_type for row in counts.orderBy(F.desc("count"), "known_type").take(MAX_TYPES)]
+    commonest = counts.orderBy(F.desc("count"), "known_type").take(MAX_TYPES)
+    types = [row.known_type for row in commonest]
     type_names = F.lit(types).cast("array<string>")
     if len(types) < 2:
         return rows.select(*shown, F.get(type_names, 0).alias("predicted_type"))

@@ -1,4 +1,4 @@
-"""The learning jobs, run on the `raw_specs` of a data folder. Each takes a session and the folder."""
+"""The learning jobs on the `raw_specs` of a data folder. Each takes a session and the folder."""
 
 from __future__ import annotations
 

@@ -32,12 +32,13 @@ def closest_rivals(raw: DataFrame, k: int = 5) -> DataFrame:
 
 
 def size_segments(raw: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """Each model with its k-means `segment_no`, numbered from the smallest engines to the largest."""
+    """Each model with its k-means `segment_no`, numbered by rising engine size."""
     models = materialize(model_sizes(raw))
     points = models.select("point")
     centres = [row.point for row in points.distinct().take(k + 1)]
     if len(centres) > k:
-        fitted = KMeans(k=k, seed=seed).fit(points.select(array_to_vector("point").alias("features")))
+        vectors = points.select(array_to_vector("point").alias("features"))
+        fitted = KMeans(k=k, seed=seed).fit(vectors)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         if sum(size > 0 for size in fitted.summary.clusterSizes) < k:
             centres = use_all_segments(points, centres, k)

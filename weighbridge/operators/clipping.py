@@ -29,7 +29,7 @@ def sigma_clip(
 ) -> DataFrame:
     """Per non-null key: n_values, n_rounds, n_kept, and the kept values' mean and deviation.
 
-    A clipping round removes the values more than `sigmas` population deviations from the mean;
+    Each step removes the values more than `sigmas` population deviations from the mean, and
     `n_rounds` counts those that removed something. Rows are first reduced to a histogram, and a
     group whose histogram is small iterates on it in one task. Any other group iterates across the
     cluster, with one aggregation per step. Both give the same result.

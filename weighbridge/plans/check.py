@@ -57,7 +57,7 @@ class Gate:
     noun: str = "rows"
 
     def check(self, rows: DataFrame, run: Run) -> Verdict:
-        """Return the verdict if no row breaks a rule; else record an alert and raise `GateError`."""
+        """Return the verdict if all rows pass; else record an alert and raise `GateError`."""
         totals = tally(rows, self.rules).withColumns(
             {"rule": stopping_rule(self.rules), "n_offending": stopping_count(self.rules)}
         )

@@ -39,8 +39,9 @@ from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.catalog import CatalogTable
 from weighbridge.sinks.jdbc import JdbcTable, Warehouse
 from weighbridge.sinks.layout import read_with_positions, write_even_sorted
+from weighbridge.sources.documents import read_documents, write_documents
 from weighbridge.sources.grid import make_year_grid
-from weighbridge.sources.records import array_records, line_records, read_documents, write_documents
+from weighbridge.sources.records import array_records, line_records
 from weighbridge.sources.responses import response_records
 from weighbridge.sources.service import RecordedService
 from weighbridge.sources.snapshot import RawSnapshot, as_json_lines
@@ -56,7 +57,7 @@ def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
 
 def _restored_documents(data_dir: str, folder: Folder) -> DataFrame:
     """Write the archived `snapshot_files` back to files, and read those files."""
-    write_documents(read_table(folder.spark, data_dir, "snapshot_files", spread=True), folder)
+    write_documents(read_table(folder.spark, data_dir, "snapshot_files"), folder)
     return read_documents(folder)
 
 
@@ -156,7 +157,7 @@ def stage_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the sparse `snapshot_lines` as JSON Lines and scan the typed columns that get checked."""
+    """Stage the sparse `snapshot_lines` as JSON Lines and scan the columns that get checked."""
     stage = Stage(scratch_folder(spark, "stage"), CURATED_SCHEMA, "json")
     stage.write(curate(line_records(read_table(spark, data_dir, "snapshot_lines", spread=True))))
     return stage.read().select(*KEY_COLUMNS, "type", "dry_weight_kg", "total_weight_kg")
@@ -227,7 +228,7 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def even_sorted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the curated records in equally full files, each in year order, and show their places."""
+    """Store the curated records in equally full files, each in year order; show their places."""
     folder = scratch_folder(spark, "layout")
     write_even_sorted(curate(read_table(spark, data_dir, "raw_specs")), folder, ["year"])
     stored = read_with_positions(folder, CURATED_SCHEMA)

@@ -89,16 +89,26 @@ class Refresh:
             target,
         )
 
-    def run(self, run: Run, *, fetch_again: bool = False, allow_empty: bool = False) -> int:
+    def run(
+        self,
+        run: Run,
+        *,
+        fetch_again: bool = False,
+        refetch_failed: bool = False,
+        allow_empty: bool = False,
+    ) -> int:
         """Bring the target up to date and return the number of rows loaded.
 
-        A finished snapshot of the same grid is reused unless `fetch_again` is set. If a row breaks
-        a rule, one alert is recorded, the target stays as it is, and `GateError` is raised.
+        A finished snapshot of the same grid is reused unless `fetch_again` is set. With
+        `refetch_failed`, the cells that it lacks are requested once more. If a row breaks a rule,
+        one alert is recorded, the target stays as it is, and `GateError` is raised.
         """
         if fetch_again:
             self.extract.run()
         else:
             self.extract.run_unless_stored()
+        if refetch_failed:
+            self.extract.refetch_failed()
         snapshot = self.extract.snapshot
         if not self.stage.holds(snapshot.version):
             self.stage.write(curate(snapshot.read()), origin=snapshot.version)

@@ -1,4 +1,4 @@
-"""The transform task: turn stored JSON into curated or conformed rows, and report what is damaged."""
+"""The transform task: turn stored JSON into curated or conformed rows, and report damage."""
 
 from __future__ import annotations
 

@@ -118,7 +118,9 @@ def weights_from_nearest_year(raw: DataFrame, limits: Limits = WEIGHT_LIMITS) ->
     )
 
 
-def most_power_per_kg(raw: DataFrame, places: int = 10, limits: Limits = WEIGHT_LIMITS) -> DataFrame:
+def most_power_per_kg(
+    raw: DataFrame, places: int = 10, limits: Limits = WEIGHT_LIMITS
+) -> DataFrame:
     """The loadable models with the highest power-to-weight ratio in each type and model year."""
     powered = derive_measures(loadable(raw, limits), {"power": MEASURE_UNITS["power"]})
     ratio = F.when(F.col("power_hp") > 0, F.try_divide("power_hp", "total_weight_kg"))

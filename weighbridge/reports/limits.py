@@ -21,6 +21,7 @@ CANDIDATE_MAXIMA = range(300, 901, 50)
 
 FENCE_IQRS = 1.5
 FENCE_MARGIN_KG = 0.001
+_QUARTILES = {"q1_kg": 0.25, "q3_kg": 0.75}
 
 # Stands for any column that a rule names and the table lacks; it is null in every row.
 _ABSENT_COLUMN = "_absent"
@@ -36,7 +37,8 @@ def rule_results(raw: DataFrame, rules: DataFrame) -> DataFrame:
     column_name, text, n = F.col("column_name"), F.col("value"), F.col("n")
     is_known = column_name.isin(raw.columns)
     # There are at most as many distinct known names as the table has columns.
-    named = sorted(name for (name,) in rules.where(is_known).select(column_name).distinct().collect())
+    known_names = rules.where(is_known).select(column_name).distinct()
+    named = sorted(name for (name,) in known_names.collect())
     texts = (
         melt(
             raw.withColumns({"scope": F.col("type"), _ABSENT_COLUMN: F.lit(None).cast("string")}),
@@ -67,9 +69,8 @@ def rule_results(raw: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(*(F.sum(F.when(holds, n)).alias(name) for name, holds in counted.items()))
     )
     passed = F.col("n_malformed") + F.col("n_below") + F.col("n_above") == 0
-    return (
-        rules.select("rule_id").join(counts, "rule_id", "left").fillna(0).withColumn("passed", passed)
-    )
+    every_rule = rules.select("rule_id").join(counts, "rule_id", "left")
+    return every_rule.fillna(0).withColumn("passed", passed)
 
 
 def sweep(
@@ -134,7 +135,7 @@ def outliers_by_type(raw: DataFrame, limits: Limits = WEIGHT_LIMITS) -> DataFram
     """Records that pass the fixed limits but lie beyond the quartile fences of their own type."""
     weight, q1, q3 = F.col("total_weight_kg"), F.col("q1_kg"), F.col("q3_kg")
     weighed = curate(raw).where(F.col("type").isNotNull() & limits.contain(weight))
-    quartiles = exact_quantiles(weighed, ["type"], "total_weight_kg", {"q1_kg": 0.25, "q3_kg": 0.75})
+    quartiles = exact_quantiles(weighed, ["type"], "total_weight_kg", _QUARTILES)
     whisker = (q3 - q1) * FENCE_IQRS
     side = F.when(weight < q1 - whisker - FENCE_MARGIN_KG, "low").when(
         weight > q3 + whisker + FENCE_MARGIN_KG, "high"
@@ -147,7 +148,7 @@ def outliers_by_type(raw: DataFrame, limits: Limits = WEIGHT_LIMITS) -> DataFram
 
 
 def clipped_limits(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Weight limits per type: `sigmas` deviations around the mean, once no outlier distorts them."""
+    """Weight limits per type: `sigmas` deviations around the mean, once outliers are gone."""
     mean, reach = F.col("mean"), F.col("deviation") * sigmas
     return sigma_clip(curate(raw), "type", "total_weight_kg", sigmas).select(
         "type",

@@ -73,15 +73,15 @@ def observed_fields(files: DataFrame) -> DataFrame:
 def weight_quantile_estimates(raw: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
     """Estimated quantiles of both weights per type. Each estimate is a weight that occurs."""
     shares = [permille / 1000 for permille in permilles]
+    per_permille = F.arrays_zip(F.lit(list(permilles)), "estimates")
     return (
         melt(curate(raw), list(PARSED_WEIGHTS.values()), keep=["type"])
         .groupBy("type", "column_name")
         .agg(
             F.count("value").alias("n_values"),
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimate_kg"),
+            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimates"),
         )
-        .withColumn("permille", F.lit(list(permilles)))
-        .select("type", "column_name", "n_values", F.inline(F.arrays_zip("permille", "estimate_kg")))
+        .select("*", F.inline(per_permille).alias("permille", "estimate_kg"))
         .select("type", "column_name", "permille", "n_values", "estimate_kg")
     )
 
@@ -127,7 +127,8 @@ def frequent_value_estimates(rows: DataFrame, share: float = 0.01) -> DataFrame:
     cutoff = share * 0.75
     counters, most_reported = math.ceil(_COUNTERS_PER_SHARE / share), math.ceil(2 / share)
     sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most_reported))
     return (
         melt(rows, rows.columns)
         .where(F.col("value").isNotNull())

@@ -33,7 +33,7 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each make and year, whether the service has records, has none, failed or was not asked."""
+    """Per make and year, whether the service has records, has none, failed or was not asked."""
     cells = make_year_grid(read_table(spark, data_dir, "manufacturers"))
     return requests.coverage(cells, read_table(spark, data_dir, "api_responses", spread=True))
 
@@ -108,7 +108,7 @@ def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilograms for the unreadable weight texts that only have a wrong case, space, comma or unit."""
+    """Kilograms for unreadable weights that only have a wrong case, space, comma or unit."""
     return defects.weight_repairs(read_table(spark, data_dir, "raw_specs"))
 
 
@@ -123,7 +123,7 @@ def weight_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that are too long for a warehouse column of 256 bytes, and how they would be cut."""
+    """The texts too long for a warehouse column of 256 bytes, and how they would be cut."""
     return defects.overlong_texts(read_table(spark, data_dir, "raw_specs"))
 
 
@@ -134,7 +134,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The motorcycles listed more than once, also under different spellings."""
-    return duplicates.repeated_listings(read_table(spark, data_dir, "raw_specs", spread=True))
+    return duplicates.repeated_listings(read_table(spark, data_dir, "raw_specs"))
 
 
 def consolidate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +147,8 @@ def consolidate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the records fare under each range rule of the settings table."""
-    raw, rules = read_table(spark, data_dir, "raw_specs"), read_table(spark, data_dir, "range_rules")
-    return limits.rule_results(raw, rules)
+    rules = read_table(spark, data_dir, "range_rules")
+    return limits.rule_results(read_table(spark, data_dir, "raw_specs"), rules)
 
 
 def limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def events_range_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values, longest text and commonest value of every raw column."""
-    return profile.column_statistics(read_table(spark, data_dir, "raw_specs", spread=True))
+    return profile.column_statistics(read_table(spark, data_dir, "raw_specs"))
 
 
 def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specifications added, removed or changed between each snapshot and the one before."""
-    return runs.changes(read_table(spark, data_dir, "run_specs", spread=True))
+    return runs.changes(read_table(spark, data_dir, "run_specs"))
 
 
 def run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def weight_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a model's weight changed between model years, which shows facelifts and typing errors."""
+    """Where a model's weight changed between model years: facelifts and typing errors."""
     return catalogue.weight_changes(read_table(spark, data_dir, "raw_specs"))
 
 

@@ -15,7 +15,7 @@ MODEL_YEARS = range(2015, 2023)
 
 
 def make_year_grid(makes: DataFrame, years: Sequence[int] = MODEL_YEARS) -> DataFrame:
-    """Pair each distinct `make`, by exact text, with each year. The years fan out without a join."""
+    """Pair each distinct `make`, by exact text, with each year. This needs no join."""
     all_years = F.lit(sorted(set(years))).cast("array<int>")
     return makes.select("make").distinct().withColumn("year", F.explode(all_years))
 

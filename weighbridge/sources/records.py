@@ -6,7 +6,6 @@ number. Giving fields their types is the work of curation.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,6 @@ from weighbridge.functions.json_text import (
 )
 from weighbridge.operators.columns import where_computed
 from weighbridge.schema import RAW_COLUMNS
-from weighbridge.storage import BYTES_PER_TASK, Folder
 
 
 def split_arrays(
@@ -63,26 +61,6 @@ def discover_keys(documents: DataFrame, max_keys: int = 2_000) -> list[str]:
     return found
 
 
-def read_documents(folder: Folder) -> DataFrame:
-    """One row per file in `folder` that has any bytes: `file` and its whole `content`.
-
-    A JSON array cannot be split, so reading is parallel across files only. Tasks are sized by
-    bytes, so that many small input files do not turn into many small output files.
-    """
-    spark = folder.spark
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(folder.size() / BYTES_PER_TASK))
-    return (
-        spark.read.text(folder.path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
-        .coalesce(n_tasks)
-    )
-
-
-def write_documents(documents: DataFrame, folder: Folder) -> None:
-    """Store each `content` as a file of its own in `folder`, which must not exist yet."""
-    documents.select("content").write.option("maxRecordsPerFile", 1).text(folder.path)
-
-
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """The documents that are not one valid JSON array, with `n_bytes` in place of the content."""
     content = F.col("content")

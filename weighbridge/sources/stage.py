@@ -1,4 +1,4 @@
-"""A stage: a folder that one task overwrites and later tasks read, always with a declared schema."""
+"""A stage: a folder that one task overwrites and later tasks read with a declared schema."""
 
 from __future__ import annotations
 

@@ -57,7 +57,8 @@ def judged(raw: str, minimum: str = "45", maximum: str = "600") -> str:
 
 
 def is_json(text: str, json_type: str) -> str:
-    return f"coalesce(CASE WHEN json_valid({text}) THEN json_type({text}) = '{json_type}' END, false)"
+    found = f"CASE WHEN json_valid({text}) THEN json_type({text}) END"
+    return f"coalesce({found} = '{json_type}', false)"
 
 
 def objects(documents: str, text: str) -> str:
@@ -92,7 +93,8 @@ RUN_VERDICTS = f"""(
             ELSE coalesce({STOPPING_RULE}, 'loaded') END AS outcome
     FROM (
         SELECT runs.*, count(specs.run_id) AS n_rows, {RULE_COUNTS}
-        FROM refresh_runs AS runs LEFT JOIN {JUDGED_RUN_SPECS} AS specs ON runs.run_id = specs.run_id
+        FROM refresh_runs AS runs
+        LEFT JOIN {JUDGED_RUN_SPECS} AS specs ON runs.run_id = specs.run_id
         GROUP BY ALL))"""
 
 GRID = """(

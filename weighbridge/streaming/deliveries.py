@@ -46,7 +46,9 @@ def _sums(names: Sequence[str]) -> list[Column]:
 
 
 class QuarantineLoad(StreamJob):
-    """Appends each delivery exactly once: to `accepted`, or to `quarantine` with its first `rule`."""
+    """Appends each delivery exactly once: to `accepted`, or to `quarantine` with its `rule`."""
+
+    source = "spec_feed"
 
     def __init__(self, home: Folder, limits: Limits = WEIGHT_LIMITS) -> None:
         super().__init__(home)
@@ -73,6 +75,8 @@ class LatestSpecs(StreamJob):
     Newest means fetched last, not arrived last, so a late or resent row never replaces a newer one.
     """
 
+    source = "spec_feed"
+
     def __init__(self, home: Folder, limits: Limits = WEIGHT_LIMITS) -> None:
         super().__init__(home)
         self.rules = spec_rules(limits)
@@ -93,6 +97,8 @@ class BatchGate(StreamJob):
     clean rows are published at once, and withdrawn if a later row of their batch breaks a rule.
     """
 
+    source = "spec_feed"
+
     def __init__(
         self, home: Folder, limits: Limits = WEIGHT_LIMITS, job_name: str = "spec_feed"
     ) -> None:
@@ -106,7 +112,9 @@ class BatchGate(StreamJob):
         self.tallies = UpsertTable(
             home / "tallies", with_leading(counts, n_rows=LongType()), self._add_tallies
         )
-        self.alerts = UpsertTable(home / "alerts", with_leading(counts, **message), self._word_alerts)
+        self.alerts = UpsertTable(
+            home / "alerts", with_leading(counts, **message), self._word_alerts
+        )
         self.published = UpsertTable(home / "published", _DELIVERY_SCHEMA, self._withdraw_blocked)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -156,10 +164,11 @@ class BatchGate(StreamJob):
 class ViolationWindows(StreamJob):
     """Keeps in `windows` the deliveries, weight violations and late rows per type and time window.
 
-    Windows slide over `fetched_at`. A row is late if it landed more than `allowed_delay` after that,
-    and it still counts in its own windows.
+    Windows slide over `fetched_at`. A row is late if it landed more than `allowed_delay` after
+    that, and it still counts in its own windows.
     """
 
+    source = "spec_feed"
     _COUNTS = ("n_rows", "n_below", "n_above", "n_late")
 
     def __init__(
@@ -171,11 +180,13 @@ class ViolationWindows(StreamJob):
         allowed_delay: timedelta = timedelta(hours=1),
     ) -> None:
         super().__init__(home)
-        self.limits, self.length, self.slide, self.allowed_delay = limits, length, slide, allowed_delay
+        self.limits = limits
+        self.length = length
+        self.slide = slide
+        self.allowed_delay = allowed_delay
         self.ledger = DeliveryLedger(home / "ledger")
-        schema = struct_of(
-            window_start=TimestampType(), type=StringType(), **dict.fromkeys(self._COUNTS, LongType())
-        )
+        counts = dict.fromkeys(self._COUNTS, LongType())
+        schema = struct_of(window_start=TimestampType(), type=StringType(), **counts)
         self.windows = UpsertTable(home / "windows", schema, self._add_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,12 @@ from weighbridge.storage import Folder
 
 
 class StreamJob(ABC):
-    """Keeps its tables and its checkpoint under `home`. A job on the same home resumes there."""
+    """Keeps its tables and its checkpoint under `home`. A job on the same home resumes there.
+
+    `source` names the table whose rows the job expects.
+    """
+
+    source: ClassVar[str]
 
     def __init__(self, home: Folder) -> None:
         self.home = home

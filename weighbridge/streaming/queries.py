@@ -24,21 +24,21 @@ from weighbridge.streaming.responses import FailureBursts, ResponseIngest
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated records of each requested cell's newest good answer."""
     job = ResponseIngest(scratch_folder(spark, "ingest"))
-    job.catch_up(stream_table(spark, data_dir, "api_responses", spread=True))
+    job.catch_up(stream_table(spark, data_dir, job.source, spread=True))
     return job.records.read()
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed requests grouped into bursts per make, with pauses of at most ten minutes."""
     job = FailureBursts(scratch_folder(spark, "bursts"))
-    job.catch_up(stream_table(spark, data_dir, "api_responses"))
+    job.catch_up(stream_table(spark, data_dir, job.source))
     return job.bursts.read().withColumn("n_years", F.array_size("years")).drop("years")
 
 
 def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery once, with the table that it went to and the rule that sent it there."""
     job = QuarantineLoad(scratch_folder(spark, "quarantine"))
-    job.catch_up(stream_table(spark, data_dir, "spec_feed"))
+    job.catch_up(stream_table(spark, data_dir, job.source))
     accepted = job.accepted.read().withColumn("destination", F.lit("accepted"))
     quarantined = job.quarantine.read().withColumn("destination", F.lit("quarantine"))
     return accepted.unionByName(quarantined, allowMissingColumns=True).select(
@@ -49,19 +49,19 @@ def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered batch with its outcome: published whole, or blocked by a rule."""
     job = BatchGate(scratch_folder(spark, "batches"))
-    job.catch_up(stream_table(spark, data_dir, "spec_feed"))
+    job.catch_up(stream_table(spark, data_dir, job.source))
     return job.outcomes()
 
 
 def stream_latest_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid specification of each make, model and year."""
     job = LatestSpecs(scratch_folder(spark, "latest"))
-    job.catch_up(stream_table(spark, data_dir, "spec_feed"))
+    job.catch_up(stream_table(spark, data_dir, job.source))
     return job.latest.read()
 
 
 def stream_violation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries, weight violations and late rows per type, in six-hour windows that start hourly."""
+    """Deliveries, weight violations and late rows per type, in sliding six-hour windows."""
     job = ViolationWindows(scratch_folder(spark, "windows"))
-    job.catch_up(stream_table(spark, data_dir, "spec_feed"))
+    job.catch_up(stream_table(spark, data_dir, job.source))
     return job.windows.read()

@@ -1,4 +1,7 @@
-"""Streaming jobs on the service's responses: response_id, make, year, requested_at, status, body."""
+"""Streaming jobs on the service's responses.
+
+A response has a unique response_id, the requested make and year, requested_at, status and body.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,8 @@ class ResponseIngest(StreamJob):
     failed or an older one changes nothing.
     """
 
+    source = "api_responses"
+
     def __init__(self, home: Folder) -> None:
         super().__init__(home)
         request = {"response_id": LongType(), "make": StringType(), "year": IntegerType()}
@@ -66,6 +71,8 @@ class FailureBursts(StreamJob):
     therefore unite two stored bursts.
     """
 
+    source = "api_responses"
+
     def __init__(self, home: Folder, gap: timedelta = timedelta(minutes=10)) -> None:
         super().__init__(home)
         self.gap_us = gap // timedelta(microseconds=1)
@@ -93,8 +100,8 @@ class FailureBursts(StreamJob):
     def _unite(self, spells: DataFrame) -> DataFrame:
         """Join the spells that touch.
 
-        Spells that start in the same slot of length `gap` always do, so they are combined by a plain
-        aggregation first. The window then sees one row per slot, however many requests failed.
+        Spells that start in the same slot of length `gap` always do, so a plain aggregation
+        combines them first. The window then sees one row per slot, however many requests failed.
         """
         starts, ends = F.unix_micros("first_at"), F.unix_micros("last_at")
         slots = _combine(spells, F.floor(starts / self.gap_us))
