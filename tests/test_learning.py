@@ -11,19 +11,12 @@ import pytest
 from tests.support import bag, dicts, frame, run_sql, spec
 from weighbridge.learning import queries
 from weighbridge.learning.anomalies import anomaly_scores
+from weighbridge.learning.expected_sql import MODEL_SIZES, ROWS_PER_NAME
 from weighbridge.learning.features import SIZE_COLUMNS
 from weighbridge.learning.names import canonical_names
 from weighbridge.learning.predict import predict_types, predict_weights
 from weighbridge.learning.segments import closest_rivals, size_segments, use_all_segments
-from weighbridge.reports.expected_sql import PARSED_MEASURES
-
-MODEL_SIZES = f"""
-SELECT make, model, min(displacement_ccm), min(power_hp), min(total_weight_kg)
-FROM ({PARSED_MEASURES})
-WHERE make IS NOT NULL AND model IS NOT NULL AND displacement_ccm > 0 AND power_hp > 0
-    AND total_weight_kg BETWEEN 45 AND 600
-GROUP BY ALL
-"""
+from weighbridge.sources.tables import read_table
 
 ODD_RECORDS = [{}, spec(type=" ", total_weight="9 kg", power="1e300 HP", displacement="-1 ccm")]
 
@@ -162,7 +155,7 @@ def test_measures_that_do_not_fit_together_score_highest(spark):
 
 def test_every_record_is_scored(spark, any_data_dir):
     rows = dicts(queries.spec_anomaly_scores(spark, any_data_dir))
-    assert len(rows) == run_sql("SELECT 1 FROM raw_specs", any_data_dir).num_rows
+    assert len(rows) == read_table(spark, any_data_dir, "raw_specs").count()
     assert all(math.isfinite(row["anomaly_score"]) for row in rows if row["n_measures"])
 
 
@@ -190,8 +183,8 @@ def test_names_are_corrected_only_where_the_specifications_agree(spark):
 
 def test_every_name_resolves_once_and_to_a_name_that_stands(spark, sample_dir):
     rows = bag(queries.resolve_model_names(spark, sample_dir))
-    listed = "SELECT make, model, count(*) FROM raw_specs WHERE make || model NOTNULL GROUP BY ALL"
-    expected = Counter(tuple(row.values()) for row in run_sql(listed, sample_dir).to_pylist())
+    listed = run_sql(ROWS_PER_NAME, sample_dir).to_pylist()
+    expected = Counter(tuple(row.values()) for row in listed)
     assert Counter((*row[:2], row[4]) for row in rows.elements()) == expected
     canonical = {row[:2]: row[2:4] for row in rows}
     assert all(canonical.get(name, name) == name for name in canonical.values())

@@ -6,9 +6,11 @@ import pytest
 
 from tests.support import physical_plan
 from weighbridge.operators.gate import tally
-from weighbridge.plans.queries import request_grid
+from weighbridge.plans.check import Run, spec_gate
+from weighbridge.plans.queries import curate_specs, request_grid
 from weighbridge.reports import queries as reports
 from weighbridge.session import tune_for_wide_rows
+from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sources.responses import response_records
 from weighbridge.sources.service import RecordedService
 from weighbridge.sources.tables import read_table
@@ -27,6 +29,12 @@ def test_the_gate_scans_once_and_only_the_checked_columns(spark, sample_dir):
     assert re.sub(r"#\d+", "", scanned) == "make,model,year,type,dry_weight,total_weight"
 
 
+def test_the_search_for_offenders_reaches_the_scan_of_the_stage(spark, empty_dir, folder):
+    gate, stage = spec_gate(AlertLog(folder)), curate_specs(spark, empty_dir)
+    offending = gate.offences_against("below_min", stage, Run(1, "nightly", "first"))
+    assert "LessThan(total_weight_kg,45.0)" in physical_plan(offending)
+
+
 def test_hot_keys_are_thinned_out_before_they_are_shuffled(spark, sample_dir):
     service = RecordedService(read_table(spark, sample_dir, "api_responses"))
     newest = newest_deliveries(read_table(spark, sample_dir, "spec_feed"))

@@ -16,7 +16,7 @@ def models(spark, *names):
 
 @pytest.fixture
 def catalog_table(folder):
-    return spec_table(unique_name("motorcycles"), folder)
+    return spec_table(unique_name("motorcycles"), folder / "100% odd name")
 
 
 @pytest.fixture

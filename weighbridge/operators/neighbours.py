@@ -50,7 +50,8 @@ def nearest_of_other_groups(
     ship_package(items.sparkSession)
     items = materialize(items.select("item", "group", "point"))
     candidates = materialize(_candidates(items, k))
-    tiling, sample = _tiling(candidates, points_per_tile)
+    n_points = max(candidates.count(), 1)
+    tiling, sample = _tiling(candidates, n_points, points_per_tile)
     types = {field.name: field.dataType for field in items.schema}
 
     residents = materialize(
@@ -60,7 +61,9 @@ def nearest_of_other_groups(
     found_schema = struct_of(
         point=types["point"], distance=DoubleType(), other=types["item"], group=LongType()
     )
-    visitors, hosts = _shard_busy_tiles(visits, residents, visits_per_task)
+    # No shard is smaller than a tile, so the copies of tiles never outnumber the visits.
+    visits_per_shard = max(visits_per_task, n_points // 2**tiling.depth)
+    visitors, hosts = _shard_busy_tiles(visits, residents, visits_per_shard)
     found = (
         visitors.groupBy("tile", "shard")
         .cogroup(hosts.groupBy("tile", "shard"))
@@ -88,8 +91,7 @@ def _candidates(items: DataFrame, k: int) -> DataFrame:
     return top_per_group(per_group, ["point"], ["item"], 2 * k).drop("rank_no")
 
 
-def _tiling(candidates: DataFrame, points_per_tile: int) -> tuple[Tiling, Points]:
-    n_points = max(candidates.count(), 1)
+def _tiling(candidates: DataFrame, n_points: int, points_per_tile: int) -> tuple[Tiling, Points]:
     depth = min(((n_points - 1) // points_per_tile).bit_length(), _MAX_DEPTH)
     share = min(_SAMPLE_PER_TILE * 2**depth / n_points, 1.0)
     sample = _points(candidates.select("point", "group").sample(share, seed=0).toArrow())
@@ -101,18 +103,19 @@ def _visits(residents: DataFrame, tiling: Tiling, sample: Points, k: int) -> Dat
     occupied = residents.groupBy("tile").agg(F.min("group"), F.max("group")).toArrow()
     group_ranges = tiling.group_ranges(*(column.to_numpy() for column in occupied.columns))
     guide = residents.sparkSession.sparkContext.broadcast((tiling, sample, group_ranges))
-    askers = residents.select("point", "group")
+    # A batch of askers that lie close together needs only a corner of the sample.
+    askers = residents.sortWithinPartitions("tile").select("point", "group")
     return askers.mapInArrow(
         partial(_route, guide, k), "point array<double>, group long, reach double, tile long"
     )
 
 
 def _shard_busy_tiles(
-    visits: DataFrame, residents: DataFrame, visits_per_task: int
+    visits: DataFrame, residents: DataFrame, visits_per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
     """Split the visitors of a popular tile, and give each part a copy of the tile's residents."""
     shards = materialize(
-        visits.groupBy("tile").agg(F.ceil(F.count("*") / visits_per_task).alias("n_shards"))
+        visits.groupBy("tile").agg(F.ceil(F.count("*") / visits_per_shard).alias("n_shards"))
     )
     own_shard = F.pmod(F.xxhash64("point", "group"), "n_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))

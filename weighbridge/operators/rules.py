@@ -61,16 +61,12 @@ def range_rules(
     A limit may be a column, for rows that carry their own.
     """
     value = F.col(column)
+    evidence, measure = value.cast("string"), value.cast("double")
 
     def rule(name: str, broken: Column, sign: str, limit: float | Column) -> Rule:
-        words = (F.lit(word).cast("string") for word in (label or column, sign, limit, unit))
-        return Rule(
-            name,
-            broken=value.isNotNull() & F.lit(limit).isNotNull() & broken,
-            finding=F.concat_ws(" ", *words),
-            evidence=value.cast("string"),
-            measure=value.cast("double"),
-        )
+        finding = F.concat_ws(" ", F.lit(f"{label or column} {sign}"), F.lit(limit), F.lit(unit))
+        never_null = value.isNotNull() & F.lit(limit).isNotNull() & broken
+        return Rule(name, never_null, finding, evidence, measure)
 
     return [
         rule("below_min", value < minimum, "<", minimum),

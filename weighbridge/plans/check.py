@@ -66,11 +66,15 @@ class Gate:
         verdict = Verdict(**summary, tally=rows.sparkSession.createDataFrame(counted))
         if verdict.rule is None:
             return verdict
-        context = {**asdict(run), "rule": verdict.rule}
-        stopped = rows.withColumns({name: F.lit(value) for name, value in context.items()})
-        self.alert_log.record(offences(stopped, self.rules, self.noun))
+        self.alert_log.record(self.offences_against(verdict.rule, rows, run))
         raise GateError(verdict)
 
+    def offences_against(self, rule_name: str, rows: DataFrame, run: Run) -> DataFrame:
+        """The rule becomes a plain filter, so a Parquet scan skips row groups without offenders."""
+        (rule,) = (rule for rule in self.rules if rule.name == rule_name)
+        context = {name: F.lit(value) for name, value in {**asdict(run), "rule": rule_name}.items()}
+        return offences(rows.where(rule.broken).withColumns(context), [rule], self.noun)
+
 
 def spec_gate(alert_log: AlertLog, limits: Limits = WEIGHT_LIMITS) -> Gate:
     """The gate for curated motorcycle records."""

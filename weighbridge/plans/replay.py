@@ -80,8 +80,8 @@ def replay_runs(runs: DataFrame, snapshots: DataFrame, target: Target, alert_log
     verdicts = materialize(run_verdicts(runs, snapshots))
     alert_log.record(run_offences(verdicts, snapshots))
     curated = curate(snapshots)
-    passed = verdicts.where(F.col("outcome") == LOADED).select("run_id").orderBy("run_id")
-    for (run_id,) in passed.toLocalIterator():
+    passed = verdicts.where(F.col("outcome") == LOADED).select("run_id")
+    for (run_id,) in sorted(passed.collect()):
         target.replace(curated.where(F.col("run_id") == run_id))
 
 

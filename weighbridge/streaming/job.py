@@ -45,6 +45,9 @@ class StreamJob(ABC):
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch in memory while several tables are written from it."""
+    # Otherwise even a tiny micro-batch keeps every shuffle partition, and writes a file for each.
+    # A stream has a session of its own, so this does not reach the caller's.
+    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
     rows.persist()
     try:
         yield rows
