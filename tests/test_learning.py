@@ -16,6 +16,7 @@ from weighbridge.learning.features import SIZE_COLUMNS
 from weighbridge.learning.names import canonical_names
 from weighbridge.learning.predict import predict_types, predict_weights
 from weighbridge.learning.segments import closest_rivals, size_segments, use_all_segments
+from weighbridge.operators import joins
 from weighbridge.sources.tables import read_table
 
 ODD_RECORDS = [{}, spec(type=" ", total_weight="9 kg", power="1e300 HP", displacement="-1 ccm")]
@@ -159,7 +160,9 @@ def test_every_record_is_scored(spark, any_data_dir):
     assert all(math.isfinite(row["anomaly_score"]) for row in rows if row["n_measures"])
 
 
-def test_names_are_corrected_only_where_the_specifications_agree(spark):
+def test_names_are_corrected_only_where_the_specifications_agree(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
+
     def listing(make, model, ccm=650):
         return spec(make=make, model=model, displacement=f"{ccm} ccm")
 

@@ -6,14 +6,23 @@ from pyspark.sql.types import LongType
 
 from tests.support import bag, frame, spec
 from weighbridge.plans.load import QUARANTINE_SCHEMA, load_with_quarantine, spec_table
-from weighbridge.plans.merge import FEED_QUARANTINE_SCHEMA, merge_feed
-from weighbridge.plans.replay import BLOCKED_CELL_SCHEMA, refresh_cells
+from weighbridge.plans.merge import FEED_QUARANTINE_SCHEMA, merge_feed, version_history
+from weighbridge.plans.replay import BLOCKED_CELL_SCHEMA, refresh_cells, replay_runs
+from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sources.stage import Stage
 from weighbridge.sources.tables import TABLE_SCHEMAS
 from weighbridge.specs import curate
 from weighbridge.storage import unique_name
 
 
+def delivery(day, **texts):
+    return spec(delivery_id=day, fetched_at=datetime(2023, 6, day, tzinfo=UTC), **texts)
+
+
+def run_settings(run_id):
+    return {"run_id": run_id, "min_weight_limit": 45, "max_weight_limit": 600}
+
+
 def test_a_quarantined_record_keeps_its_raw_texts_and_all_its_reasons(spark, folder):
     target = spec_table(unique_name("motorcycles"), folder / "target")
     quarantine = Stage(folder / "quarantine", QUARANTINE_SCHEMA)
@@ -27,9 +36,6 @@ def test_a_quarantined_record_keeps_its_raw_texts_and_all_its_reasons(spark, fol
 
 
 def test_merging_a_feed_twice_changes_nothing_and_a_bad_row_hides_no_good_one(spark, folder):
-    def delivery(day, **texts):
-        return spec(delivery_id=day, fetched_at=datetime(2023, 6, day, tzinfo=UTC), **texts)
-
     target = spec_table(unique_name("motorcycles"), folder / "target")
     target.ensure()
     target.replace(curate(frame(spark, [spec(), spec(), spec(model="Kept"), spec(model="Kept")])))
@@ -44,6 +50,25 @@ def test_merging_a_feed_twice_changes_nothing_and_a_bad_row_hides_no_good_one(sp
     assert bag(quarantine.read(), "delivery_id", "broken_rules") == {(2, "below_min"): 1}
 
 
+def test_each_version_keeps_its_whole_record_and_a_return_opens_a_new_one(spark):
+    coolings = {1: "Air", 2: "Air", 3: None, 4: "", 5: "Air"}
+    deliveries = [delivery(day, cooling=text) for day, text in reversed(coolings.items())]
+    history = version_history(frame(spark, deliveries * 2, TABLE_SCHEMAS["spec_feed"]))
+    assert bag(history, "version_no", "cooling", "n_fetches") == dict.fromkeys(
+        [(1, "Air", 2), (2, None, 1), (3, "", 1), (4, "Air", 1)], 1
+    )
+
+
+def test_a_replay_alerts_on_a_stopped_run_but_not_on_an_empty_one(spark, folder):
+    target = spec_table(unique_name("motorcycles"), folder / "target", run_id=LongType())
+    log = AlertLog(folder / "alerts")
+    runs = frame(spark, map(run_settings, [1, 2, 3]), TABLE_SCHEMAS["refresh_runs"])
+    records = [spec(run_id=1), spec(run_id=2), spec(run_id=2, model=None)]
+    replay_runs(runs, frame(spark, records, TABLE_SCHEMAS["run_specs"]), target, log)
+    assert bag(target.read(), "run_id") == {1: 1}
+    assert bag(log.alerts(), "run_id", "rule") == {(2, "missing_required"): 1}
+
+
 def test_a_later_run_replaces_only_its_passing_cells(spark, folder):
     target = spec_table(unique_name("motorcycles"), folder / "target", run_id=LongType())
     blocked = Stage(folder / "blocked", BLOCKED_CELL_SCHEMA)
@@ -52,7 +77,7 @@ def test_a_later_run_replaces_only_its_passing_cells(spark, folder):
         2: [spec(year="2019"), spec(year="2019", type=None), spec(year="2020"), spec(year="")],
     }
     for run_id, records in snapshots.items():
-        run = {"run_id": run_id, "min_weight_limit": 45, "max_weight_limit": 600}
+        run = run_settings(run_id)
         refresh_cells(
             frame(spark, [run], TABLE_SCHEMAS["refresh_runs"]),
             frame(spark, [run | record for record in records], TABLE_SCHEMAS["run_specs"]),

@@ -132,7 +132,8 @@ def test_components_follow_long_chains_and_large_stars(spark, monkeypatch, max_e
     assert sorted(map(sorted, members.values())) == [sorted(chain), list(star), [400, 401]]
 
 
-def test_neighbours_are_exact_across_tiles_and_shards(spark):
+def test_neighbours_are_exact_across_tiles_and_shards(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
     draw = random.Random(0)
     scattered = [(draw.randrange(9), [draw.random(), draw.random()]) for _ in range(300)]
     piled_up = [(draw.choice([0, 0, 0, 1, 2]), [0.5, 0.5]) for _ in range(200)]

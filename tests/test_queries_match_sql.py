@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
+from weighbridge.operators import joins
 from weighbridge.plans import expected_sql as plans_sql
 from weighbridge.plans import queries as plans
 from weighbridge.reports import expected_sql as reports_sql
@@ -83,3 +84,36 @@ SQL_OF_QUERY = {
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, any_data_dir, query):
     assert_matches_sql(query(spark, any_data_dir), SQL_OF_QUERY[query], any_data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.cell_gated_refresh,
+        plans.upsert_specs,
+        reports.failed_requests,
+        reports.duplicate_specs,
+        reports.consolidate_specs,
+        reports.platform_families,
+    ],
+)
+def test_treating_keys_as_hot_changes_no_result(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
+    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.alert_records,
+        reports.rule_table_report,
+        reports.weight_outliers,
+        reports.snapshot_diff,
+        streaming.stream_gated_batches,
+    ],
+)
+def test_a_lookup_too_large_to_broadcast_changes_no_result(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 8)
+    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)

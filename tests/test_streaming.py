@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.support import assert_matches_sql, bag
+from weighbridge.reports.queries import failed_requests
 from weighbridge.schema import struct_of
 from weighbridge.streaming import expected_sql, queries
+from weighbridge.streaming.deliveries import BatchGate
 from weighbridge.streaming.job import StreamJob
+from weighbridge.streaming.responses import ResponseIngest
 from weighbridge.streaming.tables import UpsertTable
 
-SOURCE_AND_SQL = {
-    queries.stream_ingest_responses: ("api_responses", expected_sql.NEWEST_ANSWER_RECORDS),
-    queries.stream_failure_bursts: ("api_responses", expected_sql.FAILURE_BURSTS),
-    queries.stream_quarantine_load: ("spec_feed", expected_sql.DELIVERY_DESTINATIONS),
-    queries.stream_gated_batches: ("spec_feed", expected_sql.BATCH_OUTCOMES),
-    queries.stream_latest_specs: ("spec_feed", expected_sql.LATEST_VALID_SPECS),
-    queries.stream_violation_windows: ("spec_feed", expected_sql.WINDOW_COUNTS),
-}
-
 ANY_WRITE = [(DataFrameWriter, "parquet"), (DataFrameWriter, "save")]
 WHOLE_MICRO_BATCH = [(job, "store") for job in StreamJob.__subclasses__()]
 
@@ -46,25 +40,58 @@ def stopped_after(methods):
             yield
 
 
-@pytest.mark.parametrize("query", SOURCE_AND_SQL, ids=lambda query: query.__name__)
-def test_a_cut_and_stopped_stream_ends_like_a_whole_one(
-    spark, folder, tmp_path, awkward_dir, monkeypatch, query
-):
-    name, sql = SOURCE_AND_SQL[query]
-    shuffled = pq.read_table(f"{awkward_dir}/{name}.parquet")
-    arrivals = tmp_path / f"{name}.parquet"
-    arrivals.mkdir()
-    monkeypatch.setattr(queries, "scratch_folder", lambda spark, purpose: folder / "home")
-
-    for part, methods in enumerate([[], ANY_WRITE, WHOLE_MICRO_BATCH]):
-        rows = shuffled.take(list(range(part, shuffled.num_rows, 3)))
-        pq.write_table(rows, arrivals / f"{part}.parquet")
-        if methods:
-            with stopped_after(methods):
-                query(spark, folder.path)
-        result = query(spark, folder.path)
-
-    assert_matches_sql(result, sql, awkward_dir)
+@pytest.fixture
+def home(folder):
+    return folder / "home"
+
+
+@pytest.fixture
+def disturbed(spark, home, tmp_path, awkward_dir, monkeypatch):
+    """Runs a query on a shuffled table that arrives in three parts, and stops it in two of them."""
+    monkeypatch.setattr(queries, "scratch_folder", lambda spark, purpose: home)
+
+    def run(query, table):
+        shuffled = pq.read_table(f"{awkward_dir}/{table}.parquet")
+        arrivals = tmp_path / f"{table}.parquet"
+        arrivals.mkdir()
+        for part, methods in enumerate([[], ANY_WRITE, WHOLE_MICRO_BATCH]):
+            rows = shuffled.take(list(range(part, shuffled.num_rows, 3)))
+            pq.write_table(rows, arrivals / f"{part}.parquet")
+            if methods:
+                with stopped_after(methods):
+                    query(spark, str(tmp_path))
+            result = query(spark, str(tmp_path))
+        return result
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "sql"),
+    [
+        (queries.stream_failure_bursts, "api_responses", expected_sql.FAILURE_BURSTS),
+        (queries.stream_quarantine_load, "spec_feed", expected_sql.DELIVERY_DESTINATIONS),
+        (queries.stream_latest_specs, "spec_feed", expected_sql.LATEST_VALID_SPECS),
+        (queries.stream_violation_windows, "spec_feed", expected_sql.WINDOW_COUNTS),
+    ],
+    ids=["bursts", "quarantine", "latest", "windows"],
+)
+def test_a_disturbed_stream_ends_like_a_whole_one(disturbed, awkward_dir, query, table, sql):
+    assert_matches_sql(disturbed(query, table), sql, awkward_dir)
+
+
+def test_a_disturbed_ingest_logs_each_failure_once(disturbed, home, awkward_dir):
+    records = disturbed(queries.stream_ingest_responses, "api_responses")
+    assert_matches_sql(records, expected_sql.NEWEST_ANSWER_RECORDS, awkward_dir)
+    logged = ResponseIngest(home).failures.read().drop("requested_at")
+    assert bag(logged) == bag(failed_requests(home.spark, awkward_dir).drop("recovered"))
+
+
+def test_a_disturbed_gate_keeps_one_alert_per_blocked_batch(disturbed, home, awkward_dir):
+    outcomes = disturbed(queries.stream_gated_batches, "spec_feed")
+    assert_matches_sql(outcomes, expected_sql.BATCH_OUTCOMES, awkward_dir)
+    blocked = bag(outcomes.where("outcome <> 'published'"), "batch_id", "outcome")
+    assert blocked and bag(BatchGate(home).alerts.read(), "batch_id", "rule") == blocked
 
 
 def test_an_upsert_table_keeps_few_parts(spark, folder):

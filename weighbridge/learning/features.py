@@ -79,11 +79,12 @@ class RobustScale:
             .groupBy("group_no", "at")
             .agg(F.percentile("bin", [0.05, 0.5, 0.95], F.col("count")))
         )
-        scales = [cls([None] * n_measures, [_MIN_SPREAD] * n_measures) for _ in range(n_groups)]
+        centres = [[None] * n_measures for _ in range(n_groups)]
+        spreads = [[_MIN_SPREAD] * n_measures for _ in range(n_groups)]
         for group, at, (low, median, high) in percentiles.collect():
-            scales[group].centres[at] = median
-            scales[group].spreads[at] = max((high - low) / _DEVIATIONS_IN_90_PERCENT, _MIN_SPREAD)
-        return scales
+            centres[group][at] = median
+            spreads[group][at] = max((high - low) / _DEVIATIONS_IN_90_PERCENT, _MIN_SPREAD)
+        return list(map(cls, centres, spreads))
 
     def scores(self, measures: Column) -> Column:
         """Deviations from the centres; null where a measure is missing or not credible."""

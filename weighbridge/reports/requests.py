@@ -79,8 +79,7 @@ def coverage(cells: DataFrame, responses: DataFrame) -> DataFrame:
         *CELL_COLUMNS,
         state.alias("coverage"),
         F.coalesce("n_responses", F.lit(0)).alias("n_responses"),
-        F.col("newest.n_records").cast("long").alias("n_records"),
-        "newest.answered_at",
+        "newest.*",
     )
 
 
