@@ -7,6 +7,7 @@ import pytest
 from tests.support import physical_plan
 from weighbridge.operators.gate import tally
 from weighbridge.plans.check import Run, spec_gate
+from weighbridge.plans.merge import version_history
 from weighbridge.plans.queries import curate_specs, request_grid
 from weighbridge.reports import queries as reports
 from weighbridge.session import tune_for_wide_rows
@@ -47,6 +48,15 @@ def test_combinations_are_formed_without_a_cross_join(spark, sample_dir, query):
     assert not re.search("Cartesian|NestedLoop", physical_plan(query(spark, sample_dir)))
 
 
+def test_tables_that_grow_are_not_broadcast_however_small_their_files(spark, sample_dir):
+    for rows in (
+        reports.grid_coverage(spark, sample_dir),
+        reports.failed_requests(spark, sample_dir),
+        version_history(read_table(spark, sample_dir, "spec_feed")),
+    ):
+        assert "Broadcast" not in physical_plan(rows)
+
+
 def test_only_a_table_that_cannot_be_split_is_spread(spark, sample_dir, folder):
     lone_file = read_table(spark, sample_dir, "manufacturers", spread=True)
     assert "Exchange" in physical_plan(lone_file)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.parsing import parse_quantity
 from weighbridge.functions.text import fingerprint, name_key
-from weighbridge.operators.joins import HotKeys
+from weighbridge.operators.joins import HotKeys, join_large
 from weighbridge.schema import MEASURE_UNITS
 from weighbridge.storage import materialize
 
@@ -69,7 +69,7 @@ def _with_canonical(listings: DataFrame, column: str, scope: Column, evidence: C
     sightings = keyed.select("name_id", F.explode(evidence).alias("evidence")).dropna()
     corrections = _corrections(common_names.join(sightings, _suspects(names)).distinct(), names)
     canonical = F.coalesce("correction", "spelling").alias(f"canonical_{column}")
-    resolved = names.join(corrections, "name_id", "left").select("name_id", canonical)
+    resolved = join_large(names, corrections, ["name_id"], "left").select("name_id", canonical)
     return common_names.join(keyed, resolved).drop("name_id", "scope", "letters")
 
 
@@ -135,5 +135,6 @@ def _corrections(claims: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.max("likeliest")["name_id"].alias("winner"))
     )
     # A name is only corrected to one that stands itself, so slips do not chain.
-    standing = best.where(F.col("name_id") == F.col("winner")).join(names, "name_id")
-    return best.join(standing.select("winner", F.col("spelling").alias("correction")), "winner")
+    standing = join_large(best.where(F.col("name_id") == F.col("winner")), names, ["name_id"])
+    spelt = standing.select("winner", F.col("spelling").alias("correction"))
+    return join_large(best, spelt, ["winner"])

@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weighbridge.operators.joins import join_large
+
 
 def versions(
     observations: DataFrame,
@@ -36,11 +38,9 @@ def versions(
         }
     )
     starts_slice = F.col("place") == 0
-    openings = (
-        marked.where(starts_slice | F.col("changed"))
-        .join(_slice_context(marked, keys, time, state), slice_keys)
-        .where(~starts_slice | F.col("opens_at_start"))
-    )
+    candidates = marked.where(starts_slice | F.col("changed"))
+    in_context = join_large(candidates, _slice_context(marked, keys, time, state), slice_keys)
+    openings = in_context.where(~starts_slice | F.col("opens_at_start"))
     position = F.col("rows_before") + F.col("place")
     return openings.select(
         *observations.columns,

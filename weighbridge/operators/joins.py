@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.storage import materialize
 
-MAX_BROADCAST_ROWS = 20_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
 # A key is hot if it has `MIN_HOT_ROWS` rows and at least one in `MAX_HOT_KEYS` of all rows.
@@ -26,6 +26,17 @@ def _broadcast_if_small(lookup: DataFrame) -> DataFrame | None:
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def join_large(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join of two tables that both grow with the data and have no hot keys.
+
+    Left alone, the planner broadcasts a side whose files look small. But these tables repeat their
+    texts so often that they take tens of times more room in memory than in Parquet.
+    """
+    return rows.join(other.hint("merge"), list(keys), how)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a join key that would overload the task they are shuffled to, by hash.
@@ -58,12 +69,12 @@ class HotKeys:
         only how the work is divided, never the result.
         """
         if not self.hashes:
-            return rows.join(lookup, self.keys, how)
+            return join_large(rows, lookup, self.keys, how)
         lookup, is_hot = materialize(lookup), self.is_hot
         hot_lookup = _broadcast_if_small(lookup.where(is_hot))
         if hot_lookup is None:
-            return rows.join(lookup, self.keys, how)
-        cold = rows.where(~is_hot).join(lookup, self.keys, how)
+            return join_large(rows, lookup, self.keys, how)
+        cold = join_large(rows.where(~is_hot), lookup, self.keys, how)
         return cold.unionByName(rows.where(is_hot).join(hot_lookup, self.keys, how))
 
 
@@ -80,7 +91,7 @@ def join_skewed(
 def join_small(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join by broadcast if `lookup` proves as small as expected, and else by `join_skewed`."""
+    """Join by broadcast if `lookup` proves to be small, and else by `join_skewed`."""
     small = _broadcast_if_small(lookup)
     if small is None:
         return join_skewed(rows, lookup, keys, how)
@@ -124,4 +135,4 @@ def first_per_group(
 
 def replace_groups(stored: DataFrame, incoming: DataFrame, keys: DataFrame) -> DataFrame:
     """`stored` without its rows for the keys listed in `keys`, and with `incoming` instead."""
-    return join_skewed(stored, keys, keys.columns, "left_anti").unionByName(incoming)
+    return join_small(stored, keys, keys.columns, "left_anti").unionByName(incoming)

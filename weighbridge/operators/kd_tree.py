@@ -110,12 +110,20 @@ class Tiling:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of an asker's row number and a tile in its reach that holds another group."""
         rows, regions = np.arange(len(reach)), np.ones(len(reach), dtype=int)
+        # How far the asker lies outside the region, along each axis.
+        gaps = np.zeros_like(askers.coordinates)
         for _ in range(self.depth):
-            offset = askers.coordinates[rows, self.axes[regions]] - self.cuts[regions]
-            lower, upper = offset <= reach[rows], offset >= -reach[rows]
-            rows = np.concatenate([rows[lower], rows[upper]])
-            regions = np.concatenate([2 * regions[lower], 2 * regions[upper] + 1])
+            axes = self.axes[regions]
+            offsets = askers.coordinates[rows, axes] - self.cuts[regions]
+            near_half, far_half = 2 * regions + (offsets >= 0), 2 * regions + (offsets < 0)
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(rows)), axes] = offsets
+            crosses = np.linalg.norm(far_gaps, axis=1) <= reach[rows]
+
+            rows = np.concatenate([rows, rows[crosses]])
+            regions = np.concatenate([near_half, far_half[crosses]])
+            gaps = np.concatenate([gaps, far_gaps[crosses]])
             low, high = group_ranges[regions].T
             has_others = (low < askers.groups[rows]) | (high > askers.groups[rows])
-            rows, regions = rows[has_others], regions[has_others]
+            rows, regions, gaps = rows[has_others], regions[has_others], gaps[has_others]
         return rows, regions

@@ -3,7 +3,7 @@
 1. Items on the same point are reduced to the few that could ever be somebody's neighbour.
 2. A sample of fixed maximum size cuts space into equally full tiles. It also gives each item a
    reach: its true neighbours are no farther away than its neighbours in the sample.
-3. Each item visits the tiles in its reach, three or so on average, and is searched for there.
+3. Each item visits the few tiles in its reach, and is searched for there.
 4. What the visits found is pooled per point and joined back to all items.
 
 The sample only decides how the work is divided. It never changes the result.

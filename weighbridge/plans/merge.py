@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from weighbridge.functions.text import fingerprint
 from weighbridge.operators.history import versions
-from weighbridge.operators.joins import first_per_group, replace_groups
+from weighbridge.operators.joins import first_per_group, join_large, replace_groups
 from weighbridge.operators.rules import Limits, passing, rejects
 from weighbridge.plans.load import QUARANTINE_SCHEMA
 from weighbridge.schema import (
@@ -66,7 +66,7 @@ def merge_feed(
     target.ensure()
     stored = target.read().select(*CURATED_COLUMNS)
     known = stored.select(*keys).distinct().withColumn("outcome", F.lit("updated"))
-    incoming = winners.join(known, keys, "left").fillna({"outcome": "inserted"})
+    incoming = join_large(winners, known, keys, "left").fillna({"outcome": "inserted"})
     kept = stored.withColumns({"outcome": F.lit("kept"), "delivery_id": F.lit(None).cast("long")})
     target.replace(replace_groups(kept, incoming, winners.select(*keys)))
 
@@ -91,4 +91,4 @@ def version_history(feed: DataFrame) -> DataFrame:
         F.col("n_observations").alias("n_fetches"),
     )
     records = first_per_group(deliveries, ["delivery_id"], ["fetched_at"])
-    return records.join(openings, "delivery_id").select(*HISTORY_SCHEMA.names)
+    return join_large(records, openings, ["delivery_id"]).select(*HISTORY_SCHEMA.names)

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from weighbridge.operators.alerts import offences
 from weighbridge.operators.gate import stopping_count, stopping_rule, tally
-from weighbridge.operators.joins import join_skewed, join_small, replace_groups
+from weighbridge.operators.joins import join_small, replace_groups
 from weighbridge.schema import struct_of
 from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.target import Target
@@ -107,6 +107,6 @@ def refresh_cells(runs: DataFrame, snapshots: DataFrame, target: Target, blocked
     blocked.write(verdicts.where(~passed))
 
     last_good = verdicts.where(passed).groupBy(*CELL_COLUMNS).agg(F.max("run_id").alias("run_id"))
-    incoming = join_skewed(curate(snapshots), last_good, run_cell, "left_semi")
+    incoming = join_small(curate(snapshots), last_good, run_cell, "left_semi")
     target.ensure()
     target.replace(replace_groups(target.read(), incoming, last_good.select(*CELL_COLUMNS)))

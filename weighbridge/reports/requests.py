@@ -12,7 +12,7 @@ from weighbridge.functions.json_text import object_entries
 from weighbridge.functions.parsing import parse_int
 from weighbridge.functions.text import fold_case
 from weighbridge.operators.columns import where_computed
-from weighbridge.operators.joins import join_skewed
+from weighbridge.operators.joins import join_large, join_skewed
 from weighbridge.schema import KEY_COLUMNS
 from weighbridge.sources.grid import CELL_COLUMNS
 from weighbridge.sources.records import split_arrays
@@ -75,7 +75,7 @@ def coverage(cells: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("newest.n_records") == 0, "empty")
         .otherwise("filled")
     )
-    return cells.join(answered, list(CELL_COLUMNS), "left").select(
+    return join_large(cells, answered, CELL_COLUMNS, "left").select(
         *CELL_COLUMNS,
         state.alias("coverage"),
         F.coalesce("n_responses", F.lit(0)).alias("n_responses"),

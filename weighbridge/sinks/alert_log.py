@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from weighbridge.operators.alerts import compose_alerts
 from weighbridge.operators.columns import conform
+from weighbridge.operators.joins import join_small
 from weighbridge.schema import struct_of, with_leading
 from weighbridge.storage import Folder, unique_name
 
@@ -44,11 +45,13 @@ class AlertLog:
 
     def record(self, offending: DataFrame) -> None:
         """Store a table of `offences`, and append an alert for each of its runs that has none."""
+        offending = conform(offending, _OFFENCE_SCHEMA)
         if (self.folder / "alerts").exists():
-            offending = offending.join(self._alerts().select("run_id"), "run_id", "left_anti")
+            alerted = self._alerts().select("run_id")
+            offending = join_small(offending, alerted, ["run_id"], "left_anti")
         entry = unique_name("check")
         values = self.folder / "offences" / f"entry={entry}"
-        conform(offending, _OFFENCE_SCHEMA).write.parquet(values.path)
+        offending.write.parquet(values.path)
         alerts = compose_alerts(values.read_parquet(_OFFENCE_SCHEMA))
         alerts.withColumn("entry", F.lit(entry)).write.mode("append").parquet(
             (self.folder / "alerts").path
@@ -62,8 +65,8 @@ class AlertLog:
         """run_id, rule, measure and evidence of every row behind the alerts."""
         schema = with_leading(_OFFENCE_SCHEMA, entry=StringType())
         stored = (self.folder / "offences").read_parquet(schema)
-        confirmed = stored.join(self._alerts(), ["entry", "run_id"], "left_semi")
-        return confirmed.drop("entry", "subject")
+        entries = self._alerts().select("entry", "run_id")
+        return join_small(stored, entries, entries.columns, "left_semi").drop("entry", "subject")
 
     def _alerts(self) -> DataFrame:
         return (self.folder / "alerts").read_parquet(_ALERT_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType
 
-from weighbridge.operators.joins import top_per_group
+from weighbridge.operators.joins import join_large, top_per_group
 from weighbridge.schema import struct_of
 from weighbridge.sources.grid import CELL_COLUMNS
 from weighbridge.sources.responses import is_good
@@ -57,8 +57,7 @@ class RecordedService:
             .withColumn("try_no", F.col("rank_no") - used)
             .where(F.col("try_no") > 0)
         )
-        # Bodies compress too well for the planner's size estimate, so they are never broadcast.
-        asked = cells.hint("merge").join(tries, list(CELL_COLUMNS), "left")
+        asked = join_large(cells, tries, CELL_COLUMNS, "left")
         ok, try_no = F.col("ok"), F.col("try_no")
         ends_pass = F.when(ok | (try_no == self.max_tries), try_no)
         return (

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from weighbridge.operators.alerts import SUBJECT_FORMAT
 from weighbridge.operators.gate import stopping_count, stopping_rule, tally
-from weighbridge.operators.joins import join_small
+from weighbridge.operators.joins import join_large, join_small
 from weighbridge.operators.rules import Limits, first_broken, passing
 from weighbridge.schema import CURATED_SCHEMA, struct_of, with_leading
 from weighbridge.specs import (
@@ -130,7 +130,7 @@ class BatchGate(StreamJob):
     def outcomes(self) -> DataFrame:
         """Per batch: n_rows, its outcome, n_offending, and how many of its rows are published."""
         published = self.published.read().groupBy("batch_id").agg(F.count("*").alias("n_published"))
-        batches = self.tallies.read().join(published, "batch_id", "left")
+        batches = join_large(self.tallies.read(), published, ["batch_id"], "left")
         return batches.select(
             "batch_id",
             "n_rows",

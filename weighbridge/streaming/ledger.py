@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.operators.joins import first_per_group
+from weighbridge.operators.joins import first_per_group, join_large
 from weighbridge.storage import Folder
 from weighbridge.streaming.job import cached
 
@@ -56,4 +56,4 @@ class DeliveryLedger:
             .parquet(*((self.folder / week).path for week in sorted(weeks)))
             .where(F.col("epoch") < epoch)
         )
-        return deliveries.join(seen, "delivery_id", "left_anti")
+        return join_large(deliveries, seen, ["delivery_id"], "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, TimestampType
 
+from weighbridge.operators.joins import join_large
 from weighbridge.schema import CURATED_SCHEMA, struct_of, with_leading
 from weighbridge.sources.grid import CELL_COLUMNS
 from weighbridge.sources.responses import failure_reason, is_good, response_records
@@ -61,7 +62,7 @@ class ResponseIngest(StreamJob):
         return answers.groupBy(*CELL_COLUMNS).agg(F.max("response_id").alias("response_id"))
 
     def _of_current_answers(self, records: DataFrame) -> DataFrame:
-        return records.join(self.answers.read(), "response_id", "left_semi")
+        return join_large(records, self.answers.read(), ["response_id"], "left_semi")
 
 
 class FailureBursts(StreamJob):
