@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, dicts, physical_plan, spec, write_parquet
+from weighbridge import storage
 from weighbridge.operators import joins
 from weighbridge.operators.clipping import sigma_clip
 from weighbridge.operators.components import connected_components
-from weighbridge.operators.joins import HotKeys, join_small
+from weighbridge.operators.joins import HotKeys, Measured, join_small
 from weighbridge.operators.neighbours import nearest_of_other_groups
 from weighbridge.operators.quantiles import exact_quantiles
 from weighbridge.reports.queries import clipped_weight_limits
@@ -50,6 +51,41 @@ def test_a_hot_key_is_joined_in_many_tasks_with_the_same_result(skewed, how):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 150
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_if_its_lookup_rows_are_too_large(skewed, monkeypatch, how):
+    rows, lookup = skewed
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8)
+    rows.sparkSession.conf.set("spark.sql.shuffle.partitions", 64)
+    joined = HotKeys.of(rows, ["key"]).join(rows, lookup, how)
+    assert bag(joined) == bag(rows.join(lookup, "key", how))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 150
+
+
+def test_a_key_is_hot_by_its_rows_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
+    rows = spark.range(100_000).selectExpr("greatest(id, 49) AS key")
+    assert bag(HotKeys.of(rows, ["key"]).split(rows)[1], "key") == {49: 50}
+
+
+def test_a_lookup_is_measured_by_its_values_and_not_by_its_files(spark):
+    repeated_text = spark.range(1_000).selectExpr("array(repeat('x', 20000)) AS texts")
+    assert not Measured.of(repeated_text).is_small
+    assert Measured.of(repeated_text.limit(0)).n_bytes == 0
+
+
+def test_steps_are_released_unless_they_are_kept(spark, monkeypatch, tmp_path):
+    def scratch_folder(spark, purpose):
+        return storage.Folder(spark, str(tmp_path)) / storage.unique_name(purpose)
+
+    monkeypatch.setattr(storage, "scratch_folder", scratch_folder)
+    chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+    with storage.temporary_steps():
+        labels = connected_components(chain, max_edges_per_task=15)
+        assert len(list(tmp_path.iterdir())) == 1
+        assert list(bag(labels, "component").values()) == [41]
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_lookup_is_broadcast_only_within_the_bounds(skewed, monkeypatch):
     rows, lookup = skewed
     rows = rows.where("key > 0")

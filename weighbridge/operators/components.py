@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weighbridge.operators.joins import join_skewed
 from weighbridge.schema import struct_of
 from weighbridge.shipping import ship_package
-from weighbridge.storage import materialize
+from weighbridge.storage import materialize, release, temporary_steps
 
 MAX_EDGES_PER_TASK = 500_000
 
@@ -34,21 +34,40 @@ def connected_components(
     edges = materialize(_simplified(edges))
     steps = []
     while edges.count() > max_edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(steps)))
-        half_moved = materialize(_relabelled(edges, leaders, "a"))
-        edges = materialize(_simplified(_relabelled(half_moved, leaders, "b")))
+        with temporary_steps() as keep:
+            leaders = keep(_leaders(edges, seed=len(steps)))
+            half_moved = materialize(_relabelled(edges, leaders, "a"))
+            contracted = keep(_simplified(_relabelled(half_moved, leaders, "b")))
+        release(edges)
+        edges = contracted
         steps.append(leaders)
 
     node_type = edges.schema["a"].dataType
     labels = edges.coalesce(1).mapInArrow(_label, struct_of(node=node_type, component=node_type))
     for leaders in reversed(steps):
-        of_leaders = labels.withColumnRenamed("node", "leader")
-        inherited = join_skewed(leaders, of_leaders, ["leader"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(inherited.select("node", component))
+        with temporary_steps() as keep:
+            of_leaders = labels.withColumnRenamed("node", "leader")
+            inherited = join_skewed(leaders, of_leaders, ["leader"], "left")
+            component = F.coalesce("component", "leader").alias("component")
+            expanded = keep(inherited.select("node", component))
+        release(leaders, labels)
+        labels = expanded
     return labels
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: each node's root, once the nodes `a` are joined to the nodes `b`.
+
+    Every root is hooked under a lower neighbouring root, and the trees are flattened again.
+    """
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -72,15 +91,10 @@ def _relabelled(edges: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hook each root under a lower neighbouring root, then flatten."""
     edges = list(batches)
     if not edges:
         return
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges]).dictionary_encode()
     nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), a, b)
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

@@ -5,25 +5,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from weighbridge.storage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
-# A key is hot if it has `MIN_HOT_ROWS` rows and at least one in `MAX_HOT_KEYS` of all rows.
-MAX_HOT_KEYS = 1_000
-MIN_HOT_ROWS = 20_000
+# A key is hot once it has as many rows as one task should get. The list of hot keys is broadcast,
+# so it ends after the heaviest million; any other key holds less than a millionth of the rows.
+MIN_HOT_ROWS = 200_000
+MAX_HOT_KEYS = 1_000_000
 
+_HASH, _SALT = "_hot_hash", "_hot_salt"
 
-def _broadcast_if_small(lookup: DataFrame) -> DataFrame | None:
-    """Measure a table now, and return it marked for broadcast if it is within the bounds."""
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+@dataclass(frozen=True)
+class Measured:
+    """A table that was computed once into shared storage, and measured on its way there."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Measured:
+        seen, width = Observation(), sum(map(_width, rows.schema))
+        sizes = F.count("*").alias("n_rows"), F.coalesce(F.sum(width), F.lit(0)).alias("n_bytes")
+        return cls(materialize(rows.observe(seen, *sizes)), **seen.get)
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_rows <= MAX_BROADCAST_ROWS and self.n_bytes <= MAX_BROADCAST_BYTES
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """`rows` joined to this table: by broadcast if it is small, and else by `join_skewed`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return join_skewed(rows, self.rows, keys, how)
+
+
+def _width(field: StructField) -> Column:
+    """Roughly the bytes that a value takes in memory, which its size in Parquet does not tell."""
+    value = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, AtomicType):
+        value = value.cast("string")
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(value), F.lit(0)) + 8
 
 
 def join_large(
@@ -47,35 +78,51 @@ class HotKeys:
     """
 
     keys: list[str]
-    hashes: list[int]
+    tasks_per_hash: Measured
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find them now, by counting rows per key hash. Only hashes and counts are shuffled."""
-        counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+        counts = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
         large = counts.where(F.col("count") >= MIN_HOT_ROWS)
-        largest = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        threshold = largest.pop(None, 0) / MAX_HOT_KEYS
-        return cls(list(keys), [key_hash for key_hash, n in largest.items() if n >= threshold])
+        hot = Measured.of(large.select(_HASH, F.ceil(F.col("count") / MIN_HOT_ROWS).alias(_SALT)))
+        if hot.n_rows > MAX_HOT_KEYS:
+            hot = Measured.of(hot.rows.orderBy(F.desc(_SALT)).limit(MAX_HOT_KEYS))
+        return cls(list(keys), hot)
 
-    @property
-    def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(self.hashes) if self.hashes else F.lit(False)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with other keys and those with hot keys, without a shuffle."""
+        if not self.tasks_per_hash.n_rows:
+            return rows, rows.limit(0)
+        return self._match(rows, "left_anti"), self._match(rows, "left_semi")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, left_semi or left_anti join in which the hot rows are not shuffled.
+        """An inner, left, left_semi or left_anti join that gives no task all rows of a hot key.
 
-        They meet the few lookup rows of the hot keys by broadcast. Which keys count as hot changes
-        only how the work is divided, never the result.
+        They stay where they are if the lookup rows of the hot keys are few enough to broadcast,
+        and are salted otherwise. Which keys count as hot never changes the result.
         """
-        if not self.hashes:
-            return join_large(rows, lookup, self.keys, how)
-        lookup, is_hot = materialize(lookup), self.is_hot
-        hot_lookup = _broadcast_if_small(lookup.where(is_hot))
-        if hot_lookup is None:
+        if not self.tasks_per_hash.n_rows:
             return join_large(rows, lookup, self.keys, how)
-        cold = join_large(rows.where(~is_hot), lookup, self.keys, how)
-        return cold.unionByName(rows.where(is_hot).join(hot_lookup, self.keys, how))
+        lookup, (cold, hot) = materialize(lookup), self.split(rows)
+        hot_lookup = Measured.of(self._match(lookup, "left_semi"))
+        if hot_lookup.is_small:
+            joined = hot_lookup.join_to(hot, self.keys, how)
+        else:
+            joined = self._join_salted(rows, hot_lookup.rows, how)
+        return join_large(cold, lookup, self.keys, how).unionByName(joined)
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        is_listed = F.xxhash64(*self.keys) == F.col(_HASH)
+        return rows.join(F.broadcast(self.tasks_per_hash.rows), is_listed, how).drop(_HASH)
+
+    def _join_salted(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Deal each hot key's rows over its tasks, and copy its lookup rows to all of those."""
+        n_tasks = F.col(_SALT)
+        dealt = self._match(rows, "inner").withColumn(_SALT, F.spark_partition_id() % n_tasks)
+        every_salt = F.explode(F.sequence(F.lit(0), n_tasks - 1))
+        copies = self._match(lookup, "inner").withColumn(_SALT, every_salt)
+        return join_large(dealt, copies, [*self.keys, _SALT], how).drop(_SALT)
 
 
 def join_skewed(
@@ -92,10 +139,7 @@ def join_small(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join by broadcast if `lookup` proves to be small, and else by `join_skewed`."""
-    small = _broadcast_if_small(lookup)
-    if small is None:
-        return join_skewed(rows, lookup, keys, how)
-    return rows.join(small, list(keys), how)
+    return Measured.of(lookup).join_to(rows, keys, how)
 
 
 def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -103,10 +147,9 @@ def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 
     Hot keys are repeated for certain, so their rows stay out of that shuffle.
     """
-    is_hot = HotKeys.of(rows, keys).is_hot
-    alone = F.count("*").over(Window.partitionBy(*keys)) == 1
-    marked = rows.where(~is_hot).withColumn("_alone", alone)
-    repeats = marked.where(~F.col("_alone")).drop("_alone").union(rows.where(is_hot))
+    cold, hot = HotKeys.of(rows, keys).split(rows)
+    marked = cold.withColumn("_alone", F.count("*").over(Window.partitionBy(*keys)) == 1)
+    repeats = marked.where(~F.col("_alone")).drop("_alone").union(hot)
     return marked.where("_alone").drop("_alone"), repeats
 
 

@@ -8,9 +8,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ BYTES_PER_TASK = 128 * 1024**2
 
 _MANIFEST = "_manifest.json"
 
+_FOLDER_OF_STEP: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_TEMPORARY_STEPS: ContextVar[list[DataFrame]] = ContextVar("temporary_steps")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -132,11 +138,46 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage and continue from there.
+    """Compute `rows` once into shared storage and continue from there. The result is a step.
 
     This cuts the lineage in a way that outlives any executor, and gives the planner the true size.
     """
+    if rows in _FOLDER_OF_STEP:
+        return rows
     spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet((folder / "rows").path)
+    step = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _FOLDER_OF_STEP[step] = folder
+    _TEMPORARY_STEPS.get([]).append(step)
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files that `materialize` wrote for these steps. Other tables are left alone."""
+    for step in steps:
+        if folder := _FOLDER_OF_STEP.pop(step, None):
+            file_system, path = folder._resolve()
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the steps that are made inside the block when it ends.
+
+    The block is given a variant of `materialize` for the results that must outlive it.
+    """
+    enclosing, made, kept = _TEMPORARY_STEPS.get([]), [], []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(materialize(rows))
+        return kept[-1]
+
+    token = _TEMPORARY_STEPS.set(made)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY_STEPS.reset(token)
+        enclosing.extend(step for step in made if step in kept)
+        release(*(step for step in made if step not in kept))
