@@ -1,5 +1,6 @@
 """The learning jobs, judged on held-out rows, against brute force, and on planted errors."""
 
+import itertools
 import math
 import random
 import statistics
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.support import bag, dicts, frame, run_sql, spec
-from weighbridge.learning import queries
+from weighbridge.learning import queries, type_model
 from weighbridge.learning.anomalies import anomaly_scores
 from weighbridge.learning.expected_sql import MODEL_SIZES, ROWS_PER_NAME
 from weighbridge.learning.features import SIZE_COLUMNS
@@ -43,6 +44,20 @@ def fleet(n=600):
     return records
 
 
+def many_types(sizes):
+    """Clean records of as many well separated types as there are sizes."""
+    draw = random.Random(0)
+    return [
+        sized(
+            *(base * 1.5**step * draw.uniform(0.97, 1.03) for base, step in zip((50, 5, 60), steps)),
+            type=f"Type {type_no}",
+            year=str(2019 + n % 4),
+        )
+        for type_no, (size, steps) in enumerate(zip(sizes, itertools.product(range(5), repeat=3)))
+        for n in range(size)
+    ]
+
+
 def in_role(rows, role):
     return [row for row in rows if row["row_role"] == role]
 
@@ -84,6 +99,12 @@ def test_every_record_gets_a_type_that_was_learnt(spark):
     assert type_accuracy(rows) >= 0.95
 
 
+@pytest.mark.parametrize("types_per_block", [40, 4_096])
+def test_every_one_of_a_hundred_types_is_learnt(spark, monkeypatch, types_per_block):
+    monkeypatch.setattr(type_model, "TYPES_PER_BLOCK", types_per_block)
+    assert type_accuracy(dicts(predict_types(frame(spark, many_types([12] * 100))))) == 1
+
+
 @pytest.mark.parametrize(("year", "kg", "kind"), [("2020", 180, "sport"), ("2022", None, None)])
 def test_predictions_from_one_training_row_or_none(spark, year, kg, kind):
     raw = frame(spark, [spec(year=year), {}])
@@ -112,6 +133,12 @@ def test_few_distinct_sizes_each_get_a_segment(spark):
     assert bag(segments, "model", "segment_no") == {("Dart", 0): 1, ("A", 1): 1, ("B", 1): 1}
 
 
+def test_segments_that_have_not_settled_are_reported(spark, caplog):
+    records = [record | {"model": str(n)} for n, record in enumerate(fleet())]
+    size_segments(frame(spark, records), max_steps=1)
+    assert "had not settled" in caplog.text
+
+
 def test_a_centre_without_points_is_moved_to_where_it_is_needed(spark):
     points = spark.sql("SELECT array(x, 0D, 0D) AS point FROM VALUES 0D, 1D, 9D AS points (x)")
     centres = use_all_segments(points, [[0.0, 0.0, 0.0], [99.0, 0.0, 0.0]], k=2)
@@ -154,6 +181,25 @@ def test_measures_that_do_not_fit_together_score_highest(spark):
     assert Counter(row["anomaly_score"] is None for row in rows) == {False: 602, True: 1}
 
 
+def test_clean_records_pass_however_many_and_however_rare_the_types_are(spark):
+    scores = anomaly_scores(frame(spark, many_types([100] * 40 + [9, 2, 1])))
+    assert bag(scores, "is_anomaly") == {False: 4_012}
+
+
+def test_slipped_digits_in_the_sample_are_found_with_few_false_alarms(spark, sample_dir):
+    records = dicts(read_table(spark, sample_dir, "raw_specs"))
+    # Every fiftieth record gets one measure made ten times too large, on purpose.
+    for record, name in zip(records[::50], itertools.cycle(["power", "wheelbase", "top_speed"])):
+        number, _, unit = (record[name] or "").partition(" ")
+        if number.replace(".", "").isdigit() and unit.startswith(("HP", "mm", "km/h")):
+            record |= {name: f"{float(number) * 10} {unit}", "model": "Planted"}
+    scores = anomaly_scores(frame(spark, records))
+    counts = bag(scores.selectExpr("model <=> 'Planted' AS planted", "is_anomaly"))
+    assert counts[True, True] >= 0.95 * (counts[True, True] + counts[True, False]) > 100
+    # The sample has wrong measures of its own, so some of these alarms are true ones.
+    assert counts[False, True] <= 0.05 * len(records)
+
+
 def test_every_record_is_scored(spark, any_data_dir):
     rows = dicts(queries.spec_anomaly_scores(spark, any_data_dir))
     assert len(rows) == read_table(spark, any_data_dir, "raw_specs").count()
@@ -184,6 +230,33 @@ def test_names_are_corrected_only_where_the_specifications_agree(spark, monkeypa
     assert bag(resolved) == {(*name, *outcome): 1 for name, outcome in expected.items()}
 
 
+@pytest.mark.parametrize("ccm", [124, 999])
+def test_makes_with_one_model_in_common_stay_apart(spark, ccm):
+    def catalogue(make, shared_ccm):
+        own = [sized(200 + n, 20, 150, make=make, model=f"{make[0]} {n}") for n in range(40)]
+        return [sized(shared_ccm, 10, 110, make=make, model="Sport 125"), *own]
+
+    resolved = canonical_names(frame(spark, catalogue("Beta", 124) * 2 + catalogue("Zeta", ccm)))
+    assert bag(resolved, "make", "canonical_make") == {("Beta", "Beta"): 41, ("Zeta", "Zeta"): 41}
+
+
+def test_letters_dropped_from_names_of_the_sample_are_restored(spark, sample_dir):
+    records, draw = dicts(read_table(spark, sample_dir, "raw_specs")), random.Random(0)
+    counts = Counter((record["make"], record["model"]) for record in records)
+    # Copies of well attested records lose the third letter of a name, on purpose.
+    truth = {}
+    for record in draw.sample(records, 1_500):
+        name, column = (record["make"], record["model"]), draw.choice(["make", "model"])
+        if all(name) and counts[name] >= 3 and len(record[column]) > 4 and record[column][:5].isalpha():
+            records.append(record | {column: record[column][:2] + record[column][3:]})
+            truth[records[-1]["make"], records[-1]["model"]] = name
+
+    resolved = {row[:2]: row[2:4] for row in bag(canonical_names(frame(spark, records)))}
+    changed = [name for name in truth if resolved[name] != name]
+    restored = [name for name in changed if resolved[name] == truth[name]]
+    assert len(restored) >= 0.98 * len(changed) and len(restored) >= 0.9 * len(truth) > 200
+
+
 def test_every_name_resolves_once_and_to_a_name_that_stands(spark, sample_dir):
     rows = bag(queries.resolve_model_names(spark, sample_dir))
     listed = run_sql(ROWS_PER_NAME, sample_dir).to_pylist()

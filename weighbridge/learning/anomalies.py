@@ -1,47 +1,24 @@
 """Records whose measures do not fit together, although each alone may be within its range.
 
-Each common type has typical measures, and records deviate from them in correlated ways: more
-engine goes with more power and weight. A record's score is its Mahalanobis distance, over the
-measures it has, to the type that explains it best. So neither a rare type nor a wrong label
+A record's score is its Mahalanobis distance, over the measures it has, to the type that explains it
+best. Every type takes part, however few records it has. So neither a rare type nor a wrong label
 makes a record look odd; a scooter's weight on a touring bike's engine does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
 
-from weighbridge.learning.features import (
-    FEATURE_UNITS,
-    MAX_CREDIBLE_SCORE,
-    RobustScale,
-    known_type,
-    log_measures,
-)
-from weighbridge.schema import KEY_COLUMNS, struct_of
-from weighbridge.shipping import ship_package
+from weighbridge.learning.features import FEATURE_UNITS, known_type, log_measures
+from weighbridge.learning.type_model import TypeModel
+from weighbridge.schema import KEY_COLUMNS
 from weighbridge.specs import curate
 from weighbridge.storage import materialize
 
 ANOMALY_THRESHOLD = 4.5
 
 _NAMES = list(FEATURE_UNITS)
-_MAX_TYPES = 32
-_MIN_RECORDS_PER_TYPE = 10
-_FIT_SCHEMA = struct_of(distance=DoubleType(), suspect=LongType(), expected=DoubleType())
-
-
-@dataclass(frozen=True)
-class _Model:
-    centres: np.ndarray
-    covariance: np.ndarray
 
 
 def anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -51,11 +28,10 @@ def anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Data
     a record without any has none. `expected_value` is what the other measures suggest for
     `suspect_column`, where the record says `suspect_value`.
     """
-    ship_package(raw.sparkSession)
     shown = [*KEY_COLUMNS, "type"]
-    rows = materialize(curate(raw).select(*shown, log_measures(_NAMES).alias("measures")))
-    fit_rows = partial(_fit_rows, _learn(rows))
-    fitted = rows.mapInArrow(fit_rows, StructType([*rows.schema, *_FIT_SCHEMA]))
+    kind = F.coalesce(known_type(), F.lit("")).alias("kind")
+    rows = materialize(curate(raw).select(*shown, kind, log_measures(_NAMES).alias("measures")))
+    fitted = TypeModel.fit(rows, len(_NAMES)).explain(rows)
 
     n_measures = F.array_size(F.array_compact("measures"))
     freedom = F.nullif(n_measures, F.lit(0))
@@ -72,84 +48,3 @@ def anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Data
         F.round(F.exp(F.get("measures", suspect)), 3).alias("suspect_value"),
         F.round(F.exp("expected"), 3).alias("expected_value"),
     )
-
-
-def _learn(rows: DataFrame) -> _Model:
-    """The centre and spread of each common type, and how the deviations from them correlate."""
-    n = len(_NAMES)
-    typed = rows.select(F.coalesce(known_type(), F.lit("")).alias("kind"), "measures")
-    sizes = typed.groupBy("kind").agg(F.count("*").alias("size"))
-    kinds = sizes.orderBy(F.desc("size"), "kind").take(_MAX_TYPES)
-    kinds = [row for row in kinds if row.kind and row.size >= _MIN_RECORDS_PER_TYPE] or kinds[:1]
-    if not kinds:
-        return _Model(np.zeros((1, n)), np.eye(n))
-    kind_no = F.array_position(F.lit([row.kind for row in kinds]), F.col("kind")) - 1
-    scales = RobustScale.per_group(typed, kind_no, len(kinds), n)
-    centres = np.ma.masked_invalid(np.array([scale.centres for scale in scales], dtype=float))
-    spreads = np.ma.array([scale.spreads for scale in scales], mask=centres.mask)
-    spread = np.ma.average(spreads, axis=0, weights=[row.size for row in kinds]).filled(1.0)
-    centres = np.where(centres.mask, centres.mean(axis=0).filled(0.0), centres.data)
-
-    totals = (
-        typed.select(kind_no.alias("kind_no"), "measures")
-        .where(F.col("kind_no") >= 0)
-        .mapInArrow(partial(_pair_sums, centres, spread), "place long, amount double")
-        .groupBy("place")
-        .sum("amount")
-        .collect()
-    )
-    products, squares = np.reshape([amount for _, amount in sorted(totals)], (2, n, n))
-    correlation = products / np.maximum(np.sqrt(squares * squares.T), 1e-9)
-    np.fill_diagonal(correlation, 1.0)
-    # Each pair is estimated on its own records, so noise can leave the matrix short of invertible.
-    noise = max(sum(row.size for row in kinds) ** -0.5, 0.01)
-    strengths, directions = np.linalg.eigh(correlation)
-    correlation = (directions * np.maximum(strengths, noise)) @ directions.T
-    return _Model(centres, correlation * np.outer(spread, spread))
-
-
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """One row per record and one column per measure, with NaN for the missing ones."""
-    return batch["measures"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(_NAMES))
-
-
-def _pair_sums(
-    centres: np.ndarray, spread: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each two measures, their products and squares summed over the records that have both."""
-    sums = np.zeros((2, len(_NAMES), len(_NAMES)))
-    for batch in batches:
-        scores = (_matrix(batch) - centres[batch["kind_no"].to_numpy()]) / spread
-        credible = np.abs(scores) <= MAX_CREDIBLE_SCORE
-        scores = np.where(credible, scores, 0.0)
-        sums += [scores.T @ scores, (scores**2).T @ credible]
-    yield pa.record_batch({"place": np.arange(sums.size), "amount": sums.ravel()})
-
-
-def _fit_rows(model: _Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, values in zip(_FIT_SCHEMA.names, _fit(model, _matrix(batch)), strict=True):
-            batch = batch.append_column(name, pa.array(values, from_pandas=True))
-        yield batch
-
-
-def _fit(model: _Model, measures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per record, its squared distance, its most suspect measure, and what that one should be."""
-    present, records = ~np.isnan(measures), np.arange(len(measures))
-    both_present = present[:, :, None] & present[:, None, :]
-    precision = np.linalg.inv(np.where(both_present, model.covariance, np.eye(len(_NAMES))))
-
-    # From here on, the three axes are record, type and measure.
-    offsets = np.nan_to_num(measures[:, None] - model.centres)
-    pulls = offsets @ precision
-    distances = (pulls * offsets).sum(axis=2)
-    errors = pulls / precision.diagonal(0, 1, 2)[:, None]
-    surprises = np.where(present[:, None], pulls * errors, -1.0)
-
-    # One wild value can make another type look nearer. Blame is therefore placed under the type
-    # that fits best once its largest surprise counts only by its logarithm.
-    largest = surprises.max(axis=2).clip(min=0)
-    kind = (distances - largest + np.log1p(largest)).argmin(axis=1)
-    suspect = surprises[records, kind].argmax(axis=1)
-    expected = measures[records, suspect] - errors[records, kind, suspect]
-    return distances.min(axis=1), suspect, expected

@@ -58,33 +58,41 @@ def row_role(label: Column, test_year: int) -> Column:
     return F.when(label.isNull(), "fill").when(held_out, "test").otherwise("train")
 
 
+def robust_statistics(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and place `at` of the array `measures`: `n_values`, `centre` and `spread`.
+
+    They come from percentiles, so that wild values move neither centre nor spread.
+    """
+    rounded = F.rint(F.col("log") * _BINS_PER_E_FOLD) / _BINS_PER_E_FOLD
+    percentiles = F.percentile("bin", [0.05, 0.5, 0.95], F.col("count"))
+    spread = (percentiles[2] - percentiles[0]) / _DEVIATIONS_IN_90_PERCENT
+    return (
+        rows.select(*keys, F.posexplode("measures").alias("at", "log"))
+        .dropna(subset="log")
+        .groupBy(*keys, "at", rounded.alias("bin"))
+        .count()
+        .groupBy(*keys, "at")
+        .agg(
+            F.sum("count").alias("n_values"),
+            percentiles[1].alias("centre"),
+            F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class RobustScale:
-    """The centre and spread of each measure, from percentiles, so that wild values move neither."""
+    """The `robust_statistics` of each measure over a whole table."""
 
     centres: list[float | None]
     spreads: list[float]
 
     @classmethod
-    def per_group(
-        cls, rows: DataFrame, group_no: Column, n_groups: int, n_measures: int
-    ) -> list[RobustScale]:
-        """The scale of the array `measures` for each `group_no` from 0 to `n_groups` - 1."""
-        rounded = F.rint(F.col("log") * _BINS_PER_E_FOLD) / _BINS_PER_E_FOLD
-        percentiles = (
-            rows.select(group_no.alias("group_no"), F.posexplode("measures").alias("at", "log"))
-            .where(F.col("group_no").between(0, n_groups - 1) & F.col("log").isNotNull())
-            .groupBy("group_no", "at", rounded.alias("bin"))
-            .count()
-            .groupBy("group_no", "at")
-            .agg(F.percentile("bin", [0.05, 0.5, 0.95], F.col("count")))
-        )
-        centres = [[None] * n_measures for _ in range(n_groups)]
-        spreads = [[_MIN_SPREAD] * n_measures for _ in range(n_groups)]
-        for group, at, (low, median, high) in percentiles.collect():
-            centres[group][at] = median
-            spreads[group][at] = max((high - low) / _DEVIATIONS_IN_90_PERCENT, _MIN_SPREAD)
-        return list(map(cls, centres, spreads))
+    def of(cls, rows: DataFrame, n_measures: int) -> RobustScale:
+        centres, spreads = [None] * n_measures, [_MIN_SPREAD] * n_measures
+        for at, _, centre, spread in robust_statistics(rows).collect():
+            centres[at], spreads[at] = centre, spread
+        return cls(centres, spreads)
 
     def scores(self, measures: Column) -> Column:
         """Deviations from the centres; null where a measure is missing or not credible."""

@@ -1,9 +1,10 @@
 """One canonical spelling for each make and model.
 
 Names that differ only in case, spaces and hyphens are the same name. Names that are a slip of one
-letter apart are the same only if the specifications agree as well: two makes must list the same
-model, and two models of a make must have the same engine. Digits and short words are never taken
-for slips, because "650", "650 S" and "650 SE" are different motorcycles with one engine.
+letter apart are the same only if the specifications agree as well: two models of a make must have
+the same engine, and most models of the rarer make must be listed by the other with the same engine.
+Digits and short words are never taken for slips, because "650", "650 S" and "650 SE" are different
+motorcycles with one engine.
 """
 
 from __future__ import annotations
@@ -43,9 +44,8 @@ def canonical_names(raw: DataFrame) -> DataFrame:
         .groupBy("make", "model", engine.alias("engine"))
         .agg(F.count("*").alias("n_rows"))
     )
-    same_model = F.array(name_key(F.col("model")))
-    listings = materialize(_with_canonical(listings, "make", F.lit(""), same_model))
-    listings = _with_canonical(listings, "model", F.col("canonical_make"), F.col("engine"))
+    listings = materialize(_with_canonical(listings, "make", F.lit(""), name_key(F.col("model"))))
+    listings = _with_canonical(listings, "model", F.col("canonical_make"), F.lit(""))
 
     given, resolved = F.array("make", "model"), F.array("canonical_make", "canonical_model")
     match_kind = (
@@ -60,13 +60,17 @@ def canonical_names(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_canonical(listings: DataFrame, column: str, scope: Column, evidence: Column) -> DataFrame:
-    """Add `canonical_<column>`. Names match within a `scope`; slips need `evidence` in common."""
+def _with_canonical(listings: DataFrame, column: str, scope: Column, product: Column) -> DataFrame:
+    """Add `canonical_<column>`. Names match within a `scope`.
+
+    A slip needs evidence for most values of `product` under the name: an `engine` figure in common.
+    """
     scoped = listings.withColumns({"scope": scope, "letters": name_key(F.col(column))})
     keyed = scoped.withColumn("name_id", fingerprint(["scope", "letters"]))
     names = materialize(_preferred_spellings(keyed, column))
     common_names = HotKeys.of(keyed, ["name_id"])
-    sightings = keyed.select("name_id", F.explode(evidence).alias("evidence")).dropna()
+    evidence = F.explode("engine").alias("evidence")
+    sightings = keyed.select("name_id", product.alias("product"), evidence).dropna()
     corrections = _corrections(common_names.join(sightings, _suspects(names)).distinct(), names)
     canonical = F.coalesce("correction", "spelling").alias(f"canonical_{column}")
     resolved = join_large(names, corrections, ["name_id"], "left").select("name_id", canonical)
@@ -127,13 +131,17 @@ def _remainders(scope: Column, spelling: Column) -> Column:
 
 
 def _corrections(claims: DataFrame, names: DataFrame) -> DataFrame:
-    """The `correction` of each suspect: the likeliest name with its remainder and evidence."""
-    meeting = Window.partitionBy("remainder", "evidence")
-    best = materialize(
-        claims.withColumn("likeliest", F.max(F.struct("odds", "name_id")).over(meeting))
-        .groupBy("name_id")
-        .agg(F.max("likeliest")["name_id"].alias("winner"))
+    """The `correction` of each suspect: the likeliest name that has most of its products too."""
+    meeting = Window.partitionBy("remainder", "product", "evidence")
+    met = materialize(claims.withColumn("likeliest", F.max(F.struct("odds", "name_id")).over(meeting)))
+    support = join_large(
+        met.groupBy("name_id", "likeliest").agg(F.count_distinct("product").alias("n_shared")),
+        met.groupBy("name_id").agg(F.count_distinct("product").alias("n_products")),
+        ["name_id"],
     )
+    supported = F.when(2 * F.col("n_shared") > F.col("n_products"), F.col("likeliest"))
+    winner = F.coalesce(F.max(supported)["name_id"], "name_id").alias("winner")
+    best = materialize(support.groupBy("name_id").agg(winner))
     # A name is only corrected to one that stands itself, so slips do not chain.
     standing = join_large(best.where(F.col("name_id") == F.col("winner")), names, ["name_id"])
     spelt = standing.select("winner", F.col("spelling").alias("correction"))

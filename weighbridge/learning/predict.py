@@ -6,7 +6,6 @@ compare prediction and truth on the rows whose `row_role` is "test".
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from weighbridge.learning.features import (
     log_measures,
     row_role,
 )
+from weighbridge.learning.type_model import TypeModel
 from weighbridge.operators.rules import Limits
 from weighbridge.schema import KEY_COLUMNS
 from weighbridge.specs import WEIGHT_LIMITS, curate
@@ -27,9 +27,6 @@ from weighbridge.storage import materialize
 
 TEST_YEAR = 2022
 
-# Only the commonest types are ever proposed, which bounds the model however untidy the labels are.
-MAX_TYPES = 64
-
 
 def _training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("row_role") == "train")
@@ -37,7 +34,7 @@ def _training_rows(rows: DataFrame) -> DataFrame:
 
 def _with_scores(rows: DataFrame, n_measures: int) -> DataFrame:
     """Add `scores`: the `measures`, on the scale of the training rows."""
-    (scale,) = RobustScale.per_group(_training_rows(rows), F.lit(0), 1, n_measures)
+    scale = RobustScale.of(_training_rows(rows), n_measures)
     return rows.withColumn("scores", scale.scores(F.col("measures")))
 
 
@@ -77,7 +74,10 @@ def predict_weights(
 
 
 def predict_types(raw: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
-    """Every record with `predicted_type`, from a logistic regression on its measures."""
+    """Every record with `predicted_type`, from a linear discriminant analysis of its measures.
+
+    Every type of the training rows can be proposed. The fit has a closed form and never iterates.
+    """
     names = list(FEATURE_UNITS)
     shown = [*KEY_COLUMNS, "known_type", "row_role"]
     rows = materialize(
@@ -86,20 +86,9 @@ def predict_types(raw: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
         .withColumn("row_role", row_role(F.col("known_type"), test_year))
         .select(*shown, log_measures(names).alias("measures"))
     )
-    counts = _training_rows(rows).groupBy("known_type").count()
-    commonest = counts.orderBy(F.desc("count"), "known_type").take(MAX_TYPES)
-    types = [row.known_type for row in commonest]
-    type_names = F.lit(types).cast("array<string>")
-    if len(types) < 2:
-        return rows.select(*shown, F.get(type_names, 0).alias("predicted_type"))
-
-    examples = _with_scores(rows, len(names)).withColumns(
-        {
-            "features": array_to_vector(filled(F.col("scores"))),
-            "label": F.array_position(type_names, F.col("known_type")) - 1,
-        }
+    credible = F.zip_with("measures", "scores", lambda log, score: F.when(score.isNotNull(), log))
+    examples = _with_scores(rows, len(names)).select(
+        *shown, F.col("known_type").alias("kind"), credible.alias("measures")
     )
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25)
-    model = learner.fit(_training_rows(examples).where(F.col("label") >= 0))
-    predicted = F.get(type_names, F.col("prediction").cast("int"))
-    return model.transform(examples).select(*shown, predicted.alias("predicted_type"))
+    model = TypeModel.fit(_training_rows(examples), len(names))
+    return model.explain(examples).select(*shown, F.col("likeliest").alias("predicted_type"))

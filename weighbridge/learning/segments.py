@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,10 +14,13 @@ from weighbridge.learning.features import SIZE_COLUMNS, model_sizes
 from weighbridge.operators.neighbours import nearest_of_other_groups
 from weighbridge.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
 _AXES = range(len(SIZE_COLUMNS))
-_MAX_REPAIR_STEPS = 50
+# The centres have settled once none of them moves by more than this share of its size.
+_TOLERANCE = 1e-3
 
 
 def closest_rivals(raw: DataFrame, k: int = 5) -> DataFrame:
@@ -31,14 +37,19 @@ def closest_rivals(raw: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def size_segments(raw: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """Each model with its k-means `segment_no`, numbered by rising engine size."""
+def size_segments(raw: DataFrame, k: int = 8, seed: int = 0, max_steps: int = 1_000) -> DataFrame:
+    """Each model with its k-means `segment_no`, numbered by rising engine size.
+
+    The centres move until they have settled. If `max_steps` come first, a warning is logged.
+    """
     models = materialize(model_sizes(raw))
     points = models.select("point")
     centres = [row.point for row in points.distinct().take(k + 1)]
     if len(centres) > k:
         vectors = points.select(array_to_vector("point").alias("features"))
-        fitted = KMeans(k=k, seed=seed).fit(vectors)
+        fitted = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=max_steps).fit(vectors)
+        if fitted.summary.numIter >= max_steps:
+            logger.warning("The segments had not settled after %d steps.", max_steps)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         if sum(size > 0 for size in fitted.summary.clusterSizes) < k:
             centres = use_all_segments(points, centres, k)
@@ -51,7 +62,7 @@ def use_all_segments(points: DataFrame, centres: Centres, k: int) -> Centres:
 
     A centre that attracts nothing starts again on the point that its own centre serves worst.
     """
-    for _ in range(_MAX_REPAIR_STEPS):
+    while True:
         segments = (
             points.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.segment_no")
@@ -64,10 +75,9 @@ def use_all_segments(points: DataFrame, centres: Centres, k: int) -> Centres:
         means = sorted(segment.mean for segment in segments)
         if len(means) < k:
             means.append(max(segment.worst for segment in segments).point)
-        elif means == centres:
-            break
+        elif max(map(math.dist, means, centres)) <= _TOLERANCE:
+            return centres
         centres = means
-    return centres
 
 
 def _nearest(centres: Centres) -> Column:
