@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, dicts, physical_plan, spec, write_parquet
 from weighbridge import storage
-from weighbridge.operators import joins
+from weighbridge.operators import joins, neighbours
 from weighbridge.operators.clipping import sigma_clip
 from weighbridge.operators.components import connected_components
 from weighbridge.operators.joins import HotKeys, Measured, join_small
@@ -116,6 +116,8 @@ WEIGHTS_BY_TYPE = {
     "long tail": [100.0 + n % 7 for n in range(60)] + [100.0 * 3**n for n in range(1, 5)],
     "on the edge": [0.1] * 9 + [0.7],
     "all equal": [187.3] * 30,
+    "one wild value": [100.0 + n % 7 for n in range(60)] + [1e200],
+    "around zero": [-1.5, 0.0, 0.0, 1e-300, 2.5] * 4 + [-1.7e308],
     "": [-5.0],
 }
 
@@ -133,7 +135,7 @@ def clipped_exactly(values):
 
 def test_clipping_across_tasks_matches_exact_arithmetic(spark):
     rows = keyed_values(spark, WEIGHTS_BY_TYPE | {None: [1.0]})
-    found = bag(sigma_clip(rows, "key", "value", max_distinct_per_task=1))
+    found = bag(sigma_clip(rows, "key", "value"))
     assert {key: tuple(figures) for key, *figures in found} == {
         key: pytest.approx(clipped_exactly(values)) for key, values in WEIGHTS_BY_TYPE.items()
     }
@@ -168,7 +170,16 @@ def test_components_follow_long_chains_and_large_stars(spark, monkeypatch, max_e
     assert sorted(map(sorted, members.values())) == [sorted(chain), list(star), [400, 401]]
 
 
-def test_neighbours_are_exact_across_tiles_and_shards(spark, monkeypatch):
+def test_no_task_gets_the_whole_of_an_overfull_tile(spark):
+    crowd = spark.range(2_000).selectExpr("array(double(id)) AS point", "0 AS group", "0 AS tile")
+    for side in neighbours._shard_busy_tiles(crowd.limit(500), crowd, rows_per_task=100):
+        tasks = bag(side, "shard", "part")
+        assert len(tasks) == 5 * 20 and max(tasks.values()) < 150
+
+
+@pytest.mark.parametrize("max_depth", [0, 14])
+def test_neighbours_are_exact_across_tiles_and_shards(spark, monkeypatch, max_depth):
+    monkeypatch.setattr(neighbours, "_MAX_DEPTH", max_depth)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
     draw = random.Random(0)
     scattered = [(draw.randrange(9), [draw.random(), draw.random()]) for _ in range(300)]

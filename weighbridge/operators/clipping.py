@@ -2,102 +2,81 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.operators.joins import join_small
-from weighbridge.shipping import ship_package
-from weighbridge.storage import materialize
-
-MAX_DISTINCT_PER_TASK = 500_000
+from weighbridge.operators.joins import Measured
+from weighbridge.storage import materialize, release, temporary_steps
 
 # One odd value among nine equal ones lies exactly three deviations out, and must stay however the
 # floating-point arithmetic falls.
 _TIE_MARGIN = 1 + 1e-12
 
-_STATISTICS = "n_values long, n_rounds int, n_kept long, mean double, deviation double"
+_LOWEST_EXPONENT, _HIGHEST_EXPONENT = -1074, 1023
 
 
-def sigma_clip(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    sigmas: float = 3.0,
-    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> DataFrame:
     """Per non-null key: n_values, n_rounds, n_kept, and the kept values' mean and deviation.
 
     Each step removes the values more than `sigmas` population deviations from the mean, and
-    `n_rounds` counts those that removed something. Rows are first reduced to a histogram, and a
-    group whose histogram is small iterates on it in one task. Any other group iterates across the
-    cluster, with one aggregation per step. Both give the same result.
+    `n_rounds` counts those that removed something. Rows are first reduced to a histogram. What is
+    kept is always an interval of it, so a step is one aggregation over the groups that still change.
     """
     if sigmas < 1:
         raise ValueError("Clipping closer than one deviation can remove every value.")
-    ship_package(rows.sparkSession)
     values = rows.select(key, F.col(value).alias("value")).dropna()
     histogram = materialize(values.groupBy(key, "value").agg(F.count("*").alias("n")))
-    large = histogram.groupBy(key).count().where(F.col("count") > max_distinct_per_task).select(key)
-    if large.isEmpty():
-        return _clip_in_tasks(histogram, key, sigmas)
-    in_tasks = _clip_in_tasks(join_small(histogram, large, [key], "left_anti"), key, sigmas)
-    of_large = materialize(join_small(values, large, [key], "left_semi"))
-    return in_tasks.unionByName(_clip_across_tasks(of_large, key, sigmas))
-
+    reach = F.col("deviation") * sigmas * _TIE_MARGIN
+    low, high = F.greatest("lowest", F.col("mean") - reach), F.least("highest", F.col("mean") + reach)
+    removes = (F.col("lowest") < low) | (F.col("highest") > high)
 
-def _clip_in_tasks(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        values, counts = group["value"].to_numpy().astype(np.longdouble), group["n"].to_numpy()
-        n_values, n_rounds = counts.sum(), 0
-        while True:
-            mean = np.average(values, weights=counts)
-            deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
-            far = np.abs(values - mean) > sigmas * deviation * _TIE_MARGIN
-            if not far.any():
-                break
-            values, counts, n_rounds = values[~far], counts[~far], n_rounds + 1
-        return pa.table(
-            {
-                key: group[key][:1],
-                "n_values": [n_values],
-                "n_rounds": pa.array([n_rounds], pa.int32()),
-                "n_kept": [counts.sum()],
-                "mean": [float(mean)],
-                "deviation": [float(deviation)],
-            }
-        )
+    start = {"n_values": F.col("n_kept"), "n_rounds": F.lit(0)}
+    groups = Measured.of(_moments(histogram, [key]).withColumns(start))
+    while not groups.rows.where(removes).isEmpty():
+        with temporary_steps() as keep:
+            kept = groups.join_to(histogram, [key]).where(removes & F.col("value").between(low, high))
+            counted = kept.withColumn("n_rounds", F.col("n_rounds") + 1)
+            narrowed = _moments(counted, [key, "n_values", "n_rounds"])
+            earlier, groups = groups, Measured.of(narrowed.unionByName(groups.rows.where(~removes)))
+            keep(groups.rows)
+        release(earlier.rows)
+    release(histogram)
+    return groups.rows.select(key, "n_values", "n_rounds", "n_kept", "mean", "deviation")
 
-    schema = f"`{key}` {histogram.schema[key].dataType.simpleString()}, {_STATISTICS}"
-    return histogram.groupBy(key).applyInArrow(clip, schema)
 
+def _moments(histogram: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: n_kept, lowest, highest, mean and deviation, however large or small the values are.
 
-def _clip_across_tasks(values: DataFrame, key: str, sigmas: float) -> DataFrame:
-    """What is kept is always an interval of values, so a step only has to narrow its two ends."""
-    value, mean = F.col("value"), F.col("mean")
-    lowest, highest = F.col("lowest"), F.col("highest")
-    reach = F.col("deviation") * sigmas * _TIE_MARGIN
-    removes = (lowest < highest) & ((lowest < mean - reach) | (highest > mean + reach))
-    moments = [
-        F.count("*").alias("n_kept"),
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("deviation"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    ]
-    start = {"n_values": F.col("n_kept"), "n_rounds": F.lit(0)}
-    groups = materialize(values.groupBy(key).agg(*moments).withColumns(start))
-    while not groups.where(removes).isEmpty():
-        intervals = groups.select(
-            key,
-            "n_values",
-            (F.col("n_rounds") + removes.cast("int")).alias("n_rounds"),
-            F.greatest(lowest, F.when(removes, mean - reach)).alias("low"),
-            F.least(highest, F.when(removes, mean + reach)).alias("high"),
+    Values of like magnitude and equal count are summed up in their own `unit`, a power of two.
+    These few partial results are then combined in the group's largest unit, so no square overflows.
+    """
+    exponent = F.greatest(F.floor(F.log2(F.abs("value"))), F.lit(_LOWEST_EXPONENT))
+    scaled, n = F.col("value") / F.col("unit"), F.col("n_values_alike")
+    alike = (
+        histogram.withColumn("unit", F.pow(2.0, F.least(exponent, F.lit(_HIGHEST_EXPONENT))))
+        .groupBy(*keys, "unit", "n")
+        .agg(
+            F.sum("n").alias("n_values_alike"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.avg(scaled).alias("mean"),
+            F.stddev_pop(scaled).alias("deviation"),
         )
-        kept = join_small(values, intervals, [key]).where(
-            value.between(F.col("low"), F.col("high"))
+    )
+    group, ratio = Window.partitionBy(*keys), F.col("unit") / F.col("largest_unit")
+    squares = F.col("deviation") ** 2 + (F.col("mean") - F.col("overall")) ** 2
+    mean = F.least(F.greatest(F.max("overall") * F.max("unit"), F.min("lowest")), F.max("highest"))
+    return (
+        alike.withColumn("largest_unit", F.max("unit").over(group))
+        .withColumns({name: F.col(name) * ratio for name in ("mean", "deviation")})
+        .withColumn("share", n / F.sum(n).over(group))
+        .withColumn("overall", F.sum(F.col("share") * F.col("mean")).over(group))
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_kept"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            mean.alias("mean"),
+            (F.sqrt(F.sum(F.col("share") * squares)) * F.max("unit")).alias("deviation"),
         )
-        groups = materialize(kept.groupBy(key, "n_values", "n_rounds").agg(*moments))
-    return groups.drop("lowest", "highest")
+    )

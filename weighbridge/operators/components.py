@@ -50,7 +50,7 @@ def connected_components(
             inherited = join_skewed(leaders, of_leaders, ["leader"], "left")
             component = F.coalesce("component", "leader").alias("component")
             expanded = keep(inherited.select("node", component))
-        release(leaders, labels)
+        release(edges, leaders, labels)
         labels = expanded
     return labels
 

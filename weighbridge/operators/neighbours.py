@@ -3,7 +3,8 @@
 1. Items on the same point are reduced to the few that could ever be somebody's neighbour.
 2. A sample of fixed maximum size cuts space into equally full tiles. It also gives each item a
    reach: its true neighbours are no farther away than its neighbours in the sample.
-3. Each item visits the few tiles in its reach, and is searched for there.
+3. Each item visits the few tiles in its reach, and is searched for there. A tile with too many
+   residents or visitors for one task is cut into parts.
 4. What the visits found is pooled per point and joined back to all items.
 
 The sample only decides how the work is divided. It never changes the result.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from weighbridge.operators.joins import join_skewed, join_small, top_per_group
+from weighbridge.operators.joins import Measured, join_large, join_skewed, top_per_group
 from weighbridge.operators.kd_tree import Points, Tiling, nearest
 from weighbridge.schema import struct_of
 from weighbridge.shipping import ship_package
@@ -61,12 +62,10 @@ def nearest_of_other_groups(
     found_schema = struct_of(
         point=types["point"], distance=DoubleType(), other=types["item"], group=LongType()
     )
-    # No shard is smaller than a tile, so the copies of tiles never outnumber the visits.
-    visits_per_shard = max(visits_per_task, n_points // 2**tiling.depth)
-    visitors, hosts = _shard_busy_tiles(visits, residents, visits_per_shard)
+    visitors, hosts = _shard_busy_tiles(visits, residents, visits_per_task)
     found = (
-        visitors.groupBy("tile", "shard")
-        .cogroup(hosts.groupBy("tile", "shard"))
+        visitors.groupBy("tile", "shard", "part")
+        .cogroup(hosts.groupBy("tile", "shard", "part"))
         .applyInArrow(partial(_search_tile, k), found_schema)
     )
 
@@ -111,18 +110,21 @@ def _visits(residents: DataFrame, tiling: Tiling, sample: Points, k: int) -> Dat
 
 
 def _shard_busy_tiles(
-    visits: DataFrame, residents: DataFrame, visits_per_shard: int
+    visits: DataFrame, residents: DataFrame, rows_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the visitors of a popular tile, and give each part a copy of the tile's residents."""
-    shards = materialize(
-        visits.groupBy("tile").agg(F.ceil(F.count("*") / visits_per_shard).alias("n_shards"))
-    )
-    own_shard = F.pmod(F.xxhash64("point", "group"), "n_shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return (
-        join_small(visits, shards, ["tile"]).withColumn("shard", own_shard).drop("n_shards"),
-        join_small(residents, shards, ["tile"]).withColumn("shard", every_shard).drop("n_shards"),
-    )
+    """Cut a tile's visitors into shards and its residents into parts, and let each two meet."""
+
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("tile").agg(F.ceil(F.count("*") / rows_per_task).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_piece = F.pmod(F.xxhash64("point", "group"), own)
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        counted = counts.join_to(rows, ["tile"])
+        return counted.withColumn(own, own_piece).withColumn(other, every_piece)
+
+    counts = Measured.of(join_large(pieces(visits, "shard"), pieces(residents, "part"), ["tile"]))
+    return dealt(visits, "shard", "part"), dealt(residents, "part", "shard")
 
 
 def _points(rows: pa.Table | pa.RecordBatch) -> Points:
