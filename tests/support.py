@@ -63,6 +63,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(spark):
+    """How many rows each of the application's latest stages wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    listed = (stages.apply(place) for place in range(stages.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in listed}
+
+
+def rows_shuffled_by(spark, action):
+    last_stage = max(rows_shuffled(spark), default=-1)
+    action()
+    return sum(n_rows for stage, n_rows in rows_shuffled(spark).items() if stage > last_stage)
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

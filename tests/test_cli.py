@@ -1,11 +1,13 @@
 """The command line, run inside the test session."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
 
 from tests.support import RESPONSE_SCHEMA, bag, response, spec, write_parquet
 from weighbridge.cli import API_KEY_VARIABLE, EXIT_STOPPED_BY_GATE, main, named_queries
+from weighbridge.sinks.layout import with_positions
 from weighbridge.sources.tables import TABLE_SCHEMAS
 from weighbridge.storage import unique_name
 from weighbridge.streaming.deliveries import LatestSpecs
@@ -41,11 +43,25 @@ def test_a_stopped_refresh_prints_its_alert_and_wider_limits_let_it_pass(spark,
     command += ["--home", str(tmp_path / "home"), "--table", table]
 
     assert main(command) == EXIT_STOPPED_BY_GATE
-    assert "motorcycles with weight > 600 kg\n1 rows\n650.0" in capsys.readouterr().err
+    alert = capsys.readouterr().err
+    assert "motorcycles with weight > 600 kg\n1 rows\nDistinct values: 1, from 650.0" in alert
     assert main([*command, "--max-weight", "700"]) == 0
     assert bag(spark.table(table), "total_weight_kg") == {650: 1}
 
 
+def test_a_refresh_starts_from_a_json_array_file(spark, tmp_path):
+    snapshot, table = tmp_path / "data.json", unique_name("motorcycles")
+    command = ["refresh", "--files", str(snapshot), "--home", str(tmp_path), "--table", table]
+    snapshot.write_text(json.dumps([spec(year=2022 - n % 8) for n in range(300)]))
+    assert main(command) == 0
+    snapshot.write_text(json.dumps([spec(total_weight="9 kg")]))
+    assert main(command) == EXIT_STOPPED_BY_GATE
+
+    stored = sorted(bag(with_positions(spark.table(table)), "file_no", "row_no", "year"))
+    assert [row[:2] for row in stored] == [(file_no, n) for file_no in (0, 1) for n in range(150)]
+    assert stored == sorted(stored, key=lambda row: (row[0], row[2]))
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"), [([], API_KEY_VARIABLE), (["--min-weight", "700"], "exceeds")]
 )

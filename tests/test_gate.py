@@ -23,19 +23,19 @@ def test_weights_on_a_limit_absent_weights_and_no_rows_pass(spark, folder, weigh
 
 
 @pytest.mark.parametrize(
-    ("weights", "rule", "finding", "body"),
+    ("weights", "rule", "finding", "extremes"),
     [
-        (["193 kg", "600.1 kg"], "above_max", "weight > 600 kg", "1 rows\n600.1"),
-        (["700 kg", "44.9 kg", "10 kg"], "below_min", "weight < 45 kg", "2 rows\n10.0; 44.9"),
-        (["10 kg", "12kg"], "malformed_weight", "malformed_weight", "1 rows\ntotal_weight=12kg"),
+        (["193 kg", "600.1 kg"], "above_max", "weight > 600 kg", "from 600.1 to 600.1."),
+        (["700 kg", "44.9 kg", "10 kg"], "below_min", "weight < 45 kg", "from 10.0 to 44.9."),
+        (["10 kg", "12kg"], "malformed_weight", "malformed_weight", "to total_weight=12kg."),
     ],
 )
-def test_the_first_broken_rule_stops_the_run(spark, folder, weights, rule, finding, body):
+def test_the_first_broken_rule_stops_the_run(spark, folder, weights, rule, finding, extremes):
     log = AlertLog(folder)
     with pytest.raises(GateError, match=rule):
         spec_gate(log).check(weighing(spark, *weights), RUN)
     (alert,) = dicts(log.alerts())
-    assert (alert["run_id"], alert["rule"], alert["body"]) == (7, rule, body)
+    assert (alert["run_id"], alert["rule"]) == (7, rule) and extremes in alert["body"]
     assert alert["subject"].startswith("DAG nightly - Run first - ")
     assert alert["subject"].endswith(f"motorcycles with {finding}")
 
@@ -48,10 +48,22 @@ def test_a_repeated_run_leaves_one_alert_with_every_offending_value(spark, folde
             spec_gate(log, Limits(100, 200)).check(rows, RUN)
     (alert,) = dicts(log.alerts())
     assert (alert["lowest"], alert["highest"]) == (80, 90)
-    assert alert["body"].endswith("; and 11 more")
+    assert alert["body"].startswith("31 rows\n")
     assert bag(log.offences(), "measure") == {90: 30, 80: 1}
 
 
+def test_an_alert_on_many_values_shows_the_worst_and_where_all_are(spark, folder):
+    log = AlertLog(folder)
+    with pytest.raises(GateError):
+        weights = (f"{kg} kg" for kg in [*range(601, 631), 610, 1900])
+        spec_gate(log).check(weighing(spark, *weights), RUN)
+    assert log.alerts().first().body.splitlines() == [
+        "32 rows",
+        "Distinct values: 31, from 601.0 to 1900.0. The commonest is 610.0 (2 of the rows).",
+        "The offences table lists them all under run_id 7.",
+    ]
+
+
 @pytest.mark.parametrize("limits", [(600, 45), (float("nan"), 600)])
 def test_limits_that_are_no_range_are_refused(limits):
     with pytest.raises(ValueError, match="minimum"):

@@ -19,7 +19,6 @@ from weighbridge.schema import CURATED_SCHEMA
 from weighbridge.sources.documents import read_documents, write_documents
 from weighbridge.sources.records import array_records, discover_keys
 from weighbridge.sources.stage import Stage
-from weighbridge.storage import Folder
 
 SOUND = ['[{"a": "x\\"}", "b": [1, {"a": 2}]}, {}]', '["{}", null, {"a": 10}]', '{"a": "y"}']
 
@@ -81,15 +80,17 @@ def test_a_key_can_be_added_to_any_object(spark):
     assert all(json.loads(extended[text]) == json.loads(text) | {"was": text} for text in texts)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_each_document_becomes_one_file(spark, folder, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Folder, "qualified_path", lambda folder: f"hdfs:{folder.path}")
-    contents = ["", "[]", "[]", '[\r\n{"make": "Żubr"}]']
+def test_each_document_becomes_one_file_that_is_traced_to_its_id(spark, folder):
+    contents = ["", "[]", "[]", '[\r\n{"make": "Żubr"}]', "[{"]
     archive = spark.range(1).select(F.posexplode(F.lit(contents)).alias("file_id", "content"))
-    write_documents(archive, folder / "raw")
-    stored = bag(read_documents(folder / "raw"), "content")
-    assert sorted(stored.elements()) == sorted(f"{content}\n" for content in contents)
+    for _ in range(2):
+        write_documents(archive, folder / "100% raw")
+    documents = read_documents(folder / "100% raw")
+    assert bag(documents, "file_id", "content") == {
+        (file_id, f"{content}\n"): 1 for file_id, content in enumerate(contents)
+    }
+    report = transform_documents(documents, Stage(folder / "stage", CURATED_SCHEMA), folder / "bad")
+    assert bag(report, "file_id", "n_bytes") == {(0, 1): 1, (4, 3): 1}
 
 
 @pytest.fixture

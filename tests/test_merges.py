@@ -1,14 +1,28 @@
 """Loads that change only part of the target, and what they set aside."""
 
+from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql.types import LongType
 
-from tests.support import bag, frame, spec
-from weighbridge.plans.load import QUARANTINE_SCHEMA, load_with_quarantine, spec_table
+from tests.support import assert_matches_sql, bag, frame, spec
+from weighbridge.plans import queries
+from weighbridge.plans.expected_sql import FACTS_WITHOUT_IDS
+from weighbridge.plans.load import (
+    QUARANTINE_SCHEMA,
+    bucketed_spec_table,
+    load_with_quarantine,
+    spec_table,
+)
 from weighbridge.plans.merge import FEED_QUARANTINE_SCHEMA, merge_feed, version_history
+from weighbridge.plans.release import release_quarantine
 from weighbridge.plans.replay import BLOCKED_CELL_SCHEMA, refresh_cells, replay_runs
+from weighbridge.plans.star import DIMENSIONS, StarSchema
+from weighbridge.schema import KEY_COLUMNS
 from weighbridge.sinks.alert_log import AlertLog
+from weighbridge.sinks.bucketed import BucketedTable
 from weighbridge.sources.stage import Stage
 from weighbridge.sources.tables import TABLE_SCHEMAS
 from weighbridge.specs import curate
@@ -23,6 +37,22 @@ def run_settings(run_id):
     return {"run_id": run_id, "min_weight_limit": 45, "max_weight_limit": 600}
 
 
+@contextmanager
+def stopped_halfway(owner, method, after_calls=0):
+    """Expect the job to fail when a write, after some whole ones, has stored a single row."""
+    write, calls = getattr(owner, method), iter(range(after_calls, -1, -1))
+
+    def write_or_stop(store, rows, *location):
+        if next(calls):
+            return write(store, rows, *location)
+        write(store, rows.limit(1), *location)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, method, write_or_stop)
+        yield
+
+
 def test_a_quarantined_record_keeps_its_raw_texts_and_all_its_reasons(spark, folder):
     target = spec_table(unique_name("motorcycles"), folder / "target")
     quarantine = Stage(folder / "quarantine", QUARANTINE_SCHEMA)
@@ -86,3 +116,64 @@ def test_a_later_run_replaces_only_its_passing_cells(spark, folder):
         )
     assert bag(target.read(), "year", "run_id") == {(2018, 1): 1, (2019, 1): 1, (2020, 2): 1}
     assert bag(blocked.read()) == {(2, "Acme", 2019, "missing_required", 1): 1}
+
+
+def test_a_feed_of_one_key_rewrites_one_bucket_and_a_stopped_merge_none(spark, folder):
+    target = bucketed_spec_table(folder / "target", KEY_COLUMNS)
+    target.replace(curate(frame(spark, [spec(model=f"M{n}") for n in range(200)])))
+    rows, files = bag(target.read()), set(target.read().inputFiles())
+    feed = frame(spark, [delivery(1, model="M7", total_weight="99 kg")], TABLE_SCHEMAS["spec_feed"])
+    quarantine = Stage(folder / "quarantine", FEED_QUARANTINE_SCHEMA)
+
+    with stopped_halfway(BucketedTable, "_write_files"):
+        merge_feed(feed, target, quarantine)
+    assert bag(target.read()) == rows
+
+    merge_feed(feed, target, quarantine)
+    assert bag(target.read(), "total_weight_kg") == {180: 199, 99: 1}
+    (replaced,) = files - set(target.read().inputFiles())
+    (superseded,) = target.superseded()
+    assert len(files) == 8 and superseded.path in replaced
+
+
+@pytest.mark.parametrize(
+    "stop", [(Stage, "_write_rows", 0), (BucketedTable, "_write_files"), (Stage, "_write_rows", 1)]
+)
+def test_a_stopped_release_is_finished_by_the_next(spark, folder, stop):
+    target = bucketed_spec_table(folder / "target", KEY_COLUMNS)
+    quarantine = Stage(folder / "quarantine", QUARANTINE_SCHEMA)
+    weights = ["180 kg", "120,5 kg", "120,5 kg", "9KG", "heavy"]
+    load_with_quarantine(frame(spark, [spec(total_weight=kg) for kg in weights]), target, quarantine)
+    with stopped_halfway(*stop):
+        release_quarantine(quarantine, target)
+    for _ in range(2):
+        release_quarantine(quarantine, target)
+        assert bag(target.read(), "total_weight_kg") == {180: 1, 120.5: 2}
+        assert bag(quarantine.read(), "total_weight", "total_weight_kg", "broken_rules") == {
+            ("9KG", 9, "below_min"): 1,
+            ("heavy", None, "malformed_weight"): 1,
+        }
+
+
+def test_facts_keep_their_values_and_each_member_has_one_id(spark, any_data_dir):
+    facts = queries.star_schema_load(spark, any_data_dir)
+    assert_matches_sql(facts.drop(*DIMENSIONS), FACTS_WITHOUT_IDS, any_data_dir)
+    for id_column, columns in DIMENSIONS.items():
+        members = bag(facts, id_column, *columns)
+        assert len({row[0] for row in members}) == len({row[1:] for row in members}) == len(members)
+
+
+def test_ids_outlast_a_stopped_and_a_repeated_load(spark, folder):
+    star = StarSchema.under(folder)
+    star.load(curate(frame(spark, [spec(), spec(), spec(cooling="")])), load_no=1)
+    first = bag(star.read())
+    later = curate(frame(spark, [spec(), spec(model="A", cooling="Air")]))
+    with stopped_halfway(BucketedTable, "_write_files", after_calls=2):
+        star.load(later, load_no=2)
+    assert bag(star.read()) == first
+
+    for _ in range(2):
+        star.load(later, load_no=2)
+    assert bag(star.read().where("load_no = 1")) == first
+    assert bag(star.read(), "load_no") == Counter({1: 3, 2: 2})
+    assert [dimension.table.read().count() for dimension in star.dimensions] == [2, 3]

@@ -30,6 +30,7 @@ SQL_OF_QUERY = {
     plans.ensure_table: plans_sql.TARGET_COLUMNS,
     plans.jdbc_overwrite: plans_sql.VALID_FILE_RECORDS,
     plans.quarantine_load: plans_sql.RECORD_DESTINATIONS,
+    plans.quarantine_release: plans_sql.STANDING_AFTER_REPAIRS,
     plans.lineitem_gated_load: plans_sql.ORDER_LINES_PER_YEAR,
     plans.gated_refresh: plans_sql.REFRESHED_TARGET,
     plans.refresh_replay: plans_sql.LAST_LOADED_RUN,

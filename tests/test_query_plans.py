@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_shuffled_by
 from weighbridge.operators.gate import tally
 from weighbridge.plans.check import Run, spec_gate
 from weighbridge.plans.merge import version_history
@@ -43,6 +43,12 @@ def test_hot_keys_are_thinned_out_before_they_are_shuffled(spark, sample_dir):
         assert re.search("WindowGroupLimit .*Partial", physical_plan(rows))
 
 
+def test_asking_for_a_few_cells_shuffles_only_their_responses(spark, sample_dir):
+    responses = read_table(spark, sample_dir, "api_responses")
+    answers = RecordedService(responses).fetch(responses.select("make", "year").limit(5), 1)
+    assert 0 < rows_shuffled_by(spark, answers.collect) < responses.count() / 20
+
+
 @pytest.mark.parametrize("query", [request_grid, reports.limit_sweep, reports.rule_table_report])
 def test_combinations_are_formed_without_a_cross_join(spark, sample_dir, query):
     assert not re.search("Cartesian|NestedLoop", physical_plan(query(spark, sample_dir)))

@@ -8,6 +8,7 @@ from tests.support import RESPONSE_SCHEMA, bag, frame, response, spec
 from weighbridge.plans.check import GateError, Run
 from weighbridge.plans.refresh import Locations, Refresh
 from weighbridge.sinks.catalog import CatalogTable
+from weighbridge.sinks.jdbc import Warehouse
 from weighbridge.sources.grid import make_year_grid
 from weighbridge.sources.service import RecordedService
 from weighbridge.sources.stage import Stage
@@ -37,9 +38,10 @@ def service():
 
 
 @pytest.fixture
-def refresh(spark, folder, service):
-    cells = make_year_grid(frame(spark, [spec()]), [2020, 2021])
-    return Refresh.of(service, cells, Locations.under(folder), unique_name("motorcycles"))
+def refresh(spark, folder, service, request):
+    cells, name = make_year_grid(frame(spark, [spec()]), [2020, 2021]), unique_name("motorcycles")
+    warehouse = Warehouse.embedded(spark) if getattr(request, "param", "") == "jdbc" else None
+    return Refresh.of(service, cells, Locations.under(folder), name, warehouse=warehouse)
 
 
 def test_a_second_run_asks_nothing_and_leaves_the_same_rows(refresh, service):
@@ -51,6 +53,7 @@ def test_a_second_run_asks_nothing_and_leaves_the_same_rows(refresh, service):
     assert any('"colour":"red"' in line for line in lines)
 
 
+@pytest.mark.parametrize("refresh", ["catalog", "jdbc"], indirect=True)
 def test_neither_a_bad_nor_an_empty_extract_touches_the_target(refresh, service):
     refresh.run(RUN)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, rows_shuffled_by
 from weighbridge.reports.queries import failed_requests
 from weighbridge.schema import struct_of
 from weighbridge.streaming import expected_sql, queries
@@ -104,3 +104,36 @@ def test_an_upsert_table_keeps_few_parts(spark, folder):
         table.upsert(spark.range(epoch, epoch + 1), epoch)
     assert bag(table.read(), "id") == {15: 1}
     assert table.superseded() == [folder / f"part_{number}" for number in (1, 2, 3, 5)]
+
+
+def test_merged_parts_are_retired_but_only_by_the_run_that_wrote_them(spark, folder):
+    for epochs in (range(1), range(1, 9)):
+        table = UpsertTable(folder, struct_of(id=LongType()), lambda rows: rows, retained_epochs=2)
+        for epoch in epochs:
+            table.upsert(spark.range(epoch, epoch + 1), epoch)
+    assert sorted(bag(table.read(), "id").elements()) == list(range(9))
+    assert table.superseded() == [folder / f"part_{number}" for number in (1, 4, 6, 7)]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "sql"),
+    [
+        (queries.stream_gated_batches, "spec_feed", expected_sql.BATCH_OUTCOMES),
+        (queries.stream_ingest_responses, "api_responses", expected_sql.NEWEST_ANSWER_RECORDS),
+    ],
+    ids=["gate", "ingest"],
+)
+def test_a_late_micro_batch_shuffles_no_more_than_an_early_one(
+    spark, home, tmp_path, sample_dir, monkeypatch, query, table, sql
+):
+    monkeypatch.setattr(queries, "scratch_folder", lambda spark, purpose: home)
+    whole, arrivals = pq.read_table(f"{sample_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    arrivals.mkdir()
+    size, shuffled = whole.num_rows // 17 + 1, []
+    for part in range(17):
+        pq.write_table(whole.slice(part * size, size), arrivals / f"{part}.parquet")
+        shuffled.append(rows_shuffled_by(spark, lambda: query(spark, str(tmp_path))))
+    print(shuffled, file=open("/tmp/shuffled.txt", "a"))
+    assert_matches_sql(query(spark, str(tmp_path)), sql, sample_dir)
+    # Every second micro-batch merges parts, which is what keeps the others cheap.
+    assert 0 < max(shuffled[10::2]) <= 1.5 * max(shuffled[:6:2])

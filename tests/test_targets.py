@@ -1,10 +1,13 @@
-"""What the catalog table and the JDBC table both promise. The credentials are made up."""
+"""What the catalog, bucketed and JDBC tables all promise. The credentials are made up."""
+
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame, spec
-from weighbridge.plans.load import spec_table
-from weighbridge.schema import TARGET_SCHEMA
+from weighbridge.plans.load import bucketed_spec_table, spec_table
+from weighbridge.schema import KEY_COLUMNS, TARGET_SCHEMA
 from weighbridge.sinks.jdbc import JdbcTable, Warehouse
 from weighbridge.specs import curate
 from weighbridge.storage import unique_name
@@ -24,10 +27,15 @@ def jdbc_table(spark):
     return JdbcTable(spark, Warehouse.embedded(spark), unique_name("motorcycles"), TARGET_SCHEMA)
 
 
-@pytest.mark.parametrize("kind", ["catalog_table", "jdbc_table"])
+@pytest.fixture
+def bucketed_table(folder):
+    return bucketed_spec_table(folder / "100% odd name", KEY_COLUMNS)
+
+
+@pytest.mark.parametrize("kind", ["catalog_table", "bucketed_table", "jdbc_table"])
 def test_a_target_changes_only_by_a_load_that_succeeds(spark, request, kind):
     target = request.getfixturevalue(kind)
-    assert target.ensure().endswith(target.name)
+    assert target.ensure().endswith(target.folder.path if "bucketed" in kind else target.name)
     assert target.read().columns == TARGET_SCHEMA.names and target.read().isEmpty()
 
     target.replace(models(spark, "Old"))
@@ -62,6 +70,27 @@ def test_rows_that_a_retried_task_inserted_twice_do_not_reach_the_warehouse_tabl
     assert bag(jdbc_table.read(), "model") == {"Dart": 1}
 
 
+def test_an_outlying_year_does_not_put_the_warehouse_table_in_one_task(spark, jdbc_table):
+    records = [spec(model="M" * (n % 23), year=str(2015 + n % 8)) for n in range(800)]
+    rows = curate(frame(spark, [*records, spec(year="20190"), spec(year="-2147483648")]))
+    table = replace(jdbc_table, split_by=KEY_COLUMNS, connections=12)
+    table.ensure()
+    table.replace(rows)
+    assert bag(table.read()) == bag(rows)
+    tasks = bag(table.read().select(F.spark_partition_id()))
+    assert len(tasks) == 12 and max(tasks.values()) < 120
+
+
+def test_a_truncating_load_keeps_the_definition_of_the_warehouse_table(spark, jdbc_table):
+    table = replace(jdbc_table, truncate=True)
+    table.ensure()
+    for name in ("Old", "New"):
+        table.replace(models(spark, name))
+    assert bag(table.read(), "model") == {"New": 1}
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        table.replace(models(spark, None))
+
+
 def test_warehouse_settings_come_from_the_environment_and_stay_hidden():
     settings = {"URL": "jdbc:made:up", "USER": "someone", "PASSWORD": "made-up", "CLASS": "a.B"}
     warehouse = Warehouse.from_environment(

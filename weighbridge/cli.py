@@ -17,8 +17,9 @@ from weighbridge.learning import queries as learning_queries
 from weighbridge.operators.rules import Limits
 from weighbridge.plans import queries as plan_queries
 from weighbridge.plans.check import GateError, Run
-from weighbridge.plans.refresh import JOB_NAME, Locations, Refresh
+from weighbridge.plans.refresh import JOB_NAME, Locations, Refresh, refresh_from_files
 from weighbridge.reports import queries as report_queries
+from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.jdbc import Warehouse
 from weighbridge.sources.grid import DEFAULT_MAKES, MODEL_YEARS, make_year_grid
 from weighbridge.sources.http_service import HttpService
@@ -79,6 +80,7 @@ def _define_refresh(parser: ArgumentParser) -> None:
     service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--url", help=f"the service's address; its key is in {API_KEY_VARIABLE}")
     service.add_argument("--recorded", metavar="PATH", help="a Parquet table of answers to replay")
+    service.add_argument("--files", metavar="PATH", help="JSON array files to take as the snapshot")
     makes = parser.add_mutually_exclusive_group()
     makes.add_argument("--makes", nargs="+", default=DEFAULT_MAKES)
     makes.add_argument("--makes-table", metavar="PATH", help="a Parquet table with a column `make`")
@@ -120,34 +122,37 @@ def _refresh(options: Namespace) -> int:
         limits = Limits(options.min_weight, options.max_weight)
     except ValueError as mistake:
         sys.exit(str(mistake))
-    spark = _session()
-    refresh = Refresh.of(
-        _service(spark, options),
-        make_year_grid(_makes(spark, options), options.years),
-        Locations.under(Folder(spark, options.home)),
-        options.table,
-        limits,
-        Warehouse.from_environment(),
-        options.table_options,
-    )
+    locations = Locations.under(Folder(_session(), options.home))
     run = Run.starting_now(JOB_NAME)
     if options.run_id is not None:
         run = replace(run, run_id=options.run_id)
     try:
-        n_rows = refresh.run(
-            run,
-            fetch_again=options.fetch_again,
-            refetch_failed=options.refetch_failed,
-            allow_empty=options.allow_empty,
-        )
+        n_rows = _run_refresh(options, locations, run, limits)
     except GateError:
-        alert = refresh.gate.alert_log.alerts().where(F.col("run_id") == run.run_id).first()
+        alert = AlertLog(locations.alerts).alerts().where(F.col("run_id") == run.run_id).first()
         print(alert.subject, alert.body, sep="\n", file=sys.stderr)
         return EXIT_STOPPED_BY_GATE
     print(f"Loaded {n_rows} rows into {options.table}.")
     return 0
 
 
+def _run_refresh(options: Namespace, locations: Locations, run: Run, limits: Limits) -> int:
+    spark, allow_empty = _session(), options.allow_empty
+    settings = limits, Warehouse.from_environment(), options.table_options
+    if options.files:
+        files = Folder(spark, options.files)
+        return refresh_from_files(
+            files, locations, options.table, run, *settings, allow_empty=allow_empty
+        )
+    cells = make_year_grid(_makes(spark, options), options.years)
+    return Refresh.of(_service(spark, options), cells, locations, options.table, *settings).run(
+        run,
+        fetch_again=options.fetch_again,
+        refetch_failed=options.refetch_failed,
+        allow_empty=allow_empty,
+    )
+
+
 def _define_stream(parser: ArgumentParser) -> None:
     parser.set_defaults(command=_stream)
     parser.add_argument("job", choices=STREAM_JOBS)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -141,8 +143,13 @@ def encode_object(columns: Sequence[str]) -> Column:
 
 def with_key(text: Column, key: str, value: Column) -> Column:
     """A JSON object with one more key at its end; what it held before stays as it was."""
+    return with_keys(text, value.alias(key))
+
+
+def with_keys(text: Column, *columns: str | Column) -> Column:
+    """`with_key` for each of the columns, under its name. A null is written out as well."""
     opened = F.regexp_replace(text, r"\s*\}\s*\z", "")
-    addition = F.substr(F.to_json(F.struct(value.alias(key))), F.lit(2))
+    addition = F.substr(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), F.lit(2))
     return F.concat(opened, F.when(opened.endswith("{"), "").otherwise(","), addition)
 
 
@@ -180,3 +187,30 @@ def field_types(text: Column) -> Column:
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
     return F.transform(object_entries(_mark_strings(text)), describe)
+
+
+def canonical_json(text: Column) -> Column:
+    """A JSON text without spaces and escapes, with keys sorted and null-valued ones left out.
+
+    Any other text gives null. This is the one function here that needs Python.
+    """
+
+    @F.arrow_udf("string")
+    def respelt(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        spelt = pa.array(map(_respelt, distinct.dictionary.to_pylist()), pa.string())
+        return spelt.take(distinct.indices)
+
+    return respelt(text)
+
+
+def _respelt(text: str) -> bytes | None:
+    def without_nulls(fields: dict[str, Any]) -> dict[str, Any]:
+        return {key: value for key, value in fields.items() if value is not None}
+
+    try:
+        value = json.loads(text, object_hook=without_nulls)
+    except ValueError:
+        return None
+    compact = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    return compact.encode(errors="replace")

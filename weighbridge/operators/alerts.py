@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.operators.joins import top_per_group
 from weighbridge.operators.rules import Rule
 
 # The subject line that alert recipients filter on: job, run, what the rows are, and the finding.
 SUBJECT_FORMAT = "DAG %s - Run %s - Task check_transformed_values - Dataset contains %s with %s"
 
-VALUES_IN_BODY = 20
+_BODY_FORMAT = (
+    "%s rows\n"
+    "Distinct values: %s, from %s to %s. The commonest is %s (%s of the rows).\n"
+    "The offences table lists them all under run_id %s."
+)
 
 
 def offences(rows: DataFrame, rules: Sequence[Rule], noun: str) -> DataFrame:
@@ -44,28 +47,25 @@ def offences(rows: DataFrame, rules: Sequence[Rule], noun: str) -> DataFrame:
     )
 
 
+def value_counts(offending: DataFrame) -> DataFrame:
+    """Each distinct row of a table of `offences`, with the number of its repeats in `n_rows`."""
+    return offending.groupBy(*offending.columns).agg(F.count("*").alias("n_rows"))
+
+
 def compose_alerts(offending: DataFrame) -> DataFrame:
     """One alert per run in a table of `offences`.
 
-    The count and the extremes cover every offence. The body is meant to be read, so it spells out
-    the `VALUES_IN_BODY` lowest values and says how many more there are.
+    The body is meant to be read, so it sums up all offending values, the worst among them, and
+    says where each of them can be found.
     """
-    totals = offending.groupBy("run_id", "rule", "subject").agg(
-        F.count("*").alias("n_rows"),
+    value, n_rows = F.struct("measure", "evidence"), F.sum("n_rows")
+    commonest = F.min(F.struct(-F.col("n_rows"), "measure", "evidence"))["evidence"]
+    extremes = F.min(value)["evidence"], F.max(value)["evidence"]
+    figures = n_rows, F.count("*"), *extremes, commonest, F.max("n_rows"), "run_id"
+    alerts = value_counts(offending).groupBy("run_id", "rule", "subject")
+    return alerts.agg(
+        n_rows.alias("n_rows"),
         F.min("measure").alias("lowest"),
         F.max("measure").alias("highest"),
-    )
-    shown = (
-        top_per_group(offending, ["run_id"], ["measure", "evidence"], VALUES_IN_BODY)
-        .groupBy("run_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "evidence"))).alias("shown"))
-    )
-    n_more = F.col("n_rows") - F.size("shown")
-    body = F.concat(
-        F.format_string("%s rows\n", "n_rows"),
-        F.array_join("shown.evidence", "; "),
-        F.when(n_more > 0, F.format_string("; and %s more", n_more)).otherwise(""),
-    )
-    return totals.join(shown, "run_id").select(
-        "run_id", "rule", "n_rows", "lowest", "highest", "subject", body.alias("body")
-    )
+        F.format_string(_BODY_FORMAT, *figures).alias("body"),
+    ).select("run_id", "rule", "n_rows", "lowest", "highest", "subject", "body")

@@ -43,6 +43,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
+def conform_strictly(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`conform`, and fail on a null in any column that `schema` does not declare nullable."""
+    not_null = {
+        field.name: F.coalesce(field.name, F.raise_error(f"{field.name} is required."))
+        for field in schema
+        if not field.nullable
+    }
+    return conform(rows, schema).withColumns(not_null)
+
+
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column: the `keep` columns, `column_name` and `value`. Nulls stay."""
     return rows.unpivot(list(keep), list(columns), "column_name", "value")

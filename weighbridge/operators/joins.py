@@ -19,6 +19,7 @@ MAX_BROADCAST_BYTES = 16 * 1024**2
 MIN_HOT_ROWS = 200_000
 MAX_HOT_KEYS = 1_000_000
 
+_FILTER_WORDS = 2**20
 _HASH, _SALT = "_hot_hash", "_hot_salt"
 
 
@@ -142,6 +143,20 @@ def join_small(
     return Measured.of(lookup).join_to(rows, keys, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All `rows` whose key is a row of `wanted`, and a few others, without shuffling `rows`.
+
+    The wanted keys set bits in a filter of fixed size, which is what gets broadcast. The more keys
+    there are, the more other rows pass. The key columns must have the same types on both sides.
+    """
+    place = F.pmod(F.xxhash64(*wanted.columns), F.lit(64 * _FILTER_WORDS))
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that are alone with their key, and all others. Both share one shuffle.
 

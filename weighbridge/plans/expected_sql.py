@@ -8,6 +8,7 @@ from weighbridge.sql_fragments import (
     DETAILS,
     GOOD_RESPONSES,
     GRID,
+    JUDGED_DELIVERIES,
     JUDGED_RUN_SPECS,
     JUDGED_SPECS,
     NEWEST_VALID_DELIVERIES,
@@ -20,9 +21,11 @@ from weighbridge.sql_fragments import (
     SPECS,
     STOPPING_RULE,
     curated,
+    flagged,
     is_json,
     judged,
     objects,
+    repaired,
 )
 
 GRID_CELLS = f"SELECT * FROM {GRID}"
@@ -86,8 +89,7 @@ FROM (
     FROM (SELECT {RULE_COUNTS} FROM {JUDGED_SPECS}))
 """
 
-RUN_ALERTS = f"""
-WITH offences AS (
+_OFFENCES = f"""(
     SELECT run_id, outcome AS rule,
         'DAG ' || job_name || ' - Run ' || run_label || ' - Task check_transformed_values'
             || ' - Dataset contains motorcycles with ' || CASE outcome
@@ -105,15 +107,26 @@ WITH offences AS (
                 CASE WHEN year IS NULL THEN 'year' END, CASE WHEN type IS NULL THEN 'type' END)
             ELSE CAST(total_weight_kg AS VARCHAR) END AS evidence
     FROM {JUDGED_RUN_SPECS} JOIN (SELECT run_id, outcome FROM {RUN_VERDICTS}) USING (run_id)
-    WHERE list_contains(broken, outcome))
-SELECT run_id, rule, count(*) AS n_rows, min(kg) AS lowest_kg, max(kg) AS highest_kg, subject,
-    count(*) || ' rows' || chr(10)
-        || array_to_string(list(evidence ORDER BY kg, evidence)[1:20], '; ')
-        || if(count(*) > 20, '; and ' || (count(*) - 20) || ' more', '') AS body
-FROM offences GROUP BY run_id, rule, subject
+    WHERE list_contains(broken, outcome))"""
+
+_OFFENDING_VALUES = f"(SELECT *, count(*) AS n FROM {_OFFENCES} GROUP BY ALL)"
+
+RUN_ALERTS = f"""
+SELECT run_id, rule, CAST(sum(n) AS BIGINT) AS n_rows, min(kg) AS lowest_kg, max(kg) AS highest_kg,
+    subject,
+    sum(n) || ' rows' || chr(10) || 'Distinct values: ' || count(*)
+        || ', from ' || first(evidence ORDER BY kg, evidence)
+        || ' to ' || last(evidence ORDER BY kg, evidence)
+        || '. The commonest is ' || first(evidence ORDER BY n DESC, kg, evidence)
+        || ' (' || max(n) || ' of the rows).' || chr(10)
+        || 'The offences table lists them all under run_id ' || run_id || '.' AS body
+FROM {_OFFENDING_VALUES} GROUP BY run_id, rule, subject
 """
 
-RUN_ALERT_TEXTS = f"SELECT run_id, subject, body FROM ({RUN_ALERTS})"
+RUN_ALERT_TEXTS = f"""
+SELECT run_id, subject, body, evidence, n AS n_rows
+FROM ({RUN_ALERTS}) JOIN {_OFFENDING_VALUES} USING (run_id, subject)
+"""
 
 TARGET_COLUMNS = f"""
 SELECT CAST(column_no AS INTEGER) AS column_no, column_name,
@@ -196,3 +209,21 @@ SELECT make, model, year, CAST(version_no AS INTEGER) AS version_no,
     count(*) AS n_fetches, min(total_weight_kg) FILTER (opens) AS total_weight_kg
 FROM numbered GROUP BY make, model, year, version_no
 """
+
+_REPAIRED_SPECS = f"""(
+    SELECT broken = [] AS was_loaded, * EXCLUDE (broken) REPLACE (
+        coalesce(dry_weight_kg, {repaired("dry_weight")}) AS dry_weight_kg,
+        coalesce(total_weight_kg, {repaired("total_weight")}) AS total_weight_kg)
+    FROM (SELECT broken, {CURATED} FROM {JUDGED_SPECS}))"""
+
+STANDING_AFTER_REPAIRS = f"""
+SELECT CASE WHEN was_loaded THEN 'loaded' WHEN broken = [] THEN 'released' ELSE 'held' END
+        AS standing,
+    coalesce(array_to_string(broken, ','), '') AS broken_rules, {CURATED}
+FROM {flagged(_REPAIRED_SPECS)}
+"""
+
+FACTS_WITHOUT_IDS = f"""
+SELECT 1 AS load_no, {CURATED} FROM {JUDGED_SPECS} WHERE broken = []
+UNION ALL SELECT 2, {CURATED} FROM {JUDGED_DELIVERIES} WHERE broken = []
+"""

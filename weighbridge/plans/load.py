@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType
@@ -10,6 +11,7 @@ from pyspark.sql.types import DataType, StringType
 from weighbridge.operators.rules import Limits, passing, rejects
 from weighbridge.plans.check import Gate, Run
 from weighbridge.schema import CURATED_SCHEMA, TARGET_SCHEMA, with_leading
+from weighbridge.sinks.bucketed import BucketedTable
 from weighbridge.sinks.catalog import CatalogTable
 from weighbridge.sinks.target import Target
 from weighbridge.sources.stage import Stage
@@ -26,6 +28,13 @@ def spec_table(name: str, folder: Folder, /, **leading: DataType) -> CatalogTabl
     return CatalogTable(name, with_leading(TARGET_SCHEMA, **leading), folder, sort_by=("year",))
 
 
+def bucketed_spec_table(
+    folder: Folder, keys: Sequence[str], /, **leading: DataType
+) -> BucketedTable:
+    """The same columns in a table that loads can change a few `keys` at a time."""
+    return BucketedTable(folder, with_leading(TARGET_SCHEMA, **leading), tuple(keys), ("year",))
+
+
 def gated_load(
     stage: Stage, gate: Gate, target: Target, run: Run, *, allow_empty: bool = False
 ) -> int:

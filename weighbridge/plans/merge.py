@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from weighbridge.functions.text import fingerprint
 from weighbridge.operators.history import versions
-from weighbridge.operators.joins import first_per_group, join_large, replace_groups
+from weighbridge.operators.joins import first_per_group, join_large, prefilter, replace_groups
 from weighbridge.operators.rules import Limits, passing, rejects
 from weighbridge.plans.load import QUARANTINE_SCHEMA
 from weighbridge.schema import (
@@ -53,8 +53,9 @@ def merge_feed(
     """Upsert each key's newest valid delivery into the target, and quarantine the invalid ones.
 
     The winner replaces all rows of its make, model and year. Rules are applied first, so a bad
-    delivery never hides an older good one. A target with the `MERGE_COLUMNS` also records what
-    this merge did to each row (kept, updated or inserted) and which delivery did it.
+    delivery never hides an older good one. A target with the `MERGE_COLUMNS` also records whether
+    each winner updated or inserted, and its delivery. Only the part of the target that holds the
+    winners' keys is read and rewritten.
     """
     keys = list(KEY_COLUMNS)
     rules, deliveries = spec_rules(limits), curate_keeping_texts(feed)
@@ -64,11 +65,11 @@ def merge_feed(
     )
 
     target.ensure()
-    stored = target.read().select(*CURATED_COLUMNS)
-    known = stored.select(*keys).distinct().withColumn("outcome", F.lit("updated"))
+    part = target.part_with(winners)
+    stored, changed = part.read(), winners.select(*keys)
+    known = prefilter(stored.select(*keys), changed).distinct().withColumn("outcome", F.lit("updated"))
     incoming = join_large(winners, known, keys, "left").fillna({"outcome": "inserted"})
-    kept = stored.withColumns({"outcome": F.lit("kept"), "delivery_id": F.lit(None).cast("long")})
-    target.replace(replace_groups(kept, incoming, winners.select(*keys)))
+    part.replace(replace_groups(stored, incoming.select(*stored.columns), changed))
 
 
 def version_history(feed: DataFrame) -> DataFrame:

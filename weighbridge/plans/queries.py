@@ -10,14 +10,21 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
-from weighbridge.operators.alerts import compose_alerts
+from weighbridge.operators.alerts import compose_alerts, value_counts
 from weighbridge.operators.gate import gate_report
+from weighbridge.operators.joins import first_per_group, join_small
 from weighbridge.operators.rules import breaks_any, range_rules, required_rule
 from weighbridge.plans.check import Gate, GateError, Run, spec_gate
 from weighbridge.plans.extract import Extract, store_answers
-from weighbridge.plans.load import QUARANTINE_SCHEMA, gated_load, load_with_quarantine, spec_table
+from weighbridge.plans.load import (
+    QUARANTINE_SCHEMA,
+    bucketed_spec_table,
+    gated_load,
+    load_with_quarantine,
+    spec_table,
+)
 from weighbridge.plans.merge import (
     FEED_QUARANTINE_SCHEMA,
     HISTORY_SCHEMA,
@@ -25,7 +32,9 @@ from weighbridge.plans.merge import (
     merge_feed,
     version_history,
 )
+from weighbridge.plans.open_schema import filled_cells, load_open_schema
 from weighbridge.plans.refresh import JOB_NAME, Locations, Refresh
+from weighbridge.plans.release import release_quarantine
 from weighbridge.plans.replay import (
     BLOCKED_CELL_SCHEMA,
     refresh_cells,
@@ -33,14 +42,16 @@ from weighbridge.plans.replay import (
     run_offences,
     run_verdicts,
 )
+from weighbridge.plans.star import StarSchema
 from weighbridge.plans.transform import conform_lines, transform_documents
 from weighbridge.schema import CURATED_SCHEMA, KEY_COLUMNS, REQUIRED_COLUMNS, TARGET_SCHEMA
+from weighbridge.session import case_sensitive_session
 from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.catalog import CatalogTable
 from weighbridge.sinks.jdbc import JdbcTable, Warehouse
-from weighbridge.sinks.layout import read_with_positions, write_even_sorted
+from weighbridge.sinks.layout import with_positions, write_even_sorted
 from weighbridge.sources.documents import read_documents, write_documents
-from weighbridge.sources.grid import make_year_grid
+from weighbridge.sources.grid import CELL_COLUMNS, make_year_grid
 from weighbridge.sources.records import array_records, line_records
 from weighbridge.sources.responses import response_records
 from weighbridge.sources.service import RecordedService
@@ -185,10 +196,12 @@ def range_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject and body of the message for each past run that a rule stopped."""
+    """The message for each past run that a rule stopped, beside each of its offending values."""
     runs, snapshots = _past_runs(spark, data_dir)
     offending = materialize(run_offences(run_verdicts(runs, snapshots), snapshots))
-    return compose_alerts(offending).select("run_id", "subject", "body")
+    messages = compose_alerts(offending).select("run_id", "body")
+    values = join_small(value_counts(offending), messages, ["run_id"])
+    return values.select("run_id", "subject", "body", "evidence", "n_rows")
 
 
 def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +233,8 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_environment() or Warehouse.embedded(spark)
     stage = Stage(scratch_folder(spark, "stage"), CURATED_SCHEMA)
     stage.write(loadable(array_records(read_table(spark, data_dir, "snapshot_files", spread=True))))
-    target = JdbcTable(spark, warehouse, unique_name("motorcycles"), TARGET_SCHEMA, split_by="year")
+    name = unique_name("motorcycles")
+    target = JdbcTable(spark, warehouse, name, TARGET_SCHEMA, split_by=REQUIRED_COLUMNS)
     target.ensure()
     target.replace(stage.read())
     target.replace(stage.read())
@@ -229,9 +243,9 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def even_sorted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the curated records in equally full files, each in year order; show their places."""
-    folder = scratch_folder(spark, "layout")
+    folder = scratch_folder(spark, "layout") / "rows"
     write_even_sorted(curate(read_table(spark, data_dir, "raw_specs")), folder, ["year"])
-    stored = read_with_positions(folder, CURATED_SCHEMA)
+    stored = with_positions(folder.read_parquet(CURATED_SCHEMA))
     return stored.select("file_no", "row_no", *KEY_COLUMNS, "total_weight_kg")
 
 
@@ -248,6 +262,37 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.union(quarantine.read().select(F.lit("quarantine"), "broken_rules", *shown))
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with a quarantine, then repair its weights and release the rows that now pass."""
+    work = scratch_folder(spark, "release")
+    target = bucketed_spec_table(work / "target", KEY_COLUMNS, release_id=StringType())
+    quarantine = Stage(work / "quarantine", QUARANTINE_SCHEMA)
+    load_with_quarantine(read_table(spark, data_dir, "raw_specs", spread=True), target, quarantine)
+    release_quarantine(quarantine, target)
+    standing = F.when(F.col("release_id").isNull(), "loaded").otherwise("released")
+    loaded = target.read().select(
+        standing.alias("standing"), F.lit("").alias("broken_rules"), *CURATED_SCHEMA.names
+    )
+    held = quarantine.read().select(F.lit("held"), "broken_rules", *CURATED_SCHEMA.names)
+    return loaded.union(held)
+
+
+def open_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load JSON array files with a column for every key they have, and list the stored values."""
+    work = scratch_folder(case_sensitive_session(spark), "open_schema")
+    target = load_open_schema(_restored_documents(data_dir, work / "raw"), work)
+    return filled_cells(target.read())
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the valid raw records and then the feed as facts with model and engine dimensions."""
+    star = StarSchema.under(scratch_folder(spark, "star"))
+    star.load(loadable(read_table(spark, data_dir, "raw_specs", spread=True)), load_no=1)
+    feed = read_table(spark, data_dir, "spec_feed")
+    star.load(loadable(first_per_group(feed, ["delivery_id"], ["fetched_at"])), load_no=2)
+    return star.read()
+
+
 def lineitem_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, gate and load order lines under their own rules, and count them per shipping year."""
     lines = read_table(spark, data_dir, "lineitem")
@@ -304,7 +349,7 @@ def refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the past runs per make and year, so that each cell keeps its last good rows."""
     work = scratch_folder(spark, "cells")
-    target = spec_table(unique_name("motorcycles"), work / "target", run_id=LongType())
+    target = bucketed_spec_table(work / "target", CELL_COLUMNS, run_id=LongType())
     blocked = Stage(work / "blocked", BLOCKED_CELL_SCHEMA)
     refresh_cells(*_past_runs(spark, data_dir), target, blocked)
     return target.read()
@@ -313,9 +358,9 @@ def cell_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid raw records, then merge the feed into them by make, model and year."""
     work = scratch_folder(spark, "merge")
-    target = spec_table(unique_name("motorcycles"), work / "target", **MERGE_COLUMNS)
-    target.ensure()
-    target.replace(loadable(read_table(spark, data_dir, "raw_specs", spread=True)))
+    target = bucketed_spec_table(work / "target", KEY_COLUMNS, **MERGE_COLUMNS)
+    valid = loadable(read_table(spark, data_dir, "raw_specs", spread=True))
+    target.replace(valid.withColumn("outcome", F.lit("kept")))
     quarantine = Stage(work / "quarantine", FEED_QUARANTINE_SCHEMA)
     merge_feed(read_table(spark, data_dir, "spec_feed"), target, quarantine)
     return target.read()

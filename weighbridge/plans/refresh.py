@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 from itertools import permutations
 
@@ -13,11 +13,13 @@ from weighbridge.operators.rules import Limits
 from weighbridge.plans.check import Gate, Run, spec_gate
 from weighbridge.plans.extract import Extract
 from weighbridge.plans.load import gated_load, spec_table
-from weighbridge.schema import CURATED_SCHEMA, TARGET_SCHEMA
+from weighbridge.plans.transform import transform_documents
+from weighbridge.schema import CURATED_SCHEMA, REQUIRED_COLUMNS, TARGET_SCHEMA
 from weighbridge.session import tune_for_wide_rows
 from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.jdbc import JdbcTable, Warehouse
 from weighbridge.sinks.target import Target
+from weighbridge.sources.documents import read_documents
 from weighbridge.sources.service import Service
 from weighbridge.sources.snapshot import RawSnapshot
 from weighbridge.sources.stage import Stage
@@ -47,6 +49,47 @@ class Locations:
         return cls(*(root / field.name for field in fields(cls)))
 
 
+def refreshed_table(
+    locations: Locations,
+    name: str,
+    warehouse: Warehouse | None = None,
+    table_options: str | None = None,
+) -> Target:
+    """The target in `warehouse`, or else in Spark's catalog, in equally full, year-sorted files.
+
+    `table_options` follows the columns when a warehouse table is created.
+    """
+    spark = tune_for_wide_rows(locations.target.spark)
+    if warehouse is None:
+        return replace(spec_table(name, locations.target), even=True)
+    return JdbcTable(spark, warehouse, name, TARGET_SCHEMA, table_options, split_by=REQUIRED_COLUMNS)
+
+
+def refresh_from_files(
+    files: Folder,
+    locations: Locations,
+    target_name: str,
+    run: Run,
+    limits: Limits = WEIGHT_LIMITS,
+    warehouse: Warehouse | None = None,
+    table_options: str | None = None,
+    *,
+    allow_empty: bool = False,
+) -> int:
+    """Take existing JSON array files as the snapshot, make no request, and return the rows loaded.
+
+    The files stay as they are. Those that cannot be read stop nothing, and are listed in the
+    stage's folder under `unreadable`. If a row breaks a rule, one alert is recorded, the target
+    stays as it is, and `GateError` is raised.
+    """
+    locations = replace(locations, snapshot=files)
+    target = refreshed_table(locations, target_name, warehouse, table_options)
+    stage = Stage(locations.stage, CURATED_SCHEMA)
+    transform_documents(read_documents(files), stage, locations.stage / "unreadable")
+    gate = spec_gate(AlertLog(locations.alerts), limits)
+    return gated_load(stage, gate, target, run, allow_empty=allow_empty)
+
+
 @dataclass(frozen=True)
 class Refresh:
     """A refresh that can be stopped at any point and started again with the same settings.
@@ -71,22 +114,12 @@ class Refresh:
         warehouse: Warehouse | None = None,
         table_options: str | None = None,
     ) -> Refresh:
-        """The refresh of a table in `warehouse`, or in Spark's catalog if there is no warehouse.
-
-        `table_options` follows the columns when a warehouse table is created.
-        """
-        spark = tune_for_wide_rows(cells.sparkSession)
-        if warehouse is None:
-            target = spec_table(target_name, locations.target)
-        else:
-            target = JdbcTable(
-                spark, warehouse, target_name, TARGET_SCHEMA, table_options, split_by="year"
-            )
+        """The refresh of a `refreshed_table` with what `service` answers for `cells`."""
         return cls(
             Extract(service, cells, RawSnapshot(locations.snapshot)),
             Stage(locations.stage, CURATED_SCHEMA),
             spec_gate(AlertLog(locations.alerts), limits),
-            target,
+            refreshed_table(locations, target_name, warehouse, table_options),
         )
 
     def run(

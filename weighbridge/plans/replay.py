@@ -89,7 +89,8 @@ def refresh_cells(runs: DataFrame, snapshots: DataFrame, target: Target, blocked
     """Gate and replace the target per make and year, so a bad or missing cell keeps its old rows.
 
     `runs` may be one new run or a backlog. Of a cell's passing runs only the last would survive, so
-    a backlog is merged in a single rewrite. Cells that fail are listed in `blocked` with their run.
+    a backlog is merged in one go. Only the part of the target that holds passing cells is read and
+    rewritten. Cells that fail are listed in `blocked` with their run.
     """
     rules = spec_rules_per_run()
     run_cell = ["run_id", *CELL_COLUMNS]
@@ -109,4 +110,5 @@ def refresh_cells(runs: DataFrame, snapshots: DataFrame, target: Target, blocked
     last_good = verdicts.where(passed).groupBy(*CELL_COLUMNS).agg(F.max("run_id").alias("run_id"))
     incoming = join_small(curate(snapshots), last_good, run_cell, "left_semi")
     target.ensure()
-    target.replace(replace_groups(target.read(), incoming, last_good.select(*CELL_COLUMNS)))
+    part = target.part_with(last_good)
+    part.replace(replace_groups(part.read(), incoming, last_good.select(*CELL_COLUMNS)))

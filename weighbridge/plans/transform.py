@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from weighbridge.sources.records import (
-    array_records,
-    damaged_lines,
-    line_records,
-    unreadable_documents,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from weighbridge.functions.json_text import decode_array
+from weighbridge.schema import RAW_COLUMNS
+from weighbridge.sources.records import damaged_lines, document_contents, line_records
 from weighbridge.sources.stage import Stage
 from weighbridge.specs import curate
-from weighbridge.storage import Folder
+from weighbridge.storage import Folder, materialize, temporary_steps
 
 
 def transform_documents(documents: DataFrame, stage: Stage, report_folder: Folder) -> DataFrame:
@@ -21,11 +19,23 @@ def transform_documents(documents: DataFrame, stage: Stage, report_folder: Folde
     A document that is not one valid array gives no rows, not even those before the damage. Such
     documents are listed in `report_folder`, and that list is returned.
     """
-    unreadable = unreadable_documents(documents)
+    with temporary_steps():
+        elements = decode_array(F.col("content"), RAW_COLUMNS)
+        records, unreadable = open_documents(documents, elements, report_folder)
+        stage.write(curate(records.select("record.*")))
+    return unreadable
+
+
+def open_documents(
+    documents: DataFrame, elements: Column, report_folder: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """Read each document once. Gives its `document_contents`, and the stored list of damaged ones."""
+    contents = materialize(document_contents(documents, elements))
+    is_damaged = F.col("n_bytes").isNotNull()
+    unreadable = contents.where(is_damaged).drop("record_no", "record")
     report = Stage(report_folder, unreadable.schema)
     report.write(unreadable)
-    stage.write(curate(array_records(documents)))
-    return report.read()
+    return contents.where(~is_damaged).drop("n_bytes"), report.read()
 
 
 def conform_lines(lines: DataFrame, quarantine: Stage) -> DataFrame:

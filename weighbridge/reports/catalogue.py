@@ -53,7 +53,9 @@ def _model_counts(records: DataFrame) -> DataFrame:
 def _weight_statistics(records: DataFrame) -> DataFrame:
     kg, n = F.col("kg"), F.col("count")
     subtotals = [["make", "year", "kg"], ["make", "kg"], ["year", "kg"], ["kg"]]
-    histogram = records.where(kg.isNotNull()).groupingSets(subtotals, "make", "year", "kg").count()
+    # Equal weights are counted first, so that the four subtotals multiply only the distinct ones.
+    distinct = records.where(kg.isNotNull()).groupBy(*subtotals[0]).count()
+    histogram = distinct.groupingSets(subtotals, *subtotals[0]).agg(F.sum(n).alias("count"))
     return (
         cumulate(histogram, ["make", "year"], "kg", ["count"])
         .groupBy("make", "year")

@@ -18,6 +18,7 @@ from weighbridge.sql_fragments import (
     judged,
     objects,
     quantity,
+    repaired,
 )
 
 _RETURNED = objects(GOOD_RESPONSES, "body")
@@ -127,18 +128,9 @@ GROUP BY ALL
 """
 
 WEIGHT_REPAIRS = f"""
-WITH texts AS (
-    SELECT raw_text, CAST(sum(n_rows) AS BIGINT) AS n_values,
-        regexp_extract(
-            translate(split_part(raw_text, '(', 1), chr(160) || 'KGLBSPOUND', ' kglbspound'),
-            '^ *([0-9]+(?:[.,][0-9]+)?) *(kg|lb|lbs|pounds) *$', ['number', 'unit']) AS parts
-    FROM ({MALFORMED_WEIGHT_TEXTS}) GROUP BY raw_text)
-SELECT raw_text, n_values,
-    CASE WHEN NOT regexp_matches(parts.number, ',[0-9][0-9][0-9]$')
-        THEN try_cast(replace(parts.number, ',', '.') AS DOUBLE)
-            * if(parts.unit = 'kg', 1, 0.45359237) END AS repaired_kg,
+SELECT raw_text, CAST(sum(n_rows) AS BIGINT) AS n_values, {repaired("raw_text")} AS repaired_kg,
     coalesce(repaired_kg BETWEEN 45 AND 600, false) AS in_range
-FROM texts
+FROM ({MALFORMED_WEIGHT_TEXTS}) GROUP BY raw_text
 """
 
 INCOMPLETE_RECORDS = f"""

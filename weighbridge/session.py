@@ -19,6 +19,15 @@ def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark`, in which `Make` and `make` are different columns."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.caseSensitive": "true"}).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def local_session(cores: int, *, memory: str = "4g", app_name: str = "weighbridge") -> SparkSession:
     """Start a session with one task slot and one shuffle partition per core.
 

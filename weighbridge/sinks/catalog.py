@@ -16,7 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from weighbridge.operators.columns import conform
+from weighbridge.operators.columns import conform_strictly
+from weighbridge.sinks.layout import write_even_sorted
 from weighbridge.storage import Folder
 
 _KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text"}
@@ -31,12 +32,16 @@ class CatalogTable:
     A load writes the folder that is not being served and then points the table at it. Unlike an
     overwrite in place, this never shows readers an empty or partial table, and the new rows may
     be computed from the old ones. The fields of `schema` that are not nullable are required.
+
+    With `even`, a load counts its rows and deals them into equally full files. Otherwise it writes
+    the partitions that it is given, without a shuffle.
     """
 
     name: str
     schema: StructType
     folder: Folder
     sort_by: tuple[str, ...] = ()
+    even: bool = False
 
     def ensure(self) -> str:
         """Create the table if the catalog lacks it, on the folder's last load if there is one.
@@ -66,19 +71,20 @@ class CatalogTable:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        not_null = {
-            field.name: F.coalesce(field.name, F.raise_error(f"{field.name} is required."))
-            for field in self.schema
-            if not field.nullable
-        }
-        checked = conform(rows, self.schema).withColumns(not_null)
+        checked = conform_strictly(rows, self.schema)
         idle = self.folder / ("green" if self._location().endswith("/blue") else "blue")
         idle.mark_unfinished()
         self._write_files(checked, idle)
         idle.mark_finished(load_no=max(self._finished_loads(), default=0) + 1)
         self._serve(idle)
 
+    def part_with(self, rows: DataFrame) -> CatalogTable:
+        return self
+
     def _write_files(self, rows: DataFrame, files: Folder) -> None:
+        if self.even:
+            write_even_sorted(rows, files, self.sort_by)
+            return
         laid_out = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
         laid_out.write.mode("overwrite").parquet(files.path)
 

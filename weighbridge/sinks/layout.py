@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weighbridge.storage import Folder
 
@@ -27,7 +26,7 @@ def file_count(n_rows: int, cores: int, rows_per_file: int = ROWS_PER_FILE) -> i
 def write_even_sorted(
     rows: DataFrame, folder: Folder, sort_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Overwrite `<folder>/rows` with evenly filled files, each in `sort_by` order, nulls first.
+    """Overwrite `folder` with evenly filled files, each in `sort_by` order, nulls first.
 
     Rows are dealt out in turn rather than by a key, so no skew in the data reaches the files.
     """
@@ -37,13 +36,13 @@ def write_even_sorted(
         .sortWithinPartitions(*sort_by)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 0)
-        .parquet((folder / "rows").path)
+        .parquet(folder.path)
     )
 
 
-def read_with_positions(folder: Folder, schema: StructType) -> DataFrame:
-    """What `write_even_sorted` stored, with each row's `file_no` and `row_no`, both from 0."""
-    return (folder / "rows").read_parquet(schema).select(
+def with_positions(stored: DataFrame) -> DataFrame:
+    """A scan of what `write_even_sorted` stored, with each row's `file_no` and `row_no`, from 0."""
+    return stored.select(
         F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int").alias("file_no"),
         F.col("_metadata.row_index").alias("row_no"),
         "*",

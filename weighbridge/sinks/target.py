@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 class Target(Protocol):
-    """A table whose rows are replaced as a whole."""
+    """A table whose rows are replaced in one step."""
 
     def ensure(self) -> str:
         """Create the table if it is absent, and return its qualified name."""
@@ -18,3 +18,6 @@ class Target(Protocol):
 
     def read(self) -> DataFrame:
         """The table's current rows."""
+
+    def part_with(self, rows: DataFrame) -> Target:
+        """The smallest part that holds the keys of `rows`, and can be read and replaced alone."""

@@ -3,48 +3,49 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
-from pathlib import Path
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.shipping import ship_package
 from weighbridge.storage import BYTES_PER_TASK, Folder
+from weighbridge.task_files import create_file
 
 
 def read_documents(folder: Folder) -> DataFrame:
-    """One row per file in `folder` that has any bytes: `file` and its whole `content`.
+    """One row per file in or below `folder` that has any bytes: `file`, `file_id` and `content`.
 
-    Reading is parallel across files. Tasks are sized by bytes, so that many small input files do
-    not turn into many small output files.
+    `file_id` is the file's name without `.json`, if that is a number. Reading is parallel across
+    files. Tasks are sized by bytes, so that many small inputs do not turn into many small outputs.
     """
     spark = folder.spark
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(folder.size() / BYTES_PER_TASK))
-    return (
-        spark.read.format("binaryFile")
-        .load(folder.path)
-        .select(F.col("path").alias("file"), F.col("content").cast("string"))
-        .coalesce(n_tasks)
-    )
+    files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    listed_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(listed_bytes / BYTES_PER_TASK))
+    file_id = F.regexp_extract("path", r"/(-?[0-9]+)\.json\z", 1).try_cast("long")
+    return files.select(
+        F.col("path").alias("file"), file_id.alias("file_id"), F.col("content").cast("string")
+    ).coalesce(n_tasks)
 
 
 def write_documents(documents: DataFrame, folder: Folder) -> None:
-    """Store each `content` as a file of its own in the new `folder`. `file_id` must be unique.
+    """Store each `content` below `folder` as `<file_id>.json`. `file_id` must be unique.
 
-    On a mounted file system Hadoop starts a process for each file, to set its permissions. There
-    the tasks write the files themselves, under fixed names, so that a retried task adds none.
+    Each task fills a subfolder of its own, so that the files can be listed in parallel as well.
     """
-    scheme, _, path = folder.qualified_path().partition(":")
-    if scheme != "file":
-        documents.select("content").write.option("maxRecordsPerFile", 1).text(folder.path)
-        return
-
-    def write_files(rows: Iterator[Row]) -> None:
-        for file_id, content in rows:
-            hidden = Path(path, f".{uuid.uuid4().hex}")
-            hidden.write_bytes(f"{content}\n".encode())
-            hidden.replace(Path(path, f"{file_id}.json"))
-
-    Path(path).mkdir(parents=True)
-    documents.select("file_id", "content").foreachPartition(write_files)
+    ship_package(folder.spark)
+    folder.create()
+    folder_uri = folder.uri()
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                with create_file(f"{folder_uri}/{name}") as file:
+                    file.writelines([content.as_buffer(), b"\n"])
+            yield batch.select(["name"])
+
+    name = F.format_string("%05d/%d.json", F.spark_partition_id(), "file_id").alias("name")
+    written = documents.select(name, "content").mapInArrow(write_files, "name string")
+    written.write.format("noop").mode("overwrite").save()

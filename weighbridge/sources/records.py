@@ -15,7 +15,6 @@ from weighbridge.functions.json_text import (
     array_objects,
     decode_array,
     decode_object,
-    is_json_array,
     is_json_object,
 )
 from weighbridge.operators.columns import where_computed
@@ -61,11 +60,18 @@ def discover_keys(documents: DataFrame, max_keys: int = 2_000) -> list[str]:
     return found
 
 
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The documents that are not one valid JSON array, with `n_bytes` in place of the content."""
-    content = F.col("content")
-    damaged = documents.where(~is_json_array(content))
-    return damaged.withColumn("n_bytes", F.octet_length(content)).drop("content")
+def document_contents(documents: DataFrame, elements: Column) -> DataFrame:
+    """Parse each document once: a row for each `record` among its `elements`, with its `record_no`.
+
+    A document that is not one valid JSON array gives one row instead, which has no record and
+    holds its size in `n_bytes`. The other columns of the documents stay.
+    """
+    others = [name for name in documents.columns if name != "content"]
+    parsed = documents.withColumn("elements", elements)
+    n_bytes = F.when(F.col("elements").isNull(), F.octet_length("content")).alias("n_bytes")
+    sized = parsed.select(*others, n_bytes, "elements")
+    each_record = F.posexplode_outer("elements").alias("record_no", "record")
+    return sized.select(*others, "n_bytes", each_record).dropna("all", subset=["n_bytes", "record"])
 
 
 def line_records(lines: DataFrame, keys: Sequence[str] = RAW_COLUMNS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType
 
-from weighbridge.operators.joins import join_large, top_per_group
+from weighbridge.operators.joins import join_large, prefilter, top_per_group
 from weighbridge.schema import struct_of
 from weighbridge.sources.grid import CELL_COLUMNS
 from weighbridge.sources.responses import is_good
@@ -52,8 +52,10 @@ class RecordedService:
 
     def fetch(self, cells: DataFrame, earlier_passes: int = 0) -> DataFrame:
         used = earlier_passes * self.max_tries
+        # Bodies are large, so those of cells that nobody asks for are dropped before the shuffle.
+        responses = prefilter(self.responses, cells.select(*CELL_COLUMNS))
         tries = (
-            top_per_group(self.responses, CELL_COLUMNS, ["response_id"], used + self.max_tries)
+            top_per_group(responses, CELL_COLUMNS, ["response_id"], used + self.max_tries)
             .withColumn("try_no", F.col("rank_no") - used)
             .where(F.col("try_no") > 0)
         )

@@ -40,7 +40,22 @@ def curated(raw: str) -> str:
         FROM {raw})"""
 
 
+def repaired(text: str) -> str:
+    """The kilograms that a sloppy weight text means, if any."""
+    tidy = f"translate(split_part({text}, '(', 1), chr(160) || 'KGLBSPOUND', ' kglbspound')"
+    number, unit = (
+        f"regexp_extract({tidy}, '^ *([0-9]+(?:[.,][0-9]+)?) *(kg|lb|lbs|pounds) *$', {part})"
+        for part in (1, 2)
+    )
+    return f"""CASE WHEN NOT regexp_matches({number}, ',[0-9][0-9][0-9]$')
+        THEN try_cast(replace({number}, ',', '.') AS DOUBLE) * if({unit} = 'kg', 1, 0.45359237) END"""
+
+
 def judged(raw: str, minimum: str = "45", maximum: str = "600") -> str:
+    return flagged(curated(raw), minimum, maximum)
+
+
+def flagged(rows: str, minimum: str = "45", maximum: str = "600") -> str:
     """Curated rows with a flag for each rule, and the list of the names of the `broken` ones."""
     names = ", ".join(f"CASE WHEN {rule} THEN '{rule}' END" for rule in RULE_NAMES)
     return f"""(
@@ -53,7 +68,7 @@ def judged(raw: str, minimum: str = "45", maximum: str = "600") -> str:
                 coalesce(total_weight_kg < {minimum}, false) AS below_min,
                 coalesce(total_weight_kg > {maximum}, false) AS above_max,
                 make IS NULL OR model IS NULL OR year IS NULL OR type IS NULL AS missing_required
-            FROM {curated(raw)}))"""
+            FROM {rows}))"""
 
 
 def is_json(text: str, json_type: str) -> str:

@@ -13,6 +13,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 
+    def uri(self) -> str:
+        """`qualified_path` with special characters escaped, as `task_files` expects it."""
+        return quote(self.qualified_path(), safe=":/@")
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -65,11 +70,6 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isFile()
 
-    def size(self) -> int:
-        """The total length in bytes of all files here."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
-
     def n_row_groups(self) -> int:
         """The row groups of the Parquet file at this location. Each is read by a single task."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop
@@ -88,7 +88,7 @@ class Folder:
         """The Parquet table stored here; no rows if nothing has been written yet."""
         if self.exists():
             return self.spark.read.schema(schema).parquet(self.path)
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return no_rows(self.spark, schema)
 
     def manifest(self) -> dict[str, Any] | None:
         """What `mark_finished` recorded, or None if the last write here never finished."""
@@ -112,6 +112,28 @@ class Folder:
             (self / _MANIFEST).write_bytes(b"null")
 
 
+class OwnFolders:
+    """Folders that were created through this object. It removes no others."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def create(self, folder: Folder) -> None:
+        if not folder.exists():
+            folder.create()
+            self._paths.add(folder.path)
+
+    def remove(self, folder: Folder) -> None:
+        if folder.path in self._paths:
+            self._paths.remove(folder.path)
+            file_system, path = folder._resolve()
+            file_system.delete(path, True)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables up to date as responses and deliveries arrive.
 
-Every job counts a row however late it comes, so none can use a watermark, and without one Spark's
-state store would grow for ever. The jobs keep their state in Parquet tables instead. Each
-micro-batch writes to folders named after its number, so one that runs again after a failure
-replaces its own output. Results therefore do not depend on arrival order, on how the stream is cut
-into micro-batches, or on restarts.
+Every job counts a row however late it comes, so none uses a watermark. The ids of past deliveries
+are kept in Spark's RocksDB state store, and everything else in Parquet tables. Each micro-batch
+writes to folders named after its number, so one that runs again after a failure replaces its own
+output. Results therefore do not depend on arrival order, on how the stream is cut into
+micro-batches, or on restarts.
 """

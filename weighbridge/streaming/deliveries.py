@@ -28,8 +28,7 @@ from weighbridge.specs import (
     weight_rules,
 )
 from weighbridge.storage import Folder
-from weighbridge.streaming.job import StreamJob
-from weighbridge.streaming.ledger import DeliveryLedger
+from weighbridge.streaming.job import StreamJob, cached
 from weighbridge.streaming.tables import AppendTable, UpsertTable
 
 _DELIVERY_SCHEMA = with_leading(
@@ -45,6 +44,11 @@ def _sums(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each delivery once, however much later it is sent again. Only the ids are kept as state."""
+    return stream.dropDuplicates(["delivery_id"])
+
+
 class QuarantineLoad(StreamJob):
     """Appends each delivery exactly once: to `accepted`, or to `quarantine` with its `rule`."""
 
@@ -53,7 +57,6 @@ class QuarantineLoad(StreamJob):
     def __init__(self, home: Folder, limits: Limits = WEIGHT_LIMITS) -> None:
         super().__init__(home)
         self.rules = spec_rules(limits)
-        self.ledger = DeliveryLedger(home / "ledger")
         self.accepted = AppendTable(home / "accepted", _DELIVERY_SCHEMA)
         self.quarantine = AppendTable(
             home / "quarantine",
@@ -61,10 +64,11 @@ class QuarantineLoad(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return curate_keeping_texts(stream).withColumn("rule", first_broken(self.rules))
+        deliveries = curate_keeping_texts(_first_arrivals(stream))
+        return deliveries.withColumn("rule", first_broken(self.rules))
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        with self.ledger.first_arrivals(rows, epoch) as fresh:
+        with cached(rows) as fresh:
             self.accepted.append(fresh.where(F.col("rule").isNull()), epoch)
             self.quarantine.append(fresh.where(F.col("rule").isNotNull()), epoch)
 
@@ -108,7 +112,6 @@ class BatchGate(StreamJob):
         self.rule_names = [rule.name for rule in self.rules]
         counts = struct_of(batch_id=LongType(), **dict.fromkeys(self.rule_names, LongType()))
         message = dict.fromkeys(["rule", "subject", "body"], StringType())
-        self.ledger = DeliveryLedger(home / "ledger")
         self.tallies = UpsertTable(
             home / "tallies", with_leading(counts, n_rows=LongType()), self._add_tallies
         )
@@ -118,10 +121,10 @@ class BatchGate(StreamJob):
         self.published = UpsertTable(home / "published", _DELIVERY_SCHEMA, self._withdraw_blocked)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return curate(stream)
+        return curate(_first_arrivals(stream))
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        with self.ledger.first_arrivals(rows, epoch) as fresh:
+        with cached(rows) as fresh:
             counts = tally(fresh, self.rules, by=["batch_id"])
             self.tallies.upsert(counts, epoch)
             self.alerts.upsert(counts.where(stopping_rule(self.rules).isNotNull()), epoch)
@@ -157,7 +160,7 @@ class BatchGate(StreamJob):
         )
 
     def _withdraw_blocked(self, deliveries: DataFrame) -> DataFrame:
-        blocked = self.alerts.read().select("batch_id")
+        blocked = self.alerts.rows_around(deliveries.select("batch_id")).select("batch_id")
         return join_small(deliveries, blocked, ["batch_id"], "left_anti")
 
 
@@ -184,7 +187,6 @@ class ViolationWindows(StreamJob):
         self.length = length
         self.slide = slide
         self.allowed_delay = allowed_delay
-        self.ledger = DeliveryLedger(home / "ledger")
         counts = dict.fromkeys(self._COUNTS, LongType())
         schema = struct_of(window_start=TimestampType(), type=StringType(), **counts)
         self.windows = UpsertTable(home / "windows", schema, self._add_counts)
@@ -195,10 +197,10 @@ class ViolationWindows(StreamJob):
         is_late = delay_us > self.allowed_delay // timedelta(microseconds=1)
         flags = zip(self._COUNTS, (F.lit(True), below.broken, above.broken, is_late), strict=True)
         counts = (flag.cast("long").alias(name) for name, flag in flags)
-        return curate(stream).select("delivery_id", "fetched_at", "type", *counts)
+        return _first_arrivals(curate(stream).select("delivery_id", "fetched_at", "type", *counts))
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        with self.ledger.first_arrivals(rows, epoch) as fresh:
+        with cached(rows) as fresh:
             window_start = F.window("fetched_at", self.length, self.slide)["start"]
             self.windows.upsert(fresh.withColumn("window_start", window_start), epoch)
 

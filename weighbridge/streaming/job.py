@@ -7,10 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weighbridge.storage import Folder
+from weighbridge.storage import Folder, temporary_steps
+
+# State that is kept on disk and saved as a log of changes, so that its size costs a batch nothing.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -26,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the job. Its filters and column choices reach the source."""
+        """The part of the job that runs on the stream. Its choice of columns reaches the source."""
 
     @abstractmethod
     def store(self, rows: DataFrame, epoch: int) -> None:
@@ -34,22 +42,45 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job with a trigger of `DataStreamWriter`, such as processingTime="1 minute"."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.store).trigger(**trigger)
-        return writer.start(checkpointLocation=(self.home / "checkpoint").path)
+
+        def store(rows: DataFrame, epoch: int) -> None:
+            with temporary_steps():
+                self.store(rows, epoch)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(store).trigger(**trigger)
+        with _state_settings(stream.sparkSession):
+            return writer.start(checkpointLocation=(self.home / "checkpoint").path)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those it lacks. A stream copies the session's settings when it starts."""
+    lacking = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch in memory while several tables are written from it."""
+    """Compute a micro-batch now, and keep it while several tables are written from it.
+
+    This also saves the stream's state if the tables have the batch already and never read it.
+    """
     # Otherwise even a tiny micro-batch keeps every shuffle partition, and writes a file for each.
     # A stream has a session of its own, so this does not reach the caller's.
     rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -25,7 +25,7 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated records of each requested cell's newest good answer."""
     job = ResponseIngest(scratch_folder(spark, "ingest"))
     job.catch_up(stream_table(spark, data_dir, job.source, spread=True))
-    return job.records.read()
+    return job.records.read().drop("request_make", "request_year")
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

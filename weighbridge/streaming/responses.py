@@ -14,9 +14,9 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Time
 from weighbridge.operators.joins import join_large
 from weighbridge.schema import CURATED_SCHEMA, struct_of, with_leading
 from weighbridge.sources.grid import CELL_COLUMNS
-from weighbridge.sources.responses import failure_reason, is_good, response_records
+from weighbridge.sources.responses import failure_reason, is_good, request_columns, response_records
 from weighbridge.specs import curate
-from weighbridge.storage import Folder
+from weighbridge.storage import Folder, materialize
 from weighbridge.streaming.job import StreamJob, cached
 from weighbridge.streaming.tables import AppendTable, UpsertTable
 
@@ -43,7 +43,13 @@ class ResponseIngest(StreamJob):
         self.answers = UpsertTable(home / "answers", struct_of(**request), self._newest_per_cell)
         self.records = UpsertTable(
             home / "records",
-            with_leading(CURATED_SCHEMA, response_id=LongType(), record_no=IntegerType()),
+            with_leading(
+                CURATED_SCHEMA,
+                request_make=StringType(),
+                request_year=IntegerType(),
+                response_id=LongType(),
+                record_no=IntegerType(),
+            ),
             self._of_current_answers,
         )
 
@@ -55,14 +61,16 @@ class ResponseIngest(StreamJob):
             failed = rows.where(~F.col("good")).withColumn("reason", failure_reason())
             self.failures.append(failed, epoch)
             self.answers.upsert(rows.where("good"), epoch)
-            self.records.upsert(curate(response_records(rows.where("good"))), epoch)
+            records = response_records(rows.where("good"), [*request_columns(), "response_id"])
+            self.records.upsert(materialize(curate(records)), epoch)
 
     @staticmethod
     def _newest_per_cell(answers: DataFrame) -> DataFrame:
         return answers.groupBy(*CELL_COLUMNS).agg(F.max("response_id").alias("response_id"))
 
     def _of_current_answers(self, records: DataFrame) -> DataFrame:
-        return join_large(records, self.answers.read(), ["response_id"], "left_semi")
+        cells = records.select("request_make", "request_year").toDF(*CELL_COLUMNS)
+        return join_large(records, self.answers.rows_around(cells), ["response_id"], "left_semi")
 
 
 class FailureBursts(StreamJob):

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from weighbridge.operators.columns import conform
+from weighbridge.operators.joins import prefilter
 from weighbridge.sources.stage import Stage
-from weighbridge.storage import Folder
+from weighbridge.storage import Folder, OwnFolders
+
+RETAINED_EPOCHS = 8
 
 
 @dataclass(frozen=True)
@@ -41,11 +44,16 @@ class UpsertTable:
     the parts that are no larger than themselves, as in binary counting: after 6 micro-batches the
     parts are 4 and 6, after 7 they are 4, 6 and 7, and after 8 there is only 8. So over n
     micro-batches a row is rewritten log(n) times, and a reader merges at most log(n) parts.
+
+    A part that was merged into a later one stays for `retained_epochs` more micro-batches, for the
+    sake of running readers. Then it is removed, if this run wrote it.
     """
 
     folder: Folder
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    retained_epochs: int = RETAINED_EPOCHS
+    _own_parts: OwnFolders = field(default_factory=OwnFolders, init=False, compare=False)
 
     def upsert(self, rows: DataFrame, epoch: int) -> None:
         """Merge in the rows of micro-batch `epoch`. Every epoch from 0 on must come, in order."""
@@ -53,7 +61,11 @@ class UpsertTable:
         if part.folder.manifest() is not None:
             return
         absorbed = _parts_after(epoch) - _parts_after(epoch + 1)
+        self._own_parts.create(part.folder)
         part.write(self.merge(self._union(absorbed, conform(rows, self.schema))))
+        if (expired := epoch - self.retained_epochs) >= 0:
+            for number in _parts_after(expired) - _parts_after(expired + 1):
+                self._own_parts.remove(self._part(number).folder)
 
     def read(self) -> DataFrame:
         """The table as of the last micro-batch that was stored completely."""
@@ -63,8 +75,13 @@ class UpsertTable:
         stored = self._union(parts)
         return stored if len(parts) == 1 else conform(self.merge(stored), self.schema)
 
+    def rows_around(self, keys: DataFrame) -> DataFrame:
+        """The rows for these values of the table's key, and a few others. Only they are shuffled."""
+        parts = _parts_after(self._n_epochs())
+        return self.merge(prefilter(self._union(parts), keys)) if parts else self.read()
+
     def superseded(self) -> list[Folder]:
-        """Parts that were merged into later ones, to be deleted once no reader is using them."""
+        """Merged parts that are still there: the retained ones, and those that earlier runs left."""
         n_epochs = self._n_epochs()
         unused = (number for number in self._numbers() if number not in _parts_after(n_epochs))
         return [self._part(number).folder for number in unused if number < n_epochs]
