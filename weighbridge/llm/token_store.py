@@ -17,15 +17,9 @@ from pyspark.sql import functions as F
 from weighbridge.llm.planes import BIT_PLANES, BYTE_PLANES, UINT32
 from weighbridge.llm.text_encoder import TextEncoder
 from weighbridge.llm.token_file import TokenFileReader, TokenFileWriter
-from weighbridge.llm.workers import (
-    claim_folder,
-    create_file,
-    offsets_of,
-    open_file,
-    prepare_workers,
-    uri_of,
-)
+from weighbridge.llm.workers import claim_folder, offsets_of, prepare_workers
 from weighbridge.storage import Folder
+from weighbridge.task_files import create_file, open_file
 
 IDS_PER_BLOCK = 65_536
 TEXT_BYTES_PER_FILE = 48 * 1024**2
@@ -93,7 +87,7 @@ class TokenStore:
         files = self.files().repartitionById(
             self.folder.manifest()["n_files"], F.col("file_no").cast("int")
         )
-        read_files = partial(_read_documents, folder_uri=uri_of(self.folder))
+        read_files = partial(_read_documents, folder_uri=self.folder.uri())
         return files.mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
 
     def ids(self, start: int, stop: int) -> np.ndarray:
@@ -101,7 +95,7 @@ class TokenStore:
         is_touched = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
         parts = [np.empty(0, UINT32)]
         for file_no, n_tokens, first in sorted(self.files().where(is_touched).collect()):
-            with open_file(_file_uri(uri_of(self.folder), file_no)) as file:
+            with open_file(_file_uri(self.folder.uri(), file_no)) as file:
                 within = max(start - first, 0), min(stop - first, n_tokens)
                 parts.append(TokenFileReader(file).ids(*within))
         return np.concatenate(parts)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weighbridge.llm.warc_format import MAX_RECORD_BYTES, WarcError, encode_record, read_records
-from weighbridge.llm.workers import claim_folder, create_file, open_file, prepare_workers
+from weighbridge.llm.workers import claim_folder, prepare_workers
 from weighbridge.operators.joins import join_small
 from weighbridge.storage import Folder, temporary_steps
+from weighbridge.task_files import create_file, open_file
 
 MIN_REVISIT_BYTES = 100
 

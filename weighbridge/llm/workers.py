@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
-
 import numpy as np
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from weighbridge.shipping import ship_package
-from weighbridge.storage import Folder, unique_name
+from weighbridge.storage import Folder
 
 BYTES_PER_BATCH = 16 * 1024**2
 
@@ -39,32 +33,4 @@ def claim_folder(folder: Folder) -> str:
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty.")
     folder.create()
-    return uri_of(folder)
-
-
-def uri_of(folder: Folder) -> str:
-    return quote(folder.qualified_path(), safe=":/@")
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file on shared storage for reading, from inside a task."""
-    file_system, path = _locate(uri)
-    return file_system.open_input_file(path)
-
-
-@contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file on shared storage from inside a task. It gets its name only once it is whole.
-
-    So a lost task leaves nothing that a reader lists, and a repeated one replaces its own file.
-    """
-    file_system, path = _locate(uri)
-    attempt = f"{path.rpartition('/')[0]}/{unique_name('_attempt')}"
-    with file_system.open_output_stream(attempt, compression=None, buffer_size=1024**2) as file:
-        yield file
-    file_system.move(attempt, path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return folder.uri()
