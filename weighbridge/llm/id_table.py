@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -42,15 +42,21 @@ class IdTable:
             self._n_bytes += sum(map(len, chain(some, packed))) + _BYTES_PER_ENTRY * len(some)
         return b"".join(map(self._packed_ids.__getitem__, words))
 
-    def _pack(self, id_lists: Iterable[list[int]]) -> list[bytes]:
+    def _pack(self, id_lists: list[list[int]]) -> list[bytes]:
         """Each list as little-endian numbers, closed by the largest number of their type."""
-        end = np.iinfo(self._type).max
-        numbers = np.array([number for ids in id_lists for number in (*ids, end)], self._type)
-        stops = ((np.flatnonzero(numbers == end) + 1) * self._type.itemsize).tolist()
+        ends = np.cumsum(np.fromiter(map(len, id_lists), np.int64))
+        ids = np.fromiter(chain.from_iterable(id_lists), self._type)
+        numbers = np.insert(ids, ends, np.iinfo(self._type).max)
+        stops = ((ends + np.arange(len(ends)) + 1) * self._type.itemsize).tolist()
         content = numbers.tobytes()
         return [content[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
+def as_bytes(words: pa.Array) -> list[bytes]:
+    """Ten times as fast as `to_pylist`."""
+    return words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def unpack_ids(packed: bytes, vocabulary_size: int) -> pa.ListArray:
     """One list of ids for each word that was looked up."""
     numbers = np.frombuffer(packed, _id_type(vocabulary_size))

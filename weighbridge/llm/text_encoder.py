@@ -1,21 +1,24 @@
-"""Token ids from a tokenizer of the `tokenizers` library, at many times its speed on whole texts."""
+"""Token ids from a tokenizer of the `tokenizers` library, far faster than text by text."""
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from weighbridge.llm.id_table import IdTable, join_by_position, unpack_ids
+from weighbridge.llm.id_table import IdTable, as_bytes, join_by_position, unpack_ids
 
 # Words that end and start in every kind of character, between every kind of ASCII white space.
 _PROBE = " It's  1 2\t'll ... a\n\nÉ ́e\r\nΟΣ Σ\v中 文\f-x- <|a b|> of the "
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_SIGNS = string.punctuation.replace("'", "")
 
 
 @dataclass(frozen=True)
@@ -40,16 +43,66 @@ class TextEncoder:
         tokenizer.no_padding()
         if not _words_stand_alone(tokenizer):
             return partial(_encode_whole, tokenizer)
-        size = tokenizer.get_vocab_size()
-        table = IdTable(partial(_segment, tokenizer, _passes_plain_words(tokenizer)), size)
+        shortcuts, size = _Shortcuts.of(tokenizer), tokenizer.get_vocab_size()
+        table = IdTable(shortcuts.segment, size)
 
-        def encode(texts: pa.Array) -> pa.ListArray:
-            words = pc.ascii_split_whitespace(texts.fill_null(""))
-            coded = words.flatten().dictionary_encode()
-            ids = unpack_ids(table.look_up(coded.dictionary.cast(pa.binary()).to_pylist()), size)
-            return join_by_position(ids, coded.indices, words.value_lengths())
+        def look_up(parts: pa.Array) -> pa.ListArray:
+            return unpack_ids(table.look_up(as_bytes(parts)), size)
 
-        return encode
+        return partial(_by_word, lambda words: _by_word(look_up, shortcuts.simplified(words)))
+
+
+@dataclass(frozen=True)
+class _Shortcuts:
+    """Most words are letters and perhaps closing signs, and need only the tokenizer's model.
+
+    The steps before the model cost three times as much. What they make of each letter is found by
+    trying, and kept in `spelling`. It is empty if they do not treat letters one by one.
+    """
+
+    tokenizer: Tokenizer
+    spelling: dict[int, str]
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> _Shortcuts:
+        alone = {letter: _pieces(tokenizer, letter) for letter in _LETTERS}
+        spelling = {ord(letter): found[0] for letter, found in alone.items() if len(found) == 1}
+        word = "".join(map(chr, spelling))
+        is_regular = (
+            _pieces(tokenizer, word + _SIGNS) == [word.translate(spelling), _SIGNS]
+            and string.ascii_letters.translate(spelling) == string.ascii_letters.lower()
+            and all(token.lstrip(word).lstrip(_SIGNS) for token in _added_tokens(tokenizer))
+        )
+        return cls(tokenizer, spelling if is_regular else {})
+
+    def simplified(self, words: pa.Array) -> pa.Array:
+        """Texts with the same ids and fewer distinct words: `Word,` becomes `word ,`."""
+        if not self.spelling:
+            return words
+        letters, signs = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, self._letters)
+        is_plain = pc.equal(pc.ascii_ltrim(signs, _SIGNS), "")
+        parted = pc.binary_join_element_wise(pc.ascii_lower(letters), signs, " ")
+        return pc.if_else(is_plain, parted, words)
+
+    def segment(self, words: list[bytes]) -> list[list[int]]:
+        tokenize, texts = self.tokenizer.model.tokenize, pa.array(words, pa.string())
+        others = pc.binary_length(pc.utf8_ltrim(texts, self._letters)).to_numpy().tolist()
+        return [
+            _encode(self.tokenizer, word.decode())
+            if has_others
+            else [token.id for token in tokenize(word.decode().translate(self.spelling))]
+            for word, has_others in zip(words, others)
+        ]
+
+    @cached_property
+    def _letters(self) -> str:
+        return "".join(map(chr, self.spelling))
+
+
+def _by_word(ids_of_distinct: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = words.flatten().dictionary_encode()
+    return join_by_position(ids_of_distinct(coded.dictionary), coded.indices, words.value_lengths())
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -61,16 +114,6 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
 
 
-def _segment(tokenizer: Tokenizer, passes_plain: bool, words: list[bytes]) -> list[list[int]]:
-    tokenize = tokenizer.model.tokenize
-    return [
-        [token.id for token in tokenize(word.decode())]
-        if passes_plain and word.isalpha() and word.islower()
-        else _encode(tokenizer, word.decode())
-        for word in words
-    ]
-
-
 def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
     """What the tokenizer hands to its model."""
     if tokenizer.normalizer:
@@ -88,10 +131,3 @@ def _words_stand_alone(tokenizer: Tokenizer) -> bool:
     one_by_one = [piece for word in _PROBE.split() for piece in _pieces(tokenizer, word)]
     spans_words = any(token.split() != [token] for token in _added_tokens(tokenizer))
     return _pieces(tokenizer, _PROBE) == one_by_one and not spans_words
-
-
-def _passes_plain_words(tokenizer: Tokenizer) -> bool:
-    """Whether a word of a to z reaches the model as it is, so that it can skip the steps before."""
-    letters = string.ascii_lowercase
-    is_shadowed = any(token.isalpha() for token in _added_tokens(tokenizer))
-    return _pieces(tokenizer, letters) == [letters] and not is_shadowed
