@@ -21,7 +21,7 @@ from weighbridge.llm.simhash import SimHash
 from weighbridge.llm.text_encoder import TextEncoder
 from weighbridge.llm.token_store import TokenStore
 from weighbridge.llm.top_k import quantised, top_k_by_inner_product
-from weighbridge.llm.toxicity import ToxicityModel, labelled_sentences
+from weighbridge.llm.toxicity import ToxicityModel
 from weighbridge.llm.training import fold
 from weighbridge.llm.warc import page_id_of, read_warc, write_warc
 from weighbridge.sources.tables import read_table
@@ -71,7 +71,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of a fifth of them."""
     docs, held_out = read_table(spark, data_dir, "documents", spread=True), fold(5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    model = ToxicityModel.fit(labelled_sentences(docs, labels))
+    model = ToxicityModel.from_documents(docs, labels)
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

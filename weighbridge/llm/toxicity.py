@@ -1,8 +1,9 @@
 """Toxicity scores from a support vector machine with a subsequence kernel and Nyström landmarks.
 
-A sentence is as toxic as its worst word, and so is a document. The machine learns from labelled
-sentences as a multiple-instance SVM (Andrews et al., 2002): every word of a clean sentence must lie
-on the clean side, and of a toxic sentence only its worst word, the witness, on the other.
+A sentence is as toxic as its worst word. The machine learns from labelled sentences as a
+multiple-instance SVM (Andrews et al., 2002): every word of a clean sentence must lie on the clean
+side, and of a toxic sentence only its worst word, the witness, on the other. A document is judged
+by its worst word too, unless labelled documents show that it takes several.
 
 Disguises are met twice. The kernel tolerates inserted letters, as in `idiiot`. Signs inside a word
 are dropped, as in `i.d.i.o.t`, and letters that are spelt out, as in `i d i o t`, are joined.
@@ -11,7 +12,7 @@ are dropped, as in `i.d.i.o.t`, and letters that are spelt out, as in `i d i o t
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from weighbridge.llm.string_kernel import MAX_WORD_BYTES, WORD, KernelMachine, Landmarks, framed
 from weighbridge.llm.training import balanced_sample, confidence, fit_linear_svm
 from weighbridge.llm.workers import prepare_workers
-from weighbridge.operators.joins import join_small, top_per_group
+from weighbridge.operators.joins import first_per_group, join_small, top_per_group
 from weighbridge.storage import materialize, temporary_steps
 
 MAX_TRAINING_DOCUMENTS = 4_000
@@ -37,32 +38,32 @@ _CUE_DOUBT = 3
 _MIN_SPELT_OUT_LETTERS = 4
 _CLEAN_WORDS_PER_PASS = 1_500
 _COST = 5.0
+_WORST_WORD_ONLY = (1.0, 0.0, 0.0, 0.0)
 
 
-def labelled_sentences(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
-) -> DataFrame:
-    """`sentence` and `toxic`, from labels (`doc_id`, `toxic`) that speak of whole documents.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """`text` and `toxic` of at most `max_documents` distinct documents, up to half toxic."""
+    flags = labels.select("doc_id", F.col("toxic").cast("boolean"))
+    chosen = balanced_sample(flags, "doc_id", "toxic", max_documents)
+    texts = join_small(docs.select("doc_id", "text").dropna(), chosen, ["doc_id"])
+    sample = first_per_group(texts, ["doc_id", "toxic"], ["text"]).select("text", "toxic")
+    return sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
+
+
+def labelled_sentences(labelled: DataFrame) -> DataFrame:
+    """`sentence` and `toxic`, from documents (`text`, `toxic`) that are labelled as a whole.
 
-    It reads a sample of at most `max_documents` labels, half of it toxic; null labels do not count.
     All sentences of a clean document are clean. Of a toxic one, the sentence with the strongest cue
     is toxic, and so are up to two that come close; its other sentences are left out. A cue is a run
     of five characters, and as strong as the share of toxic documents among those that have it.
     """
-    flags = labels.select("doc_id", F.col("toxic").cast("boolean"))
     toxic, strength = F.col("toxic"), F.col("strength")
+    each_sentence = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence")
     with temporary_steps() as keep:
-        chosen = balanced_sample(flags, "doc_id", "toxic", max_documents)
-        texts = join_small(docs.select("doc_id", "text"), chosen, ["doc_id"]).select("text", toxic)
-        distinct = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-        each_sentence = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
-        sentences = materialize(
-            distinct.distinct()
-            .withColumn("doc", F.xxhash64("text"))
-            .select("doc", toxic, each_sentence.alias("sentence"))
-        )
+        named = labelled.select(F.xxhash64("text").alias("doc"), toxic, "text")
+        sentences = materialize(named.select("doc", toxic, each_sentence))
         padded = F.lower(F.concat(F.lit(" "), "sentence", F.lit(" ")))
-        cues = sentences.withColumn("cue", F.explode_outer(F.regexp_extract_all(padded, F.lit(_CUE))))
+        cues = sentences.withColumn("cue", F.explode(F.regexp_extract_all(padded, F.lit(_CUE))))
         strengths = (
             cues.select("doc", toxic, "cue")
             .distinct()
@@ -82,12 +83,27 @@ def labelled_sentences(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores whole texts from 0 to 1. From 0.5 on, some word is on the toxic side of the machine.
+    """Scores whole texts from 0 to 1, and calls them toxic from 0.5 on.
 
     A text that is null or has no word scores 0. So does every text, if no toxic sentence was given.
+    `pooling` and `bias` weigh the margins of a text's few worst distinct words.
     """
 
     machine: KernelMachine | None
+    pooling: tuple[float, ...] = _WORST_WORD_ONLY
+    bias: float = 0.0
+
+    @classmethod
+    def from_documents(
+        cls, docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
+    ) -> ToxicityModel:
+        """Learn from the sentences of at most `max_documents` of `docs` (`doc_id`, `text`).
+
+        `labels` has `doc_id` and `toxic`. Rows with a null in either table do not count.
+        """
+        with temporary_steps():
+            sample = materialize(labelled_sample(docs, labels, max_documents))
+            return cls.fit(labelled_sentences(sample))._pooled_for(sample)
 
     @classmethod
     def fit(
@@ -117,15 +133,45 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            worst = np.full(len(texts), -np.inf)
-            if self.machine:
-                bags = _Bags.of(texts)
-                np.maximum.at(worst, bags.rows, self.machine.margins(bags.words)[bags.codes])
-            return pa.array(confidence(worst))
+            worst = self._worst_margins(texts)
+            scores = confidence(np.tanh(worst) @ self.pooling + self.bias)
+            return pa.array(np.where(np.isfinite(worst[:, 0]), scores, 0))
 
         scored = docs.withColumn("score", toxicity("text"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+    def _worst_margins(self, texts: pa.Array) -> np.ndarray:
+        """Per text, its highest distinct margins in falling order, then minus infinity."""
+        worst = np.full((len(self.pooling), len(texts)), -np.inf, np.float32)
+        if self.machine:
+            bags = _Bags.of(texts)
+            margins = self.machine.margins(bags.words).astype(np.float32)[bags.codes]
+            for of_rank in worst:
+                np.maximum.at(of_rank, bags.rows, margins)
+                margins[margins == of_rank[bags.rows]] = -np.inf
+        return worst.T
+
+    def _pooled_for(self, sample: DataFrame) -> ToxicityModel:
+        """Weigh several words if that clearly beats the worst alone on these labelled documents.
+
+        It does where insults are also harmless words, so that one of them proves little.
+        """
+        prepare_workers(sample.sparkSession)
+
+        @F.arrow_udf("array<float>")
+        def worst_margins(texts: pa.Array) -> pa.Array:
+            return pa.array(list(self._worst_margins(texts)))
+
+        rows = sorted(sample.select(worst_margins("text"), "toxic").collect())
+        features = np.tanh([margins for margins, _ in rows]).reshape(-1, len(self.pooling))
+        is_toxic = np.array([toxic for _, toxic in rows], bool)
+        weights, bias = fit_linear_svm(features, is_toxic, cost=1.0)
+        n_errors_alone = ((features[:, 0] >= 0) != is_toxic).sum()
+        n_errors_pooled = ((features @ weights + bias >= 0) != is_toxic).sum()
+        if n_errors_pooled < n_errors_alone - 2 * n_errors_alone**0.5:
+            return replace(self, pooling=tuple(weights.tolist()), bias=bias)
+        return self
+
 
 @dataclass(frozen=True)
 class _Bags:
@@ -195,7 +241,8 @@ def _fit_machine(
     bags: _Bags, is_toxic: np.ndarray, n_landmarks: int, max_passes: int
 ) -> KernelMachine:
     suspects, sentence_of_suspect = bags.codes[is_toxic], bags.rows[is_toxic]
-    clean = np.unique(bags.codes[~is_toxic])
+    n_clean_uses = np.bincount(bags.codes[~is_toxic])
+    clean = np.flatnonzero(n_clean_uses)
 
     def worst(codes: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
         return codes[np.argsort(-scores, kind="stable")[:limit]]
@@ -215,7 +262,7 @@ def _fit_machine(
         chosen = worst(witnesses, n_sentences, (n_landmarks + 1) // 2)
         chosen = np.union1d(chosen, worst(negatives, margins[negatives], n_landmarks - len(chosen)))
         landmarks, examples = Landmarks(bags.words[chosen]), np.append(witnesses, negatives)
-        cost = _COST * np.append(n_sentences, np.ones(len(negatives)))
+        cost = _COST * np.append(n_sentences, n_clean_uses[negatives])
         is_witness = np.arange(len(examples)) < len(witnesses)
         features = landmarks.embed(bags.words[examples])
         machine = landmarks.machine(*fit_linear_svm(features, is_witness, cost))
