@@ -17,7 +17,8 @@ def plain_targets(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source))
     weights, targets = dict(zip(order, itertools.cycle([5, 2, 1]))), {}
     while True:
-        level = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        words_left = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
+        level = words_left / sum(weights.values())
         full = [source for source in weights if level * weights[source] > 2 * sizes[source]]
         if not full:
             return targets | {source: level * weight for source, weight in weights.items()}
@@ -65,7 +66,8 @@ def test_an_empty_table_gives_an_empty_mix(spark, tmp_path):
 def test_smaller_budgets_are_nested_in_larger_ones(spark):
     rows = [(n, "one two", None, "hot" if n % 3 else "cold") for n in range(600)]
     docs = frame(spark, rows + [(None, "one two", None, "unwanted")] * 400)
-    weights = spark.createDataFrame([("hot", 1), ("cold", 3), ("absent", 9)], "source string, weight int")
+    listed = [("hot", 1), ("cold", 3), ("absent", 9)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     mix = Mix.plan(docs, weights, budgets=[0.1, 0.4, 1.0], max_epochs=3, bucket_bits=4)
 
     small, medium, large = (mix.apply(docs, budget) for budget in mix.budgets)

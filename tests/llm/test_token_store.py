@@ -85,7 +85,8 @@ def test_damage_to_a_file_is_noticed():
 
 def test_odd_rows_are_stored_in_order_across_many_files(spark, folder):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 60_000)]), *[(20, "same")] * 30, (None, "last")]
-    store, encoder = TokenStore(folder / "a b"), TextEncoder.from_file(tokenizer_path(WORD_TOKENIZER))
+    store = TokenStore(folder / "a b")
+    encoder = TextEncoder.from_file(tokenizer_path(WORD_TOKENIZER))
     store.write(materialize(frame(spark, rows[::-1])), encoder, 7, BIT_PLANES, ids_per_block=1_000)
 
     expected = [[*ids, 7] for ids in library_ids(text for _, text in rows)]

@@ -18,7 +18,8 @@ from weighbridge.operators import joins
 
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n" * 5
 INCOMPRESSIBLE = random.Random(0).randbytes(300_000)
-ODD_PAYLOADS = [*ODD_TEXTS, "a" * 99, "a" * 100, "é" * 50, LOOKS_LIKE_A_RECORD, INCOMPRESSIBLE.hex()]
+AROUND_100_BYTES = ["a" * 99, "a" * 100, "é" * 50]
+ODD_PAYLOADS = [*ODD_TEXTS, *AROUND_100_BYTES, LOOKS_LIKE_A_RECORD, INCOMPRESSIBLE.hex()]
 
 
 def record(payload, **fields):
@@ -64,7 +65,8 @@ def test_a_record_of_another_writer_is_read():
         b"\r\nWARC-Payload-Digest: sha1:%b\r\nContent-Length: %d\r\n\r\n" % (digest, len(block))
     )
     (found,) = read_records(io.BytesIO(gzip.compress(head + block + b"\r\n\r\n")))
-    assert (found["http_status"], found["content_type"], found["payload"]) == (404, "text/plain", b"gone")
+    assert (found["http_status"], found["content_type"]) == (404, "text/plain")
+    assert found["payload"] == b"gone"
 
 
 @pytest.mark.parametrize(

@@ -1 +1 @@
-"""Preparing text corpora for training language models. Nothing else in the library depends on it."""
+"""Preparing text corpora for training language models. The rest of the library never imports it."""

@@ -58,7 +58,8 @@ class _Duels:
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, classes: np.ndarray) -> _Duels:
         pairs = list(itertools.combinations(classes, 2))
-        weights, biases = np.zeros((len(pairs), features.shape[1]), np.float32), np.zeros(len(pairs))
+        weights = np.zeros((len(pairs), features.shape[1]), np.float32)
+        biases = np.zeros(len(pairs))
         for at, (one, other) in enumerate(pairs):
             rows = (labels == one) | (labels == other)
             weights[at], biases[at] = fit_linear_svm(features[rows], labels[rows] == one, _COST)
@@ -137,7 +138,7 @@ class LanguageIdentifier:
             for start in range(0, len(readable), _TEXTS_PER_STEP):
                 rows = readable[start : start + _TEXTS_PER_STEP]
                 langs[rows], scores[rows] = self._decide(texts.take(rows))
-            return pa.StructArray.from_arrays([pa.array(langs, "string"), scores], ["lang", "score"])
+            return pa.record_batch({"lang": langs, "score": scores}).to_struct_array()
 
         return identify(F.when(_has_letter(F.col("text")), F.col("text")))
 
@@ -161,7 +162,7 @@ def _lower(texts: pa.Array) -> list[bytes]:
 
 
 def _profile(text: bytes) -> np.ndarray:
-    """The roots of the shares of the hashed byte runs. Each word counts once, so spam weighs little."""
+    """The roots of the shares of the hashed byte runs. Each word counts once, to mute spam."""
     words = dict.fromkeys(text.translate(_BLANK_OUT_SIGNS).split())
     singles = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
     pairs = singles[:-1] << 8 | singles[1:]

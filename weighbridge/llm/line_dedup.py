@@ -69,8 +69,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     """
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites")
     doubt = 1 + min_sites * _DOUBTFUL_ERRORS * 1.04 / 2 ** (sketch_bits / 2)
-    n_sites = F.col("n_sites")
-    possible = materialize(lines.groupBy("line_hash").agg(spread).where(n_sites > min_sites - doubt))
+    estimates, n_sites = lines.groupBy("line_hash").agg(spread), F.col("n_sites")
+    possible = materialize(estimates.where(n_sites > min_sites - doubt))
 
     is_certain = n_sites >= min_sites + doubt
     doubtful = possible.where(~is_certain).select("line_hash")

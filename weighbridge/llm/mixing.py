@@ -150,7 +150,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame, bucket_bits: int) -> DataF
         boundary = materialize(
             histogram.withColumn("rest", rest - before).where((rest > 0) & (rest <= size))
         )
-        threshold = F.col("lowest") + (2 * rest >= size).cast("long")
-        settled.append(boundary.where("lowest = highest").select(*keys, threshold.alias("threshold")))
+        threshold = (F.col("lowest") + (2 * rest >= size).cast("long")).alias("threshold")
+        settled.append(boundary.where("lowest = highest").select(*keys, threshold))
         searches = boundary.where("lowest < highest").select(*keys, rest, "bucket")
     return reduce(DataFrame.unionByName, settled)

@@ -24,9 +24,9 @@ _SUBSEQUENCES_PER_STEP = 200_000
 
 
 class Landmarks:
-    """Maps words to vectors whose inner products approximate the kernel (Williams and Seeger, 2001).
+    """Maps words to vectors whose inner products approximate the kernel.
 
-    The approximation is exact where one of the two words is a landmark.
+    The approximation (Williams and Seeger, 2001) is exact where one of the two words is a landmark.
     """
 
     def __init__(self, words: np.ndarray) -> None:
