@@ -36,8 +36,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Texts that were null or blank before stay as they are, and so do repeated rows.
     """
-    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
-    cleaned = remove_boilerplate(wrapped.withColumn("row", F.col("row").withField("text", F.lit(""))))
+    rest = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest))
     text, is_untouched = F.col("text"), F.col("n_removed") == 0
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
