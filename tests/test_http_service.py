@@ -7,6 +7,8 @@ from collections import Counter
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from tests.support import bag, frame
 from weighbridge.plans.extract import store_answers
 from weighbridge.sources import http_service
@@ -61,6 +63,30 @@ def test_each_cell_is_asked_until_it_answers_and_never_again(spark, folder, tmp_
     assert KEY not in repr(service)
 
 
+def test_a_stopped_extract_repeats_only_its_unfinished_slice(spark, folder, tmp_path):
+    log, outage = tmp_path / "requests", tmp_path / "outage"
+    log.mkdir()
+    outage.touch()
+
+    def transport(url, headers, timeout_s):
+        if outage.exists() and len(list(log.iterdir())) >= 40:
+            raise InterruptedError("stopped")
+        (log / uuid.uuid4().hex).touch()
+        return 200, "[]"
+
+    service = HttpService(ADDRESS, KEY, concurrency=1, cells_per_slice=10, transport=transport)
+    cells = make_year_grid(frame(spark, [{"make": "Acme"}]), range(1970, 2020))
+    with pytest.raises(Exception, match="stopped"):
+        store_answers(service, cells, folder / "answers")
+    outage.unlink()
+    assert bag(store_answers(service, cells, folder / "answers"), "make", "year") == bag(cells)
+    n_requests = len(list(log.iterdir()))
+    assert 50 <= n_requests < 65
+
+    store_answers(service, cells, folder / "answers")
+    assert len(list(log.iterdir())) == n_requests + 50
+
+
 def test_a_refusal_is_an_answer_and_the_key_follows_no_redirect(monkeypatch):
     def refuse(call, timeout):
         assert (call.headers, list(call.unredirected_hdrs.values())) == ({}, [KEY])

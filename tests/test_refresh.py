@@ -21,6 +21,7 @@ class WatchedService:
     """Replays whatever `responses` holds, and notes the years that each fetch asks for."""
 
     address = "watched"
+    cells_per_slice = None
 
     def __init__(self):
         self.responses = [response(1, [spec(), spec(colour="red")])]

@@ -19,7 +19,7 @@ from weighbridge.sources.responses import failure_reason, request_columns
 from weighbridge.sources.service import ANSWER_SCHEMA, Service
 from weighbridge.sources.snapshot import RawSnapshot
 from weighbridge.sources.stage import Stage
-from weighbridge.storage import Folder
+from weighbridge.storage import Folder, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -33,10 +33,33 @@ _FAILURE_SCHEMA = struct_of(
 def store_answers(
     service: Service, cells: DataFrame, folder: Folder, earlier_passes: int = 0
 ) -> DataFrame:
-    """Request the cells once and return the stored answers, so that no later step asks again."""
-    answers = Stage(folder, ANSWER_SCHEMA)
-    answers.write(service.fetch(cells, earlier_passes))
-    return answers.read()
+    """Request the cells once and return the stored answers, so that no later step asks again.
+
+    A service with `cells_per_slice` is asked for about that many cells at a time, and each slice is
+    stored before the next one starts. The next call for the same cells resumes a stopped one.
+    """
+    if not service.cells_per_slice:
+        answers = Stage(folder, ANSWER_SCHEMA)
+        answers.write(service.fetch(cells, earlier_passes))
+        return answers.read()
+
+    slices, request = folder / "slices", [_request_digest(service, cells), earlier_passes]
+    if (slices.manifest() or {}).get("request") != request:
+        n_slices = cells.count() // service.cells_per_slice + 1
+        slices.mark_finished(request=request, n_slices=n_slices, attempt=unique_name("attempt"))
+    _, n_slices, attempt = slices.manifest().values()
+    stages = [Stage(slices / str(slice_no), ANSWER_SCHEMA) for slice_no in range(n_slices)]
+    slice_of_cell = F.pmod(F.xxhash64(*CELL_COLUMNS), F.lit(n_slices))
+    for slice_no, stage in enumerate(stages):
+        if not stage.holds(attempt):
+            some = cells.where(slice_of_cell == slice_no)
+            stage.write(service.fetch(some, earlier_passes), origin=attempt)
+    slices.mark_unfinished()
+    return folder.spark.read.schema(ANSWER_SCHEMA).parquet(*(stage.rows_path for stage in stages))
+
+
+def _request_digest(service: Service, cells: DataFrame) -> str:
+    return hashlib.sha256(f"{service.address} {grid_digest(cells)}".encode()).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -54,8 +77,7 @@ class Extract:
     @cached_property
     def request(self) -> str:
         """Identifies the service and the grid. It is hashed, as an address may hold a secret."""
-        asked = f"{self.service.address} {grid_digest(self.cells)}"
-        return hashlib.sha256(asked.encode()).hexdigest()
+        return _request_digest(self.service, self.cells)
 
     def run(self) -> None:
         """Request every cell and replace the snapshot with the records that come back."""

@@ -66,6 +66,7 @@ class HttpService:
 
     Attributes:
         concurrency: The number of tasks, and so the most requests that are open at once.
+        cells_per_slice: The cells between two saves, and so the most that a failure repeats.
         backoff_s: The pause before a cell's second try. It doubles with each further try.
         transport: What performs a request; swap it to use another HTTP client.
     """
@@ -74,6 +75,7 @@ class HttpService:
     api_key: str = field(repr=False)
     max_tries: int = MAX_TRIES
     concurrency: int = 8
+    cells_per_slice: int = 10_000
     timeout_s: float = 30.0
     backoff_s: float = 1.0
     transport: Transport = http_get

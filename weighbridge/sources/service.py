@@ -33,6 +33,10 @@ class Service(Protocol):
     def address(self) -> str:
         """Identifies the service, so that a snapshot of another one is never reused."""
 
+    @property
+    def cells_per_slice(self) -> int | None:
+        """How many cells to ask between two saves, or None if asking again costs little."""
+
     def fetch(self, cells: DataFrame, earlier_passes: int = 0) -> DataFrame:
         """Try each cell until its answer is good or its tries are used up.
 
@@ -49,6 +53,7 @@ class RecordedService:
     responses: DataFrame
     max_tries: int = MAX_TRIES
     address: str = "recorded"
+    cells_per_slice: int | None = None
 
     def fetch(self, cells: DataFrame, earlier_passes: int = 0) -> DataFrame:
         used = earlier_passes * self.max_tries
