@@ -16,8 +16,8 @@ from weighbridge.specs import PARSED_WEIGHTS, curate, identified
 
 PERMILLES = (1, 10, 250, 500, 750, 990, 999)
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a rank by more than 0.0002 once in a hundred times.
+_QUANTILE_SKETCH_SIZE = 16_384
 # 2 ** 14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # With this many counters per 1 / share, a count is off by less than a tenth of the share.
@@ -71,15 +71,24 @@ def observed_fields(files: DataFrame) -> DataFrame:
 
 
 def weight_quantile_estimates(raw: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
-    """Estimated quantiles of both weights per type. Each estimate is a weight that occurs."""
-    shares = [permille / 1000 for permille in permilles]
+    """Estimated quantiles of both weights per type. Each estimate is a weight that occurs.
+
+    Sketches are merged in two steps, so that no task has to merge one from every other.
+    """
+    shares = F.lit([permille / 1000 for permille in permilles])
     per_permille = F.arrays_zip(F.lit(list(permilles)), "estimates")
+    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
     return (
         melt(curate(raw), list(PARSED_WEIGHTS.values()), keep=["type"])
+        .where(F.col("value").isNotNull())
+        .withColumn("merge_no", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("type", "column_name", "merge_no")
+        .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
         .groupBy("type", "column_name")
         .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimates"),
+            F.sum("n_values").alias("n_values"),
+            F.kll_sketch_get_quantile_double(merged, shares).alias("estimates"),
         )
         .select("*", F.inline(per_permille).alias("permille", "estimate_kg"))
         .select("type", "column_name", "permille", "n_values", "estimate_kg")
