@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -49,7 +50,7 @@ def many_types(sizes):
     draw = random.Random(0)
     return [
         sized(
-            *(base * 1.5**step * draw.uniform(0.97, 1.03) for base, step in zip((50, 5, 60), steps)),
+            *(low * 1.5**step * draw.uniform(0.97, 1.03) for low, step in zip((50, 5, 60), steps)),
             type=f"Type {type_no}",
             year=str(2019 + n % 4),
         )
@@ -247,7 +248,7 @@ def test_letters_dropped_from_names_of_the_sample_are_restored(spark, sample_dir
     truth = {}
     for record in draw.sample(records, 1_500):
         name, column = (record["make"], record["model"]), draw.choice(["make", "model"])
-        if all(name) and counts[name] >= 3 and len(record[column]) > 4 and record[column][:5].isalpha():
+        if all(name) and counts[name] >= 3 and re.match(r"[^\W\d_]{5}", record[column]):
             records.append(record | {column: record[column][:2] + record[column][3:]})
             truth[records[-1]["make"], records[-1]["model"]] = name
 

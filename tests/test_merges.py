@@ -143,7 +143,8 @@ def test_a_stopped_release_is_finished_by_the_next(spark, folder, stop):
     target = bucketed_spec_table(folder / "target", KEY_COLUMNS)
     quarantine = Stage(folder / "quarantine", QUARANTINE_SCHEMA)
     weights = ["180 kg", "120,5 kg", "120,5 kg", "9KG", "heavy"]
-    load_with_quarantine(frame(spark, [spec(total_weight=kg) for kg in weights]), target, quarantine)
+    raw = frame(spark, [spec(total_weight=kg) for kg in weights])
+    load_with_quarantine(raw, target, quarantine)
     with stopped_halfway(*stop):
         release_quarantine(quarantine, target)
     for _ in range(2):

@@ -9,7 +9,14 @@ from weighbridge.plans.open_schema import load_open_schema
 from weighbridge.sources.tables import TABLE_SCHEMAS
 from weighbridge.sql_fragments import RAW_FROM_RECORD, judged, objects
 
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    list: "array",
+    dict: "object",
+}
 RECORDS = f"(SELECT *, {RAW_FROM_RECORD} FROM {objects('snapshot_files', 'content')})"
 
 

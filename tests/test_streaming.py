@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType
 from tests.support import assert_matches_sql, bag, rows_shuffled_by
 from weighbridge.reports.queries import failed_requests
 from weighbridge.schema import struct_of
+from weighbridge.sources.tables import stream_table
 from weighbridge.streaming import expected_sql, queries
 from weighbridge.streaming.deliveries import BatchGate
 from weighbridge.streaming.job import StreamJob
@@ -116,24 +117,25 @@ def test_merged_parts_are_retired_but_only_by_the_run_that_wrote_them(spark, fol
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "sql"),
+    ("job", "query", "sql"),
     [
-        (queries.stream_gated_batches, "spec_feed", expected_sql.BATCH_OUTCOMES),
-        (queries.stream_ingest_responses, "api_responses", expected_sql.NEWEST_ANSWER_RECORDS),
+        (BatchGate, queries.stream_gated_batches, expected_sql.BATCH_OUTCOMES),
+        (ResponseIngest, queries.stream_ingest_responses, expected_sql.NEWEST_ANSWER_RECORDS),
     ],
     ids=["gate", "ingest"],
 )
 def test_a_late_micro_batch_shuffles_no_more_than_an_early_one(
-    spark, home, tmp_path, sample_dir, monkeypatch, query, table, sql
+    spark, home, tmp_path, sample_dir, monkeypatch, job, query, sql
 ):
     monkeypatch.setattr(queries, "scratch_folder", lambda spark, purpose: home)
-    whole, arrivals = pq.read_table(f"{sample_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    whole = pq.read_table(f"{sample_dir}/{job.source}.parquet")
+    arrivals = tmp_path / f"{job.source}.parquet"
     arrivals.mkdir()
+    stream = stream_table(spark, str(tmp_path), job.source)
     size, shuffled = whole.num_rows // 17 + 1, []
     for part in range(17):
         pq.write_table(whole.slice(part * size, size), arrivals / f"{part}.parquet")
-        shuffled.append(rows_shuffled_by(spark, lambda: query(spark, str(tmp_path))))
-    print(shuffled, file=open("/tmp/shuffled.txt", "a"))
+        shuffled.append(rows_shuffled_by(spark, lambda: job(home).catch_up(stream)))
     assert_matches_sql(query(spark, str(tmp_path)), sql, sample_dir)
     # Every second micro-batch merges parts, which is what keeps the others cheap.
     assert 0 < max(shuffled[10::2]) <= 1.5 * max(shuffled[:6:2])

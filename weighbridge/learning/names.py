@@ -133,7 +133,8 @@ def _remainders(scope: Column, spelling: Column) -> Column:
 def _corrections(claims: DataFrame, names: DataFrame) -> DataFrame:
     """The `correction` of each suspect: the likeliest name that has most of its products too."""
     meeting = Window.partitionBy("remainder", "product", "evidence")
-    met = materialize(claims.withColumn("likeliest", F.max(F.struct("odds", "name_id")).over(meeting)))
+    likeliest = F.max(F.struct("odds", "name_id")).over(meeting)
+    met = materialize(claims.withColumn("likeliest", likeliest))
     support = join_large(
         met.groupBy("name_id", "likeliest").agg(F.count_distinct("product").alias("n_shared")),
         met.groupBy("name_id").agg(F.count_distinct("product").alias("n_products")),

@@ -46,7 +46,7 @@ class TypeModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, n_measures: int) -> TypeModel:
-        """Learn every non-null `kind` from the arrays `measures`, in which any value may be null."""
+        """Learn every non-null `kind` from the arrays `measures`, whose values may be null."""
         ship_package(rows.sparkSession)
         rows = rows.select("kind", "measures").dropna(subset="kind")
         statistics = materialize(robust_statistics(rows, ["kind"]))

@@ -20,21 +20,23 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
 
     Each step removes the values more than `sigmas` population deviations from the mean, and
     `n_rounds` counts those that removed something. Rows are first reduced to a histogram. What is
-    kept is always an interval of it, so a step is one aggregation over the groups that still change.
+    kept is always an interval of it, so a step is one aggregation over the unsettled groups.
     """
     if sigmas < 1:
         raise ValueError("Clipping closer than one deviation can remove every value.")
     values = rows.select(key, F.col(value).alias("value")).dropna()
     histogram = materialize(values.groupBy(key, "value").agg(F.count("*").alias("n")))
     reach = F.col("deviation") * sigmas * _TIE_MARGIN
-    low, high = F.greatest("lowest", F.col("mean") - reach), F.least("highest", F.col("mean") + reach)
+    low = F.greatest("lowest", F.col("mean") - reach)
+    high = F.least("highest", F.col("mean") + reach)
     removes = (F.col("lowest") < low) | (F.col("highest") > high)
 
     start = {"n_values": F.col("n_kept"), "n_rounds": F.lit(0)}
     groups = Measured.of(_moments(histogram, [key]).withColumns(start))
     while not groups.rows.where(removes).isEmpty():
         with temporary_steps() as keep:
-            kept = groups.join_to(histogram, [key]).where(removes & F.col("value").between(low, high))
+            unsettled = groups.join_to(histogram, [key]).where(removes)
+            kept = unsettled.where(F.col("value").between(low, high))
             counted = kept.withColumn("n_rounds", F.col("n_rounds") + 1)
             narrowed = _moments(counted, [key, "n_values", "n_rounds"])
             earlier, groups = groups, Measured.of(narrowed.unionByName(groups.rows.where(~removes)))
@@ -45,7 +47,7 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
 
 
 def _moments(histogram: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: n_kept, lowest, highest, mean and deviation, however large or small the values are.
+    """Per group: n_kept, lowest, highest, mean and deviation, for values of any magnitude.
 
     Values of like magnitude and equal count are summed up in their own `unit`, a power of two.
     These few partial results are then combined in the group's largest unit, so no square overflows.

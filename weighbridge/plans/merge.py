@@ -67,7 +67,8 @@ def merge_feed(
     target.ensure()
     part = target.part_with(winners)
     stored, changed = part.read(), winners.select(*keys)
-    known = prefilter(stored.select(*keys), changed).distinct().withColumn("outcome", F.lit("updated"))
+    stored_keys = prefilter(stored.select(*keys), changed).distinct()
+    known = stored_keys.withColumn("outcome", F.lit("updated"))
     incoming = join_large(winners, known, keys, "left").fillna({"outcome": "inserted"})
     part.replace(replace_groups(stored, incoming.select(*stored.columns), changed))
 

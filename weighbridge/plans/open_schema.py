@@ -41,7 +41,7 @@ _NESTED = {"array", "object"}
 
 @dataclass(frozen=True)
 class OpenStage:
-    """JSON Lines whose columns are whatever keys its lines have. Of repeated keys the last counts."""
+    """JSON Lines with a column for any key of a line. Of repeated keys the last counts."""
 
     folder: Folder
     max_columns: int = MAX_COLUMNS

@@ -62,7 +62,9 @@ def refreshed_table(
     spark = tune_for_wide_rows(locations.target.spark)
     if warehouse is None:
         return replace(spec_table(name, locations.target), even=True)
-    return JdbcTable(spark, warehouse, name, TARGET_SCHEMA, table_options, split_by=REQUIRED_COLUMNS)
+    return JdbcTable(
+        spark, warehouse, name, TARGET_SCHEMA, table_options, split_by=REQUIRED_COLUMNS
+    )
 
 
 def refresh_from_files(

@@ -31,7 +31,8 @@ class Dimension:
     def under(cls, home: Folder, id_column: str, columns: tuple[str, ...]) -> Dimension:
         described = StructType([CURATED_SCHEMA[name] for name in columns])
         schema = with_leading(described, **{id_column: LongType()})
-        return cls(BucketedTable(home / id_column.removesuffix("_id"), schema, columns), id_column, columns)
+        table = BucketedTable(home / id_column.removesuffix("_id"), schema, columns)
+        return cls(table, id_column, columns)
 
     def admit(self, records: DataFrame, label: str) -> None:
         """Add the unseen members, with ids above all earlier ones.
@@ -62,7 +63,7 @@ class Dimension:
 
 @dataclass(frozen=True)
 class StarSchema:
-    """Dimensions are written before facts, so a load that stops leaves no fact without its member."""
+    """Dimensions are written before facts, so a stopped load leaves no fact without its member."""
 
     facts: BucketedTable
     dimensions: tuple[Dimension, ...]

@@ -29,7 +29,7 @@ def transform_documents(documents: DataFrame, stage: Stage, report_folder: Folde
 def open_documents(
     documents: DataFrame, elements: Column, report_folder: Folder
 ) -> tuple[DataFrame, DataFrame]:
-    """Read each document once. Gives its `document_contents`, and the stored list of damaged ones."""
+    """The `document_contents` of the readable documents, and the stored list of the others."""
     contents = materialize(document_contents(documents, elements))
     is_damaged = F.col("n_bytes").isNotNull()
     unreadable = contents.where(is_damaged).drop("record_no", "record")

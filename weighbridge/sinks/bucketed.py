@@ -58,8 +58,8 @@ class BucketedTable:
         if self.buckets is None:
             self._load(rows, self._blank() | {"load_no": state["load_no"]})
         else:
-            others = {name: nos for name, nos in state["buckets"].items() if name not in self.buckets}
-            self._load(rows, state | {"buckets": others})
+            emptied = {name: [] for name in self.buckets}
+            self._load(rows, state | {"buckets": state["buckets"] | emptied})
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under `label` since the table was last replaced as a whole."""
@@ -102,8 +102,8 @@ class BucketedTable:
         return next(filter(None, manifests), None) or self._blank()
 
     def _blank(self) -> dict[str, Any]:
-        n_buckets = self.n_buckets or int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        schema = self.schema.jsonValue()
+        settings, schema = self.folder.spark.conf, self.schema.jsonValue()
+        n_buckets = self.n_buckets or int(settings.get("spark.sql.shuffle.partitions"))
         return {"load_no": 0, "schema": schema, "n_buckets": n_buckets, "buckets": {}, "labels": []}
 
     def _served(self, state: dict[str, Any]) -> list[Folder]:

@@ -48,7 +48,8 @@ def repaired(text: str) -> str:
         for part in (1, 2)
     )
     return f"""CASE WHEN NOT regexp_matches({number}, ',[0-9][0-9][0-9]$')
-        THEN try_cast(replace({number}, ',', '.') AS DOUBLE) * if({unit} = 'kg', 1, 0.45359237) END"""
+        THEN try_cast(replace({number}, ',', '.') AS DOUBLE)
+            * if({unit} = 'kg', 1, 0.45359237) END"""
 
 
 def judged(raw: str, minimum: str = "45", maximum: str = "600") -> str:

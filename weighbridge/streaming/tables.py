@@ -76,12 +76,12 @@ class UpsertTable:
         return stored if len(parts) == 1 else conform(self.merge(stored), self.schema)
 
     def rows_around(self, keys: DataFrame) -> DataFrame:
-        """The rows for these values of the table's key, and a few others. Only they are shuffled."""
+        """The rows for these values of the key, and a few others. No others are shuffled."""
         parts = _parts_after(self._n_epochs())
         return self.merge(prefilter(self._union(parts), keys)) if parts else self.read()
 
     def superseded(self) -> list[Folder]:
-        """Merged parts that are still there: the retained ones, and those that earlier runs left."""
+        """Merged parts that are still there: the retained ones, and those of earlier runs."""
         n_epochs = self._n_epochs()
         unused = (number for number in self._numbers() if number not in _parts_after(n_epochs))
         return [self._part(number).folder for number in unused if number < n_epochs]
