@@ -4,7 +4,8 @@ A chunk is a word with the white space markers before it. If no piece reaches fr
 markers after it, a text's ids are those of its chunks in a row. Encoding takes three steps:
 
 1. Each batch of texts asks for its distinct chunks, in one packet for each partition of the table.
-   What remains of the texts is their layout: for each word, a packet and a position in it.
+   What remains of the texts is their layout: for each word, a packet and a position in it. The
+   layout waits in shared storage.
 2. Each partition of the table segments the chunks that are new to it, and answers each packet.
 3. The answers meet their batch's layout again, and the ids are joined back by position.
 
@@ -28,12 +29,13 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from weighbridge.llm.id_table import IdTable, join_by_position, unpack_ids
+from weighbridge.llm.id_table import IdTable, as_bytes, join_by_position, unpack_ids
 from weighbridge.llm.planes import compress_planes, decompress_planes
 from weighbridge.llm.workers import offsets_of, prepare_workers
+from weighbridge.storage import scratch_folder
+from weighbridge.task_files import create_file, open_file
 
 MARKER = "▁"
 
@@ -41,20 +43,17 @@ MARKER = "▁"
 # trimming of white space. Chunks have been through all of these already.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
-_PLANES = pa.list_(pa.binary())
-_LAYOUT = pa.struct(
+_LAYOUT = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
         "n_chunks": pa.list_(pa.int32()),
         "n_packets": pa.int32(),
-        "packet_nos": _PLANES,
-        "positions": _PLANES,
+        "packet_nos": pa.list_(pa.binary()),
+        "positions": pa.list_(pa.binary()),
     }
 )
-# A row holds either a packet, of chunks at first and of their ids later, or a layout.
-_MESSAGES = pa.schema(
-    {"batch": pa.int64(), "partition": pa.int32(), "packet": pa.binary(), "layout": _LAYOUT}
-)
+# A packet holds chunks on its way to the table, and their ids on its way back.
+_PACKETS = "batch string, partition int, packet binary"
 _TEXTS_PER_STEP = 256
 
 
@@ -86,16 +85,17 @@ class PieceTokenizer:
         spark, processor = docs.sparkSession, self._processor()
         prepare_workers(spark)
         n_partitions = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layouts = scratch_folder(spark, "layouts").uri()
         # The sort makes a task that is run again cut the same batches.
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         encoded = (
             texts.sortWithinPartitions("doc_id", "text")
-            .mapInArrow(partial(self._ask, n_partitions=n_partitions), from_arrow_schema(_MESSAGES))
+            .mapInArrow(partial(self._ask, layouts, n_partitions), _PACKETS)
             .repartitionById(n_partitions, "partition")
-            .mapInArrow(self._answer, from_arrow_schema(_MESSAGES))
-            .repartition("batch")
+            .mapInArrow(self._answer, _PACKETS)
+            .repartition(4 * n_partitions, "batch")
             .sortWithinPartitions("batch", "partition")
-            .mapInArrow(partial(_join, size=processor.vocab_size()), "doc_id long, ids array<int>")
+            .mapInArrow(partial(_join, layouts, processor.vocab_size()), "doc_id long, ids array<int>")
         )
         end = F.lit([processor.eos_id()] if add_end_id else []).cast("array<int>")
         return encoded.withColumn("ids", F.concat("ids", end))
@@ -128,36 +128,19 @@ class PieceTokenizer:
         return SentencePieceProcessor(model_proto=self.model + changes, num_threads=1)
 
     def _ask(
-        self, batches: Iterator[pa.RecordBatch], *, n_partitions: int
+        self, layouts: str, n_partitions: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        processor, compress = self._processor(), zstandard.ZstdCompressor().compress
+        processor = self._processor()
         # A batch is named after all that its task has read, so a different cut cannot pass for it.
-        history = xxhash.xxh3_64(seed=TaskContext.get().partitionId())
+        history = xxhash.xxh3_128(seed=TaskContext.get().partitionId())
         for batch in batches:
-            n_chunks, codes, chunks = _distinct_chunks(processor, batch["text"])
-            homes = np.fromiter(map(zlib.crc32, chunks.to_pylist()), np.uint32) % n_partitions
-            partitions, packet_of, sizes = np.unique(homes, return_inverse=True, return_counts=True)
-            # Frequent chunks go first, which makes most positions small and so compress well.
-            order, starts = np.lexsort((-np.bincount(codes), packet_of)), offsets_of(sizes)
-            position_of = (np.argsort(order) - starts[packet_of]).astype(np.uint32)
-            packets = [
-                compress(b" ".join(chunks.take(order[start:stop]).to_pylist()))
-                for start, stop in itertools.pairwise(starts)
-            ]
-            layout = {
-                "doc_ids": batch["doc_id"].to_pylist(),
-                "n_chunks": n_chunks,
-                "n_packets": len(packets),
-                "packet_nos": compress_planes(packet_of.astype(np.uint32)[codes]),
-                "positions": compress_planes(position_of[codes]),
-            }
-            history.update(b"".join(packets))
-            name = history.intdigest() >> 1
-            messages = [{"batch": name, "partition": name % n_partitions, "layout": layout}] + [
-                {"batch": name, "partition": partition, "packet": packet}
-                for partition, packet in zip(partitions.tolist(), packets)
-            ]
-            yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
+            layout, partitions, packets = _take_apart(processor, batch, n_partitions)
+            history.update(b"".join([layout, *packets]))
+            name = history.hexdigest()
+            with create_file(_layout_uri(layouts, name)) as file:
+                file.write(layout)
+            names = [name] * len(packets)
+            yield pa.record_batch({"batch": names, "partition": partitions, "packet": packets})
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = self._processor(_NO_NORMALISATION)
@@ -168,7 +151,7 @@ class PieceTokenizer:
             return compressor.compress(table.look_up(decompressor.decompress(packet).split(b" ")))
 
         for batch in batches:
-            answers = [packet and answer(packet) for packet in batch["packet"].to_pylist()]
+            answers = map(answer, as_bytes(batch["packet"]))
             place = batch.schema.get_field_index("packet")
             yield batch.set_column(place, "packet", pa.array(answers, pa.binary()))
 
@@ -178,9 +161,36 @@ def ids_digest(ids: Column) -> Column:
     return F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256)
 
 
+def _layout_uri(layouts: str, name: str) -> str:
+    return f"{layouts}/{name[:2]}/{name}"
+
+
+def _take_apart(
+    processor: SentencePieceProcessor, batch: pa.RecordBatch, n_partitions: int
+) -> tuple[pa.Buffer, np.ndarray, list[bytes]]:
+    """A batch's layout, the partitions that it has chunks for, and its packet for each of them."""
+    n_chunks, codes, chunks = _distinct_chunks(processor, batch["text"])
+    homes = np.fromiter(map(zlib.crc32, chunks), np.uint32) % n_partitions
+    partitions, packet_of, sizes = np.unique(homes, return_inverse=True, return_counts=True)
+    # Frequent chunks go first, which makes most positions small and so compress well.
+    order, starts = np.lexsort((-np.bincount(codes), packet_of)), offsets_of(sizes)
+    position_of = (np.argsort(order) - starts[packet_of]).astype(np.uint32)
+    compress = zstandard.ZstdCompressor().compress
+    packets = [compress(b" ".join(some)) for some in np.split(chunks[order], starts[1:-1])]
+    layout = {
+        "doc_ids": batch["doc_id"].to_pylist(),
+        "n_chunks": n_chunks,
+        "n_packets": len(packets),
+        "packet_nos": compress_planes(packet_of.astype(np.uint32)[codes]),
+        "positions": compress_planes(position_of[codes]),
+    }
+    content = pa.RecordBatch.from_pylist([layout], _LAYOUT).serialize()
+    return content, partitions.astype(np.int32), packets
+
+
 def _distinct_chunks(
     processor: SentencePieceProcessor, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many chunks each text has, which of the distinct ones each chunk is, and those."""
 
     def spaced(text: pa.Scalar) -> bytes:
@@ -190,18 +200,19 @@ def _distinct_chunks(
 
     chunks = pc.split_pattern(pa.array(map(spaced, texts), pa.binary()), " ")
     coded = chunks.flatten().dictionary_encode()
-    return chunks.value_lengths().to_numpy(), coded.indices.to_numpy(), coded.dictionary
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return chunks.value_lengths().to_numpy(), coded.indices.to_numpy(), distinct
 
 
-def _join(batches: Iterator[pa.RecordBatch], *, size: int) -> Iterator[pa.RecordBatch]:
+def _join(layouts: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for _, of_batch in itertools.groupby(rows, key=lambda message: message["batch"]):
-        *answers, last = sorted(of_batch, key=lambda message: message["packet"] is None)
-        layout = last["layout"]
-        if layout is None or layout["n_packets"] != len(answers):
-            raise RuntimeError("The texts changed between two attempts to read them.")
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for name, answers in itertools.groupby(rows, key=lambda answer: answer["batch"]):
         tables = [unpack_ids(decompress(answer["packet"]), size) for answer in answers]
+        with open_file(_layout_uri(layouts, name)) as file:
+            (layout,) = pa.ipc.read_record_batch(file.read_buffer(), _LAYOUT).to_pylist()
+        if layout["n_packets"] != len(tables):
+            raise RuntimeError("The texts changed between two attempts to read them.")
         ids_of_chunks, starts = pa.concat_arrays(tables), offsets_of(list(map(len, tables)))
         offsets = offsets_of(layout["n_chunks"])
         packet_nos, positions = (
