@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm.training import balanced_sample, confidence, fit_linear_svm
-from weighbridge.llm.workers import prepare_workers
+from weighbridge.llm.workers import batch_udf, prepare_workers
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 3_000
@@ -101,7 +101,7 @@ class LanguageIdentifier:
         """
         prepare_workers(labelled.sparkSession)
 
-        @F.arrow_udf("binary")
+        @batch_udf("binary")
         def packed_profile(texts: pa.Array) -> pa.Array:
             return pa.array([_profile(text).astype(np.float16).tobytes() for text in _lower(texts)])
 
@@ -131,7 +131,7 @@ class LanguageIdentifier:
     def _verdict(self, docs: DataFrame) -> Column:
         prepare_workers(docs.sparkSession)
 
-        @F.arrow_udf("lang string, score double")
+        @batch_udf("lang string, score double")
         def identify(texts: pa.Array) -> pa.Array:
             langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             readable = np.flatnonzero(texts.is_valid()) if self.languages else []

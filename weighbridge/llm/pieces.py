@@ -33,7 +33,7 @@ from sentencepiece import SentencePieceProcessor
 
 from weighbridge.llm.id_table import IdTable, as_bytes, join_by_position, unpack_ids
 from weighbridge.llm.planes import compress_planes, decompress_planes
-from weighbridge.llm.workers import offsets_of, prepare_workers
+from weighbridge.llm.workers import batch_udf, map_batches, offsets_of, prepare_workers
 from weighbridge.storage import scratch_folder
 from weighbridge.task_files import create_file, open_file
 
@@ -54,6 +54,7 @@ _LAYOUT = pa.schema(
 )
 # A packet holds chunks on its way to the table, and their ids on its way back.
 _PACKETS = "batch string, partition int, packet binary"
+_ENCODED = "doc_id long, ids array<int>"
 _TEXTS_PER_STEP = 256
 
 
@@ -90,12 +91,12 @@ class PieceTokenizer:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         encoded = (
             texts.sortWithinPartitions("doc_id", "text")
-            .mapInArrow(partial(self._ask, layouts, n_partitions), _PACKETS)
+            .transform(map_batches, partial(self._ask, layouts, n_partitions), _PACKETS)
             .repartitionById(n_partitions, "partition")
-            .mapInArrow(self._answer, _PACKETS)
+            .transform(map_batches, self._answer, _PACKETS)
             .repartition(4 * n_partitions, "batch")
             .sortWithinPartitions("batch", "partition")
-            .mapInArrow(partial(_join, layouts, processor.vocab_size()), "doc_id long, ids array<int>")
+            .transform(map_batches, partial(_join, layouts, processor.vocab_size()), _ENCODED)
         )
         end = F.lit([processor.eos_id()] if add_end_id else []).cast("array<int>")
         return encoded.withColumn("ids", F.concat("ids", end))
@@ -106,21 +107,20 @@ class PieceTokenizer:
         A list that is null, or holds a null or an id outside the vocabulary, gives null.
         """
         prepare_workers(rows.sparkSession)
+        processor = self._processor()
 
-        @F.arrow_udf("string")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = self._processor()
-            for lists in batches:
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                offsets = offsets_of(lists.value_lengths().fill_null(0))
-                unknown = np.flatnonzero((ids < 0) | (ids >= processor.vocab_size()))
-                is_valid = np.array(lists.is_valid())
-                is_valid[offsets.searchsorted(unknown, "right") - 1] = False
-                texts = (
-                    (processor.decode(ids[start:stop].tolist()) or "").encode() if valid else None
-                    for valid, start, stop in zip(is_valid, offsets, offsets[1:])
-                )
-                yield pa.array(texts, pa.string())
+        @batch_udf("string")
+        def decoded(lists: pa.Array) -> pa.Array:
+            ids = lists.flatten().fill_null(-1).to_numpy()
+            offsets = offsets_of(lists.value_lengths().fill_null(0))
+            unknown = np.flatnonzero((ids < 0) | (ids >= processor.vocab_size()))
+            is_valid = np.array(lists.is_valid())
+            is_valid[offsets.searchsorted(unknown, "right") - 1] = False
+            texts = (
+                (processor.decode(ids[start:stop].tolist()) or "").encode() if valid else None
+                for valid, start, stop in zip(is_valid, offsets, offsets[1:])
+            )
+            return pa.array(texts, pa.string())
 
         return rows.withColumn("decoded", decoded("ids"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm.groups import with_keepers
 from weighbridge.llm.hamming import hamming_links
-from weighbridge.llm.workers import prepare_workers
+from weighbridge.llm.workers import batch_udf, prepare_workers
 from weighbridge.operators.joins import first_per_group, join_small
 from weighbridge.storage import materialize, temporary_steps
 
@@ -71,7 +71,7 @@ class SimHash:
         """Per row: `doc`, `fingerprint`, and its group's `keeper` unless the row is alone."""
         prepare_workers(docs.sparkSession)
 
-        @F.arrow_udf("long")
+        @batch_udf("long")
         def fingerprints(texts: pa.Array) -> pa.Array:
             return pa.array([self.fingerprint(text or b"") for text in texts.to_pylist()], "int64")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm.string_kernel import MAX_WORD_BYTES, WORD, KernelMachine, Landmarks, framed
 from weighbridge.llm.training import balanced_sample, confidence, fit_linear_svm
-from weighbridge.llm.workers import prepare_workers
+from weighbridge.llm.workers import batch_udf, prepare_workers
 from weighbridge.operators.joins import first_per_group, join_small, top_per_group
 from weighbridge.storage import materialize, temporary_steps
 
@@ -131,7 +131,7 @@ class ToxicityModel:
         """Each row with the `score` of its `text` and `predicted`, replacing such columns."""
         prepare_workers(docs.sparkSession)
 
-        @F.arrow_udf("double")
+        @batch_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             worst = self._worst_margins(texts)
             scores = confidence(np.tanh(worst) @ self.pooling + self.bias)
@@ -158,7 +158,7 @@ class ToxicityModel:
         """
         prepare_workers(sample.sparkSession)
 
-        @F.arrow_udf("array<float>")
+        @batch_udf("array<float>")
         def worst_margins(texts: pa.Array) -> pa.Array:
             return pa.array(list(self._worst_margins(texts)))
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weighbridge.shipping import ship_package
 from weighbridge.storage import Folder
 
-BYTES_PER_BATCH = 16 * 1024**2
+ArrayFunction = Callable[[pa.Array], pa.Array]
+
+BYTES_PER_BATCH = 8 * 1024**2
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,6 +30,40 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)
 
 
+def batch_udf(return_type: str) -> Callable[[ArrayFunction], Callable[..., Column]]:
+    """Like `arrow_udf`, but the worker gives its memory back when the task ends."""
+
+    def decorate(function: ArrayFunction) -> Callable[..., Column]:
+        def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(function, batches)
+            _release_memory()
+
+        task.__name__ = function.__name__
+        return F.arrow_udf(task, return_type)
+
+    return decorate
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like `mapInArrow`, but the worker gives its memory back when the task ends."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _release_memory() -> None:
+    """Idle workers stay alive, and their allocators would otherwise keep all they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several adjoining runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
