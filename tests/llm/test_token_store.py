@@ -1,4 +1,6 @@
 import itertools
+import random
+import string
 import zlib
 
 import numpy as np
@@ -50,6 +52,17 @@ def test_odd_texts_get_the_ids_of_the_library(name):
         assert encode(pa.array(texts, pa.string())).to_pylist() == library_ids(texts, name)
 
 
+def test_the_shortcuts_agree_with_the_library_on_random_text():
+    draw, anything = random.Random(0), "".join(map(chr, range(0x2200)))
+    alphabets = [anything, anything[:0x250], string.printable, "aAsSéΣİ'.!<|> \u0301"]
+    texts = [
+        " ".join("".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(40))
+        for alphabet in alphabets * 250
+    ]
+    encode = TextEncoder.from_file(tokenizer_path(WORD_TOKENIZER)).start()
+    assert encode(pa.array(texts)).to_pylist() == library_ids(texts)
+
+
 def test_a_table_segments_a_word_once_until_it_is_full():
     asked = []
 

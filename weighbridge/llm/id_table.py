@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from weighbridge.llm.workers import offsets_of
 
-MAX_TABLE_BYTES = 96 * 1024**2
+MAX_TABLE_BYTES = 64 * 1024**2
 
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 4_096

@@ -100,9 +100,13 @@ class _Shortcuts:
 
 
 def _by_word(ids_of_distinct: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    words, words_per_text = _coded_words(texts)
+    return join_by_position(ids_of_distinct(words.dictionary), words.indices, words_per_text)
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, pa.Array]:
     words = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = words.flatten().dictionary_encode()
-    return join_by_position(ids_of_distinct(coded.dictionary), coded.indices, words.value_lengths())
+    return words.flatten().dictionary_encode(), words.value_lengths()
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> list[int]:

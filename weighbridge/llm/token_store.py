@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from weighbridge.llm.planes import BIT_PLANES, BYTE_PLANES, UINT32
 from weighbridge.llm.text_encoder import TextEncoder
 from weighbridge.llm.token_file import TokenFileReader, TokenFileWriter
-from weighbridge.llm.workers import claim_folder, offsets_of, prepare_workers
+from weighbridge.llm.workers import claim_folder, map_batches, offsets_of, prepare_workers
 from weighbridge.storage import Folder
 from weighbridge.task_files import create_file, open_file
 
 IDS_PER_BLOCK = 65_536
-TEXT_BYTES_PER_FILE = 48 * 1024**2
+TEXT_BYTES_PER_FILE = 40 * 1024**2
 
 _IDS_PER_BATCH = 2**20
 
@@ -69,7 +69,7 @@ class TokenStore:
             yield pa.record_batch({"file_no": [file_no], "n_tokens": [writer.n_tokens]})
 
         ordered, n_files = _in_id_order(docs, text_bytes_per_file)
-        files = ordered.mapInArrow(write_file, "file_no long, n_tokens long")
+        files = map_batches(ordered, write_file, "file_no long, n_tokens long")
         # This window holds one row per file.
         start = F.sum("n_tokens").over(Window.orderBy("file_no")) - F.col("n_tokens")
         files.withColumn("start", start).write.parquet((self.folder / "files").path)
@@ -88,7 +88,7 @@ class TokenStore:
             self.folder.manifest()["n_files"], F.col("file_no").cast("int")
         )
         read_files = partial(_read_documents, folder_uri=self.folder.uri())
-        return files.mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
+        return map_batches(files, read_files, "doc_id long, start long, n_tokens long, ids binary")
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """A stretch of the whole sequence, such as one training sample, read in this process."""
