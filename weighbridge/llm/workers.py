@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import signal
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 BYTES_PER_BATCH = 8 * 1024**2
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_IDLE_SECONDS = 0.3
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -31,12 +34,12 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def batch_udf(return_type: str) -> Callable[[ArrayFunction], Callable[..., Column]]:
-    """Like `arrow_udf`, but the worker gives its memory back when the task ends."""
+    """Like `arrow_udf`, but a worker gives its memory back when it falls idle."""
 
     def decorate(function: ArrayFunction) -> Callable[..., Column]:
         def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(function, batches)
-            _release_memory()
+            with _busy():
+                yield from map(function, batches)
 
         task.__name__ = function.__name__
         return F.arrow_udf(task, return_type)
@@ -49,17 +52,29 @@ def map_batches(
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Like `mapInArrow`, but the worker gives its memory back when the task ends."""
+    """Like `mapInArrow`, but a worker gives its memory back when it falls idle."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
-        _release_memory()
+        with _busy():
+            yield from function(batches)
 
     return rows.mapInArrow(task, schema)
 
 
-def _release_memory() -> None:
-    """Idle workers stay alive, and their allocators would otherwise keep all they ever used."""
+@contextmanager
+def _busy() -> Iterator[None]:
+    """Idle workers stay alive, and their allocators would keep all the memory they ever used.
+
+    It is released shortly after a task, unless the next one starts first and can reuse it. Only the
+    thread that used the memory can release it, hence a signal and not a timer thread.
+    """
+    signal.setitimer(signal.ITIMER_REAL, 0)
+    yield
+    signal.signal(signal.SIGALRM, _release_memory)
+    signal.setitimer(signal.ITIMER_REAL, _IDLE_SECONDS)
+
+
+def _release_memory(*signal_details: object) -> None:
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
