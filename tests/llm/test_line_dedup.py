@@ -45,11 +45,18 @@ def test_sites_count_and_occurrences_do_not(spark):
     assert bag(cleaned, *passed_on) == {("mine",) * len(passed_on): 9}
 
 
+def test_the_first_of_many_copies_can_be_spared(spark):
+    rows = [(doc_id, "menu\nstory", None, f"s{doc_id}") for doc_id in range(2, 14)]
+    cleaned = remove_boilerplate(frame(spark, [(1, "menu"), *rows]), spare_first=True)
+    assert bag(cleaned.where("text != ''"), "doc_id", "text") == {(1, "menu"): 1, (2, "story"): 1}
+
+
 def test_a_very_long_text_keeps_its_order(spark):
     own = [f"line {n}" for n in range(60_000)]
     rows = [(1, "\nmenu\n".join(own), None, "a"), (2, "menu", None, "b")]
     cleaned = remove_boilerplate(frame(spark, rows), min_sites=2)
     assert bag(cleaned, "text", "n_removed") == {("\n".join(own), 59_999): 1, ("", 1): 1}
+    assert bag(cleaned.where("text != ''"), "doc_id") == {1: 1}
 
 
 def test_the_threshold_is_exact_although_the_sketches_are_coarse(spark):

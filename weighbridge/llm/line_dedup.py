@@ -19,7 +19,12 @@ _DOUBTFUL_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = 12,
+    *,
+    spare_first: bool = False,
 ) -> DataFrame:
     """`docs` (`doc_id`, `text`, `site`) without the lines found on `min_sites` or more sites.
 
@@ -28,28 +33,32 @@ def remove_boilerplate(
     repeated rows and null ids included, with its `text` cleaned and the counts `n_lines` and
     `n_removed`, which replace any columns of those names. A null text stays null and has no lines;
     a text of nothing but boilerplate becomes empty. All null sites count as one site.
+
+    With `spare_first`, each such line stays in the document with the smallest id among those that
+    have it. Then an article that many sites copy whole is not lost, but survives once.
     """
     with temporary_steps() as keep:
         lines = materialize(line_occurrences(docs, site))
         boilerplate = widespread_lines(lines, min_sites, sketch_bits)
         found = join_small(lines, boilerplate, ["line_hash"], "left_semi")
+        if spare_first:
+            found = materialize(found)
+            owners = found.groupBy("line_hash").agg(F.min("doc").alias("owner"))
+            found = join_small(found, owners, ["line_hash"]).where("doc != owner")
         cuts = keep(found.groupBy("doc").agg(F.collect_set("line_no").alias("cut")))
 
     # Only the line numbers are held in memory for this join; the texts stream past them unsorted.
     wrapped = docs.select(_identity().alias("doc"), F.struct("*").alias("row"))
     joined = wrapped.join(cuts.hint("shuffle_hash"), "doc", "left")
-    split = joined.withColumn("lines", F.split("row.text", "\n"))
-
-    lines, cut = F.col("lines"), F.col("cut")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-    rejoined = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+    text, cut = F.col("row.text"), F.col("cut")
+    n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     cleaned = (
         F.col("row")
-        .withField("text", F.when(cut.isNull(), F.col("row.text")).otherwise(rejoined))
-        .withField("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
-        .withField("n_removed", F.coalesce(F.array_size(cut), F.lit(0)))
+        .withField("text", F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)))
+        .withField("n_lines", F.zeroifnull(n_breaks + 1))
+        .withField("n_removed", F.zeroifnull(F.array_size(cut)))
     )
-    return split.select(cleaned.alias("row")).select("row.*")
+    return joined.select(cleaned.alias("row")).select("row.*")
 
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
@@ -83,6 +92,15 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     return possible.where(is_certain).unionByName(confirmed).select("line_hash")
 
 
+def _without_lines(text: Column, line_nos: Column) -> Column:
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
+        return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+
+    # Bound to a lambda variable, the text is split once, and not again for each line that stays.
+    return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
+
+
 def _identity() -> Column:
     """What ties line numbers to their text, even if ids are null or used twice."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
