@@ -16,6 +16,7 @@ from weighbridge.llm.mixing import WORD
 from weighbridge.llm.pieces import PieceTokenizer
 from weighbridge.llm.queries import MIX_BUDGET, PIECE_MODEL, plan_training_mix, tokenizer_path
 from weighbridge.llm.simhash import SimHash
+from weighbridge.operators.columns import where_computed
 from weighbridge.sources.tables import read_table
 from weighbridge.storage import release, temporary_steps
 
@@ -34,16 +35,18 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else.
 
-    Texts that were null or blank before stay as they are, and so do repeated rows.
+    Each line stays in its first document, so one of many copies survives. Texts that were null or
+    blank before stay as they are, and so do repeated rows.
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest))
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest), spare_first=True)
     text, is_untouched = F.col("text"), F.col("n_removed") == 0
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         n_chars = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length(text))
         row = row.withField("n_chars", n_chars)
-    return cleaned.where(is_untouched | text.rlike(WORD)).select(row.alias("row")).select("row.*")
+    kept = where_computed(cleaned, is_untouched | text.rlike(WORD))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
