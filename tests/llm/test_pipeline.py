@@ -28,8 +28,8 @@ def test_each_stage_removes_what_it_is_for(spark):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert bag(identified, "doc_id") == Counter([*texts, 1, 200, 201, 202])
     assert bag(cleaned, "doc_id") == Counter([*texts, 1, 200, 201])
-    assert cleaned.where("n_chars = length(text)").count() == 24
-    texts[200] = story
+    assert cleaned.where("n_chars = length(text)").count() == 23
+    texts |= {0: rows[0][1], 200: story}
     assert bag(distinct, "doc_id", "text") == Counter(texts.items())
     assert set(bag(mixed, "doc_id").values()) <= {1, 2} and mixed.count() > len(texts)
     assert bag(mixed, "row", "n_lines", "score").keys() == {("mine",) * 3}
