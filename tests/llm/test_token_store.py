@@ -11,7 +11,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, frame, prose, write_tables
-from tests.support import bag, dicts
+from tests.support import bag, dicts, rows_shuffled_by
 from weighbridge.llm import queries
 from weighbridge.llm.id_table import IdTable, unpack_ids
 from weighbridge.llm.planes import BIT_PLANES, BYTE_PLANES
@@ -71,10 +71,10 @@ def test_a_table_segments_a_word_once_until_it_is_full():
         return [[70_000 * byte for byte in word] for word in words]
 
     table = IdTable(segment, 10**6, max_bytes=400)
-    for words in ([b"\1", b""], [b"\2\3", b"\1"], [b"\1"]):
+    for words in ([b"\1", b""], [b"\2\3", b"\1"], [b"\1", b"\2\3"]):
         ids = unpack_ids(table.look_up(words), 10**6).to_pylist()
         assert ids == [[70_000 * byte for byte in word] for word in words]
-    assert asked == [b"\1", b"", b"\2\3", b"\1"]
+    assert asked == [b"\1", b"", b"\2\3", b"\2\3"]
 
 
 @pytest.mark.parametrize("plane_bits", [BIT_PLANES, BYTE_PLANES])
@@ -112,6 +112,16 @@ def test_odd_rows_are_stored_in_order_across_many_files(spark, folder):
         store.write(frame(spark, rows), encoder, 7)
 
 
+def test_a_table_that_lies_in_ranges_of_ids_is_not_shuffled(spark, folder):
+    falling = spark.range(999, -1, -1, 10).selectExpr("id AS doc_id", "string(id) AS text")
+    encoder = TextEncoder.from_file(tokenizer_path(WORD_TOKENIZER))
+    in_place, shuffled = TokenStore(folder / "in_place"), TokenStore(folder / "shuffled")
+    assert rows_shuffled_by(spark, lambda: in_place.write(falling, encoder, 1)) < 50
+    shuffled.write(falling.repartition(10), encoder, 1)
+    assert bag(in_place.read()) == bag(shuffled.read())
+    assert in_place.ids(0, 4_000).tolist() == shuffled.ids(0, 4_000).tolist()
+
+
 def test_an_empty_table_gives_an_empty_store_and_an_unwritten_one_none(spark, tmp_path, folder):
     assert not bag(queries.token_planes(spark, write_tables(tmp_path)))
     with pytest.raises(FileNotFoundError):

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Collection
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 
 from weighbridge.llm.workers import offsets_of
 
-MAX_TABLE_BYTES = 64 * 1024**2
+MAX_TABLE_BYTES = 128 * 1024**2
 
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 4_096
 
 
 class IdTable:
-    """It starts anew once it holds `max_bytes`, which costs time and never changes an answer."""
+    """Beyond `max_bytes` it forgets the half of its words that came last, as those are the rarest.
+
+    Forgetting costs time and never changes an answer.
+    """
 
     def __init__(
         self,
@@ -32,14 +35,15 @@ class IdTable:
 
     def look_up(self, words: list[bytes]) -> bytes:
         """The ids of these distinct words, packed for `unpack_ids`."""
-        if self._n_bytes > self._max_bytes:
-            self._packed_ids, self._n_bytes = {}, 0
+        while self._n_bytes > self._max_bytes:
+            self._packed_ids = dict(islice(self._packed_ids.items(), len(self._packed_ids) // 2))
+            self._n_bytes = _footprint(self._packed_ids, self._packed_ids.values())
         unseen = [word for word in words if word not in self._packed_ids]
         for start in range(0, len(unseen), _WORDS_PER_CALL):
             some = unseen[start : start + _WORDS_PER_CALL]
             packed = self._pack(self._segment(some))
             self._packed_ids.update(zip(some, packed))
-            self._n_bytes += sum(map(len, chain(some, packed))) + _BYTES_PER_ENTRY * len(some)
+            self._n_bytes += _footprint(some, packed)
         return b"".join(map(self._packed_ids.__getitem__, words))
 
     def _pack(self, id_lists: list[list[int]]) -> list[bytes]:
@@ -52,6 +56,10 @@ class IdTable:
         return [content[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
+def _footprint(words: Collection[bytes], packed: Collection[bytes]) -> int:
+    return sum(map(len, chain(words, packed))) + _BYTES_PER_ENTRY * len(words)
+
+
 def as_bytes(words: pa.Array) -> list[bytes]:
     """Ten times as fast as `to_pylist`."""
     return words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()

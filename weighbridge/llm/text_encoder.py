@@ -25,7 +25,7 @@ _SIGNS = string.punctuation.replace("'", "")
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`; none for a null text.
 
-    If the tokenizer splits at white space and drops it, a task segments each distinct word once.
+    If the tokenizer splits at white space and drops it, the ids of each word are remembered.
     Any other tokenizer is given the whole texts. Nothing is truncated or padded.
     """
 
@@ -37,7 +37,7 @@ class TextEncoder:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def start(self) -> Callable[[pa.Array], pa.ListArray]:
-        """The function from texts to lists of ids that one task uses."""
+        """The function from texts to lists of ids that one worker uses."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -11,13 +11,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weighbridge.llm.planes import BIT_PLANES, BYTE_PLANES, UINT32
 from weighbridge.llm.text_encoder import TextEncoder
 from weighbridge.llm.token_file import TokenFileReader, TokenFileWriter
-from weighbridge.llm.workers import claim_folder, map_batches, offsets_of, prepare_workers
+from weighbridge.llm.workers import (
+    claim_folder,
+    map_batches,
+    offsets_of,
+    prepare_workers,
+    shared_by_tasks,
+)
 from weighbridge.storage import Folder
 from weighbridge.task_files import create_file, open_file
 
@@ -25,6 +31,7 @@ IDS_PER_BLOCK = 65_536
 TEXT_BYTES_PER_FILE = 40 * 1024**2
 
 _IDS_PER_BATCH = 2**20
+_WRITTEN_FILES = "file_no long, n_tokens long, lowest long, highest long"
 
 
 @dataclass(frozen=True)
@@ -57,7 +64,8 @@ class TokenStore:
             first = next(batches, None)
             if first is None:
                 return
-            encode, file_no = encoder.start(), TaskContext.get().partitionId()
+            encode = shared_by_tasks(encoder, encoder.start)
+            file_no = TaskContext.get().partitionId()
             with create_file(_file_uri(folder_uri, file_no)) as file:
                 writer = TokenFileWriter(file, ids_per_block, plane_bits)
                 for batch in itertools.chain([first], batches):
@@ -66,13 +74,15 @@ class TokenStore:
                     ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
                     writer.append(batch["doc_id"], lengths + 1, ids.view(UINT32))
                 writer.finish()
-            yield pa.record_batch({"file_no": [file_no], "n_tokens": [writer.n_tokens]})
-
-        ordered, n_files = _in_id_order(docs, text_bytes_per_file)
-        files = map_batches(ordered, write_file, "file_no long, n_tokens long")
-        # This window holds one row per file.
-        start = F.sum("n_tokens").over(Window.orderBy("file_no")) - F.col("n_tokens")
-        files.withColumn("start", start).write.parquet((self.folder / "files").path)
+            ends = {"lowest": first["doc_id"][:1], "highest": batch["doc_id"][-1:]}
+            yield pa.record_batch({"file_no": [file_no], "n_tokens": [writer.n_tokens], **ends})
+
+        ordered, n_files = _in_id_ranges(docs, text_bytes_per_file)
+        files = map_batches(ordered, write_file, _WRITTEN_FILES)
+        start = F.sum("n_tokens").over(_in_range_order()) - F.col("n_tokens")
+        moved = F.raise_error("The documents moved between two reads of them.")
+        checked = F.when(_overlaps_last_range(), moved).otherwise(start).alias("start")
+        files.select("file_no", "n_tokens", checked).write.parquet((self.folder / "files").path)
         self.folder.mark_finished(n_files=n_files, end_id=end_id)
 
     def files(self) -> DataFrame:
@@ -94,7 +104,7 @@ class TokenStore:
         """A stretch of the whole sequence, such as one training sample, read in this process."""
         is_touched = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
         parts = [np.empty(0, UINT32)]
-        for file_no, n_tokens, first in sorted(self.files().where(is_touched).collect()):
+        for file_no, n_tokens, first in self.files().where(is_touched).sort("start").collect():
             with open_file(_file_uri(self.folder.uri(), file_no)) as file:
                 within = max(start - first, 0), min(stop - first, n_tokens)
                 parts.append(TokenFileReader(file).ids(*within))
@@ -105,21 +115,42 @@ def _file_uri(folder_uri: str, file_no: int) -> str:
     return f"{folder_uri}/{file_no:08d}.planes"
 
 
-def _in_id_order(docs: DataFrame, text_bytes_per_file: int) -> tuple[DataFrame, int]:
-    """The texts in sorted ranges, and the number of those.
+def _in_id_ranges(docs: DataFrame, text_bytes_per_file: int) -> tuple[DataFrame, int]:
+    """The texts in sorted partitions whose ranges of ids do not overlap, and the number of those.
 
-    Spark runs a plan twice to find its ranges, so the texts are ordered before they are encoded.
+    A table that is stored that way is not shuffled. Any other is ordered before it is encoded,
+    because Spark runs a plan twice to find its ranges.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    n_bytes = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
+    file_no = F.spark_partition_id().alias("file_no")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", file_no)
+    partitions = rows.groupBy("file_no").agg(
+        F.min("doc_id").alias("lowest"),
+        F.max("doc_id").alias("highest"),
+        F.bool_and(F.col("doc_id").isNotNull()).alias("all_named"),
+        F.sum(F.zeroifnull(F.octet_length("text")) + 16).alias("n_bytes"),
+    )
+    follows = F.coalesce(F.lag("highest").over(_in_range_order()) < F.col("lowest"), F.lit(True))
+    n_partitions, n_bytes, is_in_ranges = (
+        partitions.withColumn("fits", follows & F.col("all_named"))
+        .agg(F.count("*"), F.zeroifnull(F.sum("n_bytes")), F.bool_and("fits"))
+        .first()
+    )
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_files = max(math.ceil(n_bytes / text_bytes_per_file), cores)
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    # Equal rows may part ways, so that even a flood of them is spread over several files.
-    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(
-        n_files, *order, "origin"
-    )
-    return ranges.sortWithinPartitions(*order), n_files
+    if not is_in_ranges or n_partitions < cores:
+        n_partitions = max(math.ceil(n_bytes / text_bytes_per_file), cores)
+        # Equal rows may part ways, so that even a flood of them is spread over several files.
+        rows = rows.repartitionByRange(n_partitions, *order, "file_no")
+    return rows.sortWithinPartitions(*order), n_partitions
+
+
+def _in_range_order() -> WindowSpec:
+    """A window over one row per file."""
+    return Window.orderBy(F.asc_nulls_last("lowest"), "file_no")
+
+
+def _overlaps_last_range() -> Column:
+    return F.lag("highest").over(_in_range_order()) > F.col("lowest")
 
 
 def _read_documents(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import signal
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from pyspark.sql.types import StructType
 from weighbridge.shipping import ship_package
 from weighbridge.storage import Folder
 
+T = TypeVar("T")
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 BYTES_PER_BATCH = 8 * 1024**2
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IDLE_SECONDS = 0.3
+_SHARED: dict[Hashable, Any] = {}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -61,6 +64,13 @@ def map_batches(
     return rows.mapInArrow(task, schema)
 
 
+def shared_by_tasks(key: Hashable, make: Callable[[], T]) -> T:
+    """`make()`, which the tasks of one worker pass on to each other until the worker falls idle."""
+    if key not in _SHARED:
+        _SHARED[key] = make()
+    return _SHARED[key]
+
+
 @contextmanager
 def _busy() -> Iterator[None]:
     """Idle workers stay alive, and their allocators would keep all the memory they ever used.
@@ -75,6 +85,7 @@ def _busy() -> Iterator[None]:
 
 
 def _release_memory(*signal_details: object) -> None:
+    _SHARED.clear()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
