@@ -33,7 +33,13 @@ from sentencepiece import SentencePieceProcessor
 
 from weighbridge.llm.id_table import IdTable, as_bytes, join_by_position, unpack_ids
 from weighbridge.llm.planes import compress_planes, decompress_planes
-from weighbridge.llm.workers import batch_udf, map_batches, offsets_of, prepare_workers
+from weighbridge.llm.workers import (
+    batch_udf,
+    map_batches,
+    offsets_of,
+    prepare_workers,
+    shared_by_tasks,
+)
 from weighbridge.storage import scratch_folder
 from weighbridge.task_files import create_file, open_file
 
@@ -54,7 +60,6 @@ _LAYOUT = pa.schema(
 )
 # A packet holds chunks on its way to the table, and their ids on its way back.
 _PACKETS = "batch string, partition int, packet binary"
-_ENCODED = "doc_id long, ids array<int>"
 _TEXTS_PER_STEP = 256
 
 
@@ -75,31 +80,37 @@ class PieceTokenizer:
         return tokenizer
 
     def encode(
-        self, docs: DataFrame, add_end_id: bool = True, n_partitions: int | None = None
+        self,
+        docs: DataFrame,
+        add_end_id: bool = True,
+        n_partitions: int | None = None,
+        *,
+        and_decode: bool = False,
     ) -> DataFrame:
         """`doc_id` and `ids` for each row of `docs` (`doc_id`, `text`).
 
         A null text is encoded as an empty one. Repeated rows and null ids come back as they are,
         other columns are ignored, and an empty table gives no rows. The table of chunks has
-        `n_partitions`, by default as many as a shuffle.
+        `n_partitions`, by default as many as a shuffle. `and_decode` gives the same as `decode` of
+        the result, but needs one Python worker per task instead of two.
         """
-        spark, processor = docs.sparkSession, self._processor()
+        spark = docs.sparkSession
         prepare_workers(spark)
         n_partitions = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         layouts = scratch_folder(spark, "layouts").uri()
+        join = partial(self._join, layouts, add_end_id, and_decode)
+        schema = "doc_id long, ids array<int>" + (", decoded string" if and_decode else "")
         # The sort makes a task that is run again cut the same batches.
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        encoded = (
+        return (
             texts.sortWithinPartitions("doc_id", "text")
             .transform(map_batches, partial(self._ask, layouts, n_partitions), _PACKETS)
             .repartitionById(n_partitions, "partition")
             .transform(map_batches, self._answer, _PACKETS)
             .repartition(4 * n_partitions, "batch")
             .sortWithinPartitions("batch", "partition")
-            .transform(map_batches, partial(_join, layouts, processor.vocab_size()), _ENCODED)
+            .transform(map_batches, join, schema)
         )
-        end = F.lit([processor.eos_id()] if add_end_id else []).cast("array<int>")
-        return encoded.withColumn("ids", F.concat("ids", end))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Each row with the text of its `ids` as `decoded`, which replaces a column of that name.
@@ -111,16 +122,7 @@ class PieceTokenizer:
 
         @batch_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            offsets = offsets_of(lists.value_lengths().fill_null(0))
-            unknown = np.flatnonzero((ids < 0) | (ids >= processor.vocab_size()))
-            is_valid = np.array(lists.is_valid())
-            is_valid[offsets.searchsorted(unknown, "right") - 1] = False
-            texts = (
-                (processor.decode(ids[start:stop].tolist()) or "").encode() if valid else None
-                for valid, start, stop in zip(is_valid, offsets, offsets[1:])
-            )
-            return pa.array(texts, pa.string())
+            return _decode(processor, lists)
 
         return rows.withColumn("decoded", decoded("ids"))
 
@@ -155,6 +157,16 @@ class PieceTokenizer:
             place = batch.schema.get_field_index("packet")
             yield batch.set_column(place, "packet", pa.array(answers, pa.binary()))
 
+    def _join(
+        self, layouts: str, add_end_id: bool, and_decode: bool, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        processor = shared_by_tasks(self, self._processor)
+        for doc_ids, ids in _joined_ids(layouts, processor.vocab_size(), batches):
+            if add_end_id:
+                ids = _with_end(ids, processor.eos_id())
+            decoded = {"decoded": _decode(processor, ids)} if and_decode else {}
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, **decoded})
+
 
 def ids_digest(ids: Column) -> Column:
     """The SHA-256 of the decimal ids with one space between them, in hexadecimal."""
@@ -204,7 +216,9 @@ def _distinct_chunks(
     return chunks.value_lengths().to_numpy(), coded.indices.to_numpy(), distinct
 
 
-def _join(layouts: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined_ids(
+    layouts: str, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     decompress = zstandard.ZstdDecompressor().decompress
     rows = (row for batch in batches for row in batch.to_pylist())
     for name, answers in itertools.groupby(rows, key=lambda answer: answer["batch"]):
@@ -224,5 +238,23 @@ def _join(layouts: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             words = slice(offsets[first], offsets[first + len(n_chunks)])
             places = starts[packet_nos[words]] + positions[words]
             doc_ids = pa.array(layout["doc_ids"][texts], pa.int64())
-            ids = join_by_position(ids_of_chunks, places, n_chunks)
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
+            yield doc_ids, join_by_position(ids_of_chunks, places, n_chunks)
+
+
+def _with_end(lists: pa.ListArray, end_id: int) -> pa.ListArray:
+    lengths = lists.value_lengths().to_numpy()
+    ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
+    return pa.ListArray.from_arrays(offsets_of(lengths + 1), ids)
+
+
+def _decode(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    offsets = offsets_of(lists.value_lengths().fill_null(0))
+    unknown = np.flatnonzero((ids < 0) | (ids >= processor.vocab_size()))
+    is_valid = np.array(lists.is_valid())
+    is_valid[offsets.searchsorted(unknown, "right") - 1] = False
+    texts = (
+        (processor.decode(ids[start:stop].tolist()) or "").encode() if valid else None
+        for valid, start, stop in zip(is_valid, offsets, offsets[1:])
+    )
+    return pa.array(texts, pa.string())

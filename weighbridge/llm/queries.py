@@ -112,8 +112,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_coding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     tokenizer = PieceTokenizer.from_file(tokenizer_path(PIECE_MODEL))
-    encoded = tokenizer.encode(read_table(spark, data_dir, "documents", spread=True))
-    return tokenizer.decode(encoded).select(
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    return tokenizer.encode(docs, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_digest(F.col("ids")).alias("ids_sha256"),
