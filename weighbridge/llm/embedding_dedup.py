@@ -6,6 +6,7 @@ block is range-joined on its own, over a grid and then by a sweep, and the pairs
 admits are verified on the whole vectors. A pair belongs to the first block that admits it. Thus
 the union needs no shuffle, and tasks report link counts and spanning trees instead of pairs.
 
+A label with only a few tiles of vectors needs no grid, so its vectors are sent once for all blocks.
 The lower the threshold, the less the grid excludes. At 0.93 the work within one label still grows
 almost with its square, although no task ever gets more than two tiles of it.
 """
@@ -38,7 +39,8 @@ VECTORS_PER_TILE = 8_192
 # Rotated coordinates are whole numbers at this scale, so every machine reckons the same distances.
 _SCALE = 2**16
 _VECTORS_PER_CELL = 512
-_MAX_GRID_AXES = 6
+_MIN_TILES_FOR_GRID, _MAX_GRID_AXES = 4, 6
+_ALL_BLOCKS = -1
 _PROBES_PER_STRIP = 128
 
 
@@ -105,8 +107,9 @@ def _tiles(classes: DataFrame, subspaces: _Subspaces, vectors_per_tile: int) ->
     space, cell = ["label", "length"], ["label", "length", "block", "cell"]
     points = classes.withColumn("length", F.size("embedding"))
     # Each further axis of the grid divides the vectors among about four times as many cells.
-    n_axes = F.floor(F.log(4.0, F.count("*") / _VECTORS_PER_CELL)).alias("n_axes")
-    points = join_small(points, points.groupBy(*space).agg(n_axes), space)
+    useful = F.greatest(F.floor(F.log(4.0, F.count("*") / _VECTORS_PER_CELL)), F.lit(1))
+    n_axes = F.when(F.count("*") >= _MIN_TILES_FOR_GRID * vectors_per_tile, useful).otherwise(0)
+    points = join_small(points, points.groupBy(*space).agg(n_axes.alias("n_axes")), space)
     schema = with_leading(points.schema, block=IntegerType(), cell=LongType(), home=BooleanType())
     placed = points.mapInArrow(subspaces.place, schema)
     sizes = placed.groupBy(*cell).agg(
@@ -155,23 +158,36 @@ class _Subspaces:
             shapes = np.stack([batch["length"], batch["n_axes"]], axis=1)
             for length, n_axes in np.unique(shapes, axis=0).tolist():
                 rows = batch.filter((shapes == (length, n_axes)).all(axis=1))
-                axes = slice(min(max(n_axes, 1), _MAX_GRID_AXES))
-                for block, points in enumerate(self.blocks(_units(_matrix(rows)))):
-                    for home, chosen, cells in _grid(points[:, axes], self.budget(length), length):
-                        place = np.full(len(cells), block, np.int32), cells, chosen[chosen] & home
-                        names = ["block", "cell", "home", *rows.schema.names]
-                        yield pa.record_batch([*place, *rows.filter(chosen).columns], names)
+                names = ["block", "cell", "home", *rows.schema.names]
+                for block, home, chosen, cells in self._places(rows, length, n_axes):
+                    place = np.full(len(cells), block, np.int32), cells, np.full(len(cells), home)
+                    yield pa.record_batch([*place, *rows.filter(chosen).columns], names)
+
+    def _places(
+        self, rows: pa.RecordBatch, length: int, n_axes: int
+    ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+        if not n_axes:
+            yield _ALL_BLOCKS, True, np.ones(len(rows), bool), np.zeros(len(rows), np.int64)
+            return
+        axes = slice(min(n_axes, _MAX_GRID_AXES))
+        for block, points in enumerate(self.blocks(_units(_matrix(rows)))):
+            for place in _grid(points[:, axes], self.budget(length), length):
+                yield block, *place
 
     def join(self, tile: pa.Table) -> pa.Table:
         """For each vector with links in this task: their number, and the root of its tree."""
         node, copies, home = (tile[name].to_numpy() for name in ("node", "copies", "home"))
-        vectors, block = _matrix(tile), tile["block"][0].as_py()
+        vectors, own = _matrix(tile), tile["block"][0].as_py()
         blocks, budget = self.blocks(_units(vectors)), self.budget(vectors.shape[1])
         squares = (vectors * vectors).sum(axis=1)
         n_links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-        sides = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_probe", "is_resident"))
-
-        for left, right, pairs in _range_join(blocks[block], *sides, budget):
+        sides = [np.flatnonzero(tile[side].to_numpy()) for side in ("is_probe", "is_resident")]
+        candidates = (
+            (block, *found)
+            for block in (range(len(blocks)) if own == _ALL_BLOCKS else [own])
+            for found in _range_join(blocks[block], *sides, budget)
+        )
+        for block, left, right, pairs in candidates:
             # Two vectors of one cell meet twice, each as the other's probe.
             pairs &= ~home[left, None] | (node[left, None] < node[right])
             products = vectors[left] @ vectors[right].T
