@@ -57,8 +57,10 @@ class RecordedService:
 
     def fetch(self, cells: DataFrame, earlier_passes: int = 0) -> DataFrame:
         used = earlier_passes * self.max_tries
-        # Bodies are large, so those of cells that nobody asks for are dropped before the shuffle.
-        responses = prefilter(self.responses, cells.select(*CELL_COLUMNS))
+        responses = self.responses
+        if earlier_passes:
+            # Few cells are asked again, so the bodies of all others are dropped before the shuffle.
+            responses = prefilter(responses, cells.select(*CELL_COLUMNS))
         tries = (
             top_per_group(responses, CELL_COLUMNS, ["response_id"], used + self.max_tries)
             .withColumn("try_no", F.col("rank_no") - used)
