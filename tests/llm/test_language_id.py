@@ -39,6 +39,14 @@ def test_relatives_are_told_apart_within_their_family(spark, model):
     assert bag(predicted, "lang", "lang_pred") == {(lang, lang): 30 for lang in SYLLABLES}
 
 
+def test_a_language_with_few_texts_in_many_copies_is_learned(spark):
+    greek = [(n, prose(n, 40, SYLLABLES["el"]), "el") for n in range(3)]
+    danish = [(n, prose(n, 40, SYLLABLES["da"]), "da") for n in range(20)]
+    docs = frame(spark, greek * 3_000 + danish)
+    predicted = LanguageIdentifier.fit(docs, max_rows=20).predict(docs)
+    assert bag(predicted, "lang", "lang_pred") == {("el", "el"): 9_000, ("da", "da"): 20}
+
+
 def test_the_whole_of_a_very_long_text_counts(spark, model):
     text = prose(0, 5, SYLLABLES["da"]) * 2_000 + prose(0, 100_000, SYLLABLES["pt"])
     assert bag(model.predict(frame(spark, [(1, text, "da")])), "lang_pred") == {"pt": 1}

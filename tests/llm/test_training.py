@@ -20,6 +20,17 @@ def test_a_sample_is_bounded_and_keeps_rare_classes_whole(spark):
         balanced_sample(rows, "id", "label", 1)
 
 
+def test_copies_and_nulls_crowd_nothing_out_of_a_sample(spark):
+    ids = spark.range(60_000)
+    copied = ids.selectExpr("id % 3 AS id", "'copied' AS label")
+    flooded = ids.selectExpr("least(id, 500)", "'flooded'")
+    sparse = ids.selectExpr("CASE WHEN id < 7 THEN id END", "'sparse'")
+    rows = copied.union(flooded).union(sparse)
+    sample = balanced_sample(rows, "id", "label", 150)
+    assert bag(sample, "label") == {"copied": 3, "flooded": 50, "sparse": 7}
+    assert bag(sample) == bag(balanced_sample(rows.distinct(), "id", "label", 150))
+
+
 def test_the_machine_minimises_its_loss():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(300, 5))

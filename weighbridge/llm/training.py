@@ -19,17 +19,18 @@ def fold(n_folds: int) -> Column:
 def balanced_sample(rows: DataFrame, item: str, label: str, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct pairs of `item` and `label`, with equal room for every label.
 
-    The pairs are chosen by hash, so a rerun draws the same ones. Those with a null are left out.
+    The pairs are chosen by hash, so a rerun draws the same ones, however often each is repeated.
+    Those with a null are left out.
     """
-    labelled = rows.select(item, label).where(F.col(label).isNotNull())
-    classes = Measured.of(labelled.groupBy(label).count())
+    labelled = rows.select(item, label).dropna()
+    classes = Measured.of(labelled.groupBy(label).agg(F.approx_count_distinct(item).alias("count")))
     if classes.n_rows > max_rows:
         raise ValueError(f"{max_rows} rows cannot cover {classes.n_rows} values of {label}.")
     quota = max_rows // max(classes.n_rows, 1)
     lot = F.pmod(F.xxhash64(item), F.lit(2**48)) / 2**48
     # Only a little more than the quota is shuffled, however large a class is.
     drawn = classes.join_to(labelled, [label]).where(lot < (1.25 * quota + 30) / F.col("count"))
-    distinct = drawn.select(item, label).dropna().distinct()
+    distinct = drawn.select(item, label).distinct()
     return top_per_group(distinct, [label], [lot, item], quota).select(item, label)
 
 
