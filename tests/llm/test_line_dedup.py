@@ -51,6 +51,12 @@ def test_the_first_of_many_copies_can_be_spared(spark):
     assert bag(cleaned.where("text != ''"), "doc_id", "text") == {(1, "menu"): 1, (2, "story"): 1}
 
 
+def test_a_null_id_is_spared_a_line_only_if_no_other_document_has_it(spark):
+    rows = [(None, "story\nmenu", None, "a"), (None, "story\nmenu", None, "b"), (7, "story")]
+    cleaned = remove_boilerplate(frame(spark, rows), min_sites=2, spare_first=True)
+    assert bag(cleaned, "doc_id", "text") == {(None, "menu"): 2, (7, "story"): 1}
+
+
 def test_a_very_long_text_keeps_its_order(spark):
     own = [f"line {n}" for n in range(60_000)]
     rows = [(1, "\nmenu\n".join(own), None, "a"), (2, "menu", None, "b")]

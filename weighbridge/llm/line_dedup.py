@@ -35,7 +35,7 @@ def remove_boilerplate(
     a text of nothing but boilerplate becomes empty. All null sites count as one site.
 
     With `spare_first`, each such line stays in the document with the smallest id among those that
-    have it. Then an article that many sites copy whole is not lost, but survives once.
+    have it; null ids come last. Then an article that many sites copy whole survives once.
     """
     with temporary_steps() as keep:
         lines = materialize(line_occurrences(docs, site))
@@ -43,7 +43,8 @@ def remove_boilerplate(
         found = join_small(lines, boilerplate, ["line_hash"], "left_semi")
         if spare_first:
             found = materialize(found)
-            owners = found.groupBy("line_hash").agg(F.min("doc").alias("owner"))
+            seniority = F.struct(F.col("doc.doc_id").isNull(), "doc")
+            owners = found.groupBy("line_hash").agg(F.min(seniority)["doc"].alias("owner"))
             found = join_small(found, owners, ["line_hash"]).where("doc != owner")
         cuts = keep(found.groupBy("doc").agg(F.collect_set("line_no").alias("cut")))
 
