@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from weighbridge.functions.json_text import encode_object
 from weighbridge.schema import RAW_SCHEMA, with_leading
+from weighbridge.sources.lines import lines_writer
 from weighbridge.sources.stage import UnfinishedError
 from weighbridge.storage import Folder, unique_name
 
@@ -22,7 +23,7 @@ def as_json_lines(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawSnapshot:
-    """JSON Lines in `<folder>/records/pass_no=<n>`, and a manifest that is written after them.
+    """Gzipped JSON Lines in `<folder>/records/pass_no=<n>`, and a manifest written after them.
 
     The first pass is the extract; later passes add the records of cells that had failed. Lines are
     stored as text, so keys that no schema knows yet are kept. The manifest says which request the
@@ -53,8 +54,7 @@ class RawSnapshot:
         """Make `lines`, with the column `record_json`, the whole snapshot."""
         self.folder.mark_unfinished()
         (
-            lines.select("record_json", F.lit(1).alias("pass_no"))
-            .write.mode("overwrite")
+            lines_writer(lines.select("record_json", F.lit(1).alias("pass_no")))
             .option("partitionOverwriteMode", "static")
             .partitionBy("pass_no")
             .text(self.records_path)
@@ -65,7 +65,7 @@ class RawSnapshot:
     def add_pass(self, lines: DataFrame) -> None:
         """Add `lines` to a finished snapshot. If interrupted, the snapshot stays as it was."""
         pass_no = self.n_passes + 1
-        lines.select("record_json").write.mode("overwrite").text(self._pass_folder(pass_no).path)
+        lines_writer(lines.select("record_json")).text(self._pass_folder(pass_no).path)
         self._finish(self._manifest()["request"], n_passes=pass_no)
 
     def read(self, schema: StructType = RAW_SCHEMA) -> DataFrame:
