@@ -56,3 +56,12 @@ def test_every_pass_of_a_snapshot_is_stored_in_short_compressed_files(spark, fol
     snapshot.add_pass(as_json_lines(records))
     assert list(map(len, compressed_records(snapshot.read()))) == [500] * 8
     assert bag(snapshot.read()) == bag(records.union(records))
+
+
+def test_even_files_hold_no_more_bytes_than_a_task_can_sort(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "SORTED_BYTES_PER_TASK", 50_000)
+    rows = spark.range(0, 1_003, 1, 37).withColumn("text", F.lit("x" * 984))
+    layout.write_even_sorted(rows, folder / "rows", ["id"])
+    files = [pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("rows/*.parquet")]
+    assert len(files) == 21 and set(map(len, files)) == {47, 48}
+    assert all(ids == sorted(ids) for ids in files) and sorted(sum(files, [])) == list(range(1_003))

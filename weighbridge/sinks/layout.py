@@ -8,12 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.storage import Folder
+from weighbridge.operators.joins import Measured
+from weighbridge.operators.places import numbered, with_places
+from weighbridge.storage import Folder, temporary_steps
 
 ROWS_PER_FILE = 2_000_000
+SORTED_BYTES_PER_TASK = 256 * 1024**2
 
 _SMALLEST_SPLIT_TABLE = 100
 _SMALLEST_USEFUL_FILE = 1_000
+_NUMBER = "_layout_number"
 
 
 def file_count(n_rows: int, cores: int, rows_per_file: int = ROWS_PER_FILE) -> int:
@@ -28,16 +32,25 @@ def write_even_sorted(
 ) -> None:
     """Overwrite `folder` with evenly filled files, each in `sort_by` order, nulls first.
 
-    Rows are dealt out in turn rather than by a key, so no skew in the data reaches the files.
+    Rows are stored, numbered and cut into equal stretches, so no skew in the data reaches the
+    files, and a repeated task sends each row to the same file. There are enough files for each to
+    be sorted in memory.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    (
-        rows.repartition(file_count(rows.count(), cores, rows_per_file))
-        .sortWithinPartitions(*sort_by)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 0)
-        .parquet(folder.path)
-    )
+    with temporary_steps():
+        stored = Measured.of(rows)
+        n_sorts = min(stored.n_rows, math.ceil(stored.n_bytes / SORTED_BYTES_PER_TASK))
+        n_files = max(file_count(stored.n_rows, cores, rows_per_file), n_sorts)
+        file_no = F.expr(f"{_NUMBER} * {n_files} div {max(stored.n_rows, 1)}").cast("int")
+        (
+            numbered(with_places(stored.rows), _NUMBER)
+            .repartitionById(n_files, file_no)
+            .drop(_NUMBER)
+            .sortWithinPartitions(*sort_by)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", 0)
+            .parquet(folder.path)
+        )
 
 
 def with_positions(stored: DataFrame) -> DataFrame:
