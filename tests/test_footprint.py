@@ -65,3 +65,19 @@ def test_even_files_hold_no_more_bytes_than_a_task_can_sort(spark, folder, tmp_p
     files = [pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("rows/*.parquet")]
     assert len(files) == 21 and set(map(len, files)) == {47, 48}
     assert all(ids == sorted(ids) for ids in files) and sorted(sum(files, [])) == list(range(1_003))
+
+
+@pytest.fixture
+def short_runs(monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_RUN", 500)
+    monkeypatch.setattr(storage, "STORED_BYTES_PER_RUN", 20_000)
+
+
+def assert_sorted_in_short_runs(paths):
+    years = [pq.read_table(path)["year"].to_pylist() for path in paths]
+    assert [len(of_file) for of_file in years if of_file] == [500] * 4
+    assert all(of_file == sorted(of_file) for of_file in years)
+
+
+def test_a_target_sorts_a_large_partition_in_runs(spark, specs_dir, short_runs):
+    assert_sorted_in_short_runs(files_of(queries.ensure_table(spark, specs_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
@@ -28,6 +30,14 @@ def case_sensitive_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A copy of `spark` with other `settings`. Those of `spark` itself stay as they are."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def local_session(cores: int, *, memory: str = "4g", app_name: str = "weighbridge") -> SparkSession:
     """Start a session with one task slot and one shuffle partition per core.
 

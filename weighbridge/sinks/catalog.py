@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 
 from weighbridge.operators.columns import conform_strictly
 from weighbridge.sinks.layout import write_even_sorted
-from weighbridge.storage import Folder
+from weighbridge.storage import Folder, materialize_in_runs, temporary_steps
 
 _KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text"}
 _COLOURS = ("blue", "green")
@@ -34,7 +34,7 @@ class CatalogTable:
     be computed from the old ones. The fields of `schema` that are not nullable are required.
 
     With `even`, a load counts its rows and deals them into equally full files. Otherwise it writes
-    the partitions that it is given, without a shuffle.
+    them without a shuffle, in files that are small enough to be put in `sort_by` order in memory.
     """
 
     name: str
@@ -85,8 +85,10 @@ class CatalogTable:
         if self.even:
             write_even_sorted(rows, files, self.sort_by)
             return
-        laid_out = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        laid_out.write.mode("overwrite").parquet(files.path)
+        with temporary_steps():
+            if self.sort_by:
+                rows = materialize_in_runs(rows).sortWithinPartitions(*self.sort_by)
+            rows.write.mode("overwrite").parquet(files.path)
 
     def _serve(self, files: Folder) -> None:
         self.folder.spark.sql(

@@ -20,8 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weighbridge.session import session_with
+
 BYTES_PER_TASK = 128 * 1024**2
 
+# Records take some thirty times more room in memory than in Parquet. A run is as many of them as
+# a task sorts without spilling, which is about 250 MB in memory.
+ROWS_PER_RUN = 200_000
+STORED_BYTES_PER_RUN = 8 * 1024**2
+
+_OPEN_COST_BYTES = 16 * 1024
 _MANIFEST = "_manifest.json"
 
 _FOLDER_OF_STEP: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
@@ -159,6 +167,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+def scan_by_size(
+    spark: SparkSession, scan: Callable[[SparkSession], DataFrame], task_bytes: int
+) -> DataFrame:
+    """The file scan that `scan` builds, in tasks of equal bytes and at most about `task_bytes`.
+
+    A scan is split by the settings of the session that made it, so it gets a session of its own.
+    The union hands its rows back to `spark`.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    rows = scan(session_with(spark, settings))
+    return no_rows(spark, rows.schema).limit(0).union(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and continue from there. The result is a step.
 
@@ -169,7 +193,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet((folder / "rows").path)
-    step = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    return _as_step(spark.read.schema(rows.schema).parquet((folder / "rows").path), folder)
+
+
+def materialize_in_runs(rows: DataFrame) -> DataFrame:
+    """`materialize`, and continue in tasks that are small enough to sort their rows in memory."""
+    spark, schema = rows.sparkSession, rows.schema
+    folder = scratch_folder(spark, "step")
+    path = (folder / "rows").path
+    rows.write.option("maxRecordsPerFile", ROWS_PER_RUN).parquet(path)
+    runs = scan_by_size(
+        spark, lambda session: session.read.schema(schema).parquet(path), STORED_BYTES_PER_RUN
+    )
+    return _as_step(runs, folder)
+
+
+def _as_step(step: DataFrame, folder: Folder) -> DataFrame:
     _FOLDER_OF_STEP[step] = folder
     _TEMPORARY_STEPS.get([]).append(step)
     return step
