@@ -81,3 +81,7 @@ def assert_sorted_in_short_runs(paths):
 
 def test_a_target_sorts_a_large_partition_in_runs(spark, specs_dir, short_runs):
     assert_sorted_in_short_runs(files_of(queries.ensure_table(spark, specs_dir)))
+
+
+def test_a_load_with_quarantine_sorts_a_large_partition_in_runs(spark, specs_dir, short_runs):
+    assert_sorted_in_short_runs(files_of(queries.quarantine_load(spark, specs_dir)))
