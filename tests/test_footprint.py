@@ -85,3 +85,33 @@ def test_a_target_sorts_a_large_partition_in_runs(spark, specs_dir, short_runs):
 
 def test_a_load_with_quarantine_sorts_a_large_partition_in_runs(spark, specs_dir, short_runs):
     assert_sorted_in_short_runs(files_of(queries.quarantine_load(spark, specs_dir)))
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, folder):
+    target = bucketed_spec_table(folder / "target", KEY_COLUMNS)
+    target.replace(curate(frame(spark, RECORDS)))
+    changed = [RECORDS[n] | {"delivery_id": n, "total_weight": "99 kg"} for n in range(50)]
+    feed = frame(spark, changed, TABLE_SCHEMAS["spec_feed"])
+    quarantine = Stage(folder / "quarantine", FEED_QUARANTINE_SCHEMA)
+    assert rows_shuffled_by(spark, lambda: merge_feed(feed, target, quarantine)) < 1_000
+    assert bag(target.read(), "total_weight_kg") == {180: 1_950, 99: 50}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_a_merge_replaces_exactly_the_listed_keys(spark, folder, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(70_000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(0).alias("load"))
+    table = BucketedTable(folder, rows.schema, ("id",), ("id",), n_buckets=1)
+    table.replace(rows)
+    keys = rows.where("id % 7 = 0 OR id IS NULL").select("id")
+    table.replace_groups(keys.dropna().withColumn("load", F.lit(1)), keys)
+    expected = {(n, int(n % 7 == 0)): 1 for n in range(1, 70_000)}
+    assert bag(table.read()) == expected | {(None, 0): 1}
+
+
+def test_repeated_merges_do_not_pile_up_small_files(spark, folder):
+    table = BucketedTable(folder, spark.range(0).schema, ("id",), n_buckets=1)
+    for n in range(6):
+        table.replace_groups(spark.range(n, n + 1), spark.range(n, n + 1))
+    assert bag(table.read(), "id") == dict.fromkeys(range(6), 1)
+    assert len(table.read().inputFiles()) <= 4

@@ -24,3 +24,24 @@ def numbered(placed: DataFrame, name: str) -> DataFrame:
     starts = placed.groupBy(_FILE).count().select(_FILE, rows_before.alias(name))
     joined = join_small(placed, starts, [_FILE])
     return joined.withColumn(name, F.col(name) + F.col(_ROW)).drop(_FILE, _ROW)
+
+
+def without_keys(placed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of rows `with_places`, those whose key is not listed in `keys`.
+
+    Only the key columns are joined. The places that match are then marked in exact bitmaps, which
+    take one bit per stored row and so can be broadcast long after the keys could not.
+    """
+    rows = placed.withColumn(_STRETCH, F.floor(F.col(_ROW) / _ROWS_PER_BITMAP))
+    bit = F.col(_ROW) % _ROWS_PER_BITMAP
+    narrow = rows.select(*keys.columns, _FILE, _STRETCH, _ROW)
+    bitmaps = (
+        join_small(narrow, keys, keys.columns, "left_semi")
+        .repartition(_FILE, _STRETCH)
+        .groupBy(_FILE, _STRETCH)
+        .agg(F.bitmap_construct_agg(bit).alias(_BITMAP))
+    )
+    byte = F.substring(_BITMAP, (F.shiftright(bit, 3) + 1).cast("int"), 1)
+    mark = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int"))
+    marked = join_small(rows, bitmaps, [_FILE, _STRETCH], "left")
+    return marked.where(~mark.eqNullSafe(1)).drop(_FILE, _ROW, _STRETCH, _BITMAP)

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from weighbridge.functions.text import fingerprint
 from weighbridge.operators.history import versions
-from weighbridge.operators.joins import first_per_group, join_large, prefilter, replace_groups
+from weighbridge.operators.joins import first_per_group, join_large, prefilter
 from weighbridge.operators.rules import Limits, passing, rejects
 from weighbridge.plans.load import QUARANTINE_SCHEMA
 from weighbridge.schema import (
@@ -70,7 +70,7 @@ def merge_feed(
     stored_keys = prefilter(stored.select(*keys), changed).distinct()
     known = stored_keys.withColumn("outcome", F.lit("updated"))
     incoming = join_large(winners, known, keys, "left").fillna({"outcome": "inserted"})
-    part.replace(replace_groups(stored, incoming.select(*stored.columns), changed))
+    part.replace_groups(incoming.select(*stored.columns), changed)
 
 
 def version_history(feed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from weighbridge.operators.alerts import offences
 from weighbridge.operators.gate import stopping_count, stopping_rule, tally
-from weighbridge.operators.joins import join_small, replace_groups
+from weighbridge.operators.joins import join_small
 from weighbridge.schema import struct_of
 from weighbridge.sinks.alert_log import AlertLog
 from weighbridge.sinks.target import Target
@@ -111,4 +111,4 @@ def refresh_cells(runs: DataFrame, snapshots: DataFrame, target: Target, blocked
     incoming = join_small(curate(snapshots), last_good, run_cell, "left_semi")
     target.ensure()
     part = target.part_with(last_good)
-    part.replace(replace_groups(part.read(), incoming, last_good.select(*CELL_COLUMNS)))
+    part.replace_groups(incoming, last_good.select(*CELL_COLUMNS))

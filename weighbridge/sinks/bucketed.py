@@ -6,15 +6,26 @@ import dataclasses
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weighbridge.operators.columns import conform_strictly
-from weighbridge.storage import Folder, no_rows
+from weighbridge.operators.places import with_places, without_keys
+from weighbridge.storage import (
+    ROWS_PER_RUN,
+    STORED_BYTES_PER_RUN,
+    Folder,
+    no_rows,
+    scan_by_size,
+    temporary_steps,
+)
 
 _BUCKET = "_bucket"
 
+# A merge compacts buckets that have this many times more files than their rows need.
+_FRAGMENTATION_LIMIT = 4
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -43,11 +54,14 @@ class BucketedTable:
         return self.folder.qualified_path()
 
     def read(self) -> DataFrame:
+        return self._scan(self.folder.spark)
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
         state = self._state()
         schema = StructType.fromJson(state["schema"]).toNullable()
         paths = [files.path for files in self._served(state)]
-        reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else no_rows(self.folder.spark, schema)
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(spark, schema)
 
     def part_with(self, rows: DataFrame) -> BucketedTable:
         touched = rows.select(self._bucket(self._state())).distinct().collect()
@@ -58,8 +72,24 @@ class BucketedTable:
         if self.buckets is None:
             self._load(rows, self._blank() | {"load_no": state["load_no"]})
         else:
-            emptied = {name: [] for name in self.buckets}
-            self._load(rows, state | {"buckets": state["buckets"] | emptied})
+            self._load(rows, self._emptied(state))
+
+    def replace_groups(self, incoming: DataFrame, keys: DataFrame) -> None:
+        """The rows that stay are in their buckets already, and are copied without a shuffle."""
+        state, stored = self._state(), self.read()
+        if not self._served(state):
+            self.replace(incoming)
+            return
+        placed = scan_by_size(
+            self.folder.spark, lambda spark: with_places(self._scan(spark)), STORED_BYTES_PER_RUN
+        )
+        needed_files = max(len(self.buckets or state["buckets"]), stored.count() / ROWS_PER_RUN)
+        with temporary_steps():
+            kept = without_keys(placed, keys)
+            if len(stored.inputFiles()) < _FRAGMENTATION_LIMIT * needed_files:
+                self._load(incoming, self._emptied(state), kept)
+            else:
+                self.replace(kept.unionByName(incoming))
 
     def has(self, label: str) -> bool:
         """Whether rows were appended under `label` since the table was last replaced as a whole."""
@@ -79,17 +109,22 @@ class BucketedTable:
         written = (load / name for load in loads for name in _bucket_names(load))
         return [files for files in written if files not in served]
 
-    def _load(self, rows: DataFrame, state: dict[str, Any]) -> None:
-        load_no = state["load_no"] + 1
-        dealt = conform_strictly(rows, self.schema).withColumn(_BUCKET, self._bucket(state))
+    def _load(self, rows: DataFrame, state: dict[str, Any], kept: DataFrame | None = None) -> None:
+        def with_bucket(some: DataFrame) -> DataFrame:
+            return conform_strictly(some, self.schema).withColumn(_BUCKET, self._bucket(state))
+
+        load_no, dealt = state["load_no"] + 1, with_bucket(rows)
+        # Unlike a repartition, a rebalance splits a bucket that is too large for one task.
+        dealt = dealt.hint("rebalance", _BUCKET)
+        if kept is not None:
+            dealt = dealt.union(with_bucket(kept))
         self._write_files(dealt, self._folder_of(load_no))
         for name in _bucket_names(self._folder_of(load_no)):
             state["buckets"].setdefault(name, []).append(load_no)
         self._commit(state)
 
     def _write_files(self, rows: DataFrame, files: Folder) -> None:
-        # Unlike a repartition, a rebalance splits a bucket that is too large for one task.
-        laid_out = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.sort_by)
+        laid_out = rows.sortWithinPartitions(_BUCKET, *self.sort_by)
         laid_out.write.mode("overwrite").partitionBy(_BUCKET).parquet(files.path)
 
     def _commit(self, state: dict[str, Any]) -> None:
@@ -106,6 +141,10 @@ class BucketedTable:
         n_buckets = self.n_buckets or int(settings.get("spark.sql.shuffle.partitions"))
         return {"load_no": 0, "schema": schema, "n_buckets": n_buckets, "buckets": {}, "labels": []}
 
+    def _emptied(self, state: dict[str, Any]) -> dict[str, Any]:
+        names = state["buckets"] if self.buckets is None else self.buckets
+        return state | {"buckets": state["buckets"] | {name: [] for name in names}}
+
     def _served(self, state: dict[str, Any]) -> list[Folder]:
         return [
             self._folder_of(load_no) / name

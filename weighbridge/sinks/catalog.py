@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from weighbridge.operators.columns import conform_strictly
+from weighbridge.operators.joins import replace_groups
 from weighbridge.sinks.layout import write_even_sorted
 from weighbridge.storage import Folder, materialize_in_runs, temporary_steps
 
@@ -81,6 +82,9 @@ class CatalogTable:
     def part_with(self, rows: DataFrame) -> CatalogTable:
         return self
 
+    def replace_groups(self, incoming: DataFrame, keys: DataFrame) -> None:
+        self.replace(replace_groups(self.read(), incoming, keys))
+
     def _write_files(self, rows: DataFrame, files: Folder) -> None:
         if self.even:
             write_even_sorted(rows, files, self.sort_by)

@@ -16,6 +16,9 @@ class Target(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows for `rows`. If that fails midway, readers keep seeing the old rows."""
 
+    def replace_groups(self, incoming: DataFrame, keys: DataFrame) -> None:
+        """Swap the rows of the keys listed in `keys` for `incoming`, in one step as well."""
+
     def read(self) -> DataFrame:
         """The table's current rows."""
 
