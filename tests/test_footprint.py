@@ -115,3 +115,24 @@ def test_repeated_merges_do_not_pile_up_small_files(spark, folder):
         table.replace_groups(spark.range(n, n + 1), spark.range(n, n + 1))
     assert bag(table.read(), "id") == dict.fromkeys(range(6), 1)
     assert len(table.read().inputFiles()) <= 4
+
+
+def test_facts_are_loaded_without_a_shuffle_and_read_with_one(spark, folder, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    records = [spec(model=f"M{n % 5}", cooling=f"C{n % 3}") for n in range(2_000)]
+    star, curated = StarSchema.under(folder), curate(frame(spark, records))
+    assert rows_shuffled_by(spark, lambda: star.load(curated, load_no=1)) < 1_000
+    facts = star.read()
+    assert physical_plan(facts).count("SortMergeJoin") == 1
+    assert bag(facts.drop("load_no", *DIMENSIONS)) == bag(curated)
+
+
+def test_members_whose_hashes_collide_get_ids_of_their_own(spark, folder, monkeypatch):
+    monkeypatch.setattr(Dimension, "_hashed_id", property(lambda _: F.lit(2**52)))
+    star = StarSchema.under(folder)
+    star.load(curate(frame(spark, RECORDS[10:30])), load_no=1)
+    first = bag(star.read(), "model", "model_id")
+    star.load(curate(frame(spark, RECORDS[:40])), load_no=2)
+    members = bag(star.read(), "model", "model_id")
+    assert len(members) == len(set(dict(members.keys()).values())) == 40
+    assert len(first) == 20 and all(members[member] == 2 for member in first)

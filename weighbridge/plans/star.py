@@ -8,20 +8,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from weighbridge.functions.text import fingerprint
+from weighbridge.operators.columns import where_computed
 from weighbridge.operators.joins import join_large, join_small
 from weighbridge.schema import CURATED_COLUMNS, CURATED_SCHEMA, with_leading
 from weighbridge.sinks.bucketed import BucketedTable
-from weighbridge.storage import Folder, materialize, temporary_steps, unique_name
+from weighbridge.storage import (
+    Folder,
+    materialize,
+    materialize_in_runs,
+    temporary_steps,
+    unique_name,
+)
 
 DIMENSIONS = {
     "model_id": ("make", "model"),
     "engine_id": ("engine", "displacement", "bore_stroke", "cooling"),
 }
 
+# Hashed ids lie from here to twice this, where a double still holds them. Counted ids lie below.
+_FIRST_HASHED_ID = 2**52
+
 
 @dataclass(frozen=True)
 class Dimension:
-    """One row per distinct combination of `columns`, nulls included, with an id that it keeps."""
+    """One row per distinct combination of `columns`, nulls included, with an id that it keeps.
+
+    A member's id is a hash of its values, so records find it without meeting the dimension in a
+    shuffle. A member whose hash is already another's id gets a counted id, which is looked up.
+    """
 
     table: BucketedTable
     id_column: str
@@ -35,25 +50,39 @@ class Dimension:
         return cls(table, id_column, columns)
 
     def admit(self, records: DataFrame, label: str) -> None:
-        """Add the unseen members, with ids above all earlier ones.
+        """Add the unseen members, each with an id that no other member has.
 
-        The members are numbered within lanes that interleave, so that no task numbers them all.
+        Counted ids are given within lanes that interleave, so that no task gives them all.
         """
         stored = self.table.read()
         members = records.select(self._member).distinct()
         unseen = join_large(members, stored.select(self._member), ["member"], "left_anti")
-        highest = stored.agg(F.max(self.id_column)).first()[0] or 0
+        own_id = F.col(self.id_column)
+        wanted = unseen.select("member.*").withColumn(self.id_column, self._hashed_id)
+        taken = stored.select(own_id, F.lit(True).alias("taken"))
+        claim_no = F.row_number().over(Window.partitionBy(own_id).orderBy(*self.columns))
+        claims = join_large(wanted, taken, [self.id_column], "left").withColumn(
+            "granted", F.col("taken").isNull() & (claim_no == 1)
+        )
+        highest = stored.where(own_id < _FIRST_HASHED_ID).agg(F.max(own_id)).first()[0] or 0
         n_lanes = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lane = F.pmod(F.xxhash64("member"), F.lit(n_lanes))
-        place = F.row_number().over(Window.partitionBy(lane).orderBy("member")).cast("long")
-        new_id = highest + place * n_lanes - lane
-        self.table.append(unseen.select(new_id.alias(self.id_column), "member.*"), label)
+        lane = F.pmod(F.xxhash64(*self.columns), F.lit(n_lanes))
+        place = F.row_number().over(Window.partitionBy(lane).orderBy(*self.columns)).cast("long")
+        counted_id = highest + place * n_lanes - lane
+        counted = claims.where(~F.col("granted")).withColumn(self.id_column, counted_id)
+        self.table.append(claims.where("granted").union(counted), label)
 
     def with_ids(self, records: DataFrame) -> DataFrame:
-        """The records with this dimension's id in place of its columns."""
-        ids = self.table.read().select(self._member, self.id_column)
-        keyed = records.select("*", self._member).drop(*self.columns)
-        return join_small(keyed, ids, ["member"]).drop("member")
+        """Records whose members were admitted, with this dimension's id in place of its columns."""
+        counted = self.table.read().where(F.col(self.id_column) != self._hashed_id)
+        ids = counted.select(self._member, self.id_column)
+        joined = join_small(records.select("*", self._member), ids, ["member"], "left")
+        own_id = F.coalesce(self.id_column, self._hashed_id)
+        return joined.withColumn(self.id_column, own_id).drop("member", *self.columns)
+
+    @property
+    def _hashed_id(self) -> Column:
+        return _FIRST_HASHED_ID + F.pmod(F.xxhash64(fingerprint(self.columns)), _FIRST_HASHED_ID)
 
     @property
     def _member(self) -> Column:
@@ -77,7 +106,7 @@ class StarSchema:
             **dict.fromkeys(DIMENSIONS, LongType()),
         )
         return cls(
-            BucketedTable(home / "facts", schema, ("model_id",), sort_by=("year",)),
+            BucketedTable(home / "facts", schema, keys=(), sort_by=("year",)),
             tuple(Dimension.under(home, *dimension) for dimension in DIMENSIONS.items()),
         )
 
@@ -89,7 +118,7 @@ class StarSchema:
         if self.facts.has(label):
             return
         with temporary_steps():
-            records = materialize(curated.select(*CURATED_COLUMNS))
+            records = materialize_in_runs(curated.select(*CURATED_COLUMNS))
             facts = records.withColumn("load_no", F.lit(load_no))
             for dimension in self.dimensions:
                 dimension.admit(records, unique_name(label))
@@ -97,8 +126,17 @@ class StarSchema:
             self.facts.append(facts, label)
 
     def read(self) -> DataFrame:
-        """Each fact with its `load_no`, its ids and all curated columns."""
-        facts = self.facts.read()
+        """Each fact with its `load_no`, its ids and all curated columns.
+
+        The dimensions are joined to the combinations of ids that occur, and those to the facts. So
+        the facts are shuffled at most once, however many dimensions there are.
+        """
+        ids, facts = list(DIMENSIONS), self.facts.read_in_runs()
+        described = facts.select(*ids).distinct()
         for dimension in self.dimensions:
-            facts = join_small(facts, dimension.table.read(), [dimension.id_column])
-        return facts.select("load_no", *DIMENSIONS, *CURATED_COLUMNS)
+            members = dimension.table.read()
+            described = join_small(materialize(described), members, [dimension.id_column])
+        # A model's facts share most texts, and compress well in the shuffle if they are neighbours.
+        # Spark would drop a sort that is directly followed by a join.
+        by_model = where_computed(facts.sortWithinPartitions(*ids), F.lit(True))
+        return join_small(by_model, described, ids).select("load_no", *ids, *CURATED_COLUMNS)

@@ -37,6 +37,7 @@ class BucketedTable:
 
     Attributes:
         schema: The columns that loads write. Fields that are not nullable are required.
+        keys: Without any there is one bucket, and a load writes its partitions without a shuffle.
         n_buckets: For a load that replaces everything; by default as many as a shuffle has parts.
         buckets: Set by `part_with`, to the only buckets that are read and replaced.
     """
@@ -56,6 +57,10 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self._scan(self.folder.spark)
 
+    def read_in_runs(self) -> DataFrame:
+        """`read`, in tasks that are small enough to sort their rows in memory."""
+        return scan_by_size(self.folder.spark, self._scan, STORED_BYTES_PER_RUN)
+
     def _scan(self, spark: SparkSession) -> DataFrame:
         state = self._state()
         schema = StructType.fromJson(state["schema"]).toNullable()
@@ -114,8 +119,9 @@ class BucketedTable:
             return conform_strictly(some, self.schema).withColumn(_BUCKET, self._bucket(state))
 
         load_no, dealt = state["load_no"] + 1, with_bucket(rows)
-        # Unlike a repartition, a rebalance splits a bucket that is too large for one task.
-        dealt = dealt.hint("rebalance", _BUCKET)
+        if self.keys:
+            # Unlike a repartition, a rebalance splits a bucket that is too large for one task.
+            dealt = dealt.hint("rebalance", _BUCKET)
         if kept is not None:
             dealt = dealt.union(with_bucket(kept))
         self._write_files(dealt, self._folder_of(load_no))
@@ -154,7 +160,7 @@ class BucketedTable:
         ]
 
     def _bucket(self, state: dict[str, Any]) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(state["n_buckets"]))
+        return F.pmod(F.xxhash64(*self.keys), F.lit(state["n_buckets"])) if self.keys else F.lit(0)
 
     def _folder_of(self, load_no: int) -> Folder:
         return self.folder / f"load_{load_no:09d}"
