@@ -136,3 +136,21 @@ def test_members_whose_hashes_collide_get_ids_of_their_own(spark, folder, monkey
     members = bag(star.read(), "model", "model_id")
     assert len(members) == len(set(dict(members.keys()).values())) == 40
     assert len(first) == 20 and all(members[member] == 2 for member in first)
+
+
+@pytest.fixture
+def uneven_files_dir(tmp_path):
+    """A data folder with eight large documents among hundreds of small ones."""
+    large, small = json.dumps([spec(frame="x" * 1_000_000)]), "[]"
+    files = [{"file_id": n, "content": large if n < 8 else small} for n in range(264)]
+    write_parquet(tmp_path / "snapshot_files.parquet", files, TABLE_SCHEMAS["snapshot_files"])
+    return str(tmp_path)
+
+
+def assert_large_documents_are_spread(large):
+    per_task = bag(large.withColumn("task", F.spark_partition_id()), "task")
+    assert per_task.total() == 8 and max(per_task.values()) <= 2
+
+
+def test_the_largest_documents_are_not_read_by_one_task(spark, uneven_files_dir):
+    assert_large_documents_are_spread(queries.json_array_scan(spark, uneven_files_dir))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.shipping import ship_package
-from weighbridge.storage import BYTES_PER_TASK, Folder
+from weighbridge.storage import BYTES_PER_TASK, Folder, scan_by_size
 from weighbridge.task_files import create_file
 
 
@@ -18,16 +17,18 @@ def read_documents(folder: Folder) -> DataFrame:
     """One row per file in or below `folder` that has any bytes: `file`, `file_id` and `content`.
 
     `file_id` is the file's name without `.json`, if that is a number. Reading is parallel across
-    files. Tasks are sized by bytes, so that many small inputs do not turn into many small outputs.
+    files. Tasks are filled by bytes, so that the largest files do not gather in one of them, and
+    many small inputs do not turn into many small outputs.
     """
-    spark = folder.spark
-    files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-    listed_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(listed_bytes / BYTES_PER_TASK))
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+
+    files = scan_by_size(folder.spark, scan, BYTES_PER_TASK)
     file_id = F.regexp_extract("path", r"/(-?[0-9]+)\.json\z", 1).try_cast("long")
     return files.select(
         F.col("path").alias("file"), file_id.alias("file_id"), F.col("content").cast("string")
-    ).coalesce(n_tasks)
+    )
 
 
 def write_documents(documents: DataFrame, folder: Folder) -> None:
