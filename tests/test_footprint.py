@@ -154,3 +154,21 @@ def assert_large_documents_are_spread(large):
 
 def test_the_largest_documents_are_not_read_by_one_task(spark, uneven_files_dir):
     assert_large_documents_are_spread(queries.json_array_scan(spark, uneven_files_dir))
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """The large ones of the documents that a job parses."""
+    seen, parse = [], transform.document_contents
+
+    def watch(documents, elements):
+        seen.append(documents.where(F.length("content") > 1_000))
+        return parse(documents, elements)
+
+    monkeypatch.setattr(transform, "document_contents", watch)
+    return seen
+
+
+def test_a_load_without_a_schema_spreads_the_largest_documents(spark, uneven_files_dir, parsed):
+    queries.open_schema_load(spark, uneven_files_dir)
+    assert_large_documents_are_spread(*parsed)
