@@ -172,3 +172,8 @@ def parsed(monkeypatch):
 def test_a_load_without_a_schema_spreads_the_largest_documents(spark, uneven_files_dir, parsed):
     queries.open_schema_load(spark, uneven_files_dir)
     assert_large_documents_are_spread(*parsed)
+
+
+def test_the_transform_spreads_the_largest_documents(spark, uneven_files_dir, parsed):
+    assert queries.transform_snapshot(spark, uneven_files_dir).count() == 8
+    assert_large_documents_are_spread(*parsed)
