@@ -177,3 +177,11 @@ def test_a_load_without_a_schema_spreads_the_largest_documents(spark, uneven_fil
 def test_the_transform_spreads_the_largest_documents(spark, uneven_files_dir, parsed):
     assert queries.transform_snapshot(spark, uneven_files_dir).count() == 8
     assert_large_documents_are_spread(*parsed)
+
+
+def test_a_refresh_from_files_spreads_the_largest_documents(folder, uneven_files_dir, parsed):
+    locations, name = refresh.Locations.under(folder / "home"), storage.unique_name("motorcycles")
+    queries._restored_documents(uneven_files_dir, locations.snapshot)
+    run = Run(1, "nightly", "first")
+    assert refresh.refresh_from_files(locations.snapshot, locations, name, run) == 8
+    assert_large_documents_are_spread(*parsed)
