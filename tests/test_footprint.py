@@ -185,3 +185,7 @@ def test_a_refresh_from_files_spreads_the_largest_documents(folder, uneven_files
     run = Run(1, "nightly", "first")
     assert refresh.refresh_from_files(locations.snapshot, locations, name, run) == 8
     assert_large_documents_are_spread(*parsed)
+
+
+def test_encoded_records_are_stored_compressed(spark, specs_dir):
+    assert compressed_records(queries.json_encode(spark, specs_dir)) == [RECORDS]
