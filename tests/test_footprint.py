@@ -189,3 +189,8 @@ def test_a_refresh_from_files_spreads_the_largest_documents(folder, uneven_files
 
 def test_encoded_records_are_stored_compressed(spark, specs_dir):
     assert compressed_records(queries.json_encode(spark, specs_dir)) == [RECORDS]
+
+
+def test_a_stage_of_json_lines_is_stored_compressed(spark, specs_dir):
+    curated = [record | {"year": int(record["year"]), "total_weight_kg": 180} for record in RECORDS]
+    assert compressed_records(queries.stage_write(spark, specs_dir)) == [curated]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from weighbridge.operators.columns import conform
+from weighbridge.sources.lines import lines_writer
 from weighbridge.storage import Folder
 
 
@@ -21,7 +22,8 @@ class Stage:
     """Rows in `<folder>/rows`, readable only once a manifest vouches that all of them are there.
 
     The schema is never inferred, so an empty stage and columns without any value keep their shape.
-    `file_format` "json" means JSON Lines; with Parquet, the gate reads only the columns it checks.
+    `file_format` "json" means gzipped JSON Lines; with Parquet, the gate reads only the columns
+    it checks.
     """
 
     folder: Folder
@@ -39,7 +41,8 @@ class Stage:
         self.folder.mark_finished(origin=origin)
 
     def _write_rows(self, rows: DataFrame) -> None:
-        rows.write.format(self.file_format).mode("overwrite").save(self.rows_path)
+        writer = lines_writer(rows) if self.file_format == "json" else rows.write.mode("overwrite")
+        writer.format(self.file_format).save(self.rows_path)
 
     def holds(self, origin: str) -> bool:
         """Whether the stage is complete and was made from `origin`."""
