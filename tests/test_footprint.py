@@ -194,3 +194,7 @@ def test_encoded_records_are_stored_compressed(spark, specs_dir):
 def test_a_stage_of_json_lines_is_stored_compressed(spark, specs_dir):
     curated = [record | {"year": int(record["year"]), "total_weight_kg": 180} for record in RECORDS]
     assert compressed_records(queries.stage_write(spark, specs_dir)) == [curated]
+
+
+def test_the_raw_snapshot_is_stored_compressed(spark, specs_dir):
+    assert compressed_records(queries.raw_snapshot_write(spark, specs_dir)) == [RECORDS]
