@@ -87,6 +87,15 @@ def test_a_load_with_quarantine_sorts_a_large_partition_in_runs(spark, specs_dir
     assert_sorted_in_short_runs(files_of(queries.quarantine_load(spark, specs_dir)))
 
 
+def test_runs_stay_short_however_well_the_records_compress(spark, specs_dir, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_RUN", 50)
+    loaded = queries.quarantine_load(spark, specs_dir)
+    years = [pq.read_table(path)["year"].to_pylist() for path in files_of(loaded)]
+    assert [len(of_file) for of_file in years if of_file] == [50] * 40
+    assert all(of_file == sorted(of_file) for of_file in years)
+    assert bag(loaded, "model") == {record["model"]: 1 for record in RECORDS}
+
+
 def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, folder):
     target = bucketed_spec_table(folder / "target", KEY_COLUMNS)
     target.replace(curate(frame(spark, RECORDS)))

@@ -168,16 +168,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def scan_by_size(
-    spark: SparkSession, scan: Callable[[SparkSession], DataFrame], task_bytes: int
+    spark: SparkSession,
+    scan: Callable[[SparkSession], DataFrame],
+    task_bytes: int,
+    *,
+    pack_files: bool = True,
 ) -> DataFrame:
     """The file scan that `scan` builds, in tasks of equal bytes and at most about `task_bytes`.
 
     A scan is split by the settings of the session that made it, so it gets a session of its own.
-    The union hands its rows back to `spark`.
+    The union hands its rows back to `spark`. Without `pack_files`, no two files share a task.
     """
     settings = {
         "spark.sql.files.maxPartitionBytes": task_bytes,
-        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES if pack_files else task_bytes,
     }
     rows = scan(session_with(spark, settings))
     return no_rows(spark, rows.schema).limit(0).union(rows)
@@ -197,13 +201,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_in_runs(rows: DataFrame) -> DataFrame:
-    """`materialize`, and continue in tasks that are small enough to sort their rows in memory."""
+    """`materialize`, and continue in tasks that are small enough to sort their rows in memory.
+
+    Repetitive rows take almost no room in Parquet, so bytes alone do not bound a task. Each reads
+    from a single file, and so gets at most `ROWS_PER_RUN` rows.
+    """
     spark, schema = rows.sparkSession, rows.schema
     folder = scratch_folder(spark, "step")
     path = (folder / "rows").path
     rows.write.option("maxRecordsPerFile", ROWS_PER_RUN).parquet(path)
     runs = scan_by_size(
-        spark, lambda session: session.read.schema(schema).parquet(path), STORED_BYTES_PER_RUN
+        spark,
+        lambda session: session.read.schema(schema).parquet(path),
+        STORED_BYTES_PER_RUN,
+        pack_files=False,
     )
     return _as_step(runs, folder)
 
